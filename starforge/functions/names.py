@@ -1,0 +1,16 @@
+"""Names that come from file headers or callers and may hold dots, spaces or backticks."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """The name as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str | Column) -> Column:
+    """The top-level column of exactly this name. An expression is passed through."""
+    return F.col(quoted(name)) if isinstance(name, str) else name
