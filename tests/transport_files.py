@@ -1,0 +1,47 @@
+"""Writing small SAS transport files, independently of the library's reader."""
+
+import math
+import struct
+
+
+def _card(kind, numbers="0" * 30):
+    return f"HEADER RECORD*******{kind:<8}HEADER RECORD!!!!!!!{numbers}  ".encode()
+
+
+def _whole_cards(data):
+    return data + b" " * (-len(data) % 80)
+
+
+def _ibm_float(value):
+    if value is None or math.isnan(value):
+        return b"." + bytes(7)
+    if value == 0:
+        return bytes(8)
+    fraction, exponent = abs(value), 64
+    while fraction >= 1:
+        fraction, exponent = fraction / 16, exponent + 1
+    while fraction < 1 / 16:
+        fraction, exponent = fraction * 16, exponent - 1
+    return bytes([exponent + (128 if value < 0 else 0)]) + int(fraction * 2**56).to_bytes(7)
+
+
+def transport_file(columns, rows):
+    """A version 5 file. ``columns`` are triples of name, ``float`` or ``str``, and width in bytes."""
+    descriptions, position = b"", 0
+    for number, (name, kind, width) in enumerate(columns, start=1):
+        head = struct.pack(">4H", 1 if kind is float else 2, 0, width, number) + name.encode().ljust(8)
+        descriptions += (head.ljust(84) + position.to_bytes(4)).ljust(140, b"\0")
+        position += width
+    cells = [
+        _ibm_float(value)[:width] if kind is float else (value or "").encode("latin-1").ljust(width)
+        for row in rows
+        for value, (_, kind, width) in zip(row, columns, strict=True)
+    ]
+    return b"".join(
+        [
+            _card("LIBRARY") + b" " * 160,
+            _card("MEMBER", "000000000000000001600000000140") + _card("DSCRPTR") + b" " * 160,
+            _card("NAMESTR", f"{len(columns):010d}".ljust(30, "0")) + _whole_cards(descriptions),
+            _card("OBS") + _whole_cards(b"".join(cells)),
+        ]
+    )
