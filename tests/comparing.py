@@ -1,9 +1,10 @@
-"""Comparing frames with plain SQL run by DuckDB."""
+"""Comparing frames with results worked out by other means: plain SQL run by DuckDB, or linear algebra."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 
 from starforge.sources.tables import TABLES
 
@@ -50,3 +51,15 @@ def assert_matches_sql(frame, sql, data_dir):
     columns, rows = run_sql(sql, data_dir)
     assert frame.dtypes == columns
     assert_same_rows(frame, rows)
+
+
+def stationary_shares(nodes, edges, damping=0.85):
+    """The exact long-run shares of a random walk over weighted edges, by solving its linear system."""
+    index = {node: place for place, node in enumerate(nodes)}
+    weights = np.zeros((len(index), len(index)))
+    for source, target, weight in edges:
+        weights[index[source], index[target]] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = weights / weights.sum(axis=1, keepdims=True)
+    shares = np.linalg.solve(np.eye(len(index)) - damping * moves.T, np.full(len(index), (1 - damping) / len(index)))
+    return dict(zip(index, shares))

@@ -2,10 +2,12 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from starforge.session import build_session
+from starforge.sinks.catalog import Database
 from tests.odd_tables import odd_rows, write_tables
 
 
@@ -51,3 +53,26 @@ def empty_dir(tmp_path_factory):
 def folder(request):
     """The ordinary tables, and then the odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def configure(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """A new catalog database below the test's own folder."""
+    created = Database(spark, f"test_{uuid4().hex}", str(tmp_path / "database"))
+    created.create()
+    return created

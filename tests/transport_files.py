@@ -8,6 +8,10 @@ def _card(kind, numbers="0" * 30):
     return f"HEADER RECORD*******{kind:<8}HEADER RECORD!!!!!!!{numbers}  ".encode()
 
 
+def _stamp(name, kind):
+    return f"SAS     {name:<8}{kind:<48}{'01JAN17:00:00:00' * 2}".encode().ljust(160)
+
+
 def _whole_cards(data):
     return data + b" " * (-len(data) % 80)
 
@@ -39,8 +43,8 @@ def transport_file(columns, rows):
     ]
     return b"".join(
         [
-            _card("LIBRARY") + b" " * 160,
-            _card("MEMBER", "000000000000000001600000000140") + _card("DSCRPTR") + b" " * 160,
+            _card("LIBRARY") + _stamp("SAS", "SASLIB"),
+            _card("MEMBER", "000000000000000001600000000140") + _card("DSCRPTR") + _stamp("DATA", "SASDATA"),
             _card("NAMESTR", f"{len(columns):010d}".ljust(30, "0")) + _whole_cards(descriptions),
             _card("OBS") + _whole_cards(b"".join(cells)),
         ]
