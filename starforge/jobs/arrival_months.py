@@ -16,7 +16,7 @@ from starforge.operators.cleaning import nans_to_null, require_values
 from starforge.operators.ranking import dedup_by_key
 from starforge.plans.arrivals import dim_arrival_date, dim_visa_type, fact_arrivals
 from starforge.session import run_together
-from starforge.sinks.files import read_parquet, replace_partitions
+from starforge.sinks.files import gather, read_parquet, replace_partitions
 from starforge.sinks.loads import AppendedTable
 from starforge.sources.files import scan_parquet
 from starforge.sources.tables import LOAD_ORDER
@@ -64,15 +64,17 @@ def refresh_arrival_months(raw: DataFrame, star: MonthlyArrivals, months: Sequen
     if months is not None:
         accepted = accepted.where(delivered_in(months))
         rejected = rejected.where(delivered_in(months) | (F.col("reason") != "missing_cicid"))
-    clean = materialize(nans_to_null(dedup_by_key(accepted, DELIVERED_RECORD, [LOAD_ORDER]).drop(LOAD_ORDER)))
+    clean = nans_to_null(dedup_by_key(accepted, DELIVERED_RECORD, [LOAD_ORDER]))
+    keys = materialize(clean.select("arrdate", "visatype"))
     figures, *_ = run_together(
         star.spark,
-        lambda: report("arrival months", loaded=clean, rejected=rejected),
-        lambda: star.dates.append(dim_arrival_date(clean, star.dates.read())),
-        lambda: star.visa_types.append(dim_visa_type(clean, star.visa_types.read())),
+        lambda: report("arrival months", loaded=keys, rejected=rejected),
+        lambda: star.dates.append(dim_arrival_date(keys, star.dates.read())),
+        lambda: star.visa_types.append(dim_visa_type(keys, star.visa_types.read())),
     )
     fact = fact_arrivals(clean, star.visa_types.read()).select(schemas.ARRIVAL_FACT.names)
-    replace_partitions(fact, star.fact_path, BY_DELIVERY)
+    single_month = months is not None and len(months) == 1
+    replace_partitions(fact if single_month else gather(fact, BY_DELIVERY), star.fact_path, BY_DELIVERY)
     return figures
 
 

@@ -17,7 +17,6 @@ from starforge.sinks.files import read_parquet, spread, write_parquet, write_par
 from starforge.sources.delimited import scan_csv_text
 from starforge.sources.files import scan_parquet
 from starforge.sources.tables import LOAD_ORDER
-from starforge.storage import materialize
 
 FACT = "fact_immigration"
 DATES = "dim_arr_date"
@@ -45,10 +44,8 @@ def build_arrivals_star(
     """
     spark = raw.sparkSession
     results = run_checks([size_check(raw, min_rows)], strict)
-    sparsity, clean = run_together(
-        spark, lambda: measure_sparsity(raw.drop(LOAD_ORDER)), lambda: materialize(clean_arrivals(raw))
-    )
-    sparse = sparsity.sparse_columns
+    rows_before, sparse = measure_sparsity(raw.drop(LOAD_ORDER))
+    clean = clean_arrivals(raw)
     undeclared = [name for name in sparse if name not in FACT_NAMES and name not in ARRIVAL_FACT.names]
     star = model_arrivals(blank_columns(clean, sparse).drop(*undeclared), ports)
     results += run_checks(star_checks(star, ports), strict)
@@ -63,8 +60,8 @@ def build_arrivals_star(
     )
     return report(
         "arrivals star",
-        rows_before=sparsity.rows,
-        rows_after=clean,
+        rows_before=rows_before,
+        rows_after=star.fact_keys,
         columns_before=len(clean.columns),
         columns_after=len(clean.columns) - len(sparse),
         failed_checks=sum(not result.passed for result in results),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.jobs import arrival_months, arrivals, staging
-from starforge.operators.joins import lookup
+from starforge.operators.joins import salted_lookup
 from starforge.plans.arrivals import clean_arrivals, dim_arrival_date, port_entries
 from starforge.sinks.files import read_parquet
 from starforge.sources.tables import read_table, read_tables
@@ -28,7 +28,7 @@ def arrivals_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals.build_arrivals_star(raw, port_entries(port_lines), folder, strict=False)
     fact = read_parquet(spark, f"{folder}/{arrivals.FACT}", schemas.ARRIVAL_FACT)
     visa_types = read_parquet(spark, f"{folder}/{arrivals.VISA_TYPES}", schemas.VISA_TYPES)
-    return lookup(fact, visa_types, ["visa_type_id"], ["visa_type"])
+    return salted_lookup(fact, visa_types, ["visa_type_id"], ["visa_type"])
 
 
 def arrival_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def arrivals_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival_months.refresh_arrival_months(raw, star, latest)
     arrival_months.refresh_arrival_months(raw, star, latest)
     fact = star.read_fact().select("year", "month", "id", "arr_date", "port_code", "state", "visa_type_id")
-    return lookup(fact, star.visa_types.read(), ["visa_type_id"], ["visa_type"])
+    return salted_lookup(fact, star.visa_types.read(), ["visa_type_id"], ["visa_type"])

@@ -26,7 +26,7 @@ def _stored(spark: SparkSession, data_dir: str, table: LookupTable) -> DataFrame
     database = Database.scratch(spark, "listening")
     extract = listening.listening_extract(_records(spark, data_dir)).accepted
     load_lookup_table(materialize(extract.select(LOAD_ORDER, *table.schema.names)), database, table)
-    return database.read(table.spec)
+    return database.scan(table.spec)
 
 
 def listening_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:

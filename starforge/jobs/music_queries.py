@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.functions.times import millis_to_timestamp
 from starforge.jobs import backfill, export, hourly, lake, repair, staging, star_merge, warehouse
-from starforge.operators.joins import lookup
+from starforge.operators.joins import salted_lookup
 from starforge.operators.merge import insert_ignore, union_all
 from starforge.operators.profile import count_rows
 from starforge.plans import music
@@ -113,7 +113,8 @@ def music_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     log_lines, song_files = (table.where(F.col("source_file").endswith(".json")) for table in raw)
     star = star_merge.MusicStar(spark, scratch_folder(spark, "star"))
     star_merge.merge_music_batch(log_lines, song_files, star)
-    return lookup(star.songplays.read(), star.users.read(), ["user_id"], [F.col("level").alias("current_level")])
+    current_level = F.col("level").alias("current_level")
+    return salted_lookup(star.songplays.read(), star.users.read(), ["user_id"], [current_level])
 
 
 def music_month_backfill(spark: SparkSession, data_dir: str, run_date: date = date(2019, 1, 12)) -> DataFrame:

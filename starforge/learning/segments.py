@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from starforge.storage import materialize
 
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 250_000
 _SEEDS = range(20)
 
@@ -42,7 +41,7 @@ def assign_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
         return shares.join(F.broadcast(own), DAY_PARTS).select(*shares.columns, F.col("segment").cast("int"))
 
     features = array_to_vector(F.array(*DAY_PARTS))
-    laid_out = points.repartition(math.ceil(size / _POINTS_PER_TASK), *DAY_PARTS).sortWithinPartitions(DAY_PARTS)
+    laid_out = points.repartition(_MIN_TASKS + size // _POINTS_PER_TASK, *DAY_PARTS).sortWithinPartitions(DAY_PARTS)
     for seed in _SEEDS:
         means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="segment")
         model = fit_detached(means, laid_out.withColumn("features", features))

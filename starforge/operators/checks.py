@@ -114,9 +114,13 @@ def expect_unique(name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame
     return expect_empty(name, repeated_keys(frame, keys))
 
 
-def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The non-null keys that have no parent row, with their number of ``orphan_rows``."""
-    used = child.where(column(key).isNotNull()).groupBy(key).agg(F.count("*").alias("orphan_rows"))
+def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str, copies: str | None = None) -> DataFrame:
+    """The non-null keys that have no parent row, with their number of ``orphan_rows``.
+
+    If the child rows are already counted, ``copies`` names the column that says how many each stands for.
+    """
+    rows = F.sum(copies) if copies else F.count("*")
+    used = child.where(column(key).isNotNull()).groupBy(key).agg(rows.alias("orphan_rows"))
     return without_match(used, parent.select(parent_key).distinct(), [(key, parent_key)])
 
 

@@ -1,7 +1,7 @@
 """Equi-joins from a large table with hot keys to a dimension or catalog of unknown size.
 
-Nothing is hinted. Spark broadcasts the looked-up side only if it measures below the session's
-threshold; otherwise both sides are shuffled and adaptive execution splits the hot keys.
+The looked-up side is never hinted. Spark broadcasts it only if it measures below the session's
+threshold; otherwise both sides are shuffled and adaptive execution splits oversized partitions.
 """
 
 from __future__ import annotations
@@ -12,21 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.names import column
+from starforge.operators.balance import HOT_ROWS, fits_broadcast, hot_keys
 from starforge.operators.ranking import dedup_by_key
+from starforge.session import shuffle_partitions
 
 JoinKey = str | tuple[str | Column, str | Column]
 """A column that both sides have, or a pair: the key of the rows and the key of the table."""
 
 
-def _pairs(on: Sequence[JoinKey]) -> list[tuple[Column, Column]]:
-    pairs = [(key, key) if isinstance(key, str) else key for key in on]
-    return [(column(own), column(other)) for own, other in pairs]
+def _sides(on: Sequence[JoinKey]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The keys of the rows and of the table, both under the same working names."""
+    pairs = {f"_key{index}": (key, key) if isinstance(key, str) else key for index, key in enumerate(on)}
+    return tuple({name: column(pair[side]) for name, pair in pairs.items()} for side in (0, 1))
 
 
-def _fresh(key: Column) -> Column:
+def _named(keys: dict[str, Column]) -> list[Column]:
+    return [key.alias(name) for name, key in keys.items()]
+
+
+def _own_shuffle(key: Column) -> Column:
     """The key's value as a new expression, so that the join shares its shuffles with no aggregate.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later
+    Adaptive execution splits a partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning.
     """
     return F.when(key.isNotNull(), key)
@@ -36,29 +43,48 @@ def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], take: Sequence[str | Column] = (), how: str = "left"
 ) -> DataFrame:
     """``rows`` with the ``take`` columns of every ``table`` row whose key is equal. Null and NaN match nothing."""
-    keys = {f"_key{index}": pair for index, pair in enumerate(_pairs(on))}
-    keyed = table.select(*[_fresh(other).alias(name) for name, (_, other) in keys.items()], *take)
-    equal = [_fresh(own) == F.col(name) for name, (own, _) in keys.items()]
-    return rows.join(keyed.dropna(subset=list(keys)), equal, how).drop(*keys)
+    own, other = _sides(on)
+    keyed = table.select(*[_own_shuffle(key).alias(name) for name, key in other.items()], *take)
+    equal = [_own_shuffle(key) == F.col(name) for name, key in own.items()]
+    return rows.join(keyed.dropna(subset=list(other)), equal, how).drop(*other)
 
 
-def lookup_first_match(
+def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[JoinKey],
     take: Sequence[str | Column],
-    order: Sequence[str | Column],
     how: str = "left",
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Like :func:`lookup`, but only the first match by ``order`` counts, so no row is multiplied."""
-    return lookup(rows, dedup_by_key(table, [other for _, other in _pairs(on)], order), on, take, how)
+    """Like :func:`lookup`, for a scan of fact rows: if they must be shuffled, hot keys go to many tasks.
+
+    Adaptive execution goes by compressed bytes and so underrates a key whose rows are nearly alike.
+    Here each scanning task sends its hot rows to a partition of its own, and only the table rows of
+    those keys are copied to all partitions.
+    """
+    own, other = (F.struct(*_named(keys)) for keys in _sides(on))
+    hot = None if fits_broadcast(table) or fits_broadcast(rows) else hot_keys(rows, own, hot_rows)
+    if hot is None:
+        return lookup(rows, table, on, take, how)
+
+    salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(shuffle_partitions(rows.sparkSession))
+    salted = rows.join(hot, own == F.col("_hot_key"), "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.join(hot, other == F.col("_hot_key"), "left")
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*on, "_salt"], take, how).drop("_hot_key", "_salt")
+
+
+def first_matches(table: DataFrame, on: Sequence[JoinKey], order: Sequence[str | Column]) -> DataFrame:
+    """The first ``table`` row by ``order`` for each join key, so that looking it up multiplies no row."""
+    return dedup_by_key(table, list(_sides(on)[1].values()), order)
 
 
 def count_matches(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], name: str) -> DataFrame:
     """``rows`` with the number of matching ``table`` rows as ``name``. The matches are never paired up."""
-    keys = {f"_group{index}": pair for index, pair in enumerate(_pairs(on))}
-    counts = table.groupBy(*[other.alias(key) for key, (_, other) in keys.items()]).agg(F.count("*").alias(name))
-    return lookup(rows, counts, [(own, key) for key, (own, _) in keys.items()], [name]).fillna(0, [name])
+    own, other = _sides(on)
+    counts = table.groupBy(_named(other)).agg(F.count("*").alias(name))
+    return lookup(rows, counts, [(key, group) for group, key in own.items()], [name]).fillna(0, [name])
 
 
 def without_match(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey]) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup
+from starforge.operators.joins import salted_lookup
 from starforge.operators.merge import absent_from
 from starforge.session import local_frame
 from starforge.storage import materialize
@@ -25,6 +25,8 @@ def sequence_key(frame: DataFrame, name: str, order: Sequence[str | Column] = ()
     """
     arranged = frame.orderBy(*order) if order else frame
     numbered = materialize(unique_key(arranged, name))
+    if len(numbered.inputFiles()) == 1:
+        return numbered.withColumn(name, F.col(name) % (1 << _ROW_BITS) + start)
     task = F.shiftright(name, _ROW_BITS)
     sizes = dict(sorted(numbered.groupBy(task).count().collect()))
     firsts = accumulate(sizes.values(), initial=start)
@@ -62,4 +64,4 @@ def value_dimension(frame: DataFrame, natural: str, surrogate: str, stored: Data
 
 def attach_surrogate(fact: DataFrame, dimension: DataFrame, natural: str, surrogate: str) -> DataFrame:
     """Swap a natural key for the dimension's id. A null or unlisted key gets a null id."""
-    return lookup(fact, dimension, [natural], [surrogate]).drop(natural)
+    return salted_lookup(fact, dimension, [natural], [surrogate]).drop(natural)

@@ -11,18 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.balance import HOT_ROWS, hot_keys
 from starforge.session import shuffle_partitions
 from starforge.storage import materialize
 
-HOT_GROUP_ROWS = 100_000
-
 
 def walk_groups(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    hot_rows: int = HOT_GROUP_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the struct ``previous``.
 
@@ -31,34 +30,21 @@ def walk_groups(
     should be a scan or be materialized.
     """
     carried = F.struct(*carry)
-    hot = _hot_groups(frame, keys, hot_rows)
+    hot = hot_keys(frame, F.struct(*keys), hot_rows)
     if hot is None:
         return _walk(frame, keys, order, carried)
-    is_hot = F.struct(*keys) == F.col("_group")
+    is_hot = F.struct(*keys) == F.col("_hot_key")
     ordinary = _walk(frame.join(hot, is_hot, "left_anti"), keys, order, carried)
     return ordinary.unionByName(_walk_in_ranges(frame.join(hot, is_hot, "left_semi"), keys, order, carried))
 
 
 def number_within(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1. See :func:`walk_groups`."""
     return walk_groups(frame, keys, order, order, hot_rows).drop("previous")
 
 
-def _hot_groups(frame: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """The largest groups above ``hot_rows``, or None if there are none.
-
-    At most one per shuffle partition is taken. That bounds the broadcast, and any group left out is
-    no larger than one task's fair share of the rows.
-    """
-    spark = frame.sparkSession
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows)
-    largest = sizes.orderBy(F.desc("_rows")).limit(shuffle_partitions(spark)).select(F.struct(*keys).alias("_group"))
-    found = largest.toArrow()
-    return F.broadcast(spark.createDataFrame(found, largest.schema)) if found.num_rows else None
-
-
 def _walk(frame: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return frame.withColumns(

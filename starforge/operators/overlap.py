@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import count_matches, lookup
+from starforge.operators.keys import unique_key
 from starforge.session import shuffle_partitions
 from starforge.storage import materialize
 
@@ -24,26 +25,32 @@ def repeated_partners(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     * What remains of a long group is cut into tiles, which different tasks work on.
     """
     distinct = materialize(members.select("group", "item").distinct())
-    recurring = count_matches(distinct, distinct, ["item"], "groups").where(F.col("groups") > 1)
-    sized = materialize(count_matches(recurring, distinct, ["group"], "size"))
-    long_group = F.when(F.col("size") > tile_items, F.struct("size", "group"))
-    items = materialize(sized.groupBy("item", "groups").agg(F.max(long_group)["group"].alias("sits_out")))
+    counts = distinct.groupBy(F.col("item").alias("name")).agg(F.count("*").alias("groups"))
+    names = materialize(unique_key(counts.where(F.col("groups") > 1), "id"))
+    # From here on items are numbers, which are far cheaper to pair and count.
+    numbered = lookup(distinct, names, [("item", "name")], ["id"], "inner").select("group", F.col("id").alias("item"))
+    sized = materialize(count_matches(numbered, distinct, ["group"], "size"))
 
-    present = lookup(sized, items, ["item"], ["sits_out"]).where(~F.col("group").eqNullSafe(F.col("sits_out")))
+    in_long_groups = sized.where(F.col("size") > tile_items)
+    absences = in_long_groups.groupBy("item").agg(F.max_by("group", F.struct("size", "group")).alias("sits_out"))
+    present = lookup(sized, absences, ["item"], ["sits_out"]).where(~F.col("group").eqNullSafe(F.col("sits_out")))
     met = _meetings(present, tile_items).groupBy("item_a", "item_b", "both_sit_out").agg(F.count("*").alias("met"))
     pairs = met.where((F.col("met") > 1) | F.col("both_sit_out"))
-    for side in "ab":
-        details = [F.col(name).alias(f"{name}_{side}") for name in ("groups", "sits_out")]
-        pairs = lookup(pairs, items, [(f"item_{side}", "item")], details)
 
     # Only the smaller of the two groups sat out can hold both items, so at most one meeting was missed.
-    long_members = sized.where(F.col("size") > tile_items)
+    items = lookup(names, absences, [("id", "item")], ["sits_out"])
     for own, other in ("ab", "ba"):
-        keys = [(f"sits_out_{own}", "group"), (f"item_{other}", "item")]
-        pairs = lookup(pairs, long_members, keys, [F.lit(1).alias(f"missed_{own}")])
+        details = [F.col(name).alias(f"{name}_{own}") for name in ("name", "groups", "sits_out")]
+        pairs = lookup(pairs, items, [(f"item_{own}", "id")], details)
+        other_was_there = [(f"sits_out_{own}", "group"), (f"item_{other}", "item")]
+        pairs = lookup(pairs, in_long_groups, other_was_there, [F.lit(1).alias(f"missed_{own}")])
     shared = F.col("met") + F.coalesce("missed_a", "missed_b", F.lit(0))
-    either = F.col("groups_a") + F.col("groups_b") - shared
-    return pairs.where(shared > 1).select("item_a", "item_b", shared.alias("shared"), either.alias("either"))
+    return pairs.where(shared > 1).select(
+        F.least("name_a", "name_b").alias("item_a"),
+        F.greatest("name_a", "name_b").alias("item_b"),
+        shared.alias("shared"),
+        (F.col("groups_a") + F.col("groups_b") - shared).alias("either"),
+    )
 
 
 def _meetings(present: DataFrame, tile_items: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from starforge.functions.missing import known_value
 from starforge.functions.names import column
@@ -52,6 +53,11 @@ def measure_sparsity(frame: DataFrame, share: Fraction = SPARSE_SHARE) -> Sparsi
     return Sparsity(rows, sorted(entry.column_name for entry in columns if entry.missing > share * rows))
 
 
+def drop_sparse_columns(frame: DataFrame, share: Fraction = SPARSE_SHARE) -> DataFrame:
+    """The frame without its sparse columns. It is read once now, since the schema depends on the data."""
+    return frame.drop(*measure_sparsity(frame, share).sparse_columns)
+
+
 def missing_profile(frame: DataFrame, sparse: Fraction = SPARSE_SHARE, notable: Fraction = NOTABLE_SHARE) -> DataFrame:
     """Per column: how much is missing, whether that exceeds either share, and its rank by missing values."""
     missing, rows = F.col("entry.missing"), F.col("rows")
@@ -73,30 +79,26 @@ def missing_profile(frame: DataFrame, sparse: Fraction = SPARSE_SHARE, notable:
 def cardinality_profile(frame: DataFrame) -> DataFrame:
     """Per column: its exact number of values (missing is one), its commonest value's rows, and whether it is a key.
 
-    Every cell becomes a row with one slot per data type, so values keep their type and are counted
+    The columns of each data type are unpivoted together, so values keep their type and are counted
     within each task before the shuffle.
     """
-    types = list(dict.fromkeys(field.dataType for field in frame.schema))
-    slots = {f"value{index}": data_type for index, data_type in enumerate(types)}
-    cells = [
-        F.struct(
-            F.lit(index).alias("index"),
-            known_value(field).isNull().alias("missing"),
-            *[
-                (known_value(field) if field.dataType == data_type else F.lit(None).cast(data_type)).alias(slot)
-                for slot, data_type in slots.items()
-            ],
+    by_type = defaultdict(list)
+    for field in frame.schema:
+        by_type[field.dataType].append(field)
+
+    def of_one_type(fields: list[StructField]) -> DataFrame:
+        cells = frame.select(F.posexplode(F.array(*map(known_value, fields))).alias("index", "value"))
+        per_column = cells.groupBy("index", "value").count().groupBy("index")
+        return per_column.agg(
+            F.lit([field.name for field in fields])[F.col("index")].alias("column_name"),
+            F.count("*").alias("distinct_values"),
+            F.max("count").alias("top_rows"),
+            F.every((F.col("count") == 1) & F.col("value").isNotNull()).alias("is_key"),
         )
-        for index, field in enumerate(frame.schema)
-    ]
-    per_value = frame.select(F.inline(F.array(*cells))).groupBy("index", "missing", *slots).count()
-    per_column = per_value.groupBy("index").agg(
-        F.count("*").alias("distinct_values"),
-        F.max("count").alias("top_rows"),
-        F.every((F.col("count") == 1) & ~F.col("missing")).alias("is_key"),
-    )
-    names = local_frame(frame.sparkSession, enumerate(frame.columns), "index int, column_name string")
-    return names.join(per_column, "index", "left").drop("index").fillna(0).fillna(True)
+
+    names = local_frame(frame.sparkSession, [(name,) for name in frame.columns], "column_name string")
+    profiles = union_all(map(of_one_type, by_type.values())).drop("index")
+    return names.join(profiles, "column_name", "left").fillna(0).fillna(True)
 
 
 def length_profile(frame: DataFrame, max_bytes: int) -> DataFrame:

@@ -15,6 +15,7 @@ from starforge.operators.ranking import dedup_by_key
 from starforge.schemas import ARRIVAL_DATES, PORTS
 from starforge.session import run_together
 from starforge.sources.tables import LOAD_ORDER
+from starforge.storage import materialize
 
 # The names of the raw arrival columns in the fact.
 FACT_NAMES = {
@@ -42,9 +43,10 @@ FACT_NAMES = {
 
 
 class ArrivalsStar(NamedTuple):
-    """The fact and its three dimensions."""
+    """The fact, a stored copy of its key columns that is cheap to check, and its three dimensions."""
 
     fact: DataFrame
+    fact_keys: DataFrame
     dates: DataFrame
     visa_types: DataFrame
     ports: DataFrame
@@ -94,8 +96,11 @@ def dim_port(entries: DataFrame) -> DataFrame:
 
 
 def model_arrivals(arrivals: DataFrame, ports: DataFrame) -> ArrivalsStar:
-    """The star of clean arrivals and port entries. Ids are fixed here, so the fact and its dimensions agree."""
-    dates, visa_types = run_together(
-        arrivals.sparkSession, lambda: dim_arrival_date(arrivals), lambda: dim_visa_type(arrivals)
-    )
-    return ArrivalsStar(fact_arrivals(arrivals, visa_types), dates, visa_types, dim_port(ports))
+    """The star of clean arrivals and port entries. Ids are fixed here, so the fact and its dimensions agree.
+
+    Only three columns are cleaned now. The wide rows cost nothing until the fact is written.
+    """
+    keys = materialize(arrivals.select("cicid", "arrdate", "visatype"))
+    dates, visa_types = run_together(arrivals.sparkSession, lambda: dim_arrival_date(keys), lambda: dim_visa_type(keys))
+    fact, fact_keys = fact_arrivals(arrivals, visa_types), fact_arrivals(keys, visa_types)
+    return ArrivalsStar(fact, fact_keys, dates, visa_types, dim_port(ports))

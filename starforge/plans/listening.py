@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.functions.numbers import parse_number
+from starforge.operators.balance import use_all_cores
 from starforge.operators.cleaning import Split, require_values
 from starforge.operators.keys import sequence_key
 from starforge.operators.ranking import dedup_by_key
@@ -42,9 +43,8 @@ def listening_extract(records: DataFrame) -> Split:
     line = F.col("line")
     checked = records.withColumn("reason", record_defect(line, EXPORT_FIELDS))
     names_artist = ~line.startswith(",") & ~line.startswith('"",')
-    fields = checked.where(names_artist & F.col("reason").isNull()).select(
-        LOAD_ORDER, F.inline_outer(F.array(split_fields(line, EXPORT_FIELDS)))
-    )
+    whole = use_all_cores(checked.where(names_artist & F.col("reason").isNull()))
+    fields = whole.select(LOAD_ORDER, F.inline_outer(F.array(split_fields(line, EXPORT_FIELDS))))
     columns = [F.col(f"_{position}").alias(name) for name, position in EXTRACT_POSITIONS.items()]
     return Split(fields.select(LOAD_ORDER, *columns), checked.where(F.col("reason").isNotNull()))
 

@@ -27,8 +27,7 @@ from starforge.functions.hashes import hash_key
 from starforge.functions.numbers import whole_decimal
 from starforge.functions.times import Weekdays, calendar_parts, millis_to_second, millis_to_timestamp
 from starforge.operators.cleaning import Split, require_values
-from starforge.operators.joins import JoinKey, lookup, lookup_first_match
-from starforge.operators.merge import upsert_columns
+from starforge.operators.joins import JoinKey, first_matches, lookup, salted_lookup
 from starforge.operators.ranking import dedup_by_key
 from starforge.schemas import ARTISTS, SONGS, USERS
 
@@ -39,6 +38,7 @@ UNKNOWN = "None"
 CATALOG_ORDER = ("source_file",)
 EVENT_ORDER = ("ts", "load_seq")
 SONG_IDS = ("song_id", "artist_id")
+HEARD = ("song", "artist", "length")
 
 ARTIST_COLUMNS = {
     "artist_name": "name",
@@ -127,11 +127,6 @@ def first_artists(catalog: DataFrame, order: Sequence[str] = CATALOG_ORDER) -> D
     return dedup_by_key(records, ["artist_id"], order).select(ARTISTS.names)
 
 
-def current_users(stored: DataFrame, plays: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """One row per user: name and gender as first seen, the level as last seen, and the ``change`` to ``stored``."""
-    return upsert_columns(stored, plays, ["user_id"], ["level"], order)
-
-
 def time_rows(moments: DataFrame, weekdays: Weekdays) -> DataFrame:
     """A time dimension row for each ``start_time``, repeats included."""
     start_time = F.col("start_time")
@@ -155,9 +150,20 @@ def keyed_catalog(catalog: DataFrame) -> DataFrame:
     return named_songs(first_songs(records), first_artists(records))
 
 
-def resolve_songs(plays: DataFrame, songs: DataFrame, how: str = "left") -> DataFrame:
-    """Add the ids of the named song of least id that matches each play exactly."""
-    return lookup_first_match(plays, songs, Match.EXACT.keys(), SONG_IDS, ["song_id"], how)
+def exact_songs(songs: DataFrame) -> DataFrame:
+    """Of the named songs that share a title, artist name and duration, the one of least id."""
+    return first_matches(songs.where(F.col("song_id").isNotNull()), Match.EXACT.keys(), ["song_id"])
+
+
+def resolve_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add the ids of the named song that matches each play exactly, or nulls."""
+    return salted_lookup(plays, exact_songs(songs), Match.EXACT.keys(), SONG_IDS)
+
+
+def plays_per_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """``(song, artist, length, plays, song_id)`` of each exactly matched song. Plays are counted before the join."""
+    counts = plays.groupBy(*HEARD).agg(F.count("*").alias("plays"))
+    return lookup(counts, exact_songs(songs), Match.EXACT.keys(), ["song_id"], "inner")
 
 
 def attributable_plays(events: DataFrame) -> Split:
@@ -172,7 +178,7 @@ def fact_plays_lookup(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def fact_plays_by_title(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record of that title, whoever the artist. Times keep milliseconds."""
-    matched = lookup(plays, catalog, Match.TITLE.keys(), SONG_IDS, "inner")
+    matched = salted_lookup(plays, catalog, Match.TITLE.keys(), SONG_IDS, "inner")
     return matched.withColumn("start_time", millis_to_timestamp(F.col("ts")))
 
 
@@ -183,7 +189,7 @@ def artist_events(events: DataFrame) -> Split:
 
 def fact_plays_matched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record of that title and artist name. Times are cut to the second."""
-    matched = lookup(plays, catalog, Match.TITLE_ARTIST.keys(), SONG_IDS, "inner")
+    matched = salted_lookup(plays, catalog, Match.TITLE_ARTIST.keys(), SONG_IDS, "inner")
     return matched.withColumn("start_time", millis_to_second(F.col("ts")))
 
 
@@ -200,7 +206,7 @@ def with_hashed_key(plays: DataFrame) -> DataFrame:
 
 def fact_plays_hashed(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record that agree to the whole second, or one with null ids. Keys may repeat."""
-    return with_hashed_key(lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS))
+    return with_hashed_key(salted_lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS))
 
 
 def filter_resolved(fact: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from starforge.functions.times import Weekdays, datetime_text, epoch_seconds_text, weekday_number
 from starforge.operators.cleaning import nans_to_null
 from starforge.operators.joins import lookup
+from starforge.operators.merge import upsert_columns, upsert_rows
+from starforge.operators.profile import drop_sparse_columns
 from starforge.operators.ranking import top_rows
 from starforge.plans import arrivals, music
 from starforge.schemas import SONGPLAYS, USERS
+from starforge.session import local_frame
 from starforge.sources.tables import LOAD_ORDER, read_table, read_tables
 from starforge.storage import materialize
 
@@ -38,6 +41,23 @@ def users_distinct_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.groupBy(USERS.names).agg((F.count_if(music.is_play()) > 0).alias("from_play"))
 
 
+def users_current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener, built from nothing: name and gender as first seen, the level as last seen."""
+    plays = music.filter_plays(read_table(spark, data_dir, "activity_log"), "user_id")
+    return upsert_columns(local_frame(spark, [], USERS), plays, ["user_id"], ["level"], music.EVENT_ORDER).drop("change")
+
+
+def songs_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored songs as they would be if every catalog record overwrote its song's whole row."""
+    stored, catalog = read_tables(spark, data_dir, "stored_songs", "song_catalog")
+    return upsert_rows(stored, music.identified_records(catalog).accepted, ["song_id"], music.CATALOG_ORDER)
+
+
+def songs_with_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed songs joined to their artists' names: what plays are matched against."""
+    return music.keyed_catalog(read_table(spark, data_dir, "song_catalog"))
+
+
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct play times with their calendar parts and all three weekday numberings."""
     times = music.distinct_times(music.filter_plays(read_table(spark, data_dir, "activity_log")), Weekdays.MONDAY_0)
@@ -89,6 +109,12 @@ def port_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.dim_port(arrivals.port_entries(read_table(spark, data_dir, "port_lines")))
 
 
+def cleaned_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first record of each arrival id, without the columns that are too sparse in the raw table."""
+    raw = read_table(spark, data_dir, "arrivals")
+    return arrivals.clean_arrivals(raw).select(drop_sparse_columns(raw.drop(LOAD_ORDER)).columns)
+
+
 def visa_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visa classes with their generated ids, and how many fact rows refer to each."""
     clean = arrivals.clean_arrivals(read_table(spark, data_dir, "arrivals"))

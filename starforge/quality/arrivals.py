@@ -37,12 +37,12 @@ def size_check(raw: DataFrame, min_rows: int = MIN_ARRIVALS) -> DataFrame:
 def star_checks(star: ArrivalsStar, port_entries: DataFrame) -> list[DataFrame]:
     """No key may be null, and the fact must use as many dates and visa types as their dimensions list."""
     return [
-        expect_not_null("id_null", star.fact, "id"),
+        expect_not_null("id_null", star.fact_keys, "id"),
         expect_not_null("port_code_null", port_entries, "port_code"),
         expect_not_null("arr_date_null", star.dates, "arr_date"),
         expect_not_null("visa_type_null", star.visa_types, "visa_type"),
-        expect_same_cardinality("arr_date_count", star.fact, "arr_date", star.dates),
-        expect_same_cardinality("visa_type_count", star.fact, "visa_type_id", star.visa_types),
+        expect_same_cardinality("arr_date_count", star.fact_keys, "arr_date", star.dates),
+        expect_same_cardinality("visa_type_count", star.fact_keys, "visa_type_id", star.visa_types),
     ]
 
 

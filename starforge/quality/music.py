@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.times import Weekdays
-from starforge.operators.checks import expect_sql, orphan_keys, repeated_keys
-from starforge.operators.joins import count_matches
+from starforge.operators.checks import expect_foreign_key, expect_sql, expect_unique, orphan_keys, repeated_keys
+from starforge.operators.joins import count_matches, lookup, salted_lookup
 from starforge.operators.merge import union_all
 from starforge.plans import music
 from starforge.plans.music import Match
@@ -23,6 +23,14 @@ CHECKED_COLUMNS = (
     ("time", "weekday"),
 )
 
+PRIMARY_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id"}
+FOREIGN_KEYS = (
+    ("songplays", "user_id", "users"),
+    ("songplays", "song_id", "songs"),
+    ("songplays", "artist_id", "artists"),
+    ("songs", "artist_id", "artists"),
+)
+
 NULL_CHECKS = {
     f"{table}.{name}": (f"SELECT count(*) FROM `{table}` WHERE `{name}` IS NULL", 0) for table, name in CHECKED_COLUMNS
 }
@@ -35,10 +43,21 @@ def null_checks(
     return [expect_sql(spark, name, sql, expected, star) for name, (sql, expected) in checks.items()]
 
 
+def constraint_checks(star: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The primary and foreign keys that a database would enforce on the star's dimensions, as checks."""
+    unique = [expect_unique(f"{table}.{key} unique", star[table], [key]) for table, key in PRIMARY_KEYS.items()]
+    related = [
+        expect_foreign_key(f"{child}.{key} in {parent}", star[child], key, star[parent], key)
+        for child, key, parent in FOREIGN_KEYS
+    ]
+    return unique + related
+
+
 def unscreened_star(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The tables that the scheduled load would hold if it set no row aside."""
     plays, rounded = music.filter_plays(events), music.with_whole_numbers(catalog)
-    songplays = music.fact_plays_hashed(plays, catalog)
+    # Left unsalted, so that a check's filter reaches the scan and only the offending plays are joined.
+    songplays = music.with_hashed_key(lookup(plays, catalog, Match.ROUNDED.keys(), music.SONG_IDS))
     return {
         "songplays": songplays,
         "time": music.time_rows(songplays, Weekdays.SUNDAY_0),
@@ -50,28 +69,27 @@ def unscreened_star(events: DataFrame, catalog: DataFrame) -> dict[str, DataFram
 
 def repeated_dimension_keys(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ids that have several rows in dimensions built from distinct records."""
-    dimensions = [
-        ("users", music.distinct_users(events), "user_id"),
-        ("songs", music.distinct_songs(catalog), "song_id"),
-        ("artists", music.distinct_artists(catalog), "artist_id"),
-    ]
+    dimensions = {
+        "users": music.distinct_users(events),
+        "songs": music.distinct_songs(catalog),
+        "artists": music.distinct_artists(catalog),
+    }
     return union_all(
-        repeated_keys(rows, [key]).select(F.lit(name).alias("table_name"), _key_text(key), "row_count")
-        for name, rows, key in dimensions
+        repeated_keys(dimensions[name], [key]).select(F.lit(name).alias("table_name"), _key_text(key), "row_count")
+        for name, key in PRIMARY_KEYS.items()
     )
 
 
 def orphaned_keys(plays: DataFrame, catalog: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
     """The keys without a parent row if ``plays`` were loaded against the stored users and songs."""
-    resolved = music.resolve_songs(plays, catalog.where(F.col("song_id").isNotNull()), "inner")
-    relations = [
-        ("songplays", plays, "user_id", users),
-        ("songplays", resolved, "song_id", songs),
-        ("songs", songs, "artist_id", catalog),
-    ]
+    orphans = {
+        ("songplays", "user_id"): orphan_keys(plays, "user_id", users, "user_id"),
+        ("songplays", "song_id"): orphan_keys(music.plays_per_song(plays, catalog), "song_id", songs, "song_id", "plays"),
+        ("songs", "artist_id"): orphan_keys(songs, "artist_id", catalog, "artist_id"),
+    }
     return union_all(
-        orphan_keys(child, key, parent, key).select(F.lit(f"{name}.{key}").alias("relation"), _key_text(key), "orphan_rows")
-        for name, child, key, parent in relations
+        rows.select(F.lit(f"{table}.{key}").alias("relation"), _key_text(key), "orphan_rows")
+        for (table, key), rows in orphans.items()
     )
 
 
@@ -81,7 +99,9 @@ def _key_text(key: str) -> Column:
 
 def hashed_key_collisions(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The hashed keys that several fact rows would share, and whether plays or catalog matches are the cause."""
-    counted = music.with_hashed_key(count_matches(plays, catalog, Match.ROUNDED.keys(), "matches"))
+    versions = catalog.groupBy("title", "artist_name", F.round("duration").alias("duration"))
+    matches = versions.agg(F.count("*").alias("matches"))
+    counted = music.with_hashed_key(salted_lookup(plays, matches, Match.ROUNDED.keys(), ["matches"]))
     keys = counted.groupBy("songplay_id").agg(
         F.count("*").alias("plays"), F.sum(F.greatest("matches", F.lit(1))).alias("fact_rows")
     )
@@ -91,7 +111,7 @@ def hashed_key_collisions(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def compare_match_rules(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per rule: the plays it matches once or more, and the size of its fact. Both sides are counted, never paired."""
-    heard = plays.groupBy("song", "artist", "length").count()
+    heard = plays.groupBy(*music.HEARD).count()
     for rule in Match:
         heard = count_matches(heard, catalog, rule.keys(), rule.name)
 

@@ -12,7 +12,14 @@ from starforge.operators.checks import run_checks
 from starforge.operators.merge import union_all
 from starforge.plans.arrivals import clean_arrivals, model_arrivals, port_entries
 from starforge.plans.demographics import clean_demographics
-from starforge.plans.music import filter_plays, hashable_plays
+from starforge.plans.music import (
+    SONG_IDS,
+    artist_events,
+    distinct_artists,
+    fact_plays_matched,
+    filter_plays,
+    hashable_plays,
+)
 from starforge.quality import arrivals, music
 from starforge.schemas import CHECK_RESULT
 from starforge.session import local_frame, run_together
@@ -59,11 +66,20 @@ def music_null_checks(spark: SparkSession, data_dir: str, strict: bool = False)
     return local_frame(spark, run_checks(music.null_checks(spark, star), strict), CHECK_RESULT)
 
 
+def music_constraint_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether keys would hold if the warehouse's plays and artists were loaded beside the stored users and songs."""
+    events, catalog = read_tables(spark, data_dir, "activity_log", "song_catalog")
+    users, songs = read_tables(spark, data_dir, "stored_users", "stored_songs")
+    songplays = materialize(fact_plays_matched(artist_events(events).accepted, catalog).select("user_id", *SONG_IDS))
+    star = {"songplays": songplays, "users": users, "songs": songs, "artists": distinct_artists(catalog)}
+    return local_frame(spark, run_checks(music.constraint_checks(star), strict), CHECK_RESULT)
+
+
 def arrivals_star_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The checks that guard the arrivals star, run on its keys alone and without writing it."""
     raw, port_lines = read_tables(spark, data_dir, "arrivals", "port_lines")
     ports = port_entries(port_lines)
-    star = model_arrivals(materialize(clean_arrivals(raw).select("cicid", "arrdate", "visatype")), ports)
+    star = model_arrivals(clean_arrivals(raw), ports)
     checks = [arrivals.size_check(raw), *arrivals.star_checks(star, ports)]
     return local_frame(spark, run_checks(checks, strict), CHECK_RESULT)
 

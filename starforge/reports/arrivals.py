@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.numbers import varies
 from starforge.functions.times import sas_date
-from starforge.operators.joins import lookup, lookup_first_match
+from starforge.operators.joins import first_matches, lookup
 from starforge.plans.demographics import state_measures
 from starforge.sources.labels import numbered_labels
 
@@ -73,7 +73,7 @@ def port_state_flows(arrivals: DataFrame, port_entries: DataFrame) -> DataFrame:
     flows = arrivals.groupBy(F.col("i94port").alias("port_code"), F.col("i94addr").alias("state")).agg(_arrivals())
     flows = flows.withColumn("share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("port_code")))
     place = [F.col("city").alias("port_city"), F.col("state").alias("port_state")]
-    placed = lookup_first_match(flows, port_entries, ["port_code"], place, ["line_no"])
+    placed = lookup(flows, first_matches(port_entries, ["port_code"], ["line_no"]), ["port_code"], place)
     return placed.select("port_code", "state", "port_city", "port_state", "arrivals", "share")
 
 

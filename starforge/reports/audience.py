@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.missing import sum_known
 from starforge.functions.times import hour_of_day, millis_to_date, millis_to_timestamp, week_start
-from starforge.operators.ordering import HOT_GROUP_ROWS, walk_groups
+from starforge.operators.ordering import walk_groups
 from starforge.plans.music import EVENT_ORDER, filter_plays
 from starforge.storage import materialize
 
@@ -74,17 +74,17 @@ def listener_retention(events: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.col("listeners") / F.col("cohort_size"))
 
 
-def user_level_history(events: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def user_level_history(events: DataFrame) -> DataFrame:
     """Each user's consecutive periods on one level, with their validity and number of events."""
     levels = events.select("user_id", "level", *EVENT_ORDER).dropna(subset=["user_id", "level", "ts"])
-    walked = walk_groups(levels, ["user_id"], EVENT_ORDER, ["level"], hot_rows)
+    walked = walk_groups(levels, ["user_id"], EVENT_ORDER, ["level"])
     starts = walked.where(~F.col("level").eqNullSafe(F.col("previous.level")))
     ends = levels.groupBy("user_id").agg((F.count("*") + 1).alias("event"))
     borders = starts.select("user_id", F.col("position").alias("event"), "level", "ts")
     borders = materialize(borders.unionByName(ends, allowMissingColumns=True))
 
     # Every border but a user's first closes the period that the border before it opened.
-    closing = walk_groups(borders, ["user_id"], ["event"], ["event", "level", "ts"], hot_rows)
+    closing = walk_groups(borders, ["user_id"], ["event"], ["event", "level", "ts"])
     return closing.where(F.col("position") > 1).select(
         "user_id",
         (F.col("position") - 1).cast("int").alias("version"),

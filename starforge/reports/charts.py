@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.times import week_start
-from starforge.operators.joins import lookup, lookup_first_match
+from starforge.operators.joins import first_matches, lookup
 from starforge.operators.ordering import number_within
 from starforge.operators.ranking import top_per_group, top_rows
 from starforge.plans import music
@@ -19,11 +19,10 @@ def top_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     Plays are counted before they meet the catalog, and listeners only for the songs that made the
     chart, so no play is ever shuffled on its own.
     """
-    plays, heard = music.filter_plays(events), ["song", "artist", "length"]
-    counts = plays.groupBy(heard).agg(F.count("*").alias("plays"))
-    chart = top_rows(music.resolve_songs(counts, music.keyed_catalog(catalog), "inner"), [F.desc("plays"), "song_id"], k)
+    plays = music.filter_plays(events)
+    chart = top_rows(music.plays_per_song(plays, music.keyed_catalog(catalog)), [F.desc("plays"), "song_id"], k)
     return (
-        plays.join(F.broadcast(chart), heard)
+        plays.join(F.broadcast(chart), list(music.HEARD))
         .groupBy("position", "song_id", F.col("song").alias("title"), F.col("artist").alias("artist_name"), "plays")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
@@ -33,8 +32,9 @@ def weekly_top_artists(events: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     """Each week's ``k`` most played catalog artists, with their place the week before, however low."""
     plays = music.filter_plays(events, "ts").where(F.col("artist") != music.UNKNOWN)
     by_song = plays.groupBy(week_start(F.col("ts")).alias("week_start"), "song", "artist").count()
-    credited = catalog.where(F.col("artist_id").isNotNull())
-    matched = lookup_first_match(by_song, credited, music.Match.TITLE_ARTIST.keys(), ["artist_id"], ["artist_id"], "inner")
+    by_name = music.Match.TITLE_ARTIST.keys()
+    credited = first_matches(catalog.where(F.col("artist_id").isNotNull()), by_name, ["artist_id"])
+    matched = lookup(by_song, credited, by_name, ["artist_id"], "inner")
     by_artist = materialize(matched.groupBy("week_start", "artist_id").agg(F.sum("count").alias("plays")))
 
     ranked = number_within(by_artist.withColumn("behind", -F.col("plays")), ["week_start"], ["behind", "artist_id"])

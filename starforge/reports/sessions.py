@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.missing import sum_known
 from starforge.functions.times import millis_to_timestamp
 from starforge.operators.graph import page_rank
-from starforge.operators.ordering import HOT_GROUP_ROWS, walk_groups
+from starforge.operators.ordering import walk_groups
 from starforge.operators.overlap import repeated_partners
 from starforge.plans.music import EVENT_ORDER, UNKNOWN, filter_plays, is_play
 from starforge.storage import materialize
@@ -43,9 +43,9 @@ def _song() -> Column:
     return F.struct("artist", "song")
 
 
-def song_transitions(events: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def song_transitions(events: DataFrame) -> DataFrame:
     """How often (``weight``) song ``target`` directly follows another song, ``source``, within a session."""
-    walked = walk_groups(_ordered_plays(events), SESSION, EVENT_ORDER, ["artist", "song"], hot_rows)
+    walked = walk_groups(_ordered_plays(events), SESSION, EVENT_ORDER, ["artist", "song"])
     steps = walked.select(F.col("previous").alias("source"), _song().alias("target"))
     return steps.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
 

@@ -15,7 +15,7 @@ from starforge.functions.names import quoted
 from starforge.operators.cleaning import conform
 from starforge.operators.views import sql_over_views
 from starforge.session import shuffle_partitions
-from starforge.sinks.files import gather
+from starforge.sinks.files import gather, read_parquet
 from starforge.storage import materialize, scratch_folder
 
 
@@ -81,6 +81,12 @@ class Database:
         """The table's rows."""
         return self.spark.table(self.identifier(table))
 
+    def scan(self, table: TableSpec) -> DataFrame:
+        """The table's rows in evenly sized tasks, where :meth:`read` may give a whole hot bucket to one task."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
+        location = [row.data_type for row in details if row.col_name == "Location"][-1]
+        return read_parquet(self.spark, location, table.schema)
+
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add rows by column position, coerced to the table's types."""
         self._arrange(table, conform(rows, table.schema)).write.insertInto(self.identifier(table))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from starforge import storage
 from starforge.operators.cleaning import conform
 from starforge.session import local_frame
-from starforge.sinks.files import write_partitioned
+from starforge.sinks.files import write_parquet
 
 _MARKER = "_FINISHED"
 
@@ -50,7 +50,7 @@ class _LoadedTable:
         load = self.next_load() if load is None else load
         folder = self._folder(load)
         typed = conform(rows.select(self.schema.names), self.schema)
-        write_partitioned(typed, folder, [self.partition_by] if self.partition_by else [])
+        write_parquet(typed, folder, [self.partition_by] if self.partition_by else [])
         for value in partitions:
             storage.make_folder(self.spark, f"{folder}/{self.partition_by}={value}")
         storage.touch(self.spark, f"{folder}/{_MARKER}")

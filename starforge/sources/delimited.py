@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import UNSIGNED_DECIMAL
+from starforge.operators.balance import use_all_cores
 from starforge.session import local_frame
 from starforge.sources.files import reading_order, source_file
 from starforge.sources.tables import LOAD_ORDER
@@ -57,7 +58,7 @@ def infer_column_types(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Per column of the first header: the narrowest type that fits every record, and the values of each kind."""
     names = _header_names(lines, sep)
     width = max(len(names), 1)
-    records = after_headers(lines).select(split_fields(F.col("line"), width, sep).alias("fields"))
+    records = use_all_cores(after_headers(lines)).select(split_fields(F.col("line"), width, sep).alias("fields"))
     cells = records.select(F.posexplode(F.array("fields.*")).alias("position", "value"))
 
     value = F.col("value")

@@ -79,6 +79,11 @@ def scan_month(spark: SparkSession, folder: str, dataset: str, day: date) -> Dat
     return scan_lines(spark, folder, pattern)
 
 
+def scan_json_inferred(spark: SparkSession, folder: str, pattern: str = "", name: str = "*") -> DataFrame:
+    """JSON lines typed by an extra pass over all of them, for exploring files that have no declared schema yet."""
+    return _search(spark.read, name).json(f"{folder}/{pattern}").select(source_file(spark, folder), "*")
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder. If it has no ``load_seq``, the rows' places in their files serve as one."""
     rows = spark.read.parquet(path)

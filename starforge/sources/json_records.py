@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructF
 
 from starforge.functions.names import column
 from starforge.functions.numbers import parse_number
+from starforge.operators.balance import use_all_cores
 from starforge.operators.cleaning import Split
 from starforge.schemas import TEXT
 from starforge.sources.files import path_matches
@@ -63,7 +64,7 @@ def parse_records(lines: DataFrame, schema: StructType, paths: Sequence[str] | N
         text = F.col("_record")[slots[key]]
         texts[field.name] = F.get_json_object(text, "$" + rest) if rest else text
     typed = (
-        lines.where(has_content(F.col("line")))
+        use_all_cores(lines.where(has_content(F.col("line"))))
         .select("*", _parsed_once(record).alias("_record"))
         .withColumnRenamed("line", "_line")
         .withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
@@ -99,7 +100,7 @@ def split_records(parsed: DataFrame) -> Split:
 def file_inventory(lines: DataFrame, pattern: str) -> DataFrame:
     """Per file: its lines and JSON objects, and whether a search for ``.json`` or the glob ``pattern`` finds it."""
     record = json_object(F.col("line"), MapType(TEXT, TEXT))
-    return lines.groupBy("source_file").agg(
+    return use_all_cores(lines).groupBy("source_file").agg(
         F.count_if(has_content(F.col("line"))).alias("lines"),
         F.count(record).alias("records"),
         F.col("source_file").endswith(".json").alias("in_tree"),
@@ -114,7 +115,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     """
     # Read as text, 7 and "7" look alike, so every JSON string is first given a leading mark.
     marked = F.regexp_replace("line", r'"((?:[^"\\]++|\\.)*+)"', '"#$1"')
-    records = lines.select(_parsed_once(json_object(marked, MapType(TEXT, TEXT))).alias("record"))
+    records = use_all_cores(lines).select(_parsed_once(json_object(marked, MapType(TEXT, TEXT))).alias("record"))
     value = F.col("value")
     first = F.substring(value, 1, 1)
     kind = (

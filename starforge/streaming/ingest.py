@@ -38,12 +38,15 @@ class StreamedStar:
     def load(self, events: DataFrame, catalog: DataFrame, batch: int) -> None:
         """Store one batch of events. Loading the same batch number again replaces it."""
         plays, rejected = music.hashable_plays(events)
-        seconds = music.with_hashed_key(plays).select("start_time").distinct()
-        new_seconds = absent_from(seconds, self.time.read(before=batch), ["start_time"])
+
+        def load_fact_and_time() -> None:
+            seconds = self.songplays.append(music.fact_plays_hashed(plays, catalog), batch).select("start_time")
+            new_seconds = absent_from(seconds.distinct(), self.time.read(before=batch), ["start_time"])
+            self.time.append(music.time_rows(new_seconds, Weekdays.SUNDAY_0), batch)
+
         run_together(
             self.spark,
-            lambda: self.songplays.append(music.fact_plays_hashed(plays, catalog), batch),
-            lambda: self.time.append(music.time_rows(new_seconds, Weekdays.SUNDAY_0), batch),
+            load_fact_and_time,
             lambda: fold_users(self.users, plays, batch),
             lambda: self.rejected_plays.append(rejected, batch),
         )

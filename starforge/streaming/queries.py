@@ -39,7 +39,7 @@ def stream_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream without its redelivered events."""
     events = repeats.maintain_distinct_events(_events(spark, data_dir), scratch_folder(spark, "events"))
-    return events.read().drop("event_week")
+    return events.read().drop("event_month")
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:

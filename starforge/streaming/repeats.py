@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.times import sas_date, week_start
+from starforge.functions.times import millis_to_date, sas_date
 from starforge.operators.cleaning import require_values
 from starforge.operators.merge import absent_from
 from starforge.schemas import DATE, EVENT, LONG, TEXT, schema_of
@@ -33,9 +33,9 @@ def append_unseen(table: AppendedTable, rows: DataFrame, batch: int) -> DataFram
 
 
 def maintain_distinct_events(events: DataFrame, path: str) -> AppendedTable:
-    """Append every event once, whichever file it came in, to a table partitioned by ``event_week``."""
-    rows = events.select(*EVENT.names, week_start(F.col("ts")).alias("event_week"))
-    table = AppendedTable(events.sparkSession, path, rows.schema, "event_week")
+    """Append every event once, whichever file it came in, to a table partitioned by ``event_month``."""
+    rows = events.select(*EVENT.names, F.trunc(millis_to_date(F.col("ts")), "month").alias("event_month"))
+    table = AppendedTable(events.sparkSession, path, rows.schema, "event_month")
     drain(rows, path, partial(append_unseen, table))
     return table
 

@@ -60,7 +60,8 @@ ARRIVAL_VALUES = {
     "i94bir": [0.0, 30.0, 41.0, -3.0, nan, None],
     "i94visa": [1.0, 2.0, 3.0, 2.5, nan, None],
     "occup": ["X", *[None] * 9],
-    "airline": ["Q7", *[None] * 9],
+    "entdepu": ["U", *[None] * 9],
+    "insnum": ["007", *[None] * 9],
     "dtaddto": ["02162016", "01012016", "02302016", "00000000", "1012016", " 01012016", "D/S", None],
     "visatype": ["B1", "B1", "b1", "B1 ", "", "É", None],
 }

@@ -57,7 +57,7 @@ def test_null_and_nan_match_nothing(spark):
     table = local_frame(spark, [(1.5, "b"), (1.5, "a"), (nan, "c"), (None, "d"), (0.0, "e")], "duration double, tag string")
     on = [("length", "duration")]
     assert_same_rows(joins.lookup(rows, table, on, ["tag"], "inner").drop("length"), [(1, "a"), (1, "b"), (4, "e")])
-    first = joins.lookup_first_match(rows, table, on, ["tag"], ["tag"])
+    first = joins.lookup(rows, joins.first_matches(table, on, ["tag"]), on, ["tag"])
     assert_same_rows(first.drop("length"), [(1, "a"), (2, None), (3, None), (4, "e")])
     assert_same_rows(joins.count_matches(rows, table, on, "n").drop("length"), [(1, 2), (2, 0), (3, 0), (4, 1)])
     assert_same_rows(joins.without_match(rows, table, on).drop("length"), [(2,), (3,)])

@@ -5,6 +5,7 @@ import pytest
 from starforge.registry import QUERIES
 from starforge.statements import statement
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import odd_rows, write_tables
 
 # Loads that must give back exactly what a simpler statement computes.
 ROUND_TRIPS = {
@@ -28,6 +29,7 @@ FIXED_ROWS = {
     "staging_length_overflows": 16,
     "cleaning_report": 2,
     "music_null_checks": 5,
+    "music_constraint_checks": 7,
     "arrivals_star_checks": 7,
     "match_rule_comparison": 4,
     "arrival_correlations": 3,
@@ -71,6 +73,15 @@ def test_monthly_fact_matches_its_statement_with_one_id_per_visa_type(spark, fol
     assert dict(zip(names, ids)).get(None) is None
 
 
+@pytest.mark.parametrize("name", ["arrivals_star_build", "demographics_dimension_build", "cleaning_report"])
+def test_query_copes_when_keys_are_too_sparse_to_keep(spark, tmp_path, name):
+    tables = odd_rows()
+    for row in tables["arrivals"][100:] + tables["city_demographics"][50:]:
+        row.update(arrdate=None, visatype=None, i94mon=None, airline=None, race=None, median_age=None)
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
