@@ -73,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("arrivals-convert", staging.convert_arrivals_from_files, "input_folder", "output_folder")
     job.add_argument("--file-format", choices=["xpt", "sas7bdat"], default="xpt")
 
-    job = command("arrivals-star", arrivals.build_arrivals_star_from_files, "arrivals_path", "ports_path", "output_folder")
+    job = command(
+        "arrivals-star", arrivals.build_arrivals_star_from_files, "arrivals_path", "ports_path", "output_folder"
+    )
     job.add_argument("--demographics-path")
     job.add_argument("--min-rows", type=int, default=MIN_ARRIVALS)
     job.add_argument("--lenient", dest="strict", action="store_false", help="write even if a check fails")

@@ -105,9 +105,12 @@ def build_arrivals_star_from_files(
 ) -> dict[str, Report]:
     """Build the arrivals star from Parquet records and the semicolon port list, then the demographics if given."""
     ports = trim_ports(scan_csv_text(spark, ports_path, sep=";", quote=""))
-    reports = {"arrivals": build_arrivals_star(scan_parquet(spark, arrivals_path), ports, output_folder, min_rows, strict)}
+    raw = scan_parquet(spark, arrivals_path)
+    reports = {"arrivals": build_arrivals_star(raw, ports, output_folder, min_rows, strict)}
     if demographics_path:
-        reports["demographics"] = build_demographics_dimension_from_files(spark, demographics_path, output_folder, strict)
+        reports["demographics"] = build_demographics_dimension_from_files(
+            spark, demographics_path, output_folder, strict
+        )
     return reports
 
 

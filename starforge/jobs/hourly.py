@@ -2,6 +2,9 @@
 
 The fact, its time rows and the run's records are partitioned by run. A retry under the same run time
 replaces that run's partitions, so no play is appended twice. Scheduling itself is left to the caller.
+
+A run appends whatever logs it is given and builds the dimensions from them. Where the input folder
+keeps all history, replace the fact on each run, or let :mod:`starforge.streaming.ingest` find the new files.
 """
 
 from __future__ import annotations

@@ -36,6 +36,8 @@ def build_listening_tables(records: DataFrame, extract_path: str, database: Data
     return figures
 
 
-def build_listening_tables_from_files(spark: SparkSession, input_folder: str, extract_path: str, database: str) -> Report:
+def build_listening_tables_from_files(
+    spark: SparkSession, input_folder: str, extract_path: str, database: str
+) -> Report:
     """Build the listening extract and the lookup tables from a folder of UTF-8 CSV files with headers."""
     return build_listening_tables(scan_csv_shards(spark, input_folder), extract_path, Database(spark, database))

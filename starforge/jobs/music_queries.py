@@ -62,7 +62,8 @@ def music_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Parquet star from the files at their usual depths, and return its fact."""
     log_lines, song_files = read_tables(spark, data_dir, "log_lines", "song_files")
     folder = scratch_folder(spark, "lake")
-    lake.build_music_lake(log_lines.where(path_matches(LOG_PATTERN)), song_files.where(path_matches(SONG_PATTERN)), folder)
+    log_lines, song_files = log_lines.where(path_matches(LOG_PATTERN)), song_files.where(path_matches(SONG_PATTERN))
+    lake.build_music_lake(log_lines, song_files, folder)
     return read_parquet(spark, f"{folder}/songplays", lake.LAKE_SONGPLAYS)
 
 

@@ -15,7 +15,9 @@ from starforge.sinks.loads import PatchedTable
 
 UNRESOLVED = -1
 
-PLAY = schema_of(load_seq=LONG, ts=LONG, user_id=LONG, level=TEXT, session_id=LONG, song=TEXT, artist=TEXT, length=DOUBLE)
+PLAY = schema_of(
+    load_seq=LONG, ts=LONG, user_id=LONG, level=TEXT, session_id=LONG, song=TEXT, artist=TEXT, length=DOUBLE
+)
 RESOLVED_PLAY = schema_of(PLAY, song_id=TEXT, artist_id=TEXT, resolved_in=INT)
 
 

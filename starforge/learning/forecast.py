@@ -41,7 +41,10 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
     fits = (
         daily.withColumn("day", F.datediff("arr_date", F.lit(first)))
         .groupBy("port_code")
-        .agg((F.sum(distance * count) / squared_distances).alias("slope"), F.array(*map(level, range(WEEK))).alias("levels"))
+        .agg(
+            (F.sum(distance * count) / squared_distances).alias("slope"),
+            F.array(*map(level, range(WEEK))).alias("levels"),
+        )
     )
     ahead = fits.withColumn("day", F.explode(F.sequence(F.lit(length), F.lit(length + days_ahead - 1))))
     predicted = F.greatest(F.col("levels")[day % WEEK] + F.col("slope") * distance, F.lit(0.0))

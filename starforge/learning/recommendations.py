@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.learning.fitting import fit_detached
@@ -39,20 +39,27 @@ _PAGE = 1000
 
 def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, position, song_id, title, artist_name, score)``: ``k`` unplayed songs for each user who plays."""
-    plays, names = filter_plays(events, "user_id"), materialize(song_names(catalog))
+    names = materialize(song_names(catalog))
     songs = names.groupBy("song_id").agg(F.min(F.struct("title", "artist_name")).alias("name"))
-    played = lookup(plays.groupBy("user_id", "song", "artist").count(), names, Match.TITLE_ARTIST.keys(), ["song_id"])
-    played = materialize(played.drop("song"))
-    heard = played.dropna(subset=["song_id"]).groupBy("user_id", "song_id").agg(F.log1p(F.sum("count")).alias("interest"))
+    counts = filter_plays(events, "user_id").groupBy("user_id", "song", "artist").count()
+    played = materialize(lookup(counts, names, Match.TITLE_ARTIST.keys(), ["song_id"]).drop("song"))
+    heard = played.dropna(subset=["song_id"]).groupBy("user_id", "song_id").agg(_interest())
 
     users = materialize(count_matches(taste_groups(played), heard, ["user_id"], "known_songs"))
     rankings = _rankings(lookup(heard, users, ["user_id"], ["group"]), songs)
+
     offered = lookup(_places_to_read(users, k), rankings, ["group", "position"], ["song_id", "score"], "inner")
-    scored = offered.groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
-    best = top_per_group(without_match(scored, heard, ["user_id", "song_id"]), ["user_id"], [F.desc("score"), "song_id"], k)
+    unplayed = without_match(offered, heard, ["user_id", "song_id"])
+    scored = unplayed.groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
     return lookup(best, songs, ["song_id"], ["name"]).select("user_id", "position", "song_id", "name.*", "score")
 
 
+def _interest() -> Column:
+    """Play counts on a logarithmic scale, so that one tireless account cannot outvote an audience."""
+    return F.log1p(F.sum("count")).alias("interest")
+
+
 def song_names(catalog: DataFrame) -> DataFrame:
     """``(song_id, title, artist_name)`` of the songs to choose from.
 
@@ -77,31 +84,36 @@ def taste_groups(played: DataFrame) -> DataFrame:
     if groups < 2 or artists.isEmpty():
         return users.select("user_id", F.lit(0).alias("group"))
 
-    ratings = played.groupBy("user_id", "artist").agg(F.log1p(F.sum("count")).alias("rating"))
-    ratings = lookup(lookup(ratings, users, ["user_id"], ["user"]), artists, ["artist"], ["item"], "inner")
-    blocks = math.isqrt(shuffle_partitions(spark)) * 2
-    factorization = ALS(
-        rank=TASTE_FACTORS, maxIter=5, implicitPrefs=True, alpha=5.0, numUserBlocks=blocks, numItemBlocks=blocks, seed=0
-    )
-    factors = factorization.fit(materialize(ratings.select("user", "item", "rating"))).userFactors
-    tastes = materialize(factors).select("id", array_to_vector(F.col("features")).alias("taste"))
-    directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
-    means = fit_detached(KMeans(k=groups, maxIter=10, seed=0, predictionCol="group"), directions)
-    grouped = means.transform(directions)
-    return lookup(users, grouped, [("user", "id")], ["group"]).fillna(EVERYONE, ["group"]).drop("user")
+    interests = played.groupBy("user_id", "artist").agg(_interest())
+    interests = lookup(lookup(interests, users, ["user_id"], ["user"]), artists, ["artist"], ["item"], "inner")
+    tastes = _tastes(materialize(interests.select("user", "item", "interest")))
+    means = fit_detached(KMeans(k=groups, maxIter=10, seed=0, predictionCol="group"), tastes)
+    grouped = lookup(users, means.transform(tastes), [("user", "id")], ["group"])
+    return grouped.select("user_id", F.coalesce("group", F.lit(0)).alias("group"))
+
+
+def _tastes(interests: DataFrame) -> DataFrame:
+    """``(id, features)``: the direction of each user's factors, which says what they like and not how much."""
+    blocks = 2 * math.isqrt(shuffle_partitions(interests.sparkSession))
+    factorization = ALS(rank=TASTE_FACTORS, maxIter=5, implicitPrefs=True, alpha=5.0, ratingCol="interest", seed=0)
+    factors = materialize(factorization.setNumBlocks(blocks).fit(interests).userFactors)
+    vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    return Normalizer(inputCol="factors", outputCol="features").transform(vectors)
 
 
 def _rankings(heard: DataFrame, songs: DataFrame) -> DataFrame:
     """``(group, position, song_id, score)``: the songs heard in each group, and all songs for ``EVERYONE``."""
-    interest = F.col("interest")
-    in_groups = materialize(heard.groupBy("group", "song_id").agg(F.sum(interest).alias("interest")))
-    overall = lookup(songs, in_groups.groupBy("song_id").agg(F.sum(interest).alias("interest")), ["song_id"], ["interest"])
-    share = F.coalesce(interest / in_groups.agg(F.sum(interest)).scalar(), F.lit(0.0))
+    interest, summed = F.col("interest"), F.sum("interest")
+    in_groups = materialize(heard.groupBy("group", "song_id").agg(summed.alias("interest")))
+
+    overall = lookup(songs, in_groups.groupBy("song_id").agg(summed.alias("interest")), ["song_id"], ["interest"])
+    share = F.coalesce(interest / in_groups.agg(summed).scalar(), F.lit(0.0))
     overall = overall.select(F.lit(EVERYONE).alias("group"), "song_id", (OVERALL_WEIGHT * share).alias("score"))
 
-    own = lookup(in_groups, in_groups.groupBy("group").agg(F.sum(interest).alias("total")), ["group"], ["total"])
+    own = lookup(in_groups, in_groups.groupBy("group").agg(summed.alias("total")), ["group"], ["total"])
     blended = F.col("score") + (1 - OVERALL_WEIGHT) * interest / F.col("total")
     own = lookup(own, overall, ["song_id"], ["score"]).select("group", "song_id", blended.alias("score"))
+
     scores = materialize(own.unionByName(overall)).withColumn("behind", -F.col("score"))
     return number_within(scores, ["group"], ["behind", "song_id"])
 

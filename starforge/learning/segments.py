@@ -53,4 +53,5 @@ def assign_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
     """Each segment's number of ``users`` and its centre."""
-    return assigned.groupBy("segment").agg(F.count("*").alias("users"), *[F.avg(name).alias(name) for name in DAY_PARTS])
+    centre = [F.avg(name).alias(name) for name in DAY_PARTS]
+    return assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre)

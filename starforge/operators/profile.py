@@ -22,7 +22,7 @@ NOTABLE_SHARE = Fraction(1, 1000)
 
 def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each named frame, counted by one query."""
-    counts = union_all(frame.agg(F.lit(name).alias("name"), F.count("*").alias("rows")) for name, frame in frames.items())
+    counts = union_all(frame.agg(F.lit(name), F.count("*")).toDF("name", "rows") for name, frame in frames.items())
     found = dict(counts.collect())
     return {name: found[name] for name in frames}
 
@@ -108,6 +108,8 @@ def length_profile(frame: DataFrame, max_bytes: int) -> DataFrame:
         for field in frame.schema
         if isinstance(field.dataType, StringType)
     }
-    columns = F.array(*[F.struct(F.lit(name), F.max(size), F.count_if(size > max_bytes)) for name, size in lengths.items()])
+    columns = F.array(
+        *[F.struct(F.lit(name), F.max(size), F.count_if(size > max_bytes)) for name, size in lengths.items()]
+    )
     typed = columns.cast("array<struct<column_name: string, max_bytes: int, too_long: bigint>>")
     return frame.agg(typed.alias("columns")).select(F.inline("columns")).withColumn("passed", F.col("too_long") == 0)

@@ -82,7 +82,8 @@ def port_entries(port_lines: DataFrame) -> DataFrame:
     header = port_lines.agg(F.min("line_no")).scalar()
     fields = F.split("line", ";")
     entries = port_lines.where((F.col("line_no") > header) & (F.col("line") != ""))
-    return trim_ports(entries.select("line_no", *[F.get(fields, at).alias(name) for at, name in enumerate(PORTS.names)]))
+    columns = [F.get(fields, position).alias(name) for position, name in enumerate(PORTS.names)]
+    return trim_ports(entries.select("line_no", *columns))
 
 
 def trim_ports(entries: DataFrame) -> DataFrame:

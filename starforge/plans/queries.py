@@ -44,7 +44,8 @@ def users_distinct_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listener, built from nothing: name and gender as first seen, the level as last seen."""
     plays = music.filter_plays(read_table(spark, data_dir, "activity_log"), "user_id")
-    return upsert_columns(local_frame(spark, [], USERS), plays, ["user_id"], ["level"], music.EVENT_ORDER).drop("change")
+    nobody = local_frame(spark, [], USERS)
+    return upsert_columns(nobody, plays, ["user_id"], ["level"], music.EVENT_ORDER).drop("change")
 
 
 def songs_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,9 @@ def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_local_time_text(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
     """Each play's time as epoch seconds and as wall-clock text in ``zone``."""
     plays, ts = music.filter_plays(read_table(spark, data_dir, "activity_log")), F.col("ts")
-    return plays.select(LOAD_ORDER, epoch_seconds_text(ts).alias("epoch_text"), datetime_text(ts, zone).alias("local_text"))
+    return plays.select(
+        LOAD_ORDER, epoch_seconds_text(ts).alias("epoch_text"), datetime_text(ts, zone).alias("local_text")
+    )
 
 
 def fact_plays_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

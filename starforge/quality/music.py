@@ -82,9 +82,10 @@ def repeated_dimension_keys(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def orphaned_keys(plays: DataFrame, catalog: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
     """The keys without a parent row if ``plays`` were loaded against the stored users and songs."""
+    played_songs = music.plays_per_song(plays, catalog)
     orphans = {
         ("songplays", "user_id"): orphan_keys(plays, "user_id", users, "user_id"),
-        ("songplays", "song_id"): orphan_keys(music.plays_per_song(plays, catalog), "song_id", songs, "song_id", "plays"),
+        ("songplays", "song_id"): orphan_keys(played_songs, "song_id", songs, "song_id", copies="plays"),
         ("songs", "artist_id"): orphan_keys(songs, "artist_id", catalog, "artist_id"),
     }
     return union_all(

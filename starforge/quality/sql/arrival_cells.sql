@@ -4,7 +4,9 @@ FROM (
     SELECT load_seq, column_name, cell.type, cell.text
     FROM (
         UNPIVOT (
-            SELECT load_seq, {'type': typeof(COLUMNS(* EXCLUDE load_seq)), 'text': COLUMNS(* EXCLUDE load_seq)::VARCHAR} AS "\0"
+            SELECT
+                load_seq,
+                {'type': typeof(COLUMNS(* EXCLUDE load_seq)), 'text': COLUMNS(* EXCLUDE load_seq)::VARCHAR} AS "\0"
             FROM arrivals
         ) ON COLUMNS(* EXCLUDE load_seq) INTO NAME column_name VALUE cell
     )

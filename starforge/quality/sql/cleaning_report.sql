@@ -21,7 +21,9 @@ losses AS (
         count(*),
         (SELECT count(*) FROM demographics_dimension_build),
         count(*) - count(DISTINCT [
-            if('city' IN dropped, NULL, city), if('race' IN dropped, NULL, race), if('state_code' IN dropped, NULL, state_code)
+            if('city' IN dropped, NULL, city),
+            if('race' IN dropped, NULL, race),
+            if('state_code' IN dropped, NULL, state_code)
         ])
     FROM city_demographics JOIN widths ON table_name = 'city_demographics'
 )

@@ -6,7 +6,8 @@ WITH resolved AS (
 )
 SELECT relation, key_value, count(*) AS orphan_rows
 FROM (
-    SELECT 'songplays.user_id' AS relation, user_id::VARCHAR AS key_value FROM plays ANTI JOIN stored_users USING (user_id)
+    SELECT 'songplays.user_id' AS relation, user_id::VARCHAR AS key_value
+    FROM plays ANTI JOIN stored_users USING (user_id)
     UNION ALL SELECT 'songplays.song_id', song_id FROM resolved ANTI JOIN stored_songs USING (song_id)
     UNION ALL SELECT 'songs.artist_id', artist_id FROM stored_songs ANTI JOIN song_catalog USING (artist_id)
 )

@@ -6,10 +6,13 @@ WITH songplays AS (
 artists AS (
     SELECT DISTINCT
         artist_id, artist_name, artist_location,
-        round(if(isnan(artist_latitude), NULL, artist_latitude)), round(if(isnan(artist_longitude), NULL, artist_longitude))
+        round(if(isnan(artist_latitude), NULL, artist_latitude)),
+        round(if(isnan(artist_longitude), NULL, artist_longitude))
     FROM song_catalog
 ),
-songs AS (SELECT DISTINCT song_id, title, artist_id, year, round(if(isnan(duration), NULL, duration)) FROM song_catalog),
+songs AS (
+    SELECT DISTINCT song_id, title, artist_id, year, round(if(isnan(duration), NULL, duration)) FROM song_catalog
+),
 users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM plays)
 SELECT *, 0::BIGINT AS expected, observed = 0 AS passed
 FROM (

@@ -1,7 +1,9 @@
 WITH cells AS (
     SELECT 'activity_log' AS table_name, column_name, text
     FROM activity_log UNPIVOT INCLUDE NULLS (
-        text FOR column_name IN (artist, auth, first_name, gender, last_name, level, location, method, page, song, user_agent)
+        text FOR column_name IN (
+            artist, auth, first_name, gender, last_name, level, location, method, page, song, user_agent
+        )
     )
     UNION ALL
     SELECT 'song_catalog', column_name, text

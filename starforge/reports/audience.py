@@ -38,7 +38,8 @@ def daily_active_listeners(events: DataFrame) -> DataFrame:
     counted twice on a date, so the trailing distinct count is a plain count.
     """
     day = F.col("day")
-    user_days = filter_plays(events, "ts", "user_id").groupBy("user_id", millis_to_date(F.col("ts")).alias("day")).count()
+    plays = filter_plays(events, "ts", "user_id")
+    user_days = plays.groupBy("user_id", millis_to_date(F.col("ts")).alias("day")).count()
     # One row per day bounds this window by the calendar, however much a user plays.
     by_day = Window.partitionBy("user_id").orderBy(day)
     spans = user_days.withColumns(

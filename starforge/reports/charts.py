@@ -25,6 +25,8 @@ def top_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
         plays.join(F.broadcast(chart), list(music.HEARD))
         .groupBy("position", "song_id", F.col("song").alias("title"), F.col("artist").alias("artist_name"), "plays")
         .agg(F.count_distinct("user_id").alias("listeners"))
+        .orderBy("position")
+        .limit(k)
     )
 
 
@@ -40,7 +42,8 @@ def weekly_top_artists(events: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     ranked = number_within(by_artist.withColumn("behind", -F.col("plays")), ["week_start"], ["behind", "artist_id"])
     ranked = ranked.select("week_start", F.col("position").cast("int"), "artist_id", "plays")
     week_before = [("week_start", F.date_add("week_start", 7)), "artist_id"]
-    return lookup(ranked.where(F.col("position") <= k), ranked, week_before, [F.col("position").alias("previous_position")])
+    chart = ranked.where(F.col("position") <= k)
+    return lookup(chart, ranked, week_before, [F.col("position").alias("previous_position")])
 
 
 def user_top_songs(events: DataFrame, k: int = 3) -> DataFrame:

@@ -118,7 +118,8 @@ def arrivals_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """To which states travellers go from each port."""
-    return arrivals.port_state_flows(_arrivals(spark, data_dir), port_entries(read_table(spark, data_dir, "port_lines")))
+    ports = port_entries(read_table(spark, data_dir, "port_lines"))
+    return arrivals.port_state_flows(_arrivals(spark, data_dir), ports)
 
 
 def arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

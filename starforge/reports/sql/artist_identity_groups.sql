@@ -1,5 +1,7 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT artist_id, artist_name FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name NOT IN ('', 'None')
+    SELECT DISTINCT artist_id, artist_name
+    FROM song_catalog
+    WHERE artist_id IS NOT NULL AND artist_name NOT IN ('', 'None')
 ),
 reached AS (
     SELECT DISTINCT artist_id, artist_id AS other FROM song_catalog WHERE artist_id IS NOT NULL

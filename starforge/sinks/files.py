@@ -31,7 +31,8 @@ def gather(frame: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like :func:`gather`, for very many small folders, where opening files is the cost that tasks must share."""
-    return frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, F.xxhash64(*map(column, frame.columns)))
+    within_folder = F.xxhash64(*map(column, frame.columns))
+    return frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, within_folder)
 
 
 def write_parquet(frame: DataFrame, path: str, by: Sequence[str] = ()) -> None:

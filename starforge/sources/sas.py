@@ -11,8 +11,8 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +47,17 @@ def decode_transport_files(
     ``piece_bytes`` is cut into pieces that different tasks decode.
     """
     size = F.col("length") if "length" in files.columns else F.octet_length("content")
-    small, large = (files.where(fits).select("source_file", "content") for fits in (size <= piece_bytes, size > piece_bytes))
+    small = files.where(size <= piece_bytes).select("source_file", "content")
+    large = files.where(size > piece_bytes).select("source_file", "content")
     pieces = large.mapInArrow(partial(_cut_files, piece_bytes), large.schema).hint("rebalance")
     return _decode(small.unionByName(pieces), _decode_transport, schema, encoding)
 
 
 def decode_sas7bdat_files(files: DataFrame, schema: StructType, encoding: str = "latin-1") -> DataFrame:
-    """Like :func:`decode_transport_files` for ``.sas7bdat`` files, each read by pandas in chunks."""
+    """Like :func:`decode_transport_files` for ``.sas7bdat`` files, each read by pandas in chunks.
+
+    A file that breaks off gives its error after the chunks that were whole.
+    """
     return _decode(files.select("source_file", "content"), _decode_sas7bdat, schema, encoding)
 
 
@@ -179,7 +183,8 @@ def _decode_sas7bdat(schema: pa.Schema, encoding: str, batches: Iterable[pa.Reco
     for batch in batches:
         for path, content in _files(batch):
             try:
-                for chunk in pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding=encoding, chunksize=100_000):
+                chunks = SAS7BDATReader(io.BytesIO(content), convert_dates=False, chunksize=100_000, encoding=encoding)
+                for chunk in chunks:
                     columns = {wanted[name.lower()]: pa.array(chunk[name]) for name in chunk if name.lower() in wanted}
                     yield _as_batch(schema, {"source_file": pa.repeat(path, len(chunk)), **columns})
             except ValueError as error:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starforge.schemas import ARRIVAL, DOUBLE, EVENT, SONG_RECORD
 from starforge.sources.music import EVENT_PATHS
 from starforge.sources.tables import TABLES
-from tests.transport_files import transport_file
+from tests.sas_files import transport_file
 
 ARTISTS = ["Ana", "Ana", "ana", "Bo, \"Jr.\"", "None", "", "～", "\U0001f3b5", None]
 TITLES = ["Lanterns over Quelvora", "Café", "Café", " x ", "#a\\b", "", "long " * 400, None]
@@ -29,7 +29,10 @@ PEOPLE = {
     "gender": ["F", "M", None],
     "level": ["free", "free", "paid", "paid", "Paid", None],
 }
-IDS = {"song_id": [*[f"S{n}" for n in range(60)], "s1", "None", None], "artist_id": [*"ABCDEFGHIJKL", "a", "None", None]}
+IDS = {
+    "song_id": [*[f"S{n}" for n in range(60)], "s1", "None", None],
+    "artist_id": [*"ABCDEFGHIJKL", "a", "None", None],
+}
 LOG_FILES = [
     "log_data/2018/11/2018-11-04-events.json",
     "log_data/2018/12/2018-12-31-events.json",
@@ -75,7 +78,19 @@ CENSUS_VALUES = {
     "total_population": [0, 70_000, 90_000, 2_000_000_000],
 }
 
-BROKEN_JSON = ["", "  ", "restarted", '{"artist": "cut', "[]", '[{"ts": 1}]', "null", "7", '{"ts": 1} x', "{}{}", "{'ts': 1}"]
+BROKEN_JSON = [
+    "",
+    "  ",
+    "restarted",
+    '{"artist": "cut',
+    "[]",
+    '[{"ts": 1}]',
+    "null",
+    "7",
+    '{"ts": 1} x',
+    "{}{}",
+    "{'ts': 1}",
+]
 ODD_JSON = [
     "{}",
     ' {"ts": " +5 ", "year": "007", "length": "1e2", "duration": ".5"} ',
@@ -90,13 +105,29 @@ ODD_JSON = [
     '{"mixed": 1, "shape": {}, "odd \\" key": "\\u00e9\\n\\\\"}',
     '{"mixed": 2.5, "shape": []}',
 ]
-BROKEN_CSV = ["", "only,three,fields", 'x,"never closed,,,1,,2.0,,,,,,3,s,,,4', 'x,,,,1,,2.0,,,,,,3,s,,,4,"extra', "x" + "," * 15]
+BROKEN_CSV = [
+    "",
+    "only,three,fields",
+    'x,"never closed,,,1,,2.0,,,,,,3,s,,,4',
+    'x,,,,1,,2.0,,,,,,3,s,,,4,"extra',
+    "x" + "," * 15,
+]
 
 LABELS = """/* value ghost 1 = 'in a comment, isn't one' ; */ libname codes 'value x' ;\r
   value i94cntyl /* note; */\r\n 1 = 'Zed' 01='L''Eau'\t047\t=\t' a; b = c /* kept */ '\r\n /* 5 = 'gone' */ 2 = '' ;\r
 9 = 'outside' ;\r\nvalue $i94prtl\r\n 'AAA'='Alpha' '047' = 'Zero' 'HO ' = 'Padded' 'AAA'='Alpha'\r\n;\r
 VALUE i94model 1 = 'Air' 0 = 'Unknown';value i94addrl 'AA'\r\n=\r\n'Åland' BB='Bare';"""
-PORTS = ["port_code;city;state", "AAA;Alpha; AA", "AAA;Other;BB", "AAA;Alpha;AA", "047;Zero", "", "HO ;\"Q;R\";x", ";Lost;", " "]
+PORTS = [
+    "port_code;city;state",
+    "AAA;Alpha; AA",
+    "AAA;Other;BB",
+    "AAA;Alpha;AA",
+    "047;Zero",
+    "",
+    "HO ;\"Q;R\";x",
+    ";Lost;",
+    " ",
+]
 
 
 def _draw(rng, values):
@@ -114,7 +145,8 @@ def _event(rng):
 
 def _song(rng):
     places = {"artist_latitude": [2.5, -2.5, 2.6, 1e19, nan, None], "artist_location": ["", "Here ", None]}
-    song = _draw(rng, IDS | places | {"title": TITLES, "artist_name": ARTISTS, "duration": LENGTHS, "year": [0, 1999, None]})
+    names = {"title": TITLES, "artist_name": ARTISTS, "duration": LENGTHS, "year": [0, 1999, None]}
+    song = _draw(rng, IDS | places | names)
     return {name: song.get(name) for name in SONG_RECORD.names}
 
 
@@ -147,12 +179,19 @@ def odd_rows(seed=0):
     events = [_event(rng) for _ in range(900)]
     events += events[:1] * 300
     arrivals = [
-        _draw(rng, {f.name: ARRIVAL_VALUES.get(f.name, [1.0, nan] if f.dataType == DOUBLE else ["x", None]) for f in ARRIVAL})
+        _draw(
+            rng,
+            {f.name: ARRIVAL_VALUES.get(f.name, [1.0, nan] if f.dataType == DOUBLE else ["x", None]) for f in ARRIVAL},
+        )
         for _ in range(700)
     ]
     census = {name: CENSUS_VALUES.get(name, [1, 20, 300]) for name in TABLES["city_demographics"].names[1:]}
     log_lines = [_json(rng, dict(zip(EVENT_PATHS, _event(rng).values()))) for _ in range(500)] + BROKEN_JSON + ODD_JSON
-    song_paths = ["song_data/A/B/C/{}.json"] * 6 + ["song_data/{}.json", "song_data/A/B/C/D/{}.json", "song_data/A/B/C/{}.bak"]
+    song_paths = ["song_data/A/B/C/{}.json"] * 6 + [
+        "song_data/{}.json",
+        "song_data/A/B/C/D/{}.json",
+        "song_data/A/B/C/{}.bak",
+    ]
     song_files = ["\n".join(_json(rng, _song(rng)) for _ in range(rng.choice([0, 1, 1, 2]))) for _ in range(90)]
     header = ",".join(key for key in EVENT_PATHS if key != "userAgent")
     csv_lines = [header] + [_csv(rng, _event(rng)) for _ in range(900)]
@@ -169,13 +208,21 @@ def odd_rows(seed=0):
             for n, content in enumerate(song_files + BROKEN_JSON + ODD_JSON)
         ],
         "event_csv_lines": _received(
-            rng, [{"source_file": "event_data/a.csv", "line_no": n, "line": line} for n, line in enumerate(csv_lines, 1)]
+            rng, [
+                {"source_file": "event_data/a.csv", "line_no": n, "line": line} for n, line in enumerate(csv_lines, 1)
+            ]
         ),
         "arrivals": _received(rng, arrivals),
-        "arrival_files": [{"source_file": "whole.xpt", "content": transport}, {"source_file": "cut.xpt", "content": transport[:700]}],
+        "arrival_files": [
+            {"source_file": "whole.xpt", "content": transport},
+            {"source_file": "cut.xpt", "content": transport[:700]},
+        ],
         "city_demographics": _received(rng, [_draw(rng, census) for _ in range(300)]),
         "port_lines": [{"line_no": n, "line": line} for n, line in enumerate(PORTS, 5)],
-        "label_files": [{"source_file": "labels/codes.sas", "content": LABELS}, {"source_file": "labels/none.sas", "content": ""}],
+        "label_files": [
+            {"source_file": "labels/codes.sas", "content": LABELS},
+            {"source_file": "labels/none.sas", "content": ""},
+        ],
     }
 
 

@@ -11,15 +11,23 @@ from starforge.plans.demographics import EXTRACT_HEADERS
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_table
 from tests.raw_files import data_files, write_files
-from tests.transport_files import transport_file
+from tests.sas_files import transport_file
 
-COLUMNS = [*[(name, float, 8) for name in ("cicid", "i94yr", "i94mon", "arrdate")], ("i94addr", str, 2), ("visatype", str, 2)]
+COLUMNS = [
+    *[(name, float, 8) for name in ("cicid", "i94yr", "i94mon", "arrdate")],
+    ("i94addr", str, 2),
+    ("visatype", str, 2),
+]
 
 
 @pytest.fixture
 def star_command(tmp_path):
     """The command that builds a star from converted SAS files: three arrivals, a revised one and one without an id."""
-    april = [(1.0, 2016.0, 4.0, 20545.0, "AA", "B1"), (2.0, 2016.0, 4.0, 20546.0, "ZZ", "B2"), (None, 2016.0, 4.0, 0.0, "", "")]
+    april = [
+        (1.0, 2016.0, 4.0, 20545.0, "AA", "B1"),
+        (2.0, 2016.0, 4.0, 20546.0, "ZZ", "B2"),
+        (None, 2016.0, 4.0, 0.0, "", ""),
+    ]
     may = [(1.0, 2016.0, 5.0, 20580.0, "BB", "F1"), (3.0, 2016.0, 5.0, 20580.0, "AA", "B1")]
     census = [
         ";".join(EXTRACT_HEADERS),
@@ -82,7 +90,9 @@ def test_a_redelivery_replaces_its_month_and_keeps_all_ids(spark, tmp_path):
     assert main(["arrivals-months", first, str(folder)]) == 0
     january = data_files(folder / "fact_immigration/year=2016.0/month=1.0")
 
-    again = deliver("again", (2.0, 3.0, "A", 20455.0), (2.0, 3.0, "B", 1.0), (2.0, nan), (None, 4.0), (1.0, 5.0), (1.0, None))
+    again = deliver(
+        "again", (2.0, 3.0, "A", 20455.0), (2.0, 3.0, "B", 1.0), (2.0, nan), (None, 4.0), (1.0, 5.0), (1.0, None)
+    )
     assert main(["arrivals-months", again, str(folder), "--months", "2016-02"]) == 0
     assert refresh_arrival_months_from_files(spark, again, str(folder), [(2016, 2)]) == {"loaded": 1, "rejected": 2}
 

@@ -20,7 +20,9 @@ def test_artist_listeners_are_close_and_plays_exact(spark, folder):
 def test_sketches_of_large_audiences_combine_without_double_counting(spark):
     user = F.when(F.col("id") < 200_000, F.col("id")).otherwise(F.col("id") - 100_000)
     month = F.when(F.col("id") < 200_000, 1541030400000).otherwise(1543622400000)
-    events = spark.range(400_000).withColumns({"user_id": user, "ts": month, "artist": F.lit(""), "page": F.lit("NextSong")})
+    events = spark.range(400_000).withColumns(
+        {"user_id": user, "ts": month, "artist": F.lit(""), "page": F.lit("NextSong")}
+    )
     monthly = audience.monthly_artist_sketches(events)
     estimates = audience.estimate_listeners(monthly.unionByName(audience.combine_periods(monthly, "all")))
     expected = {"2018-11": 200_000, "2018-12": 200_000, "all": 300_000}

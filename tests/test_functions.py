@@ -33,7 +33,9 @@ def test_milliseconds_are_kept_or_cut(check):
     check(times.epoch_seconds_text, "long", {instant: "1542837407", -1999: "-1", None: None})
 
 
-@pytest.mark.parametrize("function", [times.millis_to_timestamp, times.millis_to_second, times.week_start, times.datetime_text])
+@pytest.mark.parametrize(
+    "function", [times.millis_to_timestamp, times.millis_to_second, times.week_start, times.datetime_text]
+)
 def test_absurd_instants_are_null(check, function):
     check(function, "long", {2**63 - 1: None, -(2**63): None})
 
@@ -77,7 +79,9 @@ def test_hashed_key(check):
 
 
 def test_halves_go_away_from_zero(check):
-    check(whole_decimal, "double", {152.5: Decimal(153), 152.49: Decimal(152), -0.5: Decimal(-1), nan: None, 1e18: None})
+    check(
+        whole_decimal, "double", {152.5: Decimal(153), 152.49: Decimal(152), -0.5: Decimal(-1), nan: None, 1e18: None}
+    )
 
 
 def test_only_plain_numbers_within_range_are_read(check):

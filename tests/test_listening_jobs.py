@@ -14,7 +14,11 @@ def record(artist="Ana", item=0, length="1.5", song="Tide", user=10, last_name="
 def test_the_last_write_wins_also_after_a_rerun(spark, database, tmp_path):
     shards = {
         "1.csv": ["header", record(item=10), record(item=2, song="Overwritten"), record(artist=""), "too,short"],
-        "later/2.csv": ["header", record('"Bo, ""Jr."""', 2, last_name="Wu"), record(item=3, length="3m", user=11, last_name="Wu")],
+        "later/2.csv": [
+            "header",
+            record('"Bo, ""Jr."""', 2, last_name="Wu"),
+            record(item=3, length="3m", user=11, last_name="Wu"),
+        ],
     }
     folder, extract = write_files(tmp_path / "shards", shards), tmp_path / "extract"
     assert main(["listening", folder, str(extract), database.name]) == 0

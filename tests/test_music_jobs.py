@@ -61,7 +61,15 @@ def test_warehouse_appends_until_it_is_reset(database, delivery):
     for _ in range(2):
         assert main(["music-warehouse", delivery, database.name]) == 0
     sizes = {table.name: database.read(table).count() for table in warehouse.TABLES}
-    assert sizes == {"staging_events": 5, "staging_songs": 3, "songplays": 8, "users": 8, "songs": 4, "artists": 4, "time": 8}
+    assert sizes == {
+        "staging_events": 5,
+        "staging_songs": 3,
+        "songplays": 8,
+        "users": 8,
+        "songs": 4,
+        "artists": 4,
+        "time": 8,
+    }
     assert sorted(row.songplay_id for row in database.read(warehouse.SONGPLAYS).collect()) == list(range(8))
     assert_same_rows(database.read(warehouse.TIME), [(SECOND, 0, 30, 48, 11, 2018, 5)] * 8)
     assert_same_rows(database.read(warehouse.REJECTED_PLAYS).select("reason"), [("missing_user_id",)] * 2)
@@ -129,8 +137,10 @@ def test_merges_keep_keys_whole_across_loads_and_stops(spark, delivery, tmp_path
     assert_same_rows(star.users.read(), users)
     assert_same_rows(star.songs.read().select("song_id", "title"), [("S1", "Tide"), ("S2", "Tide"), ("S3", "Unlisted")])
     assert_same_rows(star.time.read().select("weekday"), [(4,)] * 3)
-    for key, table in {"user_id": star.users, "song_id": star.songs, "artist_id": star.artists, "start_time": star.time}.items():
-        run_checks([expect_unique(key, table.read(), [key]), expect_foreign_key(key, fact, key, table.read(), key)], strict=True)
+    dimensions = {"user_id": star.users, "song_id": star.songs, "artist_id": star.artists, "start_time": star.time}
+    for key, table in dimensions.items():
+        rows = table.read()
+        run_checks([expect_unique(key, rows, [key]), expect_foreign_key(key, fact, key, rows, key)], strict=True)
 
 
 def test_backfill_touches_only_its_month(spark, tmp_path):
@@ -155,7 +165,9 @@ def test_backfill_touches_only_its_month(spark, tmp_path):
 def test_repair_leaves_resolved_plays_and_their_files_alone(spark, tmp_path):
     def songs(*rows):
         named = [(song_id, "A1", title, "Ana", 1.0) for song_id, title in rows]
-        return local_frame(spark, named, "song_id string, artist_id string, title string, artist_name string, duration double")
+        return local_frame(
+            spark, named, "song_id string, artist_id string, title string, artist_name string, duration double"
+        )
 
     fact = repair.repairable_fact(spark, str(tmp_path))
     plays = [(number, FRIDAY, 1, "free", 5, title, "Ana", 1.0) for number, title in enumerate(["Old", "New"])]

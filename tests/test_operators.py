@@ -32,7 +32,9 @@ batches = st.lists(st.tuples(keys, texts, texts), max_size=10)
 
 @few_examples
 @given(targets, batches)
-@example({1: ("old", "free"), 2: (None, None)}, [(1, "new", "paid"), (1, "newer", None), (2, "x", None), (3, None, "a")])
+@example(
+    {1: ("old", "free"), 2: (None, None)}, [(1, "new", "paid"), (1, "newer", None), (2, "x", None), (3, None, "a")]
+)
 def test_merges_equal_applying_the_rows_one_by_one(spark, stored, arriving):
     target = local_frame(spark, [(key, *row) for key, row in stored.items()], "key int, name string, level string")
     numbered = [(*row, place) for place, row in enumerate(arriving)]
@@ -54,7 +56,9 @@ def test_merges_equal_applying_the_rows_one_by_one(spark, stored, arriving):
 
 def test_null_and_nan_match_nothing(spark):
     rows = local_frame(spark, [(1, 1.5), (2, nan), (3, None), (4, -0.0)], "id int, length double")
-    table = local_frame(spark, [(1.5, "b"), (1.5, "a"), (nan, "c"), (None, "d"), (0.0, "e")], "duration double, tag string")
+    table = local_frame(
+        spark, [(1.5, "b"), (1.5, "a"), (nan, "c"), (None, "d"), (0.0, "e")], "duration double, tag string"
+    )
     on = [("length", "duration")]
     assert_same_rows(joins.lookup(rows, table, on, ["tag"], "inner").drop("length"), [(1, "a"), (1, "b"), (4, "e")])
     first = joins.lookup(rows, joins.first_matches(table, on, ["tag"]), on, ["tag"])
@@ -67,7 +71,9 @@ def test_null_and_nan_match_nothing(spark):
 def test_walking_gives_the_same_whichever_groups_are_split(spark, hot_rows):
     rng = random.Random(1)
     groups = [7] * 30 + [None] * 10 + list(range(20))
-    rows = [(rng.choice(groups), rng.choice([None, 1, 1, 1, 2]), place, rng.choice(["a", None])) for place in range(900)]
+    rows = [
+        (rng.choice(groups), rng.choice([None, 1, 1, 1, 2]), place, rng.choice(["a", None])) for place in range(900)
+    ]
     expected = []
     for _, members in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1] or 0, row[2])), lambda row: row[0]):
         previous = None
@@ -110,7 +116,9 @@ def test_conform_goes_by_position_and_takes_blank_for_null(spark, configure):
 
 
 def test_rejected_rows_name_their_first_missing_value(spark):
-    accepted, rejected = require_values(local_frame(spark, [(1.0, ""), (nan, None), (2.0, None)], "a double, b string"), "ab")
+    accepted, rejected = require_values(
+        local_frame(spark, [(1.0, ""), (nan, None), (2.0, None)], "a double, b string"), "ab"
+    )
     assert_same_rows(accepted, [(1.0, "")])
     assert_same_rows(rejected, [(nan, None, "missing_a"), (2.0, None, "missing_b")])
 

@@ -2,6 +2,7 @@
 
 import io
 from datetime import date
+from math import nan
 
 import pandas as pd
 import pytest
@@ -12,12 +13,12 @@ from starforge.session import local_frame
 from starforge.sources import delimited, files
 from starforge.sources.json_records import discover_schema, parse_records, split_records
 from starforge.sources.labels import parse_code_labels
-from starforge.sources.sas import decode_transport_files
+from starforge.sources.sas import decode_sas7bdat_files, decode_transport_files
 from starforge.sources.tables import TABLES
 from tests.comparing import assert_same_rows
 from tests.odd_tables import LABELS
 from tests.raw_files import write_files
-from tests.transport_files import transport_file
+from tests.sas_files import sas7bdat_file, transport_file
 
 
 @pytest.fixture
@@ -35,21 +36,28 @@ def test_files_are_chosen_by_depth_or_by_name(spark, tmp_path):
 
 def test_a_month_is_read_in_both_spellings_and_never_by_prefix(spark, tmp_path):
     folder = write_files(tmp_path, {f"logs/{month}/x": month for month in ("2019/1", "2019/01", "2019/11", "2018/1")})
-    for day, expected in [(date(2019, 1, 9), ["2019/01", "2019/1"]), (date(2019, 11, 9), ["2019/11"]), (date(2019, 2, 1), [])]:
+    cases = {date(2019, 1, 9): ["2019/01", "2019/1"], date(2019, 11, 9): ["2019/11"], date(2019, 2, 1): []}
+    for day, expected in cases.items():
         assert sorted(row.line for row in files.scan_month(spark, folder, "logs", day).collect()) == expected
 
 
 def test_shards_keep_their_order_when_files_are_split_among_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     records = [f' #{n},"é, ""q""",,\\' for n in range(200)]
-    folder = write_files(tmp_path, {"a.csv": ["h,h", *records[:50]], "b/c.csv": ["h,h", *records[50:]], "x.txt": ["no", "no"]})
+    folder = write_files(
+        tmp_path, {"a.csv": ["h,h", *records[:50]], "b/c.csv": ["h,h", *records[50:]], "x.txt": ["no", "no"]}
+    )
     assert [row.line for row in delimited.scan_csv_shards(spark, folder).orderBy("load_seq").collect()] == records
 
 
 def test_csv_as_text_or_with_inferred_types(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": ["code;age;city", "047;30.5;Ash", "1;2"]})
-    assert_same_rows(delimited.scan_csv_text(spark, path, ";").drop("load_seq"), [("047", "30.5", "Ash"), ("1", "2", None)])
-    assert_same_rows(delimited.scan_csv_inferred(spark, path, ";").drop("load_seq"), [(47, 30.5, "Ash"), (1, 2.0, None)])
+    assert_same_rows(
+        delimited.scan_csv_text(spark, path, ";").drop("load_seq"), [("047", "30.5", "Ash"), ("1", "2", None)]
+    )
+    assert_same_rows(
+        delimited.scan_csv_inferred(spark, path, ";").drop("load_seq"), [(47, 30.5, "Ash"), (1, 2.0, None)]
+    )
 
 
 def test_types_are_inferred_with_any_separator(spark):
@@ -84,7 +92,8 @@ def test_very_long_values_are_read_whole(spark, lines):
     quotes = 200_000
     assert discover_schema(lines('{"a": "' + '\\"x' * quotes + '"}')).first().strings == 1
     record = lines('"' + '""x' * quotes + '",b')
-    fields, defect = record.select(delimited.split_fields(record.line, 2), delimited.record_defect(record.line, 2)).first()
+    line = record.line
+    fields, defect = record.select(delimited.split_fields(line, 2), delimited.record_defect(line, 2)).first()
     assert (fields, defect) == (('"x' * quotes, "b"), None)
     entries = "value big " + " ".join(f"{n} = 'L''{n}'" for n in range(20_000)) + ";"
     assert parse_code_labels(local_frame(spark, [("f", entries)], TABLES["label_files"])).count() == 20_000
@@ -105,12 +114,19 @@ def test_code_lists(spark):
         ("i94addrl", "AA", "Åland"),
         ("i94addrl", "BB", "Bare"),
     ]
-    assert_same_rows(parse_code_labels(local_frame(spark, [("f", LABELS)], TABLES["label_files"])).drop("source_file"), expected)
+    label_files = local_frame(spark, [("f", LABELS)], TABLES["label_files"])
+    assert_same_rows(parse_code_labels(label_files).drop("source_file"), expected)
 
 
 @pytest.mark.parametrize("piece_bytes", [100, 10**6])
 def test_transport_files_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path, piece_bytes):
-    rows = [(0.0, 1.0, "é"), (-0.1, None, " 07"), (None, 2.5, None), (2.0**53 - 1, -3.0, "a\t"), (1e-30, 0.0, "ÿÿÿ")] * 7
+    rows = [
+        (0.0, 1.0, "é"),
+        (-0.1, None, " 07"),
+        (None, 2.5, None),
+        (2.0**53 - 1, -3.0, "a\t"),
+        (1e-30, 0.0, "ÿÿÿ"),
+    ] * 7
     content = transport_file([("WIDE", float, 8), ("short", float, 3), ("text", str, 3)], rows)
     tree = {
         "a.xpt": content,
@@ -133,6 +149,15 @@ def test_transport_files_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path
     assert_same_rows(decoded, records + [(name, None, None, None, error) for name, error in errors.items()])
 
 
+def test_sas7bdat_files_keep_their_dates_as_numbers(spark, tmp_path):
+    content = sas7bdat_file([("ARRDATE", float, 8), ("port", str, 3)], [(20545.0, "é"), (nan, ""), (0.0, " 07")])
+    binaries = files.scan_binaries(spark, write_files(tmp_path, {"whole": content, "cut": content[:500], "tiny": b"x"}))
+    decoded = decode_sas7bdat_files(binaries, schema_of(arrdate=DOUBLE, port=TEXT, absent=TEXT))
+    records = [("whole", 20545.0, "é", None), ("whole", None, None, None), ("whole", 0.0, " 07", None)]
+    assert_same_rows(decoded.where("error IS NULL").drop("error"), records)
+    assert_same_rows(decoded.where("error IS NOT NULL").select("source_file"), [("cut",), ("tiny",)])
+
+
 def test_decoded_arrivals_agree_with_pandas(spark, folder):
     def plain(value):
         # pandas reads a stored zero as 16^-65.

@@ -73,7 +73,8 @@ def test_star_survives_batches_and_a_stop(spark, in_four_batches, odd_dir):
     for dimension, key in [(star.users, "user_id"), (star.time, "start_time")]:
         used = standalone(f"-- uses: fact_plays_hashed\nSELECT DISTINCT {key} FROM fact_plays_hashed")
         assert_matches_sql(dimension.read().select(key), used, odd_dir)
-    _, [(bad_plays,)] = run_sql(standalone("-- uses: stream_file_audit\nSELECT sum(bad_plays) FROM stream_file_audit"), odd_dir)
+    audit = standalone("-- uses: stream_file_audit\nSELECT sum(bad_plays) FROM stream_file_audit")
+    _, [(bad_plays,)] = run_sql(audit, odd_dir)
     assert star.rejected_plays.read().count() == bad_plays
 
 
@@ -81,7 +82,9 @@ def test_only_new_log_files_are_ingested(spark, tmp_path):
     raw = write_files(tmp_path, {"songs/1.json": song(), "logs/2018/11/a.json": [play(level="paid"), "not json"]})
     command = ["music-ingest", f"{raw}/songs", f"{raw}/logs", f"{raw}/star"]
     assert main(command) == 0
-    write_files(tmp_path, {"logs/2018/10/late.json": play(ts=FRIDAY - HALF_HOUR, lastName="Old"), "logs/b.json.tmp": play()})
+    write_files(
+        tmp_path, {"logs/2018/10/late.json": play(ts=FRIDAY - HALF_HOUR, lastName="Old"), "logs/b.json.tmp": play()}
+    )
     assert main(command) == main(command) == 0
 
     star = ingest.StreamedStar(spark, f"{raw}/star")
