@@ -4,13 +4,27 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starforge.jobs import arrival_months, arrivals, backfill, hourly, lake, listening, staging, star_merge, warehouse
+from starforge.jobs import (
+    arrival_months,
+    arrivals,
+    backfill,
+    export,
+    hourly,
+    lake,
+    listening,
+    staging,
+    star_merge,
+    steps,
+    warehouse,
+)
 from starforge.operators.checks import CheckFailed
 from starforge.quality.arrivals import MIN_ARRIVALS
 from starforge.registry import QUERIES
@@ -35,6 +49,13 @@ def _month(text: str) -> tuple[int, int]:
     return first.year, first.month
 
 
+def _json_file(path: str) -> object:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from None
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -68,6 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--backfill", action="store_true")
 
     command("music-ingest", ingest.ingest_events_from_files, "song_folder", "log_folder", "star_folder")
+
+    job = command("music-export", export.export_dimensions_from_files, "song_folder")
+    job.add_argument("connection", type=_json_file, help="a JSON file with url, user, password and other JDBC options")
+
     command("listening", listening.build_listening_tables_from_files, "input_folder", "extract_path", "database")
 
     job = command("arrivals-convert", staging.convert_arrivals_from_files, "input_folder", "output_folder")
@@ -86,6 +111,16 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("arrivals-months", arrival_months.refresh_arrival_months_from_files, "arrivals_path", "star_folder")
     job.add_argument("--months", type=_month, nargs="+", metavar="YYYY-MM", help="by default all that were delivered")
 
+    job = command("stage", steps.stage_table, "input_folder", "database", "table")
+    job.add_argument("--paths", nargs="+", metavar="PATH", help="one key or JSON path for each column, in order")
+
+    job = command("load", steps.load_table, "database", "table", "sql")
+    job.add_argument("--mode", choices=["append", "replace"], default="append")
+
+    job = command("check", steps.check_tables, "database")
+    job.add_argument("checks", type=_json_file, help='a JSON file such as {"name": ["SELECT ...", 0]}')
+    job.add_argument("--lenient", dest="strict", action="store_false", help="run all checks and only warn")
+
     job = command("query", run_query)
     job.add_argument("name", choices=QUERIES, metavar="name")
     job.add_argument("data_dir")

@@ -25,6 +25,12 @@ def parse_number(text: Column, data_type: NumericType) -> Column:
     return F.when(text.rlike(rf"\A *[+-]?{UNSIGNED_DECIMAL} *\z") & (F.abs(value) < math.inf), value)
 
 
+def whole_number(number: Column) -> Column:
+    """The nearest whole number, halves away from zero. Equal to ``round``, which goes through a slow decimal."""
+    nearest = F.rint(number)
+    return F.when(F.abs(number - nearest) == 0.5, number + F.signum(number) * 0.5).otherwise(nearest)
+
+
 def whole_decimal(number: Column) -> Column:
     """A number as ``decimal(18,0)``, halves away from zero. NaN and values beyond 18 digits give null."""
     return number.try_cast(WHOLE_DECIMAL)

@@ -1,5 +1,5 @@
 """End-to-end loads.
 
 Each job has one function over frames and one, named ``..._from_files``, over folders of raw files.
-Jobs log and return their row counts.
+What a job counts, such as rejected lines, it logs and returns.
 """

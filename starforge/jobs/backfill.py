@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.times import file_date
+from starforge.jobs.report import Report, report
+from starforge.jobs.staging import parse_delivery
 from starforge.plans import music
 from starforge.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, schema_of
 from starforge.sinks.files import empty_partition, replace_partitions
-from starforge.sources.files import month_folders, scan_lines, scan_month, scan_texts
-from starforge.sources.json_records import split_records
-from starforge.sources.music import LOG_FOLDER, SONG_FOLDER, parse_log_lines, parse_song_files
+from starforge.sources.files import month_folders
+from starforge.sources.music import LOG_FOLDER, scan_delivery
 from starforge.sources.tables import LOAD_ORDER
 
 MONTHLY_PLAYS = schema_of(
@@ -57,12 +58,13 @@ def load_log_months(events: DataFrame, catalog: DataFrame, path: str, run_date:
 
 def load_log_months_from_files(
     spark: SparkSession, input_folder: str, output_path: str, run_date: date, backfill: bool = False
-) -> None:
+) -> Report:
     """Load raw logs into the monthly play fact; a backfill opens only the folders of the run date's month."""
-    if backfill:
-        log_lines = scan_month(spark, input_folder, LOG_FOLDER, run_date)
-    else:
-        log_lines = scan_lines(spark, input_folder, LOG_FOLDER)
-    events = split_records(parse_log_lines(log_lines)).accepted.withColumn(LOAD_ORDER, F.lit(None).cast(LONG))
-    catalog = split_records(parse_song_files(scan_texts(spark, input_folder, SONG_FOLDER))).accepted
-    load_log_months(events, catalog, output_path, run_date, backfill)
+    events, songs = parse_delivery(*scan_delivery(spark, input_folder, run_date if backfill else None))
+    unnumbered = events.accepted.withColumn(LOAD_ORDER, F.lit(None).cast(LONG))
+    load_log_months(unnumbered, songs.accepted, output_path, run_date, backfill)
+    return report(
+        "monthly plays",
+        rejected_lines=events.rejected.unionByName(songs.rejected),
+        rejected_plays=music.hashable_plays(events.accepted).rejected,
+    )

@@ -19,14 +19,13 @@ from pyspark.sql.types import StructType
 from starforge import schemas
 from starforge.functions.times import Weekdays
 from starforge.jobs.staging import stage_music
-from starforge.operators.checks import run_checks
+from starforge.operators.checks import run_checks, sql_checks
 from starforge.plans import music
-from starforge.quality.music import null_checks
+from starforge.quality.music import NULL_CHECKS
 from starforge.schemas import TEXT, WHOLE_DECIMAL, schema_of
 from starforge.session import local_frame, run_together
 from starforge.sinks.catalog import Database, TableSpec
-from starforge.sources.files import scan_lines, scan_month, scan_texts
-from starforge.sources.music import LOG_FOLDER, SONG_FOLDER
+from starforge.sources.music import scan_delivery
 
 
 def _by_run(name: str, schema: StructType) -> TableSpec:
@@ -92,7 +91,7 @@ def run_hourly_load(
         lambda: database.replace(ARTISTS, music.distinct_artists(rounded)),
     )
 
-    results = run_checks(null_checks(spark, {table.name: database.read(table) for table in STAR}))
+    results = run_checks(sql_checks(spark, NULL_CHECKS, {table.name: database.read(table) for table in STAR}))
     database.replace(RUN_CHECKS, local_frame(spark, results, schemas.CHECK_RESULT), this_run)
     status = "succeeded" if all(result.passed for result in results) else "failed"
     record_status(status)
@@ -108,9 +107,5 @@ def run_hourly_load_from_files(
     replace_fact: bool = False,
 ) -> HourlyRun:
     """Load and check one scheduled run's files; with backfill, only the logs of the run's month."""
-    if backfill:
-        log_lines = scan_month(spark, input_folder, LOG_FOLDER, run_time)
-    else:
-        log_lines = scan_lines(spark, input_folder, LOG_FOLDER)
-    song_files = scan_texts(spark, input_folder, SONG_FOLDER)
+    log_lines, song_files = scan_delivery(spark, input_folder, run_time if backfill else None)
     return run_hourly_load(log_lines, song_files, Database(spark, database), run_time, replace_fact)

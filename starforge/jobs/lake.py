@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
+from starforge.jobs.staging import parse_delivery
 from starforge.operators.keys import unique_key
 from starforge.plans import music
 from starforge.schemas import INT, SONGPLAYS, schema_of
 from starforge.session import run_together
 from starforge.sinks.files import gather, spread, write_parquet, write_partitioned
 from starforge.sources.files import scan_lines, scan_texts
-from starforge.sources.json_records import split_records
-from starforge.sources.music import LOG_PATTERN, SONG_PATTERN, parse_log_lines, parse_song_files
-from starforge.storage import materialize
+from starforge.sources.music import LOG_PATTERN, SONG_PATTERN
 
 LAKE_SONGPLAYS = schema_of(SONGPLAYS, year=INT, month=INT)
 BY_MONTH = ("year", "month")
@@ -25,11 +24,7 @@ BY_YEAR_AND_ARTIST = ("year", "artist_id")
 def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder: str) -> Report:
     """Replace ``songs``, ``artists``, ``users``, ``time`` and ``songplays`` in the output folder."""
     spark = log_lines.sparkSession
-    events, songs = run_together(
-        spark,
-        lambda: split_records(materialize(parse_log_lines(log_lines))),
-        lambda: split_records(materialize(parse_song_files(song_files))),
-    )
+    events, songs = parse_delivery(log_lines, song_files)
     catalog, plays = songs.accepted, music.filter_plays(events.accepted)
 
     def write_songs() -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.jobs.report import Report, report
+from starforge.operators.cleaning import Split
 from starforge.schemas import ARRIVAL, EVENT, REJECTED_LINE, SONG_RECORD, TEXT, schema_of
 from starforge.session import run_together
 from starforge.sinks.catalog import Database, TableSpec
@@ -18,7 +19,7 @@ from starforge.sources.files import scan_binaries, split_lines
 from starforge.sources.json_records import parse_records, split_records
 from starforge.sources.music import EVENT_PATHS, both_datasets, parse_log_lines, parse_song_files
 from starforge.sources.sas import decode_sas7bdat_files, decode_transport_files
-from starforge.storage import cached
+from starforge.storage import cached, materialize
 
 STAGING_EVENTS = TableSpec("staging_events", EVENT)
 STAGING_SONGS = TableSpec("staging_songs", SONG_RECORD)
@@ -59,6 +60,15 @@ def stage_music(log_lines: DataFrame, song_files: DataFrame, database: Database)
     return database.read(STAGING_EVENTS), database.read(STAGING_SONGS)
 
 
+def parse_delivery(log_lines: DataFrame, song_files: DataFrame) -> list[Split]:
+    """The typed events and song records, parsed once into scratch space, for jobs that keep no staging tables."""
+    return run_together(
+        log_lines.sparkSession,
+        lambda: split_records(materialize(parse_log_lines(log_lines))),
+        lambda: split_records(materialize(parse_song_files(song_files))),
+    )
+
+
 def quarantine_bad_lines(log_lines: DataFrame, song_files: DataFrame, path: str) -> None:
     """Write every line that staging would reject, with the reason, so that it can be repaired before a load."""
     logs, songs = split_records(parse_log_lines(log_lines)), split_records(parse_song_files(song_files))

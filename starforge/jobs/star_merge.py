@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge import schemas
 from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
+from starforge.jobs.staging import parse_delivery
 from starforge.operators.merge import absent_from
 from starforge.plans import music
 from starforge.session import run_together
 from starforge.sinks.loads import AppendedTable, SnapshotTable
 from starforge.sinks.merges import append_with_keys, insert_new_keys, upsert_into
 from starforge.sources.files import scan_lines, scan_texts
-from starforge.sources.json_records import split_records
-from starforge.sources.music import parse_log_lines, parse_song_files
-from starforge.storage import materialize
 
 RECORD_ORDER = ("source_file", "line_no")
 PLAY_ORDER = ("ts", "session_id", "item_in_session", "level", "first_name", "last_name", "gender")
@@ -42,11 +40,7 @@ def merge_music_batch(log_lines: DataFrame, song_files: DataFrame, star: MusicSt
     if load in star.songplays.loads():
         return {}
     spark = log_lines.sparkSession
-    events, songs = run_together(
-        spark,
-        lambda: split_records(materialize(parse_log_lines(log_lines))),
-        lambda: split_records(materialize(parse_song_files(song_files))),
-    )
+    events, songs = parse_delivery(log_lines, song_files)
     records = music.identified_records(songs.accepted)
     plays = music.attributable_plays(events.accepted)
     times = music.distinct_times(plays.accepted, Weekdays.MONDAY_0)

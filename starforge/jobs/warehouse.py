@@ -15,8 +15,7 @@ from starforge.operators.keys import next_key, sequence_key
 from starforge.plans import music
 from starforge.session import run_together
 from starforge.sinks.catalog import Database, TableSpec
-from starforge.sources.files import scan_lines, scan_texts
-from starforge.sources.music import LOG_FOLDER, SONG_FOLDER
+from starforge.sources.music import scan_delivery
 
 SONGPLAYS = TableSpec("songplays", schemas.SONGPLAYS, cluster_by=["song_id"], sort_by=["start_time", "session_id"])
 USERS = TableSpec("users", schemas.USERS)
@@ -70,5 +69,4 @@ def load_music_warehouse(log_lines: DataFrame, song_files: DataFrame, database:
 
 def load_music_warehouse_from_files(spark: SparkSession, input_folder: str, database: str) -> Report:
     """Stage every song and log file of a delivery and append it to the warehouse's star."""
-    log_lines, song_files = scan_lines(spark, input_folder, LOG_FOLDER), scan_texts(spark, input_folder, SONG_FOLDER)
-    return load_music_warehouse(log_lines, song_files, Database(spark, database))
+    return load_music_warehouse(*scan_delivery(spark, input_folder), Database(spark, database))

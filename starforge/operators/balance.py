@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.session import shuffle_partitions
 
-HOT_ROWS = 100_000
+HOT_ROWS = 50_000
 """The rows above which a key is worth splitting."""
 
 _SAMPLED_PER_HOT_KEY = 1000
@@ -25,19 +25,19 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_keys(frame: DataFrame, key: Column, hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The commonest values of ``key`` with more than about ``hot_rows`` rows, as ``_hot_key``; None if there are none.
+    """The values of the struct ``key`` that are worth splitting, as ``_hot_key``; None if there are none.
 
-    At most one per shuffle partition is taken. That makes the result safe to broadcast, and any key
-    left out has no more than one task's fair share of the rows. Counts are estimated from a sample,
-    since they decide only how work is divided and never what it gives.
+    A key is hot if it has more than ``hot_rows`` rows and more than one shuffle partition's fair share.
+    So there are fewer hot keys than partitions, and the result is safe to broadcast. Counts are
+    estimated from a sample, since they decide only how work is divided and never what it gives.
     """
     spark = frame.sparkSession
     fraction = _SAMPLED_PER_HOT_KEY / max(hot_rows, _SAMPLED_PER_HOT_KEY)
     counts = frame.select(key.alias("_hot_key")).sample(fraction, seed=0).groupBy("_hot_key").count()
-    hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    keys = hottest.limit(shuffle_partitions(spark)).select("_hot_key")
+    fair_share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    keys = counts.where(F.col("count") > F.greatest(fair_share, F.lit(hot_rows * fraction))).select("_hot_key")
     found = keys.toArrow()
-    return F.broadcast(spark.createDataFrame(found, keys.schema)) if found.num_rows else None
+    return spark.createDataFrame(found, keys.schema) if found.num_rows else None
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

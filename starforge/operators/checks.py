@@ -83,6 +83,13 @@ def expect_sql(
     return numbered.limit(1).agg(F.first("cell0").alias("cell")).select(_outcome(name, observed, expected, passed))
 
 
+def sql_checks(
+    spark: SparkSession, checks: Mapping[str, tuple[str, int]], inputs: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """One :func:`expect_sql` for each named pair of a query and its expected first value."""
+    return [expect_sql(spark, name, sql, expected, inputs) for name, (sql, expected) in checks.items()]
+
+
 def expect_not_null(name: str, frame: DataFrame, key: str) -> DataFrame:
     """The column must hold no null."""
     return expect_empty(name, frame.where(column(key).isNull()))
@@ -121,7 +128,7 @@ def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
     """
     rows = F.sum(copies) if copies else F.count("*")
     used = child.where(column(key).isNotNull()).groupBy(key).agg(rows.alias("orphan_rows"))
-    return without_match(used, parent.select(parent_key).distinct(), [(key, parent_key)])
+    return without_match(used, parent, [(key, parent_key)])
 
 
 def expect_foreign_key(name: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -7,12 +7,14 @@ threshold; otherwise both sides are shuffled and adaptive execution splits overs
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.names import column
 from starforge.operators.balance import HOT_ROWS, fits_broadcast, hot_keys
+from starforge.operators.merge import union_all
 from starforge.operators.ranking import dedup_by_key
 from starforge.session import shuffle_partitions
 
@@ -54,25 +56,45 @@ def salted_lookup(
     table: DataFrame,
     on: Sequence[JoinKey],
     take: Sequence[str | Column],
-    how: str = "left",
+    how: Literal["left", "inner"] = "left",
+    *,
+    many: bool = False,
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Like :func:`lookup`, for a scan of fact rows: if they must be shuffled, hot keys go to many tasks.
+    """Like :func:`lookup`, for a scan of fact rows: if they must be shuffled, each hot key goes to many tasks.
 
     Adaptive execution goes by compressed bytes and so underrates a key whose rows are nearly alike.
-    Here each scanning task sends its hot rows to a partition of its own, and only the table rows of
-    those keys are copied to all partitions.
+    Here the side on which a key is hot deals its rows out, and the other side copies its rows of that
+    key to every task. Set ``many`` if the table repeats keys, so that it is searched for hot ones too.
     """
-    own, other = (F.struct(*_named(keys)) for keys in _sides(on))
-    hot = None if fits_broadcast(table) or fits_broadcast(rows) else hot_keys(rows, own, hot_rows)
-    if hot is None:
+    if fits_broadcast(table) or (fits_broadcast(rows) and not many):
         return lookup(rows, table, on, take, how)
+    own, other = _sides(on)
+    found = {"rows": hot_keys(rows, F.struct(_named(own)), hot_rows)}
+    if many:
+        found["table"] = hot_keys(table.select(_named(other)).dropna(), F.struct(*other), hot_rows)
+    marked = [keys.withColumn("_hot_side", F.lit(side)) for side, keys in found.items() if keys is not None]
+    if not marked:
+        return lookup(rows, table, on, take, how)
+
+    hot = union_all(marked).groupBy("_hot_key").agg(F.min("_hot_side").alias("_hot_side"))
+    salted_rows, salted_table = _salt(rows, own, hot, "rows"), _salt(table, other, hot, "table")
+    joined = lookup(salted_rows, salted_table, [*on, "_salt"], [*take, F.lit(True).alias("_matched")], how)
+    # A copied row has a match somewhere, so a copy that met none is not an unmatched row.
+    genuine = F.col("_matched") | ~F.col("_hot_side").eqNullSafe("table")
+    return joined.where(genuine).drop("_hot_key", "_hot_side", "_salt", "_matched")
 
-    salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(shuffle_partitions(rows.sparkSession))
-    salted = rows.join(hot, own == F.col("_hot_key"), "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.join(hot, other == F.col("_hot_key"), "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [*on, "_salt"], take, how).drop("_hot_key", "_salt")
+
+def _salt(frame: DataFrame, keys: dict[str, Column], hot: DataFrame, side: str) -> DataFrame:
+    """Rows are dealt out by the task that reads them, which separates even exact copies and is stable on a retry."""
+    tasks = shuffle_partitions(frame.sparkSession)
+    salts = (
+        F.when(F.col("_hot_side").isNull(), F.array(F.lit(0)))
+        .when(F.col("_hot_side") == side, F.array(F.spark_partition_id() % tasks))
+        .otherwise(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    )
+    marked = frame.join(F.broadcast(hot), F.struct(_named(keys)) == F.col("_hot_key"), "left")
+    return marked.withColumn("_salt", F.explode(salts))
 
 
 def first_matches(table: DataFrame, on: Sequence[JoinKey], order: Sequence[str | Column]) -> DataFrame:
@@ -89,4 +111,6 @@ def count_matches(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], name
 
 def without_match(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey]) -> DataFrame:
     """The ``rows`` that match no ``table`` row, those with a null key included."""
-    return lookup(rows, table, on, how="left_anti")
+    own, other = _sides(on)
+    present = table.select(_named(other)).distinct()
+    return lookup(rows, present, [(key, name) for name, key in own.items()], how="left_anti")

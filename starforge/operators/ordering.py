@@ -34,8 +34,8 @@ def walk_groups(
     if hot is None:
         return _walk(frame, keys, order, carried)
     is_hot = F.struct(*keys) == F.col("_hot_key")
-    ordinary = _walk(frame.join(hot, is_hot, "left_anti"), keys, order, carried)
-    return ordinary.unionByName(_walk_in_ranges(frame.join(hot, is_hot, "left_semi"), keys, order, carried))
+    ordinary, large = (frame.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+    return _walk(ordinary, keys, order, carried).unionByName(_walk_in_ranges(large, keys, order, carried))
 
 
 def number_within(

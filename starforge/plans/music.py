@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.hashes import hash_key
-from starforge.functions.numbers import whole_decimal
+from starforge.functions.numbers import whole_decimal, whole_number
 from starforge.functions.times import Weekdays, calendar_parts, millis_to_second, millis_to_timestamp
 from starforge.operators.cleaning import Split, require_values
 from starforge.operators.joins import JoinKey, first_matches, lookup, salted_lookup
@@ -58,13 +58,12 @@ class Match(Enum):
 
     def keys(self) -> list[JoinKey]:
         """The values that must be equal, as pairs of the play's and the catalog's."""
-        title, artist = ("song", "title"), ("artist", "artist_name")
-        return {
-            Match.TITLE: [title],
-            Match.TITLE_ARTIST: [title, artist],
-            Match.ROUNDED: [title, artist, (F.round("length"), F.round("duration"))],
-            Match.EXACT: [title, artist, ("length", "duration")],
-        }[self]
+        names = [("song", "title"), ("artist", "artist_name")]
+        if self is Match.ROUNDED:
+            return [*names, (whole_number(F.col("length")), whole_number(F.col("duration")))]
+        if self is Match.EXACT:
+            return [*names, ("length", "duration")]
+        return names if self is Match.TITLE_ARTIST else names[:1]
 
 
 def is_play() -> Column:
@@ -178,7 +177,7 @@ def fact_plays_lookup(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def fact_plays_by_title(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record of that title, whoever the artist. Times keep milliseconds."""
-    matched = salted_lookup(plays, catalog, Match.TITLE.keys(), SONG_IDS, "inner")
+    matched = salted_lookup(plays, catalog, Match.TITLE.keys(), SONG_IDS, "inner", many=True)
     return matched.withColumn("start_time", millis_to_timestamp(F.col("ts")))
 
 
@@ -189,7 +188,7 @@ def artist_events(events: DataFrame) -> Split:
 
 def fact_plays_matched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record of that title and artist name. Times are cut to the second."""
-    matched = salted_lookup(plays, catalog, Match.TITLE_ARTIST.keys(), SONG_IDS, "inner")
+    matched = salted_lookup(plays, catalog, Match.TITLE_ARTIST.keys(), SONG_IDS, "inner", many=True)
     return matched.withColumn("start_time", millis_to_second(F.col("ts")))
 
 
@@ -206,7 +205,7 @@ def with_hashed_key(plays: DataFrame) -> DataFrame:
 
 def fact_plays_hashed(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and catalog record that agree to the whole second, or one with null ids. Keys may repeat."""
-    return with_hashed_key(salted_lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS))
+    return with_hashed_key(salted_lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS, many=True))
 
 
 def filter_resolved(fact: DataFrame) -> DataFrame:

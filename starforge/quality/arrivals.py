@@ -77,9 +77,8 @@ def _cleaning_row(raw: DataFrame, sparsity: Sparsity, counts: DataFrame, duplica
 
 def uncovered_states(arrivals: DataFrame, demographics: DataFrame) -> DataFrame:
     """The states named by clean arrivals that the demographics lack, with their share of all arrivals."""
-    states = arrivals.groupBy(F.col("i94addr").alias("state")).agg(F.count("*").alias("arrivals"))
-    states = materialize(states)
-    gaps = without_match(states.dropna(), demographics.select("state_code").distinct(), [("state", "state_code")])
+    states = materialize(arrivals.groupBy(F.col("i94addr").alias("state")).agg(F.count("*").alias("arrivals")))
+    gaps = without_match(states.dropna(), demographics, [("state", "state_code")])
     return gaps.withColumn("share", F.col("arrivals") / states.agg(F.sum("arrivals")).scalar())
 
 

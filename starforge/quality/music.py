@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.numbers import whole_number
 from starforge.functions.times import Weekdays
-from starforge.operators.checks import expect_foreign_key, expect_sql, expect_unique, orphan_keys, repeated_keys
+from starforge.operators.checks import expect_foreign_key, expect_unique, orphan_keys, repeated_keys
 from starforge.operators.joins import count_matches, lookup, salted_lookup
 from starforge.operators.merge import union_all
 from starforge.plans import music
@@ -36,13 +37,6 @@ NULL_CHECKS = {
 }
 
 
-def null_checks(
-    spark: SparkSession, star: Mapping[str, DataFrame], checks: Mapping[str, tuple[str, int]] = NULL_CHECKS
-) -> list[DataFrame]:
-    """Named pairs of SQL and expected first value as checks over the star's tables."""
-    return [expect_sql(spark, name, sql, expected, star) for name, (sql, expected) in checks.items()]
-
-
 def constraint_checks(star: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The primary and foreign keys that a database would enforce on the star's dimensions, as checks."""
     unique = [expect_unique(f"{table}.{key} unique", star[table], [key]) for table, key in PRIMARY_KEYS.items()]
@@ -100,7 +94,7 @@ def _key_text(key: str) -> Column:
 
 def hashed_key_collisions(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The hashed keys that several fact rows would share, and whether plays or catalog matches are the cause."""
-    versions = catalog.groupBy("title", "artist_name", F.round("duration").alias("duration"))
+    versions = catalog.groupBy("title", "artist_name", whole_number(F.col("duration")).alias("duration"))
     matches = versions.agg(F.count("*").alias("matches"))
     counted = music.with_hashed_key(salted_lookup(plays, matches, Match.ROUNDED.keys(), ["matches"]))
     keys = counted.groupBy("songplay_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profile
-from starforge.operators.checks import run_checks
+from starforge.operators.checks import run_checks, sql_checks
 from starforge.operators.merge import union_all
 from starforge.plans.arrivals import clean_arrivals, model_arrivals, port_entries
 from starforge.plans.demographics import clean_demographics
@@ -63,7 +63,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def music_null_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The scheduled load's SQL checks, run on a star from which no row was set aside."""
     star = music.unscreened_star(*read_tables(spark, data_dir, "activity_log", "song_catalog"))
-    return local_frame(spark, run_checks(music.null_checks(spark, star), strict), CHECK_RESULT)
+    return local_frame(spark, run_checks(sql_checks(spark, music.NULL_CHECKS, star), strict), CHECK_RESULT)
 
 
 def music_constraint_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

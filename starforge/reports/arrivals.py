@@ -1,7 +1,4 @@
-"""Where travellers come from, where they go and how long they stay. All functions take clean arrivals.
-
-Windows here run only over counts, one row per month or code, never over arrivals.
-"""
+"""Where travellers come from, where they go and how long they stay. All functions take clean arrivals."""
 
 from __future__ import annotations
 
@@ -53,6 +50,7 @@ def monthly_trend(arrivals: DataFrame) -> DataFrame:
     """Each state's arrivals by month of arrival, with growth over the month before and a running total."""
     month = F.trunc(sas_date(F.col("arrdate")), "month")
     dated = arrivals.select(F.col("i94addr").alias("state"), month.alias("month_start")).dropna(subset=["month_start"])
+    # One row per month bounds this window by the calendar.
     by_month = Window.partitionBy("state").orderBy("month_start")
     adjacent = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
     previous = F.when(adjacent, F.lag("arrivals").over(by_month)).otherwise(0)
@@ -72,7 +70,10 @@ def monthly_trend(arrivals: DataFrame) -> DataFrame:
 def port_state_flows(arrivals: DataFrame, port_entries: DataFrame) -> DataFrame:
     """The arrivals from each port to each state, their share of the port's, and where the port lies."""
     flows = arrivals.groupBy(F.col("i94port").alias("port_code"), F.col("i94addr").alias("state")).agg(_arrivals())
-    flows = flows.withColumn("share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("port_code")))
+    # As a struct, the null port is a key like any other.
+    port = F.struct("port_code")
+    totals = flows.groupBy("port_code").agg(F.sum("arrivals").alias("total"))
+    flows = lookup(flows, totals, [(port, port)], ["total"]).withColumn("share", F.col("arrivals") / F.col("total"))
     place = [F.col("city").alias("port_city"), F.col("state").alias("port_state")]
     placed = lookup(flows, first_matches(port_entries, ["port_code"], ["line_no"]), ["port_code"], place)
     return placed.select("port_code", "state", "port_city", "port_state", "arrivals", "share")

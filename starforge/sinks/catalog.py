@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -50,13 +51,9 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Database:
-        """A database with an unused name in scratch space."""
+        """A database with an unused name in scratch space. Its files last only as long as the application."""
         return cls(spark, f"{purpose}_{uuid4().hex}", scratch_folder(spark, purpose))
 
-    def identifier(self, table: TableSpec) -> str:
-        """The table's full name for use in SQL."""
-        return f"{quoted(self.name)}.{quoted(table.name)}"
-
     def create(self, *tables: TableSpec) -> None:
         """Create the database and the tables, each only if it is absent."""
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}"
@@ -70,7 +67,7 @@ class Database:
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables that exist, with their data."""
         for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
 
     def reset(self, *tables: TableSpec) -> None:
         """Leave the tables empty and as declared, whether or not they or the database existed."""
@@ -79,17 +76,26 @@ class Database:
 
     def read(self, table: TableSpec) -> DataFrame:
         """The table's rows."""
-        return self.spark.table(self.identifier(table))
+        return self.spark.table(self._identifier(table.name))
 
     def scan(self, table: TableSpec) -> DataFrame:
         """The table's rows in evenly sized tasks, where :meth:`read` may give a whole hot bucket to one task."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
-        location = [row.data_type for row in details if row.col_name == "Location"][-1]
-        return read_parquet(self.spark, location, table.schema)
+        return read_parquet(self.spark, self._details(table.name)["location"], table.schema)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of every table in the database, by name."""
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").where("NOT isTemporary").collect()
+        return {row.tableName: self.spark.table(self._identifier(row.tableName)) for row in listed}
+
+    def describe(self, name: str) -> TableSpec:
+        """The columns and layout of an existing table, whoever created it."""
+        details = self._details(name)
+        layout = [details.get(f"{role}_columns", ()) for role in ("partition", "bucket", "sort")]
+        return TableSpec(name, self.spark.table(self._identifier(name)).schema, *layout, details.get("num_buckets"))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add rows by column position, coerced to the table's types."""
-        self._arrange(table, conform(rows, table.schema)).write.insertInto(self.identifier(table))
+        self._arrange(table, conform(rows, table.schema)).write.insertInto(self._identifier(table.name))
 
     def replace(self, table: TableSpec, rows: DataFrame, partition: Mapping[str, str] | None = None) -> None:
         """Empty the table and load rows by column position, coerced to its types.
@@ -100,7 +106,7 @@ class Database:
         schema = StructType([field for field in table.schema if field.name not in partition])
         values = {f"value{index}": value for index, value in enumerate(partition.values())}
         fixed = ", ".join(f"{quoted(name)} = {{{slot}}}" for name, slot in zip(partition, values))
-        target = self.identifier(table) + (f" PARTITION ({fixed})" if partition else "")
+        target = self._identifier(table.name) + (f" PARTITION ({fixed})" if partition else "")
         arranged = self._arrange(table, conform(rows, schema))
         self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=arranged, **values)
 
@@ -116,13 +122,19 @@ class Database:
         else:
             self.replace(table, materialize(rows))
 
+    def _identifier(self, name: str) -> str:
+        return f"{quoted(self.name)}.{quoted(name)}"
+
+    def _details(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(name)} AS JSON").first()[0])
+
     def _buckets(self, table: TableSpec) -> int:
         return table.buckets or shuffle_partitions(self.spark)
 
     def _definition(self, table: TableSpec) -> str:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in table.schema)
         clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.identifier(table)} ({columns})",
+            f"CREATE TABLE IF NOT EXISTS {self._identifier(table.name)} ({columns})",
             "USING parquet OPTIONS (partitionOverwriteMode 'static')",
         ]
         if table.partition_by:

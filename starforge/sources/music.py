@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schemas import EVENT, SONG_RECORD
-from starforge.sources.files import split_lines
+from starforge.sources.files import scan_lines, scan_month, scan_texts, split_lines
 from starforge.sources.json_records import parse_records
 
 LOG_FOLDER = "log_data"
@@ -37,6 +39,12 @@ EVENT_PATHS = (
 )
 
 
+def scan_delivery(spark: SparkSession, folder: str, month_of: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The log lines and song files in a delivery, at any depth. Given a date, only the logs filed under its month."""
+    log_lines = scan_month(spark, folder, LOG_FOLDER, month_of) if month_of else scan_lines(spark, folder, LOG_FOLDER)
+    return log_lines, scan_texts(spark, folder, SONG_FOLDER)
+
+
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
     """Typed events, each with its ``rejection``, from rows of ``source_file`` and ``line``."""
     return parse_records(log_lines, EVENT, EVENT_PATHS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import times
 from starforge.functions.hashes import hash_key
-from starforge.functions.numbers import number_text, parse_number, whole_decimal
+from starforge.functions.numbers import number_text, parse_number, whole_decimal, whole_number
 from starforge.functions.times import Weekdays
 from starforge.schemas import DOUBLE, INT
 from starforge.session import local_frame
@@ -79,6 +79,7 @@ def test_hashed_key(check):
 
 
 def test_halves_go_away_from_zero(check):
+    check(whole_number, "double", {2.5: 3.0, 3.5: 4.0, -0.5: -1.0, 0.49999999999999994: 0.0, 1e300: 1e300, inf: inf})
     check(
         whole_decimal, "double", {152.5: Decimal(153), 152.49: Decimal(152), -0.5: Decimal(-1), nan: None, 1e18: None}
     )

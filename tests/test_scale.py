@@ -61,6 +61,22 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
     assert busiest_task_share(salted) < 0.3 < busiest_task_share(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_spreads_keys_that_are_hot_in_the_table(spark, skewed, configure, how):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(1100).select(F.nullif(F.col("id"), F.lit(0)).alias("key"))
+    plain = joins.lookup(rows, skewed, ["key"], ["id"], how)
+    salted = joins.salted_lookup(rows, skewed, ["key"], ["id"], how, many=True, hot_rows=5000)
+    assert_same_rows(salted, plain)
+    assert busiest_task_share(salted) < 0.3 < busiest_task_share(plain)
+
+
+def test_salting_pairs_each_match_once_if_a_key_is_hot_on_both_sides(skewed):
+    rows, table = skewed.where("id % 100 = 0"), skewed.where("id % 100 = 1").withColumnRenamed("id", "other")
+    salted = joins.salted_lookup(rows, table, ["key"], ["other"], many=True, hot_rows=10)
+    assert_same_rows(salted, joins.lookup(rows, table, ["key"], ["other"]))
+
+
 def test_a_join_between_aggregates_can_still_be_split(spark, skewed, configure):
     small = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
     configure({f"spark.sql.adaptive.{key}": value for key, value in small.items()})

@@ -95,7 +95,7 @@ def test_a_failing_query_leaves_the_catalog_table(database, pairs, failing, mode
     database.append(table, pairs((1, "a")))
     with pytest.raises(Exception, match="stopped"):
         database.load_query(table, "SELECT * FROM source", {"source": failing}, mode)
-    database.spark.catalog.refreshTable(database.identifier(table))
+    database.spark.catalog.refreshTable(f"{database.name}.pairs")
     assert_same_rows(database.read(table), [(1, "a")])
 
 
@@ -119,6 +119,7 @@ def test_clustered_table_keeps_keys_together_and_files_sorted(spark, database, t
     assert len(bucket_of) == 20
     grouped = database.read(table).groupBy("name").count()
     assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert database.read(table).where("name = '7'").rdd.getNumPartitions() == 1
 
 
 def test_database_round_trip_keeps_every_value(spark):
