@@ -1,4 +1,4 @@
-"""Names that come from file headers or callers and may hold dots, spaces or backticks."""
+"""Referring to columns safely, and computing costly ones once."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """The name as one SQL identifier."""
+    """The name as one SQL identifier, even if it holds dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str | Column) -> Column:
     """The top-level column of exactly this name. An expression is passed through."""
     return F.col(quoted(name)) if isinstance(name, str) else name
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value behind a generator, so that the optimizer cannot copy its computation into later filters."""
+    return F.explode_outer(F.array(value))

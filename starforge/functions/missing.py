@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from starforge.functions.names import column
+from starforge.functions.columns import column
 
 
 def is_floating(field: StructField) -> bool:

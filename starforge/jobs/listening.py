@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs.report import Report, report
-from starforge.plans.listening import EXTRACT, LOOKUP_TABLES, LookupTable, listening_extract
+from starforge.plans.listening import EXTRACT, LOOKUP_TABLES, LookupTable, listening_extract, parse_exports
 from starforge.session import run_together
 from starforge.sinks.catalog import Database
 from starforge.sinks.files import write_csv_quoted
@@ -24,12 +24,12 @@ def load_lookup_table(extract: DataFrame, database: Database, table: LookupTable
 
 def build_listening_tables(records: DataFrame, extract_path: str, database: Database) -> Report:
     """Replace the quoted CSV extract and the three lookup tables."""
-    accepted, rejected = listening_extract(records)
-    extract = materialize(accepted)
+    parsed = materialize(parse_exports(records))
+    extract, rejected = listening_extract(parsed)
     database.create()
     figures, *_ = run_together(
         database.spark,
-        lambda: report("listening extract", read=records, rejected=rejected, written=extract),
+        lambda: report("listening extract", read=parsed, rejected=rejected, written=extract),
         lambda: write_csv_quoted(extract.select(EXTRACT.names), extract_path),
         *[partial(load_lookup_table, extract, database, table) for table in LOOKUP_TABLES],
     )

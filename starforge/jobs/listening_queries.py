@@ -22,9 +22,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_headers(read_table(spark, data_dir, "event_csv_lines"))
 
 
+def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.listening_extract(listening.parse_exports(_records(spark, data_dir))).accepted
+
+
 def _stored(spark: SparkSession, data_dir: str, table: LookupTable) -> DataFrame:
     database = Database.scratch(spark, "listening")
-    extract = listening.listening_extract(_records(spark, data_dir)).accepted
+    extract = _extract(spark, data_dir)
     load_lookup_table(materialize(extract.select(LOAD_ORDER, *table.schema.names)), database, table)
     return database.scan(table.spec)
 
@@ -60,7 +64,7 @@ def listening_lookups(
     song: str = "Lanterns over Quelvora",
 ) -> DataFrame:
     """Ask each of the three keyed questions once, straight from the records and without building the tables."""
-    extract = materialize(listening.listening_extract(_records(spark, data_dir)).accepted)
+    extract = materialize(_extract(spark, data_dir))
     questions = {
         "session_item": lambda: listening.session_item(SESSION_ITEMS.rows(extract), *session_and_item),
         "user_session": lambda: listening.session_playlist(USER_SESSIONS.rows(extract), *user_and_session),

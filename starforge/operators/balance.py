@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import shuffle_partitions
@@ -24,20 +26,19 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(frame: DataFrame, key: Column, hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The values of the struct ``key`` that are worth splitting, as ``_hot_key``; None if there are none.
+def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """The values of ``keys`` that are worth splitting, as the struct ``_hot_key``; None if there are none.
 
     A key is hot if it has more than ``hot_rows`` rows and more than one shuffle partition's fair share.
-    So there are fewer hot keys than partitions, and the result is safe to broadcast. Counts are
-    estimated from a sample, since they decide only how work is divided and never what it gives.
+    So there are fewer hot keys than partitions, and the result is safe to collect and broadcast.
     """
     spark = frame.sparkSession
-    fraction = _SAMPLED_PER_HOT_KEY / max(hot_rows, _SAMPLED_PER_HOT_KEY)
-    counts = frame.select(key.alias("_hot_key")).sample(fraction, seed=0).groupBy("_hot_key").count()
-    fair_share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
-    keys = counts.where(F.col("count") > F.greatest(fair_share, F.lit(hot_rows * fraction))).select("_hot_key")
-    found = keys.toArrow()
-    return spark.createDataFrame(found, keys.schema) if found.num_rows else None
+    counts = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fair_share = frame.agg(F.count("*") / shuffle_partitions(spark)).scalar()
+    is_hot = F.col("_rows") > F.greatest(fair_share, F.lit(hot_rows))
+    hot = counts.where(is_hot).select(F.struct(*keys).alias("_hot_key"))
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.names import column
+from starforge.functions.columns import column
 from starforge.operators.joins import without_match
 from starforge.operators.merge import union_all
 from starforge.operators.views import sql_over_views

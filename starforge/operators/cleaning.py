@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starforge.functions.columns import column
 from starforge.functions.missing import is_floating, known_value
-from starforge.functions.names import column
 
 
 class Split(NamedTuple):

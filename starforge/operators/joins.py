@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.names import column
+from starforge.functions.columns import column
 from starforge.operators.balance import HOT_ROWS, fits_broadcast, hot_keys
 from starforge.operators.merge import union_all
 from starforge.operators.ranking import dedup_by_key
@@ -70,9 +70,9 @@ def salted_lookup(
     if fits_broadcast(table) or (fits_broadcast(rows) and not many):
         return lookup(rows, table, on, take, how)
     own, other = _sides(on)
-    found = {"rows": hot_keys(rows, F.struct(_named(own)), hot_rows)}
+    found = {"rows": hot_keys(rows.select(_named(own)), list(own), hot_rows)}
     if many:
-        found["table"] = hot_keys(table.select(_named(other)).dropna(), F.struct(*other), hot_rows)
+        found["table"] = hot_keys(table.select(_named(other)).dropna(), list(other), hot_rows)
     marked = [keys.withColumn("_hot_side", F.lit(side)) for side, keys in found.items() if keys is not None]
     if not marked:
         return lookup(rows, table, on, take, how)

@@ -30,7 +30,7 @@ def walk_groups(
     should be a scan or be materialized.
     """
     carried = F.struct(*carry)
-    hot = hot_keys(frame, F.struct(*keys), hot_rows)
+    hot = hot_keys(frame, keys, hot_rows)
     if hot is None:
         return _walk(frame, keys, order, carried)
     is_hot = F.struct(*keys) == F.col("_hot_key")

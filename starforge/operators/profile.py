@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from starforge.functions.columns import column
 from starforge.functions.missing import known_value
-from starforge.functions.names import column
 from starforge.operators.merge import union_all
 from starforge.session import local_frame
 

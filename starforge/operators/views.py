@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.functions.names import quoted
+from starforge.functions.columns import quoted
 
 
 def sql_over_views(spark: SparkSession, sql: str, inputs: Mapping[str, DataFrame]) -> DataFrame:

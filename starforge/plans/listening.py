@@ -16,7 +16,7 @@ from starforge.operators.keys import sequence_key
 from starforge.operators.ranking import dedup_by_key
 from starforge.schemas import FLOAT, INT, LONG, TEXT, schema_of
 from starforge.sinks.catalog import TableSpec
-from starforge.sources.delimited import record_defect, split_fields
+from starforge.sources.delimited import field_value, record_defect, split_fields
 from starforge.sources.tables import LOAD_ORDER
 
 EXPORT_FIELDS = 17
@@ -38,15 +38,19 @@ EXTRACT_POSITIONS = {
 EXTRACT = schema_of(**dict.fromkeys(EXTRACT_POSITIONS, TEXT))
 
 
-def listening_extract(records: DataFrame) -> Split:
-    """The exported records that name an artist, as ``load_seq`` and eleven text columns, and the broken ones."""
-    line = F.col("line")
-    checked = records.withColumn("reason", record_defect(line, EXPORT_FIELDS))
-    names_artist = ~line.startswith(",") & ~line.startswith('"",')
-    whole = use_all_cores(checked.where(names_artist & F.col("reason").isNull()))
-    fields = whole.select(LOAD_ORDER, F.inline_outer(F.array(split_fields(line, EXPORT_FIELDS))))
-    columns = [F.col(f"_{position}").alias(name) for name, position in EXTRACT_POSITIONS.items()]
-    return Split(fields.select(LOAD_ORDER, *columns), checked.where(F.col("reason").isNotNull()))
+def parse_exports(records: DataFrame) -> DataFrame:
+    """Each exported record as ``load_seq``, the extract's eleven text columns and its ``defect``, null if whole."""
+    fields = F.col("fields")
+    columns = [field_value(F.get(fields, position)).alias(name) for name, position in EXTRACT_POSITIONS.items()]
+    defect = record_defect(fields, EXPORT_FIELDS).alias("defect")
+    return split_fields(use_all_cores(records)).select(LOAD_ORDER, *columns, defect)
+
+
+def listening_extract(parsed: DataFrame) -> Split:
+    """The whole records that name an artist, and the broken records. Whole ones without an artist are no listening."""
+    broken = F.col("defect").isNotNull()
+    accepted = parsed.where(~broken & F.col("artist").isNotNull()).drop("defect")
+    return Split(accepted, parsed.where(broken).withColumnRenamed("defect", "reason"))
 
 
 @dataclass(frozen=True)

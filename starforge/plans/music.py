@@ -140,7 +140,7 @@ def distinct_times(plays: DataFrame, weekdays: Weekdays) -> DataFrame:
 
 def named_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The songs whose artist is known, with its ``artist_name``."""
-    return lookup(songs, artists, ["artist_id"], [F.col("name").alias("artist_name")], "inner")
+    return salted_lookup(songs, artists, ["artist_id"], [F.col("name").alias("artist_name")], "inner")
 
 
 def keyed_catalog(catalog: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.functions.names import quoted
+from starforge.functions.columns import quoted
 from starforge.operators.cleaning import conform
 from starforge.operators.views import sql_over_views
 from starforge.session import shuffle_partitions
-from starforge.sinks.files import gather, read_parquet
+from starforge.sinks.files import gather, in_ranges, read_parquet
 from starforge.storage import materialize, scratch_folder
 
 
@@ -147,9 +147,9 @@ class Database:
         return " ".join(clauses)
 
     def _arrange(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Gather rows by folder and bucket. A hot bucket is still shared by tasks, each writing a sorted file."""
+        """Gather rows by folder and bucket. A key stays in one file where it can, and a hot one is cut in order."""
         folders = [name for name in table.partition_by if name in rows.columns]
         if not table.cluster_by:
             return gather(rows, folders)
         bucket = F.pmod(F.hash(*table.cluster_by), F.lit(self._buckets(table)))
-        return gather(rows.withColumn("_bucket", bucket), [*folders, "_bucket"]).drop("_bucket")
+        return in_ranges(rows, [*folders, bucket, *table.cluster_by, *table.sort_by])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.functions.names import column
+from starforge.functions.columns import column
 from starforge.session import local_frame, shuffle_partitions
 
 # Standard CSV: inner quotes are doubled and white space belongs to the value.
@@ -29,10 +29,15 @@ def gather(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     return frame.hint("rebalance", *by) if by else frame
 
 
+def in_ranges(frame: DataFrame, by: Sequence[str | Column], tasks: int | None = None) -> DataFrame:
+    """Cut the rows into equally long runs in the order of ``by``. Rows that tie on it are divided too."""
+    order = [*map(column, by), F.xxhash64(*map(column, frame.columns))]
+    return frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
+
+
 def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like :func:`gather`, for very many small folders, where opening files is the cost that tasks must share."""
-    within_folder = F.xxhash64(*map(column, frame.columns))
-    return frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, within_folder)
+    """Like :func:`gather`, for very many small folders, where opening files is the cost that all tasks must share."""
+    return in_ranges(frame, by, shuffle_partitions(frame.sparkSession))
 
 
 def write_parquet(frame: DataFrame, path: str, by: Sequence[str] = ()) -> None:

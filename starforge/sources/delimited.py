@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import csv
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.columns import evaluated_once
 from starforge.functions.numbers import UNSIGNED_DECIMAL
 from starforge.operators.balance import use_all_cores
-from starforge.session import local_frame
 from starforge.sources.files import reading_order, source_file
 from starforge.sources.tables import LOAD_ORDER
 
+# A quoted field up to its closing quote. Inner quotes are doubled.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+
 
 def scan_csv_text(spark: SparkSession, path: str, sep: str = ",", quote: str = '"') -> DataFrame:
     """CSV with a header, all as text, so that ``047`` keeps its zero. Short records end in nulls."""
@@ -41,36 +43,43 @@ def after_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1).drop("line_no")
 
 
-def split_fields(line: Column, count: int, sep: str = ",") -> Column:
-    """A record's first ``count`` fields as a struct of text named ``_0``, ``_1``, ...; empty or absent is null."""
-    return F.from_csv(line, ", ".join(f"_{position} string" for position in range(count)), {"sep": sep, "escape": '"'})
+def split_fields(records: DataFrame, sep: str = ",") -> DataFrame:
+    """Add ``fields``, each record's fields as written. An unclosed quote runs to the end of the line.
+
+    ``from_csv`` would tell neither a short record from empty fields nor a closed quote from an open one.
+    """
+    field = rf"{re.escape(sep)}((?:{_OPEN_QUOTE})?[^{re.escape(sep)}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), "line"), F.lit(field), 1)
+    return records.withColumn("fields", evaluated_once(fields))
+
+
+def field_value(field: Column) -> Column:
+    """A field without its quoting; null if it is empty."""
+    inner = F.substr(F.regexp_replace(field, rf'\A({_OPEN_QUOTE})"', "$1"), F.lit(2))
+    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), value)
 
 
-def record_defect(line: Column, count: int, sep: str = ",") -> Column:
-    """``unclosed_quote`` or ``too_few_fields``; null for a record of at least ``count`` complete fields."""
-    mark = re.escape(sep)
-    field = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{mark}]*+'
-    defect = F.when(line.rlike(rf"\A{field}(?:{mark}{field})*+\z"), "too_few_fields").otherwise("unclosed_quote")
-    return F.when(~line.rlike(rf"\A{field}(?:{mark}{field}){{{count - 1},}}+\z"), defect)
+def record_defect(fields: Column, count: int) -> Column:
+    """``unclosed_quote`` or ``too_few_fields``; null for at least ``count`` complete fields."""
+    unclosed = F.element_at(fields, -1).rlike(rf"\A{_OPEN_QUOTE}\z")
+    return F.when(unclosed, "unclosed_quote").when(F.size(fields) < count, "too_few_fields")
 
 
 def infer_column_types(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Per column of the first header: the narrowest type that fits every record, and the values of each kind."""
-    names = _header_names(lines, sep)
-    width = max(len(names), 1)
-    records = use_all_cores(after_headers(lines)).select(split_fields(F.col("line"), width, sep).alias("fields"))
-    cells = records.select(F.posexplode(F.array("fields.*")).alias("position", "value"))
+    header = lines.where(F.col("line_no") == 1).agg(F.min_by("line", LOAD_ORDER).alias("line"))
+    records = after_headers(lines)
 
     value = F.col("value")
-    digits = value.rlike(r"\A-?\d++\z")
+    integer = F.when(value.rlike(r"\A-?\d++\z"), value.try_cast("long"))
     kind = (
-        F.when(value.isNull(), "missing")
-        .when(~value.rlike(rf"\A[+-]?{UNSIGNED_DECIMAL}\z"), "text")
-        .when(~digits | value.try_cast("long").isNull(), "fraction")
+        F.when(~value.rlike(rf"\A[+-]?{UNSIGNED_DECIMAL}\z"), "text")
+        .when(integer.isNull(), "fraction")
         .when(value.try_cast("long").between(-(2**31), 2**31 - 1), "int")
         .otherwise("bigint")
     )
-    kinds = cells.groupBy("position", kind.alias("kind")).count()
+    kinds = _cells(use_all_cores(records), sep).dropna().groupBy("position", kind.alias("kind")).count()
 
     def values(*of_kinds: str) -> Column:
         return F.sum(F.when(F.col("kind").isin(*of_kinds), F.col("count")).otherwise(0))
@@ -82,20 +91,22 @@ def infer_column_types(lines: DataFrame, sep: str = ",") -> DataFrame:
         .when(values("int") > 0, "int")
         .otherwise("string")
     )
-    header = local_frame(lines.sparkSession, enumerate(names), "position int, column_name string")
-    return (
-        header.join(kinds, "position", "left")
-        .groupBy("position", "column_name")
+    columns = (
+        _cells(header, sep)
+        .join(kinds, "position", "left")
+        .groupBy("position", value.alias("column_name"))
         .agg(
             inferred.alias("inferred_type"),
-            values("missing").alias("missing"),
             values("int", "bigint").alias("integers"),
             values("fraction").alias("fractions"),
             values("text").alias("texts"),
         )
     )
+    counted = ["integers", "fractions", "texts"]
+    missing = records.agg(F.count("*")).scalar() - sum(map(F.col, counted))
+    return columns.select("position", "column_name", "inferred_type", missing.alias("missing"), *counted)
 
 
-def _header_names(lines: DataFrame, sep: str) -> list[str]:
-    header = lines.where(F.col("line_no") == 1).agg(F.min_by("line", LOAD_ORDER)).first()[0]
-    return [] if header is None else next(csv.reader([header], delimiter=sep))
+def _cells(records: DataFrame, sep: str) -> DataFrame:
+    fields = split_fields(records, sep).select(F.posexplode("fields").alias("position", "field"))
+    return fields.select("position", evaluated_once(field_value(F.col("field"))).alias("value"))

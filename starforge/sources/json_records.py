@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructField, StructType
 
-from starforge.functions.names import column
+from starforge.functions.columns import column, evaluated_once
 from starforge.functions.numbers import parse_number
 from starforge.operators.balance import use_all_cores
 from starforge.operators.cleaning import Split
-from starforge.schemas import TEXT
+from starforge.schemas import TEXT, schema_of
 from starforge.sources.files import path_matches
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "damaged",
+}
 _PATH_START = re.compile(r"\$(?:\.([^.\[]+)|\['([^']+)'\])")
 
 
@@ -29,15 +34,17 @@ def json_object(line: Column, shape: DataType) -> Column:
     """The line as a struct or map of text, or null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the line is read as the first of two
-    array elements, where trailing text is an error.
+    array elements, where trailing text is an error. It also skips over some malformed values, which
+    only its corrupt-record column gives away.
     """
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(shape), _STRICT_JSON)
-    return F.transform(F.array(elements), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    wrapped = F.concat(F.lit('{"pair":['), line, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, schema_of(pair=ArrayType(shape), damaged=TEXT), _STRICT_JSON)
 
+    def only_object(result: Column) -> Column:
+        return F.when(result.damaged.isNull() & (F.size(result.pair) == 2), result.pair[0])
 
-def _parsed_once(value: Column) -> Column:
-    """The value behind a generator, so that the optimizer cannot copy its parsing into later filters."""
-    return F.explode_outer(F.array(value))
+    # Passing the result through a lambda parses once for all three uses.
+    return F.transform(F.array(parsed), only_object)[0]
 
 
 def _split_path(path: str) -> tuple[str, str]:
@@ -65,7 +72,7 @@ def parse_records(lines: DataFrame, schema: StructType, paths: Sequence[str] | N
         texts[field.name] = F.get_json_object(text, "$" + rest) if rest else text
     typed = (
         use_all_cores(lines.where(has_content(F.col("line"))))
-        .select("*", _parsed_once(record).alias("_record"))
+        .select("*", evaluated_once(record).alias("_record"))
         .withColumnRenamed("line", "_line")
         .withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
     )
@@ -79,7 +86,7 @@ def parse_records(lines: DataFrame, schema: StructType, paths: Sequence[str] | N
     return typed.withColumn("rejection", rejection).drop("_line", "_record")
 
 
-def _all_text(names) -> StructType:
+def _all_text(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
@@ -115,7 +122,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     """
     # Read as text, 7 and "7" look alike, so every JSON string is first given a leading mark.
     marked = F.regexp_replace("line", r'"((?:[^"\\]++|\\.)*+)"', '"#$1"')
-    records = use_all_cores(lines).select(_parsed_once(json_object(marked, MapType(TEXT, TEXT))).alias("record"))
+    records = use_all_cores(lines).select(evaluated_once(json_object(marked, MapType(TEXT, TEXT))).alias("record"))
     value = F.col("value")
     first = F.substring(value, 1, 1)
     kind = (

@@ -12,7 +12,7 @@ _COMMENT = r"(?>/\*(?s:.*?)(?:\*/|\z))"
 _QUOTED = r"'(?:[^']++|'')*+'"
 
 # The alternatives without a group only use up text in which nothing may be found.
-_LIST = rf"{_COMMENT}|'[^'\r\n]*+'|(?i:\bvalue)(?=\s|/\*)((?:{_COMMENT}|{_QUOTED}|[^;'/]++|/)*+)"
+_LIST = rf"{_COMMENT}|'[^'\r\n]*+'|(?i:\bvalue)(?=[\s$]|/\*)((?:{_COMMENT}|{_QUOTED}|[^;'/]++|/)*+)"
 _ENTRY = rf"({_QUOTED}|[^\s=']++)\s*+=\s*+({_QUOTED})|{_QUOTED}|[^\s=']++"
 
 

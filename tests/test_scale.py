@@ -97,8 +97,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed, configure):
     assert busiest_task_share(number_within(skewed, ["key"], ["id"], hot_rows=5000)) < 0.15
 
 
-def test_a_hot_bucket_is_written_and_scanned_by_many_tasks(database, skewed, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+def test_a_hot_bucket_is_written_and_scanned_by_many_tasks(database, skewed):
     table = TableSpec("facts", schema_of(id=LONG, key=LONG), cluster_by=["key"], sort_by=["id"])
     database.create(table)
     database.append(table, skewed)

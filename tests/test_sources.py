@@ -1,7 +1,10 @@
 """Reading real files. All corrupted content is made up for the tests."""
 
+import csv
 import io
+import json
 from datetime import date
+from itertools import product
 from math import nan
 
 import pandas as pd
@@ -26,6 +29,12 @@ def lines(spark):
     return lambda *texts: local_frame(spark, [("f", text) for text in texts], "source_file string, line string")
 
 
+def read_fields(lines, count):
+    records = delimited.split_fields(lines)
+    values = [delimited.field_value(records.fields[position]) for position in range(count)]
+    return records.select("line", delimited.record_defect(records.fields, count), *values)
+
+
 def test_files_are_chosen_by_depth_or_by_name(spark, tmp_path):
     tree = {"d/1/a b+c%.json": "1", "d/1/deep/b.json": "2", "d/c.json": "3", "d/1/d.json.tmp": "4"}
     folder = write_files(tmp_path / "odd root+", tree)
@@ -83,18 +92,44 @@ def test_paths_reach_nested_keys_and_tell_cases_apart(lines):
     assert_same_rows(rejected.select("reason", "field"), [("bad_number", "device.screen.width"), ("bad_value", "flag")])
 
 
+def test_damaged_lines_are_rejected_exactly_when_they_are_no_json_object(lines):
+    whole = '{"a": "x\\",y", "b": [1.5, {"c": null}], "d": "z", "e": true}'
+    texts = [whole[:end] for end in range(1, len(whole))]
+    for at, mark, cut in product(range(len(whole) + 1), ['"', "\\", "\t", ",", "]", "}", "0", ""], (0, 1)):
+        texts.append(whole[:at] + mark + whole[at + cut :])
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rejected = split_records(parse_records(lines(*texts), schema_of(a=TEXT, b=TEXT))).rejected
+    assert_same_rows(rejected.select("line"), [(text,) for text in texts if not is_object(text)])
+
+
+def test_every_short_csv_field_is_read_as_written(lines):
+    values = ["".join(letters) for size in range(5) for letters in product('a", \\\0\uffff', repeat=size)]
+    expected = []
+    for value, quoting in product(values, (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)):
+        text = io.StringIO()
+        csv.writer(text, quoting=quoting, lineterminator="").writerow([value] * 3)
+        expected.append((text.getvalue(), None, *[value or None] * 3))
+    assert_same_rows(read_fields(lines(*[row[0] for row in expected]), 3), expected)
+
+
 def test_discovery_counts_a_repeated_key_once_and_numbers_as_written(lines):
     found = discover_schema(lines('{"a": "x", "a": 1, "b": 1.0}', '{"a": 123456789012345678901234567890, "b": 1e999}'))
     assert_same_rows(found, [("a", "bigint", 2, 0, 0, 2, 0, 0), ("b", "double", 2, 0, 0, 0, 2, 0)])
 
 
 def test_very_long_values_are_read_whole(spark, lines):
+    huge = parse_records(lines('{"a": "' + "x" * 21_000_000 + '"}'), schema_of(a=TEXT))
+    assert huge.selectExpr("length(a)").first()[0] == 21_000_000
     quotes = 200_000
     assert discover_schema(lines('{"a": "' + '\\"x' * quotes + '"}')).first().strings == 1
     record = lines('"' + '""x' * quotes + '",b')
-    line = record.line
-    fields, defect = record.select(delimited.split_fields(line, 2), delimited.record_defect(line, 2)).first()
-    assert (fields, defect) == (('"x' * quotes, "b"), None)
+    assert read_fields(record, 2).first()[1:] == (None, '"x' * quotes, "b")
     entries = "value big " + " ".join(f"{n} = 'L''{n}'" for n in range(20_000)) + ";"
     assert parse_code_labels(local_frame(spark, [("f", entries)], TABLES["label_files"])).count() == 20_000
 
