@@ -28,7 +28,7 @@ def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder:
     catalog, plays = songs.accepted, music.filter_plays(events.accepted)
 
     def write_songs() -> None:
-        rows = spread(music.distinct_songs(catalog, require_id=False), BY_YEAR_AND_ARTIST)
+        rows = spread(_with_folder_names(music.distinct_songs(catalog, require_id=False)), BY_YEAR_AND_ARTIST)
         write_parquet(rows, f"{output_folder}/songs", BY_YEAR_AND_ARTIST)
 
     def write_songplays() -> None:
@@ -49,6 +49,13 @@ def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder:
     return report("music lake", songs=catalog, events=events.accepted, plays=plays, rejected_lines=rejected)
 
 
+def _with_folder_names(songs: DataFrame) -> DataFrame:
+    """An artist id that cannot name a folder goes to the null folder and is kept in ``unfiled_artist_id``."""
+    artist_id = F.col("artist_id")
+    fits = artist_id.rlike(r"\A[\w.-]{1,200}\z")
+    return songs.withColumns({"artist_id": F.when(fits, artist_id), "unfiled_artist_id": F.when(~fits, artist_id)})
+
+
 def build_music_lake_from_files(spark: SparkSession, input_folder: str, output_folder: str) -> Report:
     """Rebuild the Parquet music star from the song and log files at their usual depths."""
     log_lines, song_files = scan_lines(spark, input_folder, LOG_PATTERN), scan_texts(spark, input_folder, SONG_PATTERN)

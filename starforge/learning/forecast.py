@@ -21,10 +21,10 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
     each day's distance from the middle of its weekday's dates. Days without arrivals add nothing to
     its sums and need no rows, and one aggregate fits every port.
     """
-    days = arrivals.select(F.col("i94port").alias("port_code"), sas_date(F.col("arrdate")).alias("arr_date")).dropna()
-    daily = materialize(days.groupBy("port_code", "arr_date").count())
-    first, last = daily.agg(F.min("arr_date"), F.max("arr_date")).first()
-    length = (last - first).days + 1 if first else 0
+    epoch_day = F.unix_date(sas_date(F.col("arrdate"))).alias("epoch_day")
+    daily = materialize(arrivals.groupBy(F.col("i94port").alias("port_code"), epoch_day).count().dropna())
+    first, last = daily.agg(F.min("epoch_day"), F.max("epoch_day")).first()
+    length = 0 if first is None else last - first + 1
     if length < 2 * WEEK:
         return local_frame(arrivals.sparkSession, [], FORECAST)
 
@@ -39,7 +39,7 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
         return F.sum(F.when(day % WEEK == weekday, count).otherwise(0)) / repeats[weekday]
 
     fits = (
-        daily.withColumn("day", F.datediff("arr_date", F.lit(first)))
+        daily.withColumn("day", F.col("epoch_day") - first)
         .groupBy("port_code")
         .agg(
             (F.sum(distance * count) / squared_distances).alias("slope"),
@@ -48,4 +48,4 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
     )
     ahead = fits.withColumn("day", F.explode(F.sequence(F.lit(length), F.lit(length + days_ahead - 1))))
     predicted = F.greatest(F.col("levels")[day % WEEK] + F.col("slope") * distance, F.lit(0.0))
-    return ahead.select("port_code", F.date_add(F.lit(first), day).alias("forecast_date"), predicted.alias("predicted"))
+    return ahead.select("port_code", F.date_from_unix_date(day + first), predicted).toDF(*FORECAST.names)

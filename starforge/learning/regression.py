@@ -29,7 +29,8 @@ def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) ->
     """Fit ``target`` to the features and a constant, over rows without missing values.
 
     Spark reduces the rows to their means and covariances. These are solved with a pseudo-inverse, so
-    fitted values stay exact where features are constant or collinear and an iterative solver would not be.
+    fitted values stay exact where features are collinear and an iterative solver would not be. A
+    feature that is constant or infinite gets no weight.
     """
     names = [*features, target]
     size, means, covariances, varying = rows.agg(
@@ -42,12 +43,13 @@ def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) ->
         return LinearFit(means[-1] or 0.0, dict.fromkeys(features, 0.0), None)
 
     covariance = np.reshape(covariances, (len(names), len(names)))
-    scale = np.divide(1.0, np.sqrt(covariance.diagonal()), out=np.zeros(len(names)), where=varying)
-    correlation = covariance * np.outer(scale, scale)
+    usable = np.isfinite(covariance.diagonal()) & varying
+    scale = np.divide(1.0, np.sqrt(covariance.diagonal()), out=np.zeros(len(names)), where=usable)
+    correlation = np.nan_to_num(covariance) * np.outer(scale, scale)
     standardized = np.linalg.pinv(correlation[:-1, :-1], rcond=1e-12, hermitian=True) @ correlation[:-1, -1]
     weights = standardized * scale[:-1] / scale[-1]
     return LinearFit(
-        intercept=float(means[-1] - weights @ means[:-1]),
+        intercept=float(means[-1] - weights @ np.nan_to_num(means[:-1])),
         coefficients=dict(zip(features, weights.tolist())),
         explained_variance=float(standardized @ correlation[:-1, -1]),
     )

@@ -12,7 +12,7 @@ from starforge.session import shuffle_partitions
 HOT_ROWS = 50_000
 """The rows above which a key is worth splitting."""
 
-_SAMPLED_PER_HOT_KEY = 1000
+_SLOTS_PER_TASK = 8
 _SPLIT_BYTES = 128 << 20
 
 
@@ -30,13 +30,18 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
     """The values of ``keys`` that are worth splitting, as the struct ``_hot_key``; None if there are none.
 
     A key is hot if it has more than ``hot_rows`` rows and more than one shuffle partition's fair share.
-    So there are fewer hot keys than partitions, and the result is safe to collect and broadcast.
+    So there are fewer hot keys than partitions, and the result is safe to collect and broadcast. Rows
+    are first counted by hash slot, which shuffles next to nothing, and by key only in overfull slots.
     """
-    spark = frame.sparkSession
-    counts = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = frame.agg(F.count("*") / shuffle_partitions(spark)).scalar()
-    is_hot = F.col("_rows") > F.greatest(fair_share, F.lit(hot_rows))
-    hot = counts.where(is_hot).select(F.struct(*keys).alias("_hot_key"))
+    spark, tasks = frame.sparkSession, shuffle_partitions(frame.sparkSession)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
+    slot_rows = dict(frame.groupBy(slot).count().collect())
+    limit = max(hot_rows, sum(slot_rows.values()) // tasks)
+    overfull = [number for number, rows in slot_rows.items() if rows > limit]
+    if not overfull:
+        return None
+    counts = frame.where(slot.isin(overfull)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > limit).select(F.struct(*keys).alias("_hot_key"))
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 

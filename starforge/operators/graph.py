@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup
 from starforge.operators.keys import unique_key
-from starforge.storage import materialize
+from starforge.session import shuffle_partitions
+from starforge.storage import cached, materialize
 
-_STEPS_PER_CUT = 5
+_STEPS_PER_CUT = 4
+_EDGES_PER_PART = 10_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,57 +61,65 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    ids = materialize(unique_key(nodes, "id"))
-    moves = materialize(_moves(ids, edges, damping))
-    size, followed = moves.agg(F.count_if("stays"), F.sum("share")).first()
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    ids = materialize(unique_key(lookup(nodes, totals, [("node", "source")], ["total", "degree"]), "id"))
+    size, followed = ids.agg(F.count("*"), F.count("total") * damping).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
     # Scores solve score = jump + inflow(score). Any constant jump gives the ranks up to scale; one that
     # keeps the total steady converges fastest. Once a step changes no score by more than e * jump, each
     # is within a share e of its limit, and within 2e after scaling.
-    scores, jump = ids.select("id", F.lit(1.0).alias("score")), 1 - followed / size
-    while True:
-        for _ in range(_STEPS_PER_CUT):
-            scores = _walk_one_step(moves, scores, jump)
-        scores = materialize(scores)
-        score = F.col("score")
-        total, followed, change = scores.agg(
-            F.sum(score), F.sum(score * F.col("follows")), F.max(F.abs(score - F.col("before")))
-        ).first()
-        if change <= jump * tolerance / (2 + tolerance):
-            return ids.join(scores, "id").select("node", (score / total).alias("score"))
-        jump = (total - followed) / size
+    scores, jump = ids.select("id", "degree", F.lit(1.0).alias("score")), 1 - followed / size
+    score = F.col("score")
+    with cached(_moves(ids, edges, damping)) as moves:
+        while True:
+            for _ in range(_STEPS_PER_CUT):
+                scores = _walk_one_step(moves, scores, jump)
+            scores = materialize(scores)
+            total, followed, change = scores.agg(
+                F.sum(score),
+                F.sum(F.when(F.col("degree") > 0, damping * score).otherwise(0)),
+                F.max(F.abs(score - F.col("before"))),
+            ).first()
+            if change <= jump * tolerance / (2 + tolerance):
+                return ids.join(scores, "id").select("node", (score / total).alias("score"))
+            jump = (total - followed) / size
+
+
+def _parts() -> Column:
+    return F.coalesce(F.ceil(F.col("degree") / _EDGES_PER_PART), F.lit(1))
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share of its score that each id passes to another.
+    """The share of its score that each id passes to another, partitioned once for all steps.
 
-    Every id also gets a row that ``stays`` and passes nothing. It keeps the id in each step's result,
-    along with its score before the step and the chance that a walker there ``follows`` an edge.
+    A node's edges are cut into parts, so that a hub is shared by tasks. Every id also gets a row that
+    passes nothing and holds its ``degree``. That keeps the id in each step's result.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    sources = lookup(ids, totals, [("node", "source")], ["total"])
-    numbered = lookup(edges, sources, [("source", "node")], [F.col("id").alias("from_id"), "total"], "inner")
+    source = [F.col("id").alias("from_id"), "total", "degree"]
+    numbered = lookup(edges, ids, [("source", "node")], source, "inner")
     numbered = lookup(numbered, ids, [("target", "node")], ["id"], "inner")
-    passing = numbered.select("from_id", "id", (damping * F.col("weight") / F.col("total")).alias("share"))
-    staying = sources.select(
-        F.col("id").alias("from_id"),
+    passing = numbered.select(
+        "from_id",
+        F.pmod(F.xxhash64("id"), _parts()).alias("part"),
         "id",
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("stays"),
-        F.when(F.col("total").isNotNull(), damping).otherwise(0.0).alias("follows"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
     )
-    return staying.unionByName(passing, allowMissingColumns=True)
+    staying = ids.select(F.col("id").alias("from_id"), "id", "degree").fillna(0)
+    moves = passing.unionByName(staying.withColumns({"part": F.lit(0), "share": F.lit(0.0)}), allowMissingColumns=True)
+    return moves.repartition(shuffle_partitions(ids.sparkSession), "from_id", "part")
 
 
 def _walk_one_step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), _parts() - 1))
+    sent = scores.select(F.col("id").alias("from_id"), part.alias("part"), "score")
     return (
-        lookup(moves, scores, [("from_id", "id")], ["score"])
+        moves.join(sent.hint("shuffle_hash"), ["from_id", "part"])
         .groupBy("id")
         .agg(
             (F.sum(F.col("share") * F.col("score")) + jump).alias("score"),
-            F.max(F.when(F.col("stays"), F.col("score"))).alias("before"),
-            F.max("follows").alias("follows"),
+            F.max(F.when(F.col("degree").isNotNull(), F.col("score"))).alias("before"),
+            F.max("degree").alias("degree"),
         )
     )

@@ -8,7 +8,7 @@ import pytest
 
 from starforge.session import build_session
 from starforge.sinks.catalog import Database
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import extreme_rows, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

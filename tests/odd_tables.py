@@ -8,7 +8,7 @@ import csv
 import io
 import json
 import random
-from math import isnan, nan
+from math import inf, isnan, nan
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -226,6 +226,32 @@ def odd_rows(seed=0):
     }
 
 
+def extreme_rows(seed=0):
+    """The odd rows with a tenth of their nullable values at the ends of their types, or hostile to file systems."""
+    rng, tables = random.Random(seed), odd_rows(seed)
+    extremes = {
+        "bigint": [2**63 - 1, -(2**63), -1, 0, 253402300799999, -62135596800000],
+        "int": [2**31 - 1, -(2**31)],
+        "double": [inf, -inf, 1.7e308, -1.7e308, 5e-324, 2936549.0, -715509.0],
+        "string": ["../x", "a/b=c%20*?[", "_hidden", "é\U0001f3b5", "\0", "\n", "'", "x" * 5000],
+    }
+
+    def stretch(row, schema):
+        for field in schema:
+            if field.name not in ("load_seq", "source_file") and rng.random() < 0.1:
+                row[field.name] = rng.choice(extremes[field.dataType.simpleString()])
+        return row
+
+    for name in ("activity_log", "song_catalog", "arrivals", "city_demographics"):
+        for row in tables[name]:
+            stretch(row, TABLES[name])
+    for row in tables["log_lines"]:
+        row["line"] = json.dumps(dict(zip(EVENT_PATHS, stretch(_event(rng), EVENT).values())))
+    for row in tables["song_files"]:
+        row["content"] = "\n".join(json.dumps(stretch(_song(rng), SONG_RECORD)) for _ in range(5))
+    return tables
+
+
 def write_table(path, name, rows):
     """Write rows, given as dicts that may leave out columns, with the schema of a landed table."""
     path.parent.mkdir(parents=True, exist_ok=True)

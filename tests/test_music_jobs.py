@@ -57,6 +57,14 @@ def test_lake_is_replaced_by_a_second_run(spark, delivery, tmp_path, caplog):
         assert (lake / partition).is_dir()
 
 
+def test_lake_keeps_artist_ids_that_cannot_name_a_folder(spark, tmp_path):
+    ids = ["A1", "", "x" * 300, "a/é", None]
+    files = {"song_data/A/A/A/1.json": [song(artist_id=name) for name in ids], "log_data/2018/11/1.json": play()}
+    assert main(["music-lake", write_files(tmp_path / "raw", files), str(tmp_path / "lake")]) == 0
+    songs = spark.read.parquet(str(tmp_path / "lake/songs"))
+    assert_same_rows(songs.selectExpr("coalesce(artist_id, unfiled_artist_id)"), [(name,) for name in ids])
+
+
 def test_warehouse_appends_until_it_is_reset(database, delivery):
     for _ in range(2):
         assert main(["music-warehouse", delivery, database.name]) == 0

@@ -152,11 +152,12 @@ def test_components_of_long_chains_stars_and_loops(spark):
         [],
         [(0, 1, 3), (1, 0, 1), (2, 1, 1), (2, 3, 5)],
         [(n, n + 1, 1) for n in range(25)] + [(25, 24, 1)],
-        [(n, 0, n) for n in range(1, 30)],
+        [(n, 0, n) for n in range(1, 30)] + [(0, n, n) for n in range(1, 20)],
     ],
     ids=["no edges", "trap and dead end", "chain", "hub"],
 )
-def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, edges):
+def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, edges):
+    monkeypatch.setattr("starforge.operators.graph._EDGES_PER_PART", 3)
     nodes = spark.range(30).toDF("node")
     scores = dict(page_rank(nodes, local_frame(spark, edges, "source long, target long, weight long")).collect())
     assert scores == pytest.approx(stationary_shares(range(30), edges), rel=1e-3)

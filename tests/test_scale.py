@@ -37,7 +37,8 @@ def skewed(spark, configure):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, odd_dir, monkeypatch, name):
+def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, extreme_dir, monkeypatch, name):
+    """The plans are taken from a full run on extreme values, none of which may stop the query."""
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments):
@@ -45,8 +46,9 @@ def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, odd_dir,
         write(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(plan_of(QUERIES[name](spark, odd_dir)))
-    for plan in plans:
+    result = QUERIES[name](spark, extreme_dir)
+    result.write.format("noop").mode("overwrite").save()
+    for plan in [*plans, plan_of(result)]:
         assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
         assert "MapInArrow" not in plan or name == "arrival_files_decode"
