@@ -64,7 +64,12 @@ def listening_lookups(
     song: str = "Lanterns over Quelvora",
 ) -> DataFrame:
     """Ask each of the three keyed questions once, straight from the records and without building the tables."""
-    extract = materialize(_extract(spark, data_dir))
+    asked_for = (
+        SESSION_ITEMS.concerns(*session_and_item)
+        | USER_SESSIONS.concerns(*user_and_session)
+        | SONG_LISTENERS.concerns(song)
+    )
+    extract = materialize(_extract(spark, data_dir).where(asked_for))
     questions = {
         "session_item": lambda: listening.session_item(SESSION_ITEMS.rows(extract), *session_and_item),
         "user_session": lambda: listening.session_playlist(USER_SESSIONS.rows(extract), *user_and_session),

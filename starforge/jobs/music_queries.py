@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -20,7 +21,7 @@ from starforge.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
 from starforge.session import local_frame, run_together
 from starforge.sinks.catalog import Database, TableSpec
 from starforge.sinks.files import read_parquet, write_parquet
-from starforge.sinks.jdbc import embedded_database
+from starforge.sinks.jdbc import JdbcDatabase, embedded_database
 from starforge.sinks.loads import AppendedTable, SnapshotTable
 from starforge.sinks.merges import append_with_keys, insert_new_keys, upsert_into
 from starforge.sources.files import path_matches, split_lines
@@ -203,8 +204,8 @@ def songplays_late_catalog_repair(spark: SparkSession, data_dir: str) -> DataFra
     return fact.read().select("load_seq", *music.SONG_IDS, resolved.alias("resolved"))
 
 
-def songs_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export songs and artists to a database inside this process, and return what it holds, joined."""
-    with embedded_database(spark) as database:
+def songs_database_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Export songs and artists to a database, by default one inside this process, and return them joined."""
+    with nullcontext(JdbcDatabase(url)) if url else embedded_database(spark) as database:
         export.export_dimensions(read_table(spark, data_dir, "song_catalog"), database)
         return materialize(export.exported_songs(spark, database))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from starforge.storage import cached, materialize
 
 _STEPS_PER_CUT = 4
 _EDGES_PER_PART = 10_000
+_MOVES_PER_TASK = 25_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
     ids = materialize(unique_key(lookup(nodes, totals, [("node", "source")], ["total", "degree"]), "id"))
-    size, followed = ids.agg(F.count("*"), F.count("total") * damping).first()
+    size, links, followed = ids.agg(F.count("*"), F.sum("degree"), F.count("total") * damping).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
@@ -72,7 +75,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # is within a share e of its limit, and within 2e after scaling.
     scores, jump = ids.select("id", "degree", F.lit(1.0).alias("score")), 1 - followed / size
     score = F.col("score")
-    with cached(_moves(ids, edges, damping)) as moves:
+    tasks = min(math.ceil((size + (links or 0)) / _MOVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
+    with cached(_moves(ids, edges, damping).repartition(tasks, "from_id", "part")) as moves:
         while True:
             for _ in range(_STEPS_PER_CUT):
                 scores = _walk_one_step(moves, scores, jump)
@@ -88,11 +92,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def _parts() -> Column:
-    return F.coalesce(F.ceil(F.col("degree") / _EDGES_PER_PART), F.lit(1))
+    return F.greatest(F.ceil(F.col("degree") / _EDGES_PER_PART), F.lit(1))
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share of its score that each id passes to another, partitioned once for all steps.
+    """The share of its score that each id passes to another.
 
     A node's edges are cut into parts, so that a hub is shared by tasks. Every id also gets a row that
     passes nothing and holds its ``degree``. That keeps the id in each step's result.
@@ -107,11 +111,11 @@ def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
     staying = ids.select(F.col("id").alias("from_id"), "id", "degree").fillna(0)
-    moves = passing.unionByName(staying.withColumns({"part": F.lit(0), "share": F.lit(0.0)}), allowMissingColumns=True)
-    return moves.repartition(shuffle_partitions(ids.sparkSession), "from_id", "part")
+    return passing.unionByName(staying.withColumns({"part": F.lit(0), "share": F.lit(0.0)}), allowMissingColumns=True)
 
 
 def _walk_one_step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    """Only the scores travel: the moves stay partitioned as they are cached."""
     part = F.explode(F.sequence(F.lit(0), _parts() - 1))
     sent = scores.select(F.col("id").alias("from_id"), part.alias("part"), "score")
     return (

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,19 +74,27 @@ class LookupTable:
         """The stored layout. Buckets follow the first key column alone, as only then can a filter skip them."""
         return TableSpec(self.name, self.schema, cluster_by=self.group_key[:1], sort_by=self.key)
 
+    def _typed(self, name: str) -> Column:
+        data_type = self.schema[name].dataType
+        return F.col(name) if data_type == TEXT else parse_number(F.col(name), data_type)
+
+    def concerns(self, *key: object) -> Column:
+        """Whether a record of the extract is written under a primary key that starts with these values."""
+        return reduce(and_, [self._typed(name) == value for name, value in zip(self.key, key)])
+
     def writes(self, extract: DataFrame) -> Split:
         """The extract's records as typed rows, and those that lack a key or a readable number."""
-        numbers = {f.name: parse_number(F.col(f.name), f.dataType) for f in self.schema if f.dataType != TEXT}
-        typed = extract.withColumns(numbers).select(LOAD_ORDER, *self.schema.names)
+        typed = extract.select(LOAD_ORDER, *[self._typed(name).alias(name) for name in self.schema.names])
+        numbers = [field.name for field in self.schema if field.dataType != TEXT]
         return require_values(typed, [*self.key, *numbers])
 
     def rows(self, extract: DataFrame) -> DataFrame:
         """The table's content: the last write of each key."""
         return dedup_by_key(self.writes(extract).accepted, self.key, [F.desc(LOAD_ORDER)]).drop(LOAD_ORDER)
 
-    def find(self, rows: DataFrame, **key: object) -> DataFrame:
-        """The rows with the given key values, numbered by ``position`` in the order of the row key."""
-        for name, value in key.items():
+    def find(self, rows: DataFrame, *key: object) -> DataFrame:
+        """The rows whose primary key starts with these values, numbered by ``position`` along the row key."""
+        for name, value in zip(self.key, key):
             rows = rows.where(F.col(name) == value)
         return sequence_key(rows, "position", [self.row_key])
 
@@ -114,16 +124,16 @@ LOOKUP_TABLES = (SESSION_ITEMS, USER_SESSIONS, SONG_LISTENERS)
 
 def session_item(session_items: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
     """What was heard at one position of one session."""
-    found = SESSION_ITEMS.find(session_items, session_id=session_id, item_in_session=item_in_session)
+    found = SESSION_ITEMS.find(session_items, session_id, item_in_session)
     return found.select("position", "artist", "song", "length")
 
 
 def session_playlist(user_sessions: DataFrame, user_id: int, session_id: int) -> DataFrame:
     """What one user heard in one session, numbered in play order."""
-    found = USER_SESSIONS.find(user_sessions, user_id=user_id, session_id=session_id)
+    found = USER_SESSIONS.find(user_sessions, user_id, session_id)
     return found.select("position", "artist", "song", "first_name", "last_name")
 
 
 def listeners_of(song_listeners: DataFrame, song: str) -> DataFrame:
     """Who heard one title, once per user id, so that namesakes repeat."""
-    return SONG_LISTENERS.find(song_listeners, song=song).select("position", "first_name", "last_name")
+    return SONG_LISTENERS.find(song_listeners, song).select("position", "first_name", "last_name")

@@ -55,14 +55,17 @@ class Database:
         return cls(spark, f"{purpose}_{uuid4().hex}", scratch_folder(spark, purpose))
 
     def create(self, *tables: TableSpec) -> None:
-        """Create the database and the tables, each only if it is absent."""
+        """Create the database and the tables, each only if it is absent. One that exists must have its columns."""
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}"
         if self.location:
             self.spark.sql(statement + " LOCATION {location}", location=self.location)
         else:
             self.spark.sql(statement)
         for table in tables:
-            self.spark.sql(self._definition(table))
+            if not self.spark.catalog.tableExists(self._identifier(table.name)):
+                self.spark.sql(self._definition(table))
+            elif (found := self.read(table).schema.simpleString()) != table.schema.simpleString():
+                raise ValueError(f"Table {self.name}.{table.name} exists with other columns: {found}")
 
     def drop(self, *tables: TableSpec) -> None:
         """Drop the tables that exist, with their data."""

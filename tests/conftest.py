@@ -78,6 +78,6 @@ def configure(spark):
 @pytest.fixture
 def database(spark, tmp_path):
     """A new catalog database below the test's own folder."""
-    created = Database(spark, f"test_{uuid4().hex}", str(tmp_path / "database"))
+    created = Database(spark, f"test_{uuid4().hex}", str(tmp_path / "a database"))
     created.create()
     return created

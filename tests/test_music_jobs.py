@@ -1,4 +1,4 @@
-"""The music loads, run from the command line over real files."""
+"""The music loads, run from the command line over real files. Their records and broken lines are made up."""
 
 import logging
 from datetime import datetime
@@ -111,6 +111,12 @@ def test_hourly_retry_appends_nothing_twice(database, delivery, monkeypatch):
     assert database.read(hourly.USERS).count() == 3
 
 
+def test_the_hourly_load_refuses_a_warehouse_database(database, delivery):
+    assert main(["music-reset", database.name]) == 0
+    with pytest.raises(ValueError, match="songplays exists with other columns"):
+        main(["music-hourly", delivery, database.name, "2018-11-30T01:00"])
+
+
 def test_a_failed_check_fails_the_hourly_run(database, tmp_path):
     delivery = write_files(tmp_path / "in", {"song_data/1": song(), "log_data/1": play(firstName=None)})
     assert main(["music-hourly", delivery, database.name, "2018-11-30T01:00"]) == 1

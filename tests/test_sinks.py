@@ -112,7 +112,7 @@ def test_clustered_table_keeps_keys_together_and_files_sorted(spark, database, t
     database.create(table)
     database.append(table, spark.range(500).selectExpr("id * 7919 % 500", "nullif(id % 20, 0)"))
     bucket_of = {}
-    for path in tmp_path.glob("database/plays/*.parquet"):
+    for path in tmp_path.glob("a database/plays/*.parquet"):
         rows = pq.read_table(path).to_pydict()
         assert rows["id"] == sorted(rows["id"])
         assert all(bucket_of.setdefault(name, path) == path for name in rows["name"])

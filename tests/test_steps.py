@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from starforge.cli import main
 from starforge.jobs.export import exported_songs
+from starforge.jobs.music_queries import songs_database_export
 from starforge.sinks.jdbc import embedded_database
 from tests.comparing import assert_same_rows
 from tests.raw_files import song, write_files
@@ -42,6 +43,11 @@ def test_export_takes_its_connection_from_a_file(spark, tmp_path):
         assert_same_rows(exported_songs(spark, database), [("S1", "Tide", "A1", 0, 200.1, "Ana", None, None, None)])
 
 
+def test_the_export_query_takes_a_database_address(spark, odd_dir):
+    with embedded_database(spark) as database:
+        assert_same_rows(songs_database_export(spark, odd_dir, database.url), exported_songs(spark, database))
+
+
 def test_a_query_is_shown_or_written(spark, data_dir, tmp_path, capsys):
     assert main(["query", "top_songs", data_dir]) == 0
     assert "artist_name" in capsys.readouterr().out

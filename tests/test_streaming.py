@@ -1,4 +1,7 @@
-"""Streams give the batch result, whatever the batch boundaries, the arrival order and the stops."""
+"""Streams give the batch result, whatever the batch boundaries, the arrival order and the stops.
+
+All records and broken lines are made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
