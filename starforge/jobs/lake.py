@@ -12,7 +12,7 @@ from starforge.operators.keys import unique_key
 from starforge.plans import music
 from starforge.schemas import INT, SONGPLAYS, schema_of
 from starforge.session import run_together
-from starforge.sinks.files import gather, spread, write_parquet, write_partitioned
+from starforge.sinks.files import in_ranges, spread, write_parquet, write_partitioned
 from starforge.sources.files import scan_lines, scan_texts
 from starforge.sources.music import LOG_PATTERN, SONG_PATTERN
 
@@ -34,7 +34,7 @@ def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder:
     def write_songplays() -> None:
         fact = music.fact_plays_by_title(plays, catalog)
         dated = fact.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
-        keyed = unique_key(gather(dated.select(LAKE_SONGPLAYS.names[1:]), BY_MONTH), "songplay_id")
+        keyed = unique_key(in_ranges(dated.select(LAKE_SONGPLAYS.names[1:]), ["start_time"]), "songplay_id")
         write_parquet(keyed.select(LAKE_SONGPLAYS.names), f"{output_folder}/songplays", BY_MONTH)
 
     run_together(

@@ -6,7 +6,7 @@ import io
 import struct
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -61,7 +61,7 @@ def decode_sas7bdat_files(files: DataFrame, schema: StructType, encoding: str =
     return _decode(files.select("source_file", "content"), _decode_sas7bdat, schema, encoding)
 
 
-def _decode(files: DataFrame, decoder, schema: StructType, encoding: str) -> DataFrame:
+def _decode(files: DataFrame, decoder: Callable, schema: StructType, encoding: str) -> DataFrame:
     output = schema_of(schema_of(source_file=TEXT), schema, error=TEXT)
     return files.mapInArrow(partial(decoder, to_arrow_schema(output), encoding), output)
 
@@ -89,7 +89,7 @@ def _as_batch(schema: pa.Schema, columns: dict[str, pa.Array]) -> pa.RecordBatch
 
 
 def _failure(schema: pa.Schema, path: str, error: Exception) -> pa.RecordBatch:
-    return _as_batch(schema, {"source_file": pa.array([path]), "error": pa.array([str(error)])})
+    return _as_batch(schema, {"source_file": pa.array([path]), "error": pa.array([str(error) or "damaged file"])})
 
 
 def _open_transport(content: bytes) -> _Transport:
@@ -99,6 +99,8 @@ def _open_transport(content: bytes) -> _Transport:
     if len(content) < _FIRST_DESCRIPTION:
         raise ValueError("incomplete header")
     size, count = int(content[_DESCRIPTION_SIZE]), int(content[_VARIABLE_COUNT])
+    if size not in (136, 140) or count < 1:
+        raise ValueError("damaged header")
     descriptions = range(_FIRST_DESCRIPTION, _FIRST_DESCRIPTION + size * count, size)
     first_record = descriptions.stop + -descriptions.stop % _CARD + _CARD
     if len(content) < first_record or not content.startswith(_RECORDS_CARD, first_record - _CARD):
@@ -187,5 +189,5 @@ def _decode_sas7bdat(schema: pa.Schema, encoding: str, batches: Iterable[pa.Reco
                 for chunk in chunks:
                     columns = {wanted[name.lower()]: pa.array(chunk[name]) for name in chunk if name.lower() in wanted}
                     yield _as_batch(schema, {"source_file": pa.repeat(path, len(chunk)), **columns})
-            except ValueError as error:
+            except (ValueError, AssertionError) as error:
                 yield _failure(schema, path, error)

@@ -170,6 +170,7 @@ def test_transport_files_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path
         "other_type.xpt": transport_file([("wide", str, 8)], [("z",)]),
         "cut.xpt": content[:900],
         "cut_early.xpt": content[:100],
+        "damaged.xpt": content.replace(b"0140", b"0001"),
         "foreign.xpt": b"not a data file" * 20,
     }
     binaries = files.scan_binaries(spark, write_files(tmp_path, tree))
@@ -178,6 +179,7 @@ def test_transport_files_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path
         "other_type.xpt": "column wide has another type",
         "cut.xpt": "incomplete header",
         "cut_early.xpt": "incomplete header",
+        "damaged.xpt": "damaged header",
         "foreign.xpt": "not a version 5 transport file",
     }
     records = [("a.xpt", *row, None) for row in rows] + [("other_columns.xpt", None, None, "z", None)]
