@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -1,10 +1,12 @@
 """Every query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starforge.registry import QUERIES
 from starforge.statements import statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_tables import odd_rows, write_tables
 
 # Loads that must give back exactly what a simpler statement computes.
@@ -49,9 +51,39 @@ TESTED_OTHERWISE = {
 }
 
 
+@pytest.fixture(scope="module")
+def started():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, started, name):
+    """The query's column types and rows on a folder.
+
+    On small data a query mostly waits for planning, so all selected cases of a test run side by side.
+    """
+
+    def run(query, folder):
+        frame = QUERIES[query](spark, folder)
+        return frame.dtypes, frame.collect()
+
+    def result_on(folder):
+        if (name, folder) not in started:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for query in {case.callspec.params["name"] for case in cases}:
+                    started[query, folder] = pool.submit(run, query, folder)
+        return started[name, folder].result()
+
+    return result_on
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in {*FREE_KEYS, *TESTED_OTHERWISE}])
-def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), statement(ROUND_TRIPS.get(name, name)), folder)
+def test_query_matches_its_statement(result_on, folder, name):
+    columns, rows = result_on(folder)
+    expected_columns, expected_rows = run_sql(statement(ROUND_TRIPS.get(name, name)), folder)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", FREE_KEYS)
@@ -83,5 +115,6 @@ def test_query_copes_when_keys_are_too_sparse_to_keep(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(result_on, empty_dir, name):
+    _, rows = result_on(empty_dir)
+    assert len(rows) == FIXED_ROWS.get(name, 0)
