@@ -4,6 +4,7 @@ from math import inf, nan
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starforge.schemas import INT, LONG, TEXT, schema_of
@@ -133,6 +134,20 @@ def test_database_round_trip_keeps_every_value(spark):
         assert_same_rows(database.read(spark, "songs"), rows * 2)
 
 
+def test_an_overwrite_is_repeated_if_rows_were_stored_twice(spark, pairs, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    with embedded_database(spark) as database:
+        database.write("pairs", pairs((1, "a")))
+        assert_same_rows(database.read(spark, "pairs"), [(1, "a")])
+
+
 def test_credentials_stay_out_of_text():
     # The address and password are made up for the test.
     assert "sesame" not in repr(JdbcDatabase("jdbc:example:db;password=sesame", {"password": "sesame"}))
