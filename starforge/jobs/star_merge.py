@@ -8,7 +8,6 @@ from starforge import schemas
 from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
 from starforge.jobs.staging import parse_delivery
-from starforge.operators.merge import absent_from
 from starforge.plans import music
 from starforge.session import run_together
 from starforge.sinks.loads import AppendedTable, SnapshotTable
@@ -47,7 +46,7 @@ def merge_music_batch(log_lines: DataFrame, song_files: DataFrame, star: MusicSt
     run_together(
         spark,
         lambda: _merge_catalog(records.accepted, star),
-        lambda: star.time.append(absent_from(times, star.time.read(), ["start_time"])),
+        lambda: star.time.append(music.new_times(times, star.time.read())),
         lambda: upsert_into(star.users, plays.accepted, ["user_id"], ["level"], PLAY_ORDER),
     )
     fact = music.fact_plays_lookup(plays.accepted, music.named_songs(star.songs.read(), star.artists.read()))

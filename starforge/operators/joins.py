@@ -77,6 +77,7 @@ def salted_lookup(
     if not marked:
         return lookup(rows, table, on, take, how)
 
+    # Where a key is hot on both sides, the rows are dealt out and the table is copied.
     hot = union_all(marked).groupBy("_hot_key").agg(F.min("_hot_side").alias("_hot_side"))
     salted_rows, salted_table = _salt(rows, own, hot, "rows"), _salt(table, other, hot, "table")
     joined = lookup(salted_rows, salted_table, [*on, "_salt"], [*take, F.lit(True).alias("_matched")], how)
@@ -86,11 +87,15 @@ def salted_lookup(
 
 
 def _salt(frame: DataFrame, keys: dict[str, Column], hot: DataFrame, side: str) -> DataFrame:
-    """Rows are dealt out by the task that reads them, which separates even exact copies and is stable on a retry."""
+    """Hot rows are dealt out by their first column and the task that reads them.
+
+    Unlike a hash of the row, that separates exact copies; unlike a random number, it is the same on a retry.
+    """
     tasks = shuffle_partitions(frame.sparkSession)
+    dealt = F.pmod(F.hash(column(frame.columns[0]), F.spark_partition_id()), F.lit(tasks))
     salts = (
         F.when(F.col("_hot_side").isNull(), F.array(F.lit(0)))
-        .when(F.col("_hot_side") == side, F.array(F.spark_partition_id() % tasks))
+        .when(F.col("_hot_side") == side, F.array(dealt))
         .otherwise(F.sequence(F.lit(0), F.lit(tasks - 1)))
     )
     marked = frame.join(F.broadcast(hot), F.struct(_named(keys)) == F.col("_hot_key"), "left")

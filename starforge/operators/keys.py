@@ -26,6 +26,7 @@ def sequence_key(frame: DataFrame, name: str, order: Sequence[str | Column] = ()
     arranged = frame.orderBy(*order) if order else frame
     numbered = materialize(unique_key(arranged, name))
     if len(numbered.inputFiles()) == 1:
+        # One file comes from one task, so there is nothing to shift.
         return numbered.withColumn(name, F.col(name) % (1 << _ROW_BITS) + start)
     task = F.shiftright(name, _ROW_BITS)
     sizes = dict(sorted(numbered.groupBy(task).count().collect()))

@@ -15,6 +15,7 @@ def sql_over_views(spark: SparkSession, sql: str, inputs: Mapping[str, DataFrame
     The names hold for this query only, so they cannot clash with the session's views or with loads
     that run at the same time.
     """
+    # An input that the text never names need not be planned.
     inputs = {name: frame for name, frame in inputs.items() if name.lower() in sql.lower()}
     if not inputs:
         return spark.sql(sql)

@@ -28,6 +28,7 @@ from starforge.functions.numbers import whole_decimal, whole_number
 from starforge.functions.times import Weekdays, calendar_parts, millis_to_second, millis_to_timestamp
 from starforge.operators.cleaning import Split, require_values
 from starforge.operators.joins import JoinKey, first_matches, lookup, salted_lookup
+from starforge.operators.merge import absent_from
 from starforge.operators.ranking import dedup_by_key
 from starforge.schemas import ARTISTS, SONGS, USERS
 
@@ -138,6 +139,12 @@ def distinct_times(plays: DataFrame, weekdays: Weekdays) -> DataFrame:
     return time_rows(instants.select(millis_to_timestamp(F.col("ts")).alias("start_time")), weekdays)
 
 
+def new_times(times: DataFrame, stored: DataFrame) -> DataFrame:
+    """The time rows that the stored dimension lacks. Stored rows before the earliest of them are not shuffled."""
+    recent = stored.where(F.col("start_time") >= times.agg(F.min("start_time")).scalar())
+    return absent_from(times.dropna(subset=["start_time"]), recent, ["start_time"])
+
+
 def named_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The songs whose artist is known, with its ``artist_name``."""
     return salted_lookup(songs, artists, ["artist_id"], [F.col("name").alias("artist_name")], "inner")

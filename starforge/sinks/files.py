@@ -15,6 +15,7 @@ from starforge.session import local_frame, shuffle_partitions
 _QUOTED_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.functions.times import Weekdays
-from starforge.operators.merge import absent_from
 from starforge.plans import music
 from starforge.schemas import LONG, schema_of
 from starforge.session import run_together
@@ -41,8 +40,8 @@ class StreamedStar:
 
         def load_fact_and_time() -> None:
             seconds = self.songplays.append(music.fact_plays_hashed(plays, catalog), batch).select("start_time")
-            new_seconds = absent_from(seconds.distinct(), self.time.read(before=batch), ["start_time"])
-            self.time.append(music.time_rows(new_seconds, Weekdays.SUNDAY_0), batch)
+            times = music.time_rows(seconds.distinct(), Weekdays.SUNDAY_0)
+            self.time.append(music.new_times(times, self.time.read(before=batch)), batch)
 
         run_together(
             self.spark,

@@ -6,6 +6,7 @@ A state store without a watermark would have to hold the whole history on the ex
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,32 @@ from pyspark.sql import functions as F
 
 from starforge.functions.times import millis_to_date, sas_date
 from starforge.operators.cleaning import require_values
+from starforge.operators.joins import lookup
 from starforge.operators.merge import absent_from
 from starforge.schemas import DATE, EVENT, LONG, TEXT, schema_of
 from starforge.sinks.loads import AppendedTable, SnapshotTable
+from starforge.storage import materialize
 from starforge.streaming.runner import drain
 
 DAILY_ARRIVALS = schema_of(arr_date=DATE, port_code=TEXT, arrivals=LONG)
 
 
-def append_unseen(table: AppendedTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Add one copy of each row that a table partitioned by period lacks, and return those rows."""
+def append_unseen(table: AppendedTable, rows: DataFrame, batch: int, telling: Sequence[str] = ()) -> DataFrame:
+    """Add one copy of each row that a table partitioned by period lacks, and return those rows.
+
+    Whole rows decide what is a repeat. If rows are wide, name a few ``telling`` columns: only stored
+    rows that share those with the batch are then compared in full.
+    """
     unseen = rows.distinct()
     if table.loads(before=batch):
         period = F.col(table.partition_by)
         periods = [value for (value,) in rows.select(period).distinct().collect()]
-        touched = period.isin(periods) | (period.isNull() & F.lit(None in periods))
-        unseen = absent_from(unseen, table.read(before=batch).where(touched), rows.columns)
+        stored = table.read(before=batch).where(period.isin(periods) | (period.isNull() & F.lit(None in periods)))
+        if telling:
+            mark = F.xxhash64(*telling)
+            shared = materialize(stored.select(mark.alias("mark")).distinct().intersect(rows.select(mark).distinct()))
+            stored = lookup(stored, shared, [(mark, "mark")], how="left_semi")
+        unseen = absent_from(unseen, stored, rows.columns)
     return table.append(unseen, batch)
 
 
@@ -36,7 +47,7 @@ def maintain_distinct_events(events: DataFrame, path: str) -> AppendedTable:
     """Append every event once, whichever file it came in, to a table partitioned by ``event_month``."""
     rows = events.select(*EVENT.names, F.trunc(millis_to_date(F.col("ts")), "month").alias("event_month"))
     table = AppendedTable(events.sparkSession, path, rows.schema, "event_month")
-    drain(rows, path, partial(append_unseen, table))
+    drain(rows, path, partial(append_unseen, table, telling=["ts", "session_id", "item_in_session"]))
     return table
 
 

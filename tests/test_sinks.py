@@ -33,6 +33,7 @@ def failing(spark):
 
 def test_quoted_csv_keeps_every_character(spark, pairs, tmp_path):
     texts = [" a ", 'say "hi"', '"', '""', "a,b", "\\", '\\"', "#x", "\t", "a\rb", "a\nb", "null", "﻿é\U0001f3b5", None]
+    texts.append('"\0')
     files.write_csv_quoted(pairs(*enumerate(texts)).coalesce(1), str(tmp_path / "out"))
     assert_same_rows(files.read_csv_quoted(spark, str(tmp_path / "out"), PAIRS), list(enumerate(texts)))
     assert next(tmp_path.glob("out/*.csv")).read_text().startswith('"id","name"\n"0"," a "\n')
