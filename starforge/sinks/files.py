@@ -31,9 +31,14 @@ def gather(frame: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def in_ranges(frame: DataFrame, by: Sequence[str | Column], tasks: int | None = None) -> DataFrame:
-    """Cut the rows into equally long runs in the order of ``by``. Rows that tie on it are divided too."""
-    order = [*map(column, by), F.xxhash64(*map(column, frame.columns))]
-    return frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
+    """Cut the rows into equally long runs in the order of ``by``.
+
+    Rows that tie on it are divided by their content, and exact copies by the task that reads them.
+    """
+    order = [*map(column, by), F.xxhash64(*map(column, frame.columns), "_task")]
+    marked = frame.withColumn("_task", F.spark_partition_id())
+    ranges = marked.repartitionByRange(tasks, *order) if tasks else marked.repartitionByRange(*order)
+    return ranges.drop("_task")
 
 
 def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from starforge.operators.ranking import dedup_by_key
 from starforge.registry import QUERIES
 from starforge.schemas import LONG, schema_of
 from starforge.sinks.catalog import TableSpec
+from starforge.sinks.files import in_ranges
 from tests.comparing import assert_same_rows
 
 ROWS = 60_000
@@ -106,6 +107,10 @@ def test_a_hot_bucket_is_written_and_scanned_by_many_tasks(database, skewed):
     assert busiest_task_share(database.scan(table)) < 0.3
 
 
+def test_exact_copies_are_written_by_many_tasks(skewed):
+    assert busiest_task_share(in_ranges(skewed.select("key"), ["key"])) < 0.2
+
+
 def test_a_huge_group_is_not_paired_up(spark, monkeypatch):
     items = spark.range(20_000).select(F.col("id").alias("item"))
     members = items.withColumn("group", F.explode(F.array(F.lit(-1), F.floor(F.col("item") / 2))))
