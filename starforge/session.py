@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import Any
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CONCURRENT_ACTIONS = 8
+_shipping = Lock()
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +34,21 @@ def build_session(name: str = "starforge", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the application's Python workers, once, so that they need not have it installed."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-workers.zip")
+    with _shipping:
+        # A package that was itself imported from an archive came with the application.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as bundle:
+            for module in package.rglob("*.py"):
+                bundle.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

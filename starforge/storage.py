@@ -6,10 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def locate(spark: SparkSession, path: str):
@@ -71,7 +75,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "frame")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` a frame and have Spark drop the shuffle files behind it right away.
+
+    A job of several heavy steps then needs local disk for the largest of them, and not for their sum.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the scratch files of frames that :func:`materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if path := _scratch_paths.pop(frame, None):
+            file_system, location = locate(frame.sparkSession, path)
+            file_system.delete(location, True)
 
 
 @contextmanager
