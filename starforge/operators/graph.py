@@ -7,10 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, salted_lookup
 from starforge.operators.keys import unique_key
 from starforge.session import shuffle_partitions
-from starforge.storage import cached, materialize
+from starforge.storage import cached, materialize, release
 
 _STEPS_PER_CUT = 4
 _EDGES_PER_PART = 10_000
@@ -27,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        hopped = materialize(_large_star(edges))
+        before, edges = edges, materialize(_small_star(hopped))
+        release(before, hopped)
     return edges
 
 
@@ -37,13 +39,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's least neighbour."""
-    hopped = lookup(edges, _least_neighbours(edges), [("root", "node")], ["least"])
+    hopped = salted_lookup(edges, _least_neighbours(edges), [("root", "node")], ["least"])
     return hopped.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    tied = lookup(edges, _least_neighbours(edges), ["node"], ["least"], "inner")
+    tied = salted_lookup(edges, _least_neighbours(edges), ["node"], ["least"], "inner")
     upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return tied.select(upper.alias("node"), F.col("least").alias("root")).distinct()
 
@@ -59,7 +61,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """``(node, score)``: the long-run share of a random walk, each within ``tolerance`` of its own limit.
 
     ``nodes`` has the distinct column ``node``; ``edges`` has ``source``, ``target`` and a positive
-    ``weight``, and is read twice. A walker follows an edge with probability ``damping``; otherwise,
+    ``weight``, and is read several times. A walker follows an edge with probability ``damping``; otherwise,
     or at a dead end, it jumps to any node.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
@@ -78,9 +80,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     tasks = min(math.ceil((size + (links or 0)) / _MOVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
     with cached(_moves(ids, edges, damping).repartition(tasks, "from_id", "part")) as moves:
         while True:
+            earlier = scores
             for _ in range(_STEPS_PER_CUT):
                 scores = _walk_one_step(moves, scores, jump)
             scores = materialize(scores)
+            release(earlier)
             total, followed, change = scores.agg(
                 F.sum(score),
                 F.sum(F.when(F.col("degree") > 0, damping * score).otherwise(0)),
@@ -102,8 +106,8 @@ def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     passes nothing and holds its ``degree``. That keeps the id in each step's result.
     """
     source = [F.col("id").alias("from_id"), "total", "degree"]
-    numbered = lookup(edges, ids, [("source", "node")], source, "inner")
-    numbered = lookup(numbered, ids, [("target", "node")], ["id"], "inner")
+    numbered = salted_lookup(edges, ids, [("source", "node")], source, "inner")
+    numbered = salted_lookup(numbered, ids, [("target", "node")], ["id"], "inner")
     passing = numbered.select(
         "from_id",
         F.pmod(F.xxhash64("id"), _parts()).alias("part"),
