@@ -35,6 +35,11 @@ def content_id(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def row_key() -> Column:
+    """What tells documents apart even where ids are null or repeated: the id with a hash of the text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def with_derived(docs: DataFrame, value: Column, derive: Derive) -> DataFrame:
     """``docs`` with the columns that ``derive`` makes of one costly ``value``, which is computed once per row."""
     spare = f"value_{uuid4().hex}"

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import chat, language, mixing, pii, quality, secret_scan
+from starforge.functions.arrays import array_sum
+from starforge.llm import chat, decontamination, jaccard, language, lines, mixing, pii, quality, repeats, secret_scan
 from starforge.llm.documents import read_table
 from starforge.llm.spans import listed
 from starforge.operators.balance import use_all_cores
@@ -26,6 +27,43 @@ def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     return [*counts, F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, its group of near duplicates and its number of partners."""
+    linked = jaccard.link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, and how many those were."""
+    deduplicated = lines.dedup_lines(_documents(spark, data_dir))
+    return deduplicated.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "kept_text")
+
+
+def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes repeat 50 or more of an earlier document, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = array_sum(F.transform("removed_spans", lambda span: span["end"] - span["start"]))
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items: how many, which, and how closely the closest matches."""
+    found = decontamination.find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts and a digest of the three commonest kinds, and all spans."""
     ledger = secret_scan.Ledger(spark, scratch_folder(spark, "ledger"))
@@ -67,17 +105,17 @@ def chat_digests(rendered: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in pieces, so this audit, unlike the rendering, needs a conversation in one row.
     """
     turns = chat.parse_turns(F.col("formatted"))
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    listing = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = chat.trained_text(F.col("formatted"), F.col("loss_spans"))
     conversations = rendered.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), loss.alias("loss")))).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("part", listing.alias("turns"), loss.alias("loss")))).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    lines, loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
+    listing, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
     return conversations.select(
         "conv_id",
-        F.size(lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.size(listing).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listing, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
         "formatted_chars",
