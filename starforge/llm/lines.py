@@ -34,8 +34,8 @@ def _words(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
-def _rarity_table(docs: DataFrame, slots: int) -> DataFrame:
-    """One row with ``levels``: for each hash slot, the logarithm of how often its words occur in all of ``docs``.
+def _rarity_table(docs: DataFrame, slots: int) -> bytes:
+    """For each hash slot, the logarithm of how often its words occur in all of ``docs``.
 
     It has one byte per slot whatever the corpus. Words that share a slot only get a less useful place in the order.
     """
@@ -43,21 +43,22 @@ def _rarity_table(docs: DataFrame, slots: int) -> DataFrame:
     used = words.select(F.xxhash64("word").bitwiseAND(slots - 1).alias("id"))
     counts = used.union(docs.sparkSession.range(slots)).groupBy("id").count()
     by_slot = F.sort_array(F.collect_list(F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))))
-    return counts.agg(F.transform(by_slot, lambda slot: (slot % 128).cast("byte")).alias("levels"))
+    return counts.agg(F.array_join(F.transform(by_slot, lambda slot: F.char(slot % 128)), "")).first()[0].encode()
 
 
-def _with_tokens(lines: DataFrame, rarity: DataFrame, slots: int) -> DataFrame:
+def _with_tokens(lines: DataFrame, rarity: bytes) -> DataFrame:
     """Turn ``text`` into ``tokens``, its distinct words in order: each a hash with its slot's level on top."""
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[F.xxhash64(word).bitwiseAND(slots - 1)]
-        return F.coalesce(F.shiftleft(level.cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8), F.lit(0))
+        slot = F.xxhash64(word).bitwiseAND(len(rarity) - 1).cast("int")
+        level = F.ascii(F.substr(F.lit(rarity), slot + 1, F.lit(1)).cast("string")).cast("long")
+        return F.shiftleft(level, 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
 
-    tokens = F.sort_array(F.array_distinct(F.array_remove(F.transform(_words(F.col("text")), token), token(F.lit("")))))
-    return lines.withColumn("levels", rarity.scalar()).withColumn("tokens", evaluated_once(tokens)).drop("levels", "text")
+    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("text")), ""), token)))
+    return lines.withColumn("tokens", evaluated_once(tokens)).drop("text")
 
 
-def _first_lines(docs: DataFrame, rarity: DataFrame, slots: int, percent: int) -> DataFrame:
+def _first_lines(docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
     """The earliest line of each distinct set of words, and every line without words, under a number ``line``."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     lines = lines.select("doc_id", "text_hash", F.posexplode(F.split("text", r"\n")).alias("line_no", "text"))
@@ -67,7 +68,7 @@ def _first_lines(docs: DataFrame, rarity: DataFrame, slots: int, percent: int) -
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
 
     prefix = F.slice("tokens", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    sets = _with_tokens(lines, rarity, slots).select(
+    sets = _with_tokens(lines, rarity).select(
         *_PLACE,
         F.when(size > 0, F.xxhash64("tokens")).otherwise(F.col("text_hash")).alias("set_hash"),
         F.aggregate("tokens", F.when(size > 0, 0).otherwise(F.xxhash64(*_PLACE)), flip).alias("bitmap"),
@@ -106,7 +107,7 @@ def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
     return unique_key(firsts.drop("prefix").join(by_line, "line").orderBy(*_PLACE), "line")
 
 
-def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: DataFrame, slots: int) -> DataFrame:
+def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: bytes) -> DataFrame:
     wanted = suspects.groupBy(F.struct("doc_id", "text_hash").alias("key"))
     wanted = wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
 
@@ -114,7 +115,7 @@ def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: DataFrame, slots: i
         return F.transform("wanted", lambda one: F.struct(one["line"].alias("line"), lines[one["line_no"]].alias("text")))
 
     found = lookup(docs.select(row_key().alias("key"), "text"), wanted, ["key"], ["wanted"], "inner")
-    return _with_tokens(found.select(F.inline(let(F.split("text", r"\n"), pick))).distinct(), rarity, slots)
+    return _with_tokens(found.select(F.inline(let(F.split("text", r"\n"), pick))).distinct(), rarity)
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -157,17 +158,17 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     texts = docs.select("doc_id", "text")
-    rarity = settle(_rarity_table(texts, word_slots))
-    firsts = settle(_first_lines(texts, rarity, word_slots, min_percent))
+    rarity = _rarity_table(texts, word_slots)
+    firsts = settle(_first_lines(texts, rarity, min_percent))
     suspects = settle(_suspects(firsts, min_percent))
-    tokens = settle(_tokens_of(suspects, texts, rarity, word_slots))
+    tokens = settle(_tokens_of(suspects, texts, rarity))
     matched = suspects.join(_later_matches(suspects, tokens, min_percent), "line", "left_semi")
 
     verdicts = firsts.select(*_PLACE, F.lit(True).alias("stays")).union(matched.select(*_PLACE, F.lit(False)))
     stay, go = (F.collect_list(F.when(F.col("stays") == stays, F.col("line_no"))) for stays in (True, False))
     by_document = verdicts.groupBy("doc_id", "text_hash").agg(F.sort_array(F.array_except(stay, go)).alias("kept"))
     by_document = settle(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "kept"))
-    release(rarity, firsts, suspects, tokens)
+    release(firsts, suspects, tokens)
 
     def columns(document: Column) -> dict[str, Column]:
         kept, lines = F.coalesce(document["kept"], F.array()), F.split("text", r"\n")
