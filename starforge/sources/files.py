@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge import storage
 from starforge.session import local_frame
-from starforge.sources.tables import BATCH_BYTES, LOAD_ORDER
+from starforge.sources.tables import ANY_AGE, BATCH_BYTES, LOAD_ORDER
 
 
 def source_file(spark: SparkSession, folder: str) -> Column:
@@ -50,7 +50,7 @@ def scan_lines(spark: SparkSession, folder: str, pattern: str = "", name: str =
 
 def stream_lines(spark: SparkSession, folder: str, name: str = "*", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``(source_file, line)`` as a stream that reads each file once, whatever its age."""
-    reader = _search(spark.readStream, name).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = _search(spark.readStream, name).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
     return reader.text(folder).select(source_file(spark, folder), F.col("value").alias("line"))
 
 

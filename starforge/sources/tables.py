@@ -23,6 +23,9 @@ LOAD_ORDER = "load_seq"
 
 BATCH_BYTES = 64 << 30
 
+ANY_AGE = "36500d"
+"""A stream's ``maxFileAge``. By default Spark skips a new file that is a week older than the newest it has seen."""
+
 TABLES = {
     "activity_log": schema_of(schema_of(load_seq=LONG, source_file=TEXT), EVENT),
     "song_catalog": schema_of(schema_of(source_file=TEXT), SONG_RECORD),
@@ -50,7 +53,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A landed table as a stream of its files, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    """A landed table as a stream of its files, whatever their age, about ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -3,6 +3,9 @@
 All records and broken lines are made up for the tests.
 """
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,7 +31,10 @@ STREAMS = {
 
 @pytest.fixture
 def in_four_batches(spark, tmp_path, monkeypatch):
-    """Feed an odd table to a stream in three runs. The second stops after storing a batch but before committing it."""
+    """Feed an odd table to a stream in three runs. The second stops after storing a batch but before committing it.
+
+    Each file is dated 30 days before the last, as moved or restored files are.
+    """
     drain = runner.drain
 
     def drain_and_stop(stream, folder, load, mode="append"):
@@ -43,7 +49,9 @@ def in_four_batches(spark, tmp_path, monkeypatch):
 
         def run(*parts):
             for part in parts:
-                write_table(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, rows[part::4])
+                path = tmp_path / f"{name}.parquet" / f"{part}.parquet"
+                write_table(path, name, rows[part::4])
+                os.utime(path, (time.time() - part * 30 * 86_400,) * 2)
             return maintain(stream_table(spark, str(tmp_path), name, batch_bytes=1), str(tmp_path / "out"))
 
         run(0, 1)
