@@ -1,7 +1,7 @@
 """Times and dates from epoch milliseconds and SAS day numbers.
 
-Instants are UTC and typed ``timestamp_ntz``. A value outside the years 1 to 9999 gives null, so that
-one absurd number cannot stop a load.
+Instants are UTC and typed ``timestamp_ntz``. Whatever Spark's types can hold is converted: instants up to
+292,000 years from 1970, and dates up to 5.8 million. Anything beyond gives null, and loads set it aside.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-UNIX_EPOCH = date(1970, 1, 1)
 SAS_EPOCH = date(1960, 1, 1)
 
-_FIRST_MS = (date.min - UNIX_EPOCH).days * DAY_MS
-_LAST_MS = ((date.max - UNIX_EPOCH).days + 1) * DAY_MS - 1
+# Both leave a little room for shifting to another zone, epoch or start of a period.
+_MAX_MS = 2**63 // 1000 - 2 * DAY_MS
+_MAX_DAYS = 2**31 - 4000
 
 
 class Weekdays(Enum):
@@ -33,8 +33,8 @@ class Weekdays(Enum):
 
 
 def calendar_millis(millis: Column) -> Column:
-    """Epoch milliseconds that lie within the calendar, else null."""
-    return F.when(millis.between(_FIRST_MS, _LAST_MS), millis)
+    """Epoch milliseconds that a timestamp can hold, else null."""
+    return F.when(millis.between(-_MAX_MS, _MAX_MS), millis)
 
 
 def floor_millis(millis: Column, unit_ms: int) -> Column:
@@ -91,7 +91,7 @@ def datetime_text(millis: Column, zone: str = "UTC") -> Column:
 
 def sas_date(days: Column, zero_is_null: bool = True) -> Column:
     """1960-01-01 plus ``days``, rounded down. NaN is unknown, and so by default is the placeholder 0."""
-    known = days.between((date.min - SAS_EPOCH).days, (date.max - SAS_EPOCH).days)
+    known = days.between(-_MAX_DAYS, _MAX_DAYS)
     if zero_is_null:
         known &= days != 0
     return F.date_add(F.lit(SAS_EPOCH), F.floor(F.when(known, days)).cast("int"))

@@ -21,7 +21,7 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
     each day's distance from the middle of its weekday's dates. Days without arrivals add nothing to
     its sums and need no rows, and one aggregate fits every port.
     """
-    epoch_day = F.unix_date(sas_date(F.col("arrdate"))).alias("epoch_day")
+    epoch_day = F.unix_date(sas_date(F.col("arrdate"))).cast("long").alias("epoch_day")
     daily = materialize(arrivals.groupBy(F.col("i94port").alias("port_code"), epoch_day).count().dropna())
     first, last = daily.agg(F.min("epoch_day"), F.max("epoch_day")).first()
     length = 0 if first is None else last - first + 1
@@ -48,4 +48,4 @@ def forecast_port_arrivals(arrivals: DataFrame, days_ahead: int = 28) -> DataFra
     )
     ahead = fits.withColumn("day", F.explode(F.sequence(F.lit(length), F.lit(length + days_ahead - 1))))
     predicted = F.greatest(F.col("levels")[day % WEEK] + F.col("slope") * distance, F.lit(0.0))
-    return ahead.select("port_code", F.date_from_unix_date(day + first), predicted).toDF(*FORECAST.names)
+    return ahead.select("port_code", F.date_from_unix_date((day + first).cast("int")), predicted).toDF(*FORECAST.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,16 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
-def require_values(frame: DataFrame, columns: Sequence[str]) -> Split:
-    """Apply a not-null rule, which NaN breaks too. The ``reason`` names the first missing column."""
-    values = {name: known_value(frame.schema[name]) for name in columns}
+def require_values(frame: DataFrame, columns: Sequence[str], further: Mapping[str, Column] | None = None) -> Split:
+    """Apply a not-null rule, which NaN breaks too. The ``reason`` names the first missing column.
+
+    ``further`` gives more conditions on those columns, each under the reason for a row that fails it.
+    """
+    rules = {f"missing_{name}": known_value(frame.schema[name]).isNotNull() for name in columns} | dict(further or {})
     accepted = frame
-    for value in values.values():
-        accepted = accepted.where(value.isNotNull())
-    reason = F.coalesce(*[F.when(value.isNull(), f"missing_{name}") for name, value in values.items()])
+    for holds in rules.values():
+        accepted = accepted.where(holds)
+    reason = F.coalesce(*[F.when(~holds, name) for name, holds in rules.items()])
     return Split(accepted, frame.withColumn("reason", reason).where(F.col("reason").isNotNull()))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.hashes import hash_key
 from starforge.functions.numbers import whole_decimal, whole_number
-from starforge.functions.times import Weekdays, calendar_parts, millis_to_second, millis_to_timestamp
+from starforge.functions.times import Weekdays, calendar_millis, calendar_parts, millis_to_second, millis_to_timestamp
 from starforge.operators.cleaning import Split, require_values
 from starforge.operators.joins import JoinKey, first_matches, lookup, salted_lookup
 from starforge.operators.merge import absent_from
@@ -80,6 +80,15 @@ def filter_plays(events: DataFrame, *required: str) -> DataFrame:
     return plays
 
 
+def _timed(events: DataFrame, *required: str) -> Split:
+    return require_values(events, ["ts", *required], {"ts_out_of_range": calendar_millis(F.col("ts")).isNotNull()})
+
+
+def timed_plays(events: DataFrame) -> Split:
+    """The plays that have a time, and the others."""
+    return _timed(filter_plays(events))
+
+
 def identified_records(catalog: DataFrame) -> Split:
     """The catalog records that a keyed star can hold, which have both ids, and the others."""
     return require_values(catalog, SONG_IDS)
@@ -135,7 +144,7 @@ def time_rows(moments: DataFrame, weekdays: Weekdays) -> DataFrame:
 
 def distinct_times(plays: DataFrame, weekdays: Weekdays) -> DataFrame:
     """One time dimension row per millisecond in which a play started."""
-    instants = plays.select("ts").where(F.col("ts").isNotNull()).distinct()
+    instants = _timed(plays).accepted.select("ts").distinct()
     return time_rows(instants.select(millis_to_timestamp(F.col("ts")).alias("start_time")), weekdays)
 
 
@@ -174,7 +183,7 @@ def plays_per_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def attributable_plays(events: DataFrame) -> Split:
     """The plays that a keyed star can hold, which have a time and a user, and the others."""
-    return require_values(filter_plays(events), ["ts", "user_id"])
+    return _timed(filter_plays(events), "user_id")
 
 
 def fact_plays_lookup(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -190,7 +199,7 @@ def fact_plays_by_title(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def artist_events(events: DataFrame) -> Split:
     """What the warehouse takes for plays: events on any page that name an artist. They need a time and a user."""
-    return require_values(events.where(F.col("artist") != UNKNOWN), ["ts", "user_id"])
+    return _timed(events.where(F.col("artist") != UNKNOWN), "user_id")
 
 
 def fact_plays_matched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -201,7 +210,7 @@ def fact_plays_matched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def hashable_plays(events: DataFrame) -> Split:
     """The plays that can be stored under a hashed key, which have a time, a user and a session, and the others."""
-    return require_values(filter_plays(events), ["ts", "user_id", "session_id"])
+    return _timed(filter_plays(events), "user_id", "session_id")
 
 
 def with_hashed_key(plays: DataFrame) -> DataFrame:
@@ -210,9 +219,12 @@ def with_hashed_key(plays: DataFrame) -> DataFrame:
     return timed.withColumn("songplay_id", hash_key(F.col("session_id"), F.col("start_time")))
 
 
-def fact_plays_hashed(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per play and catalog record that agree to the whole second, or one with null ids. Keys may repeat."""
-    return with_hashed_key(salted_lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS, many=True))
+def fact_plays_hashed(plays: DataFrame, catalog: DataFrame, hot_catalog: bool = True) -> DataFrame:
+    """One row per play and catalog record that agree to the whole second, or one with null ids. Keys may repeat.
+
+    Unset ``hot_catalog`` if the catalog is known to repeat no song very often, to save searching it.
+    """
+    return with_hashed_key(salted_lookup(plays, catalog, Match.ROUNDED.keys(), SONG_IDS, many=hot_catalog))
 
 
 def filter_resolved(fact: DataFrame) -> DataFrame:

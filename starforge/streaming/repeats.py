@@ -18,7 +18,7 @@ from starforge.operators.joins import lookup
 from starforge.operators.merge import absent_from
 from starforge.schemas import DATE, EVENT, LONG, TEXT, schema_of
 from starforge.sinks.loads import AppendedTable, SnapshotTable
-from starforge.storage import materialize
+from starforge.storage import materialize, release
 from starforge.streaming.runner import drain
 
 DAILY_ARRIVALS = schema_of(arr_date=DATE, port_code=TEXT, arrivals=LONG)
@@ -30,17 +30,20 @@ def append_unseen(table: AppendedTable, rows: DataFrame, batch: int, telling: Se
     Whole rows decide what is a repeat. If rows are wide, name a few ``telling`` columns: only stored
     rows that share those with the batch are then compared in full.
     """
-    unseen = rows.distinct()
+    unseen, scratch = rows.distinct(), []
     if table.loads(before=batch):
-        period = F.col(table.partition_by)
+        period = F.col(table.partition_by).cast("string")
         periods = [value for (value,) in rows.select(period).distinct().collect()]
         stored = table.read(before=batch).where(period.isin(periods) | (period.isNull() & F.lit(None in periods)))
         if telling:
             mark = F.xxhash64(*telling)
             shared = materialize(stored.select(mark.alias("mark")).distinct().intersect(rows.select(mark).distinct()))
             stored = lookup(stored, shared, [(mark, "mark")], how="left_semi")
+            scratch.append(shared)
         unseen = absent_from(unseen, stored, rows.columns)
-    return table.append(unseen, batch)
+    added = table.append(unseen, batch)
+    release(*scratch)
+    return added
 
 
 def maintain_distinct_events(events: DataFrame, path: str) -> AppendedTable:

@@ -45,13 +45,18 @@ def merge_spans(spans: DataFrame, pause: timedelta) -> DataFrame:
     return spells.drop("spell")
 
 
+def _day_order(day: str) -> list[int]:
+    """Year, month and day as numbers, since far-off years have a sign and do not sort as text."""
+    return [int(part) for part in day.rsplit("-", 2)]
+
+
 def fold_spells(table: PatchedTable, plays: DataFrame, batch: int, pause: timedelta = LONGEST_PAUSE) -> None:
     """Fold a batch of plays into the stored spells. Weeks that ended before its oldest play stay untouched."""
     with cached(play_spans(plays, pause)) as spans:
         oldest = spans.agg(F.trunc(F.min("first_play") - F.lit(pause), "week").cast("string")).first()[0]
         if oldest is None:
             return
-        open_weeks = [week for week in table.partitions(before=batch) if week >= oldest]
+        open_weeks = [week for week in table.partitions(before=batch) if _day_order(week) >= _day_order(oldest)]
         stored = table.read(before=batch).where(F.col("end_week") >= oldest).drop("end_week")
         spells = merge_spans(stored.unionByName(spans), pause)
         table.patch(spells.withColumn("end_week", F.trunc("last_play", "week")), open_weeks, batch)

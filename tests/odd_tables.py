@@ -230,9 +230,9 @@ def extreme_rows(seed=0):
     """The odd rows with a tenth of their nullable values at the ends of their types, or hostile to file systems."""
     rng, tables = random.Random(seed), odd_rows(seed)
     extremes = {
-        "bigint": [2**63 - 1, -(2**63), -1, 0, 253402300799999, -62135596800000],
+        "bigint": [2**63 - 1, -(2**63), -1, 0, 253402300799999, -62135596800000, 1542837407796000, -(9 * 10**15)],
         "int": [2**31 - 1, -(2**31)],
-        "double": [inf, -inf, 1.7e308, -1.7e308, 5e-324, 2936549.0, -715509.0],
+        "double": [inf, -inf, 1.7e308, -1.7e308, 5e-324, 2936549.0, -715509.0, 2e9, -2e9],
         "string": ["../x", "a/b=c%20*?[", "_hidden", "é\U0001f3b5", "\0", "\n", "'", "x" * 5000],
     }
 

@@ -40,6 +40,12 @@ def test_absurd_instants_are_null(check, function):
     check(function, "long", {2**63 - 1: None, -(2**63): None})
 
 
+def test_far_off_instants_and_days_are_converted(check):
+    microseconds = 1542837407796000
+    check(lambda ms: times.millis_to_timestamp(ms).cast("string"), "long", {microseconds: "+50860-07-27 10:36:36"})
+    check(lambda days: F.year(times.sas_date(days)), "double", {146097.0 * 100: 41960, -146097.0 * 10: -2040})
+
+
 def test_wall_clock_text_follows_the_named_zone_only(check):
     cases = {
         1543000000250: "2018-11-23 14:06:40.250000",
