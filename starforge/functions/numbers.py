@@ -13,13 +13,15 @@ from starforge.schemas import WHOLE_DECIMAL
 UNSIGNED_DECIMAL = r"(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def parse_number(text: Column, data_type: NumericType) -> Column:
+def parse_number(text: Column, data_type: NumericType, zero_fractions: bool = False) -> Column:
     """The number that ``text`` spells, or null if it spells none within the type's range.
 
     A sign and outer spaces are allowed. This is stricter than a cast, which also takes ``NaN``,
-    ``Infinity``, ``12d`` and hexadecimal fractions.
+    ``Infinity``, ``12d`` and hexadecimal fractions. With ``zero_fractions``, ``12.00`` is an integer too.
     """
     if isinstance(data_type, IntegralType):
+        if zero_fractions:
+            text = F.regexp_replace(text, r"(?<=\d)\.0++(?= *\z)", "")
         return F.when(text.rlike(r"\A *[+-]?\d++ *\z"), text.try_cast(data_type))
     value = text.try_cast(data_type)
     return F.when(text.rlike(rf"\A *[+-]?{UNSIGNED_DECIMAL} *\z") & (F.abs(value) < math.inf), value)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, NumericType, StructField, StructType
 
 from starforge.functions.columns import column, evaluated_once
 from starforge.functions.numbers import parse_number
@@ -23,6 +24,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _PATH_START = re.compile(r"\$(?:\.([^.\[]+)|\['([^']+)'\])")
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ESCAPED_KEY = r'[^"\\]*+\\u[^"]*+(?<!\\)'
+_SEAL = f"seal{uuid4().hex[:12]}"
 
 
 def has_content(line: Column) -> Column:
@@ -34,47 +38,71 @@ def json_object(line: Column, shape: DataType) -> Column:
     """The line as a struct or map of text, or null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the line is read as the first of two
-    array elements, where trailing text is an error. It also skips over some malformed values, which
-    only its corrupt-record column gives away.
+    array elements, where trailing text is an error. The second has a random key, which a line that closes
+    the array itself cannot supply. Some malformed values only show in the corrupt-record column.
     """
-    wrapped = F.concat(F.lit('{"pair":['), line, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, schema_of(pair=ArrayType(shape), damaged=TEXT), _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    sealed = schema_of(shape, **{_SEAL: TEXT}) if isinstance(shape, StructType) else shape
+    parsed = F.from_json(wrapped, schema_of(**{_SEAL: ArrayType(sealed)}, damaged=TEXT), _STRICT_JSON)
 
     def only_object(result: Column) -> Column:
-        return F.when(result.damaged.isNull() & (F.size(result.pair) == 2), result.pair[0])
+        pair = result[_SEAL]
+        is_whole = result.damaged.isNull() & (F.size(pair) == 2) & pair[1][_SEAL].isNotNull()
+        return F.when(is_whole, pair[0].dropFields(_SEAL) if isinstance(shape, StructType) else pair[0])
 
     # Passing the result through a lambda parses once for all three uses.
     return F.transform(F.array(parsed), only_object)[0]
 
 
+def _quote_numbers(line: Column, keys: Iterable[str]) -> Column:
+    """Quote the bare numbers of some keys, which the parser would otherwise rewrite, as 1.10 to 1.1."""
+    names = "|".join([*(rf"\Q{key}\E" for key in keys), _ESCAPED_KEY])
+    return F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
+
 def _split_path(path: str) -> tuple[str, str]:
     """A path's top-level key and its further steps. Text that is no ``$`` path is a key."""
     start = _PATH_START.match(path)
     return (start[1] or start[2], path[start.end() :]) if start else (path, "")
 
 
-def parse_records(lines: DataFrame, schema: StructType, paths: Sequence[str] | None = None) -> DataFrame:
+def parse_records(
+    lines: DataFrame, schema: StructType, paths: Sequence[str] | None = None, zero_fractions: bool = False
+) -> DataFrame:
     """Replace column ``line`` by the columns of ``schema`` and a ``rejection``, null for a good record.
 
     The n-th of ``paths`` (``userId``, ``$['userId']``, ``$.device.os``) feeds the n-th column; by
     default each column takes the key of exactly its name. Numbers may be quoted, and an empty one is
-    null. Blank lines are skipped. Works on streams as well.
+    null. With ``zero_fractions``, an integer may be written like ``12.0``. A bare number in a text
+    column stays as written. Blank lines are skipped. Works on streams as well.
     """
+    return parse_every_line(lines.where(has_content(F.col("line"))), schema, paths, zero_fractions)
+
+
+def parse_every_line(
+    lines: DataFrame, schema: StructType, paths: Sequence[str] | None = None, zero_fractions: bool = False
+) -> DataFrame:
+    """Like :func:`parse_records`, but a blank line is rejected, so that every line is accounted for."""
     steps = [_split_path(path) for path in paths] if paths is not None else [(name, "") for name in schema.names]
     if len(steps) != len(schema):
         raise ValueError(f"Got {len(steps)} paths for {len(schema)} columns")
     slots = {key: f"key{index}" for index, key in enumerate(dict.fromkeys(key for key, _ in steps))}
-    record = json_object(F.col("line"), _all_text(slots)).cast(_all_text(slots.values()))
+    as_written = [
+        re.findall(r"[^.\[\]']+", rest)[-1] if rest else key
+        for field, (key, rest) in zip(schema, steps)
+        if field.dataType == TEXT or (zero_fractions and isinstance(field.dataType, IntegralType))
+    ]
+    record = json_object(_quote_numbers(F.col("line"), as_written), _all_text(slots)).cast(_all_text(slots.values()))
 
     texts = {}
     for field, (key, rest) in zip(schema, steps):
         text = F.col("_record")[slots[key]]
         texts[field.name] = F.get_json_object(text, "$" + rest) if rest else text
     typed = (
-        use_all_cores(lines.where(has_content(F.col("line"))))
+        use_all_cores(lines)
         .select("*", evaluated_once(record).alias("_record"))
         .withColumnRenamed("line", "_line")
-        .withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
+        .withColumns({field.name: _convert(texts[field.name], field.dataType, zero_fractions) for field in schema})
     )
 
     rejection = F.when(F.col("_record").isNull(), _rejection("not_json_object", None))
@@ -90,8 +118,10 @@ def _all_text(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def _convert(text: Column, data_type: DataType) -> Column:
-    return parse_number(text, data_type) if isinstance(data_type, NumericType) else text.try_cast(data_type)
+def _convert(text: Column, data_type: DataType, zero_fractions: bool) -> Column:
+    if isinstance(data_type, NumericType):
+        return parse_number(text, data_type, zero_fractions)
+    return text.try_cast(data_type)
 
 
 def _rejection(reason: str, field: str | None) -> Column:

@@ -207,3 +207,21 @@ def test_decoded_arrivals_agree_with_pandas(spark, folder):
             expected += [(path, *map(plain, record)) for record in records.itertuples(index=False)]
     assert expected
     assert_same_rows(arrival_files_decode(spark, folder), expected)
+
+
+def test_bare_numbers_in_text_columns_stay_as_written(lines):
+    cases = {f'{{"song":{number}}}': number for number in ("1.10", "0.0001", "12345678.5", "1e5", "-0", "true")}
+    cases |= {'{"\\u0073ong" : 2.50 }': "2.50"}
+    cases |= {json.dumps({"song": text}): text for text in ('"song":1.10,', ": 1.10,")}
+    parsed = split_records(parse_records(lines(*cases), schema_of(song=TEXT))).accepted
+    assert_same_rows(parsed.select("song"), [(text,) for text in cases.values()])
+    nested = parse_records(lines('{"device":{"os":10.10}}'), schema_of(os=TEXT), ["$.device.os"])
+    assert nested.first().os == "10.10"
+
+
+def test_a_line_cannot_pass_by_closing_the_array_it_is_read_in(lines):
+    broken = ['{"song":"x"}' + rest for rest in (",null]} junk", ",{}]}", ',null],"more":[1')]
+    broken += ['{"song":01.5}', "{1.5:2}"]
+    accepted, rejected = split_records(parse_records(lines(*broken), schema_of(song=TEXT)))
+    assert_same_rows(rejected.select("line", "reason"), [(line, "not_json_object") for line in broken])
+    assert accepted.count() == discover_schema(lines(*broken)).count() == 0
