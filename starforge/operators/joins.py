@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import column
-from starforge.operators.balance import HOT_ROWS, fits_broadcast, hot_keys
+from starforge.operators.balance import fits_broadcast, hot_keys
 from starforge.operators.merge import union_all
 from starforge.operators.ranking import dedup_by_key
 from starforge.session import shuffle_partitions
@@ -59,7 +59,7 @@ def salted_lookup(
     how: Literal["left", "inner"] = "left",
     *,
     many: bool = False,
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Like :func:`lookup`, for a scan of fact rows: if they must be shuffled, each hot key goes to many tasks.
 
@@ -87,12 +87,12 @@ def salted_lookup(
 
 
 def _salt(frame: DataFrame, keys: dict[str, Column], hot: DataFrame, side: str) -> DataFrame:
-    """Hot rows are dealt out by their first column and the task that reads them.
+    """Hot rows are dealt out by their first and last columns and the task that reads them.
 
     Unlike a hash of the row, that separates exact copies; unlike a random number, it is the same on a retry.
     """
     tasks = shuffle_partitions(frame.sparkSession)
-    dealt = F.pmod(F.hash(column(frame.columns[0]), F.spark_partition_id()), F.lit(tasks))
+    dealt = F.pmod(F.hash(column(frame.columns[0]), column(frame.columns[-1]), F.spark_partition_id()), F.lit(tasks))
     salts = (
         F.when(F.col("_hot_side").isNull(), F.array(F.lit(0)))
         .when(F.col("_hot_side") == side, F.array(dealt))
@@ -102,20 +102,31 @@ def _salt(frame: DataFrame, keys: dict[str, Column], hot: DataFrame, side: str)
     return marked.withColumn("_salt", F.explode(salts))
 
 
+def has_hot_keys(table: DataFrame, on: Sequence[JoinKey]) -> bool:
+    """Whether :func:`salted_lookup` needs ``many`` for this table. Worth asking once if it is looked up often."""
+    keys = _sides(on)[1]
+    return not fits_broadcast(table) and hot_keys(table.select(_named(keys)).dropna(), list(keys)) is not None
+
+
 def first_matches(table: DataFrame, on: Sequence[JoinKey], order: Sequence[str | Column]) -> DataFrame:
     """The first ``table`` row by ``order`` for each join key, so that looking it up multiplies no row."""
     return dedup_by_key(table, list(_sides(on)[1].values()), order)
 
 
-def count_matches(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], name: str) -> DataFrame:
+def count_matches(
+    rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], name: str, *, salted: bool = False
+) -> DataFrame:
     """``rows`` with the number of matching ``table`` rows as ``name``. The matches are never paired up."""
     own, other = _sides(on)
     counts = table.groupBy(_named(other)).agg(F.count("*").alias(name))
-    return lookup(rows, counts, [(key, group) for group, key in own.items()], [name]).fillna(0, [name])
+    join = salted_lookup if salted else lookup
+    return join(rows, counts, [(key, group) for group, key in own.items()], [name]).fillna(0, [name])
 
 
-def without_match(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey]) -> DataFrame:
+def without_match(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey], *, salted: bool = False) -> DataFrame:
     """The ``rows`` that match no ``table`` row, those with a null key included."""
+    if salted:
+        return count_matches(rows, table, on, "_matches", salted=True).where(F.col("_matches") == 0).drop("_matches")
     own, other = _sides(on)
     present = table.select(_named(other)).distinct()
     return lookup(rows, present, [(key, name) for name, key in own.items()], how="left_anti")

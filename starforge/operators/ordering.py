@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.balance import HOT_ROWS, hot_keys
+from starforge.operators.balance import hot_keys
 from starforge.session import shuffle_partitions
 from starforge.storage import materialize
 
@@ -21,7 +21,7 @@ def walk_groups(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the struct ``previous``.
 
@@ -39,7 +39,7 @@ def walk_groups(
 
 
 def number_within(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_ROWS
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int | None = None
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1. See :func:`walk_groups`."""
     return walk_groups(frame, keys, order, order, hot_rows).drop("previous")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import count_matches, lookup
+from starforge.operators.joins import count_matches, lookup, salted_lookup
 from starforge.operators.keys import unique_key
 from starforge.session import shuffle_partitions
-from starforge.storage import materialize
+from starforge.storage import materialize, release
 
 TILE_ITEMS = 512
 
@@ -28,22 +28,25 @@ def repeated_partners(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     counts = distinct.groupBy(F.col("item").alias("name")).agg(F.count("*").alias("groups"))
     names = materialize(unique_key(counts.where(F.col("groups") > 1), "id"))
     # From here on items are numbers, which are far cheaper to pair and count.
-    numbered = lookup(distinct, names, [("item", "name")], ["id"], "inner").select("group", F.col("id").alias("item"))
-    sized = materialize(count_matches(numbered, distinct, ["group"], "size"))
+    numbered = salted_lookup(distinct, names, [("item", "name")], ["id"], "inner")
+    numbered = materialize(numbered.select("group", F.col("id").alias("item")))
+    sized = materialize(count_matches(numbered, distinct, ["group"], "size", salted=True))
+    release(distinct, numbered)
 
     in_long_groups = sized.where(F.col("size") > tile_items)
     absences = in_long_groups.groupBy("item").agg(F.max_by("group", F.struct("size", "group")).alias("sits_out"))
-    present = lookup(sized, absences, ["item"], ["sits_out"]).where(~F.col("group").eqNullSafe(F.col("sits_out")))
+    present = salted_lookup(sized, absences, ["item"], ["sits_out"])
+    present = present.where(~F.col("group").eqNullSafe(F.col("sits_out")))
     met = _meetings(present, tile_items).groupBy("item_a", "item_b", "both_sit_out").agg(F.count("*").alias("met"))
     pairs = met.where((F.col("met") > 1) | F.col("both_sit_out"))
 
     # Only the smaller of the two groups sat out can hold both items, so at most one meeting was missed.
-    items = lookup(names, absences, [("id", "item")], ["sits_out"])
+    items = materialize(lookup(names, absences, [("id", "item")], ["sits_out"]))
     for own, other in ("ab", "ba"):
         details = [F.col(name).alias(f"{name}_{own}") for name in ("name", "groups", "sits_out")]
-        pairs = lookup(pairs, items, [(f"item_{own}", "id")], details)
+        pairs = salted_lookup(materialize(pairs), items, [(f"item_{own}", "id")], details)
         other_was_there = [(f"sits_out_{own}", "group"), (f"item_{other}", "item")]
-        pairs = lookup(pairs, in_long_groups, other_was_there, [F.lit(1).alias(f"missed_{own}")])
+        pairs = salted_lookup(pairs, in_long_groups, other_was_there, [F.lit(1).alias(f"missed_{own}")])
     shared = F.col("met") + F.coalesce("missed_a", "missed_b", F.lit(0))
     return pairs.where(shared > 1).select(
         F.least("name_a", "name_b").alias("item_a"),

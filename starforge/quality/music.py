@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starforge.functions.numbers import whole_number
 from starforge.functions.times import Weekdays
 from starforge.operators.checks import expect_foreign_key, expect_unique, orphan_keys, repeated_keys
-from starforge.operators.joins import count_matches, lookup, salted_lookup
+from starforge.operators.joins import count_matches, salted_lookup
 from starforge.operators.merge import union_all
 from starforge.plans import music
 from starforge.plans.music import Match
@@ -36,6 +37,18 @@ NULL_CHECKS = {
     f"{table}.{name}": (f"SELECT count(*) FROM `{table}` WHERE `{name}` IS NULL", 0) for table, name in CHECKED_COLUMNS
 }
 
+# What the logs of November 2018 to January 2019 should look like, over views ``events`` and ``plays``.
+VALUE_CHECKS = {
+    "greatest_level": ("SELECT max(level) FROM plays", "paid"),
+    "first_day": ("SELECT date(min(start_time)) FROM plays", date(2018, 11, 1)),
+    "last_hour": ("SELECT max(hour_start) FROM plays", datetime(2019, 1, 31, 23)),
+    "users_known": ("SELECT count(*) = count(user_id) FROM plays", True),
+    "status_number": ("SELECT min(status) FROM plays", 200.0),
+    "status_text": ("SELECT min(status) FROM plays", "200"),
+    "guest_user": ("SELECT max(user_id) FROM events WHERE auth = 'Logged Out'", None),
+    "trial_level": ("SELECT DISTINCT level FROM events WHERE level = 'trial'", None),
+}
+
 
 def constraint_checks(star: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The primary and foreign keys that a database would enforce on the star's dimensions, as checks."""
@@ -50,8 +63,7 @@ def constraint_checks(star: Mapping[str, DataFrame]) -> list[DataFrame]:
 def unscreened_star(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The tables that the scheduled load would hold if it set no row aside."""
     plays, rounded = music.filter_plays(events), music.with_whole_numbers(catalog)
-    # Left unsalted, so that a check's filter reaches the scan and only the offending plays are joined.
-    songplays = music.with_hashed_key(lookup(plays, catalog, Match.ROUNDED.keys(), music.SONG_IDS))
+    songplays = music.fact_plays_hashed(plays, catalog)
     return {
         "songplays": songplays,
         "time": music.time_rows(songplays, Weekdays.SUNDAY_0),

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.graph import connected_components
-from starforge.operators.joins import count_matches, lookup, without_match
+from starforge.operators.joins import count_matches, lookup, salted_lookup, without_match
 from starforge.plans.music import UNKNOWN, Match, filter_plays
+from starforge.storage import materialize
 
 
 def unmatched_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songs with plays that match no catalog record exactly, and the first part of the match that fails."""
     heard = filter_plays(events, "song", "artist").groupBy("artist", "song", "length", "user_id").count()
     songs = (
-        without_match(heard, catalog, Match.EXACT.keys())
+        without_match(materialize(heard), catalog, Match.EXACT.keys(), salted=True)
         .groupBy("artist", "song")
         .agg(F.sum("count").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )
-    songs = count_matches(songs, catalog, Match.TITLE.keys(), "same_title")
+    songs = count_matches(materialize(songs), catalog, Match.TITLE.keys(), "same_title", salted=True)
     songs = count_matches(songs, catalog, Match.TITLE_ARTIST.keys(), "same_artist")
     reason = F.when(F.col("same_title") == 0, "title").when(F.col("same_artist") == 0, "artist").otherwise("duration")
     return songs.select("artist", "song", reason.alias("reason"), "plays", "listeners")
@@ -27,12 +28,13 @@ def unmatched_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Each artist id with the group of ids that are chained to it by shared names, which plays cannot tell apart."""
     credited = catalog.where(F.col("artist_id").isNotNull())
-    names = credited.where(~F.col("artist_name").isin("", UNKNOWN)).select("artist_name", "artist_id").distinct()
+    named = credited.where(~F.col("artist_name").isin("", UNKNOWN))
+    names = materialize(named.select("artist_name", "artist_id").distinct())
     # Linking each id to the least id of its name connects namesakes without pairing them all.
     least = names.groupBy("artist_name").agg(F.min("artist_id").alias("least_id"))
-    roots = connected_components(lookup(names, least, ["artist_name"], ["least_id"]).drop("artist_name"))
+    roots = connected_components(salted_lookup(names, least, ["artist_name"], ["least_id"]).drop("artist_name"))
 
     artists = lookup(credited.select("artist_id").distinct(), roots, [("artist_id", "node")], ["root"])
     grouped = artists.select("artist_id", F.coalesce("root", "artist_id").alias("group_id"))
-    sized = count_matches(grouped, roots, [("group_id", "root")], "others")
+    sized = count_matches(materialize(grouped), roots, [("group_id", "root")], "others", salted=True)
     return sized.select("artist_id", "group_id", (F.col("others") + 1).alias("group_size"))
