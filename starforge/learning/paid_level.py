@@ -34,13 +34,13 @@ def _with_features(habits: DataFrame) -> DataFrame:
 
 
 def train_paid_model(habits: DataFrame, path: str) -> LogisticRegressionModel:
-    """Fit a logistic model and save it at ``path``, from where ``LogisticRegressionModel.load`` restores it.
+    """Fit a logistic model to replace that at ``path``, from where ``LogisticRegressionModel.load`` restores it.
 
     It minimizes the mean log loss plus ``WEIGHT_PENALTY`` times the squared weights of the unscaled habits.
     """
     regression = LogisticRegression(family="binomial", regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-10)
     model = fit_detached(regression, _with_features(habits).withColumn("label", F.col("is_paid").cast("double")))
-    model.save(path)
+    model.write().overwrite().save(path)
     return model
 
 

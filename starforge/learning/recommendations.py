@@ -1,25 +1,23 @@
 """Song recommendations that never score every user against every song.
 
-Matrix factorization learns each user's taste in artists, and k-means gathers like tastes into groups.
-A song's score for a user is its share of their group's listening, blended with its share of all
-listening. Each group ranks its songs once, and each user reads only as far down that ranking as it
-takes to pass the songs they know. The work therefore grows with the plays, and the result is exactly
-the best-scored unplayed songs of the whole catalog.
+A user's taste is a mixture of *shelves*, each of which is a distribution over songs: the genres that a
+non-negative matrix factorization finds in the play counts, the user's own artists, and the whole catalog by
+popularity. A song's score is its probability under the user's own mixture.
+
+Every shelf is ranked once. A user's candidates come from the top of their shelves, each read in proportion to
+its weight and to the number of songs they already know, so the work grows with the plays. The catalog's shelf is
+always read far enough to fill the list.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.learning.fitting import fit_detached
-from starforge.operators.joins import count_matches, lookup, without_match
+from starforge.operators.joins import lookup, salted_lookup, without_match
 from starforge.operators.keys import sequence_key
 from starforge.operators.ordering import number_within
 from starforge.operators.ranking import top_per_group
@@ -27,105 +25,140 @@ from starforge.plans.music import Match, filter_plays
 from starforge.session import run_together, shuffle_partitions
 from starforge.storage import materialize
 
-EVERYONE = -1
-"""The group of all users, whose ranking holds the whole catalog."""
-
-OVERALL_WEIGHT = 0.1
-TASTE_FACTORS = 10
-MAX_TASTE_GROUPS = 256
+GENRES_WEIGHT = 0.7
+OWN_ARTISTS_WEIGHT = 0.2
+CATALOG_WEIGHT = 0.1
 
+_NAME = ["title", "artist_name"]
+_CATALOG = 0
+_OVERSAMPLING = 3
 _PAGE = 1000
 
 
-def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    """``(user_id, position, song_id, title, artist_name, score)``: ``k`` unplayed songs for each user who plays."""
-    names = materialize(song_names(catalog))
-    songs = names.groupBy("song_id").agg(F.min(F.struct("title", "artist_name")).alias("name"))
+def recommend_songs(
+    events: DataFrame, catalog: DataFrame, k: int = 10, genres: int = 12, iterations: int = 8
+) -> DataFrame:
+    """``(user_id, position, song_id, title, artist_name, score)``: ``k`` unplayed songs for each user who plays.
+
+    ``genres`` and ``iterations`` size the factorization. A user gets fewer songs only if no more are unplayed.
+    """
     counts = filter_plays(events, "user_id").groupBy("user_id", "song", "artist").count()
-    played = materialize(lookup(counts, names, Match.TITLE_ARTIST.keys(), ["song_id"]).drop("song"))
-    heard = played.dropna(subset=["song_id"]).groupBy("user_id", "song_id").agg(_interest())
+    names, counts = run_together(events.sparkSession, lambda: song_names(catalog), lambda: materialize(counts))
+    # On a logarithmic scale, one tireless account cannot outvote an audience.
+    interest = F.log1p(F.sum("count")).alias("interest")
+    liked = materialize(counts.groupBy("artist", "user_id").agg(interest, F.count("*").alias("known")))
+    played = salted_lookup(counts, names, Match.TITLE_ARTIST.keys(), ["song_id"], "inner")
+    heard = materialize(played.groupBy("song_id", "user_id").agg(interest))
 
-    users = materialize(count_matches(taste_groups(played), heard, ["user_id"], "known_songs"))
-    rankings = _rankings(lookup(heard, users, ["user_id"], ["group"]), songs)
+    users = materialize(_tastes(liked, heard, genres, iterations))
+    songs = materialize(_song_shares(names, heard, users, genres))
+    own = salted_lookup(liked.dropna(), users, ["user_id"], ["total"], "inner")
+    own = materialize(own.withColumn("weight", OWN_ARTISTS_WEIGHT * F.col("interest") / F.col("total")))
 
-    offered = lookup(_places_to_read(users, k), rankings, ["group", "position"], ["song_id", "score"], "inner")
-    unplayed = without_match(offered, heard, ["user_id", "song_id"])
-    scored = unplayed.groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
-    return lookup(best, songs, ["song_id"], ["name"]).select("user_id", "position", "song_id", "name.*", "score")
+    places = _places_to_read(users, own, k)
+    offered = salted_lookup(places, _rankings(songs), ["shelf", "position"], ["song_id"], "inner")
+    unplayed = without_match(offered.select("song_id", "user_id").distinct(), heard, ["user_id", "song_id"])
+    pairs = salted_lookup(materialize(unplayed), users, ["user_id"], ["mixture"], "inner")
+    pairs = salted_lookup(pairs, songs, ["song_id"], [*_NAME, "shares", "artist_share"], "inner")
+    pairs = lookup(pairs, own, ["user_id", ("artist_name", "artist")], ["weight"]).fillna(0, ["weight"])
+    score = _total(F.zip_with("mixture", "shares", lambda a, b: a * b)) + F.col("weight") * F.col("artist_share")
+    best = top_per_group(pairs.withColumn("score", score), ["user_id"], [F.desc("score"), "song_id"], k)
+    return best.select("user_id", "position", "song_id", *_NAME, "score")
 
 
-def _interest() -> Column:
-    """Play counts on a logarithmic scale, so that one tireless account cannot outvote an audience."""
-    return F.log1p(F.sum("count")).alias("interest")
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
 def song_names(catalog: DataFrame) -> DataFrame:
-    """``(song_id, title, artist_name)`` of the songs to choose from.
+    """``(song_id, title, artist_name, is_shown)``: every name of every song to choose from.
 
-    Plays cannot tell apart the releases that share a title and artist name, so an id is left out if a
-    lesser one bears any of its names.
+    Plays cannot tell apart the releases that share a title and artist name, so the least id stands for each
+    name and is shown under it. A play under any other name that it bears counts as a play of it too.
     """
-    name = ["title", "artist_name"]
-    versions = catalog.select("song_id", *name).dropna().distinct()
-    least = versions.groupBy(name).agg(F.min("song_id").alias("song_id"))
-    return without_match(least, without_match(versions, least, [*name, "song_id"]), ["song_id"])
+    versions = materialize(catalog.select("song_id", *_NAME).dropna().distinct())
+    least = versions.groupBy(_NAME).agg(F.min("song_id").alias("song_id"))
+    chosen = lookup(versions, least.select("song_id").distinct(), ["song_id"], how="left_semi")
+    return materialize(lookup(chosen, least, ["song_id", *_NAME], [F.lit(True).alias("is_shown")]))
 
 
-def taste_groups(played: DataFrame) -> DataFrame:
-    """``(user_id, group)`` from rows of ``user_id``, ``artist`` and play ``count``."""
-    spark = played.sparkSession
+def _tastes(liked: DataFrame, heard: DataFrame, genres: int, iterations: int) -> DataFrame:
+    """Each user's ``total`` interest, ``known`` songs and ``mixture``: the weights of the catalog and each genre."""
+    spark = liked.sparkSession
     users, artists = run_together(
         spark,
-        lambda: sequence_key(played.select("user_id").distinct(), "user", ["user_id"]),
-        lambda: sequence_key(played.select("artist").dropna().distinct(), "item", ["artist"]),
+        lambda: sequence_key(liked.groupBy("user_id").agg(F.sum("interest").alias("total")), "user", ["user_id"]),
+        lambda: sequence_key(liked.select("artist").dropna().distinct(), "item", ["artist"]),
+    )
+    ratings = salted_lookup(salted_lookup(liked, artists, ["artist"], ["item"], "inner"), users, ["user_id"], ["user"])
+    ratings = materialize(ratings.select("user", "item", "interest"))
+    if ratings.isEmpty():
+        users = users.withColumn("features", F.lit(None).cast("array<float>"))
+    else:
+        settings = {"implicitPrefs": True, "nonnegative": True, "ratingCol": "interest", "seed": 0}
+        blocks = math.isqrt(shuffle_partitions(spark))
+        factorization = ALS(rank=genres, maxIter=iterations, **settings).setNumBlocks(blocks)
+        users = lookup(users, materialize(factorization.fit(ratings).userFactors), [("user", "id")], ["features"])
+
+    # Squaring sharpens the factors, as a faint liking for a genre is mostly noise.
+    likings = F.transform(F.coalesce("features", F.array_repeat(F.lit(0.0), genres)), lambda factor: factor * factor)
+    weights = F.transform(likings, lambda liking: GENRES_WEIGHT * _share(liking, _total(likings)))
+    known = lookup(users, heard.groupBy("user_id").agg(F.count("*").alias("known")), ["user_id"], ["known"]).fillna(0)
+    return known.select("user_id", "total", "known", F.array_prepend(weights, CATALOG_WEIGHT).alias("mixture"))
+
+
+def _song_shares(names: DataFrame, heard: DataFrame, users: DataFrame, genres: int) -> DataFrame:
+    """Each song's name, its ``shares`` of the catalog's and each genre's listening, and its ``artist_share``."""
+
+    def sums(weights: Column, scale: Column) -> Column:
+        return F.array(*[F.coalesce(F.sum(weights[shelf] * scale), F.lit(0.0)) for shelf in range(1 + genres)])
+
+    listening = salted_lookup(heard, users, ["user_id"], ["mixture"]).groupBy("song_id")
+    listening = listening.agg(sums(F.col("mixture"), F.col("interest")).alias("amounts"))
+    shown = names.where("is_shown").groupBy("song_id").agg(F.min(F.struct(_NAME)).alias("name"))
+    songs = shown.select("song_id", "name.*")
+    amounts = F.coalesce("amounts", F.array_repeat(F.lit(0.0), 1 + genres))
+    songs = materialize(lookup(songs, listening, ["song_id"], ["amounts"]).withColumn("amounts", amounts))
+
+    overall = F.col("amounts")[_CATALOG]
+    of_shelves = F.lit(songs.agg(sums(F.col("amounts"), F.lit(1))).first()[0])
+    of_artists = songs.groupBy("artist_name").agg(F.sum(overall).alias("of_artist"))
+    return salted_lookup(songs, of_artists, ["artist_name"], ["of_artist"]).select(
+        "song_id",
+        *_NAME,
+        F.zip_with("amounts", of_shelves, _share).alias("shares"),
+        _share(overall, F.col("of_artist")).alias("artist_share"),
     )
-    groups = min(math.isqrt(users.count()) // 3, MAX_TASTE_GROUPS)
-    if groups < 2 or artists.isEmpty():
-        return users.select("user_id", F.lit(0).alias("group"))
-
-    interests = played.groupBy("user_id", "artist").agg(_interest())
-    interests = lookup(lookup(interests, users, ["user_id"], ["user"]), artists, ["artist"], ["item"], "inner")
-    tastes = _tastes(materialize(interests.select("user", "item", "interest")))
-    means = fit_detached(KMeans(k=groups, maxIter=10, seed=0, predictionCol="group"), tastes)
-    grouped = lookup(users, means.transform(tastes), [("user", "id")], ["group"])
-    return grouped.select("user_id", F.coalesce("group", F.lit(0)).alias("group"))
-
-
-def _tastes(interests: DataFrame) -> DataFrame:
-    """``(id, features)``: the direction of each user's factors, which says what they like and not how much."""
-    blocks = 2 * math.isqrt(shuffle_partitions(interests.sparkSession))
-    factorization = ALS(rank=TASTE_FACTORS, maxIter=5, implicitPrefs=True, alpha=5.0, ratingCol="interest", seed=0)
-    factors = materialize(factorization.setNumBlocks(blocks).fit(interests).userFactors)
-    vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
-    return Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-
-
-def _rankings(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    """``(group, position, song_id, score)``: the songs heard in each group, and all songs for ``EVERYONE``."""
-    interest, summed = F.col("interest"), F.sum("interest")
-    in_groups = materialize(heard.groupBy("group", "song_id").agg(summed.alias("interest")))
 
-    overall = lookup(songs, in_groups.groupBy("song_id").agg(summed.alias("interest")), ["song_id"], ["interest"])
-    share = F.coalesce(interest / in_groups.agg(summed).scalar(), F.lit(0.0))
-    overall = overall.select(F.lit(EVERYONE).alias("group"), "song_id", (OVERALL_WEIGHT * share).alias("score"))
 
-    own = lookup(in_groups, in_groups.groupBy("group").agg(summed.alias("total")), ["group"], ["total"])
-    blended = F.col("score") + (1 - OVERALL_WEIGHT) * interest / F.col("total")
-    own = lookup(own, overall, ["song_id"], ["score"]).select("group", "song_id", blended.alias("score"))
+def _shelf(number: Column | None = None, artist: Column | None = None) -> Column:
+    fields = F.lit(number).cast("int").alias("number"), F.lit(artist).cast("string").alias("artist")
+    return F.struct(*fields).alias("shelf")
 
-    scores = materialize(own.unionByName(overall)).withColumn("behind", -F.col("score"))
-    return number_within(scores, ["group"], ["behind", "song_id"])
 
+def _rankings(songs: DataFrame) -> DataFrame:
+    """``(shelf, position, song_id)``: every song on the catalog's shelf and its artist's, and in its genres."""
+    shared = songs.select("song_id", F.posexplode("shares").alias("number", "share"))
+    shared = shared.where((F.col("share") > 0) | (F.col("number") == _CATALOG))
+    entries = shared.select(_shelf(F.col("number")), (-F.col("share")).alias("behind"), "song_id").union(
+        songs.select(_shelf(artist=F.col("artist_name")), -F.col("artist_share"), "song_id")
+    )
+    return materialize(number_within(materialize(entries), ["shelf"], ["behind", "song_id"]).drop("behind"))
 
-def _places_to_read(users: DataFrame, k: int) -> DataFrame:
-    """``(user_id, group, position)``: so many places of both rankings that ``k`` of them must be new to the user.
 
-    They are spread over tasks page by page, since one account may know most of the catalog.
-    """
-    depth = F.col("known_songs") + k
-    pages = users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
-    pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
-    positions = F.sequence("start", F.least(F.col("start") + _PAGE - 1, depth))
-    places = pages.withColumn("position", F.explode(positions))
-    return places.select("user_id", F.explode(F.array("group", F.lit(EVERYONE))).alias("group"), "position")
+def _places_to_read(users: DataFrame, own: DataFrame, k: int) -> DataFrame:
+    """``(user_id, shelf, position)``. They are spread over tasks by pages, as one account may know most songs."""
+    reach = F.col("known") + k
+    shared = users.select("user_id", "known", F.posexplode("mixture").alias("number", "weight"))
+    part = F.when(F.col("number") == _CATALOG, 1).otherwise(F.least(_OVERSAMPLING * F.col("weight"), F.lit(1)))
+    depths = shared.select("user_id", _shelf(F.col("number")), F.ceil(reach * part).alias("depth")).union(
+        own.select("user_id", _shelf(artist=F.col("artist")), own.known + F.ceil(_OVERSAMPLING * k * own.weight))
+    )
+    pages = depths.where(F.col("depth") > 0).withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
+    pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "shelf", "start")
+    positions = F.sequence("start", F.least(F.col("start") + _PAGE - 1, "depth"))
+    return materialize(pages.select("user_id", "shelf", F.explode(positions).alias("position")))

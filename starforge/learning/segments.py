@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starforge.functions.times import hour_of_day
@@ -15,6 +15,9 @@ from starforge.storage import materialize
 
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
+SETTLED_SHARE = 0.98
+"""The share of users who must be nearest to their own segment's centre for a grouping to be accepted."""
+
 _MIN_TASKS = 8
 _POINTS_PER_TASK = 250_000
 _SEEDS = range(20)
@@ -46,9 +49,15 @@ def assign_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
         means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="segment")
         model = fit_detached(means, laid_out.withColumn("features", features))
         assigned = model.transform(shares.withColumn("features", features)).drop("features")
-        if assigned.select("segment").distinct().count() == segments:
+        centres = segment_profiles(assigned).collect()
+        if len(centres) == segments and _share_nearest_own_centre(assigned, centres) >= SETTLED_SHARE:
             return assigned
-    raise RuntimeError(f"No start of k-means filled all {segments} segments")
+    raise RuntimeError(f"No start of k-means settled on {segments} segments")
+
+
+def _share_nearest_own_centre(assigned: DataFrame, centres: list[Row]) -> float:
+    distances = F.array(*[sum((F.col(name) - centre[name]) ** 2 for name in DAY_PARTS) for centre in sorted(centres)])
+    return assigned.agg(F.avg((distances[F.col("segment")] <= F.array_min(distances)).cast("int"))).first()[0]
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:

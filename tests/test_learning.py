@@ -79,10 +79,12 @@ def test_paid_model_equals_newtons_method_and_can_be_loaded(spark, folder, tmp_p
 
 
 @pytest.mark.parametrize("is_paid", [True, False])
-def test_paid_model_is_certain_if_all_users_are_alike(spark, tmp_path, is_paid):
+def test_paid_model_replaces_the_last_and_is_certain_if_all_users_are_alike(spark, tmp_path, is_paid):
     schema = "user_id long, is_paid boolean, log_plays double, log_sessions double, log_days double"
     habits = local_frame(spark, [(1, is_paid, 0.0, 0.0, 0.0), (2, is_paid, 2.0, 1.0, 0.0)], schema)
-    scored = paid_level.score_users(paid_level.train_paid_model(habits, str(tmp_path / "model")), habits)
+    paid_level.train_paid_model(habits.withColumn("is_paid", ~F.col("is_paid")), str(tmp_path / "model"))
+    paid_level.train_paid_model(habits, str(tmp_path / "model"))
+    scored = paid_level.score_users(LogisticRegressionModel.load(str(tmp_path / "model")), habits)
     assert [row.probability for row in scored.collect()] == [float(is_paid)] * 2
 
 
@@ -145,3 +147,14 @@ def test_recommendations_find_held_out_songs_far_better_than_the_charts(spark):
     assert hits > 0.3 * len(held_out) > 3 * chart_hits
     sizes = Counter(row.user_id for row in offers)
     assert (sizes[900], sizes[901]) == (10, 5)
+
+
+def test_a_title_that_only_a_later_release_bears_can_be_offered(spark):
+    catalog = [*((song_id, "Tide", "Ana") for song_id in "123"), ("2", "Tide II", "Ana"), ("4", "Fog", "Bo")]
+    events = [(1, "NextSong", "Fog", "Bo"), (2, "NextSong", "Tide", "Ana")]
+    offers = recommendations.recommend_songs(
+        local_frame(spark, events, "user_id long, page string, song string, artist string"),
+        local_frame(spark, catalog, "song_id string, title string, artist_name string"),
+    )
+    expected = [(1, "1", "Tide"), (1, "2", "Tide II"), (2, "4", "Fog")]
+    assert_same_rows(offers.select("user_id", "song_id", "title"), expected)
