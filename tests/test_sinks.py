@@ -135,6 +135,15 @@ def test_database_round_trip_keeps_every_value(spark):
         assert_same_rows(database.read(spark, "songs"), rows * 2)
 
 
+def test_an_ordinary_table_keeps_its_columns_and_takes_appends(spark, pairs):
+    with embedded_database(spark) as embedded:
+        pairs((1, "a")).write.jdbc(embedded.url, "pairs")
+        plain = JdbcDatabase(embedded.url)
+        plain.write("pairs", pairs((2, "b")), "append")
+        for database in plain, embedded:
+            assert_same_rows(database.read(spark, "pairs"), [(1, "a"), (2, "b")])
+
+
 def test_an_overwrite_is_repeated_if_rows_were_stored_twice(spark, pairs, monkeypatch):
     save = DataFrameWriter.save
 
