@@ -15,7 +15,7 @@ Report = dict[str, int]
 
 def report(job: str, **figures: DataFrame | int) -> Report:
     """Log and return a job's figures. A frame stands for its number of rows."""
-    counts = count_rows({name: rows for name, rows in figures.items() if isinstance(rows, DataFrame)})
-    result = figures | counts
+    frames = {name: rows for name, rows in figures.items() if isinstance(rows, DataFrame)}
+    result = figures | (count_rows(frames) if frames else {})
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in result.items()))
     return result

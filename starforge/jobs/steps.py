@@ -8,7 +8,7 @@ from pyspark.sql import Row, SparkSession
 
 from starforge.jobs.report import Report, report
 from starforge.jobs.staging import rejects_of, stage_json
-from starforge.operators.checks import run_checks, sql_checks
+from starforge.operators.checks import Value, run_checks, sql_checks
 from starforge.sinks.catalog import Database
 from starforge.sources.files import scan_lines
 
@@ -30,7 +30,7 @@ def load_table(spark: SparkSession, database: str, table: str, sql: str, mode: s
 
 
 def check_tables(
-    spark: SparkSession, database: str, checks: Mapping[str, tuple[str, int]], strict: bool = True
+    spark: SparkSession, database: str, checks: Mapping[str, tuple[str, Value]], strict: bool = True
 ) -> list[Row]:
     """Run named SQL checks over the database's tables, each with the first value that it must return."""
     return run_checks(sql_checks(spark, checks, Database(spark, database).tables()), strict)

@@ -8,17 +8,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from decimal import Decimal
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NullType, NumericType, TimestampType
 
 from starforge.functions.columns import column
 from starforge.operators.joins import without_match
 from starforge.operators.merge import union_all
 from starforge.operators.views import sql_over_views
+from starforge.schemas import CHECK_RESULT
+from starforge.session import local_frame
 
 log = logging.getLogger(__name__)
 
+Value = bool | int | float | Decimal | str | date | datetime | None
+
 
 class CheckFailed(Exception):
     """A check failed in strict mode. ``result`` is its row."""
@@ -35,12 +43,12 @@ def _describe(result: Row) -> str:
 def run_checks(checks: Iterable[DataFrame], strict: bool = False) -> list[Row]:
     """Evaluate checks, warn of each failure and return all results.
 
-    Normally they run as one query. In strict mode they run in order, and the first failure raises
+    Normally they run together. In strict mode they run in order, and the first failure raises
     :class:`CheckFailed` before any later check has cost anything.
     """
     pending = list(checks)
-    if pending and not strict:
-        pending = [union_all(pending)]
+    if not strict:
+        pending = [union_all(alike) for _, alike in groupby(pending, lambda check: check.dtypes)]
     results = []
     for check in pending:
         for result in check.collect():
@@ -68,23 +76,55 @@ def expect_empty(name: str, offenders: DataFrame) -> DataFrame:
     return offenders.agg(*_outcome(name, F.count("*"), 0))
 
 
-def expect_sql(
-    spark: SparkSession, name: str, sql: str, expected: int, inputs: Mapping[str, DataFrame] | None = None
+def _compared(spark: SparkSession, sql: str, expected: Value, inputs: Mapping[str, DataFrame] | None) -> DataFrame:
+    """One row: the query's first ``cell``, the ``wanted`` value, whether a row was ``found``, and if it ``agrees``."""
+    result = sql_over_views(spark, sql, inputs or {})
+    cell, wanted = F.first("cell0"), F.lit(expected)
+    if isinstance(result.schema[0].dataType, TimestampType):
+        cell = F.timestamp_add("MICROSECOND", F.unix_micros(cell), F.lit("1970-01-01").cast("timestamp_ntz"))
+    if isinstance(expected, datetime):
+        wanted = F.lit(str(expected.astimezone(UTC) if expected.tzinfo else expected)).cast("timestamp_ntz")
+    numbered = result.toDF(*[f"cell{index}" for index in range(len(result.columns))])
+    first = numbered.limit(1).agg(cell.alias("cell"), wanted.alias("wanted"), (F.count("*") > 0).alias("found"))
+    comparable = len({_kind(first.schema[name].dataType) for name in ("cell", "wanted")} - {NullType}) < 2
+    same = F.col("cell").eqNullSafe(F.col("wanted")) if comparable else F.lit(False)
+    return first.withColumn("agrees", F.col("found") & same)
+
+
+def _kind(data_type: DataType) -> type:
+    return NumericType if isinstance(data_type, NumericType) else type(data_type)
+
+
+def expect_value(
+    spark: SparkSession, name: str, sql: str, expected: Value, inputs: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """The query's first cell must equal ``expected``. No row, or null, fails.
+    """The query's first cell must equal ``expected``; both are shown as text, and ``outcome`` is added.
 
-    To compare anything but a whole number, let the query return a boolean and expect ``True``.
+    That is ``passed``, ``differs`` or ``no_row``. Numbers compare by value, times as UTC, and values of different
+    kinds are never equal. Null equals only null.
     """
-    result = sql_over_views(spark, sql, inputs or {})
-    numbered = result.toDF(*[f"cell{index}" for index in range(len(result.columns))])
-    cell = F.col("cell")
-    observed = cell.try_cast("long")
-    passed = (observed == int(expected)) & (cell.try_cast("double") == float(expected))
-    return numbered.limit(1).agg(F.first("cell0").alias("cell")).select(_outcome(name, observed, expected, passed))
+    outcome = F.when(F.col("agrees"), "passed").when(F.col("found"), "differs").otherwise("no_row")
+    return _compared(spark, sql, expected, inputs).select(
+        F.lit(name).alias("check_name"),
+        F.col("cell").cast("string").alias("observed"),
+        F.col("wanted").cast("string").alias("expected"),
+        F.col("agrees").alias("passed"),
+        outcome.alias("outcome"),
+    )
+
+
+def expect_sql(
+    spark: SparkSession, name: str, sql: str, expected: Value, inputs: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Like :func:`expect_value`, but counts and truth values are shown as numbers, as by all other checks."""
+    compared = _compared(spark, sql, expected, inputs)
+    if not isinstance(expected, int) or not isinstance(compared.schema["cell"].dataType, NumericType | BooleanType):
+        return expect_value(spark, name, sql, expected, inputs)
+    return compared.select(_outcome(name, F.col("cell").try_cast("long"), expected, F.col("agrees")))
 
 
 def sql_checks(
-    spark: SparkSession, checks: Mapping[str, tuple[str, int]], inputs: Mapping[str, DataFrame]
+    spark: SparkSession, checks: Mapping[str, tuple[str, Value]], inputs: Mapping[str, DataFrame]
 ) -> list[DataFrame]:
     """One :func:`expect_sql` for each named pair of a query and its expected first value."""
     return [expect_sql(spark, name, sql, expected, inputs) for name, (sql, expected) in checks.items()]
@@ -95,8 +135,10 @@ def expect_not_null(name: str, frame: DataFrame, key: str) -> DataFrame:
     return expect_empty(name, frame.where(column(key).isNull()))
 
 
-def expect_min_rows(name: str, frame: DataFrame, rows: int) -> DataFrame:
-    """The frame must have more than ``rows`` rows."""
+def expect_min_rows(name: str, frame: DataFrame, rows: int, counted: int | None = None) -> DataFrame:
+    """The frame must have more than ``rows`` rows. If they were ``counted`` already, it is not read."""
+    if counted is not None:
+        return local_frame(frame.sparkSession, [(name, counted, rows, counted > rows)], CHECK_RESULT)
     return frame.agg(*_outcome(name, F.count("*"), rows, F.count("*") > rows))
 
 

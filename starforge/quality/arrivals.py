@@ -29,9 +29,9 @@ CODE_LISTS = {
 }
 
 
-def size_check(raw: DataFrame, min_rows: int = MIN_ARRIVALS) -> DataFrame:
+def size_check(raw: DataFrame, min_rows: int = MIN_ARRIVALS, counted: int | None = None) -> DataFrame:
     """A delivery of no more than ``min_rows`` records is taken to be cut short."""
-    return expect_min_rows("min_rows", raw, min_rows)
+    return expect_min_rows("min_rows", raw, min_rows, counted)
 
 
 def star_checks(star: ArrivalsStar, port_entries: DataFrame) -> list[DataFrame]:

@@ -7,8 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.times import millis_to_hour, millis_to_timestamp
+from starforge.jobs.report import report
 from starforge.operators import profile
-from starforge.operators.checks import run_checks, sql_checks
+from starforge.operators.checks import expect_value, run_checks, sql_checks
+from starforge.operators.difference import compare_tables, count_changes
 from starforge.operators.merge import union_all
 from starforge.plans.arrivals import clean_arrivals, model_arrivals, port_entries
 from starforge.plans.demographics import clean_demographics
@@ -18,7 +21,9 @@ from starforge.plans.music import (
     distinct_artists,
     fact_plays_matched,
     filter_plays,
+    first_songs,
     hashable_plays,
+    identified_records,
 )
 from starforge.quality import arrivals, music
 from starforge.schemas import CHECK_RESULT
@@ -66,6 +71,25 @@ def music_null_checks(spark: SparkSession, data_dir: str, strict: bool = False)
     return local_frame(spark, run_checks(sql_checks(spark, music.NULL_CHECKS, star), strict), CHECK_RESULT)
 
 
+def sql_value_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """SQL checks on the events that expect text, a date, a time, a truth value, a number or null."""
+    events, ts = read_table(spark, data_dir, "activity_log"), F.col("ts")
+    plays = filter_plays(events).withColumns({"start_time": millis_to_timestamp(ts), "hour_start": millis_to_hour(ts)})
+    views = {"events": events, "plays": plays}
+    checks = [expect_value(spark, name, *check, views) for name, check in music.VALUE_CHECKS.items()]
+    results = run_checks(checks, strict)
+    schema = "check_name string, observed string, expected string, passed boolean, outcome string"
+    return local_frame(spark, results, schema).drop("passed")
+
+
+def songs_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs that rebuilding the stored ones from the catalog would add, remove or change."""
+    stored, catalog = read_tables(spark, data_dir, "stored_songs", "song_catalog")
+    compared = materialize(compare_tables(stored, first_songs(identified_records(catalog).accepted), ["song_id"]))
+    report("songs compared", **count_changes(compared))
+    return compared.where(F.col("change") != "equal")
+
+
 def music_constraint_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether keys would hold if the warehouse's plays and artists were loaded beside the stored users and songs."""
     events, catalog = read_tables(spark, data_dir, "activity_log", "song_catalog")

@@ -1,5 +1,7 @@
 """Every kind of check, seen both passing and failing."""
 
+from datetime import date, datetime
+
 import pytest
 
 from starforge.operators import checks
@@ -25,12 +27,26 @@ def outcome(check):
         ("SELECT max(key) FROM t WHERE key > 5", 0, (None, 0, False)),
         ("SELECT avg(key) FROM t", 1, (1, 1, False)),
         ("SELECT avg(key) = 1.5 FROM t", True, (1, 1, True)),
+        ("SELECT 'paid'", "paid", ("paid", "paid", True)),
+        ("SELECT 'paid '", "paid", ("paid ", "paid", False)),
+        ("SELECT '2'", 2, ("2", "2", False)),
+        ("SELECT max(key) FROM t", "2", ("2", "2", False)),
+        ("SELECT max(key) FROM t", 2.0, ("2", "2.0", True)),
+        ("SELECT DATE '2018-11-01'", date(2018, 11, 1), ("2018-11-01", "2018-11-01", True)),
+        ("SELECT timestamp_seconds(3600)", datetime(1970, 1, 1, 1), ("1970-01-01 01:00:00",) * 2 + (True,)),
+        ("SELECT max(key) FROM t WHERE key > 5", None, (None, None, True)),
+        ("SELECT key FROM t WHERE key > 5", None, (None, None, False)),
     ],
 )
 def test_sql_check_compares_the_first_cell(spark, keys, sql, expected, result):
     assert outcome(checks.expect_sql(spark, "c", sql, expected, {"t": keys(1, 2, None)})) == result
 
 
+def test_checks_of_different_types_run_together(spark):
+    mixed = checks.sql_checks(spark, {"a": ("SELECT 1", 1), "b": ("SELECT 'x'", "y"), "c": ("SELECT 2", 2)}, {})
+    assert {row.check_name: row.passed for row in checks.run_checks(mixed)} == {"a": True, "b": False, "c": True}
+
+
 def test_row_count_must_exceed_the_limit(keys):
     assert outcome(checks.expect_min_rows("c", keys(1, 1), 1)) == (2, 1, True)
     assert outcome(checks.expect_min_rows("c", keys(1, 1), 2)) == (2, 2, False)
