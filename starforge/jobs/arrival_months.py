@@ -15,14 +15,15 @@ from starforge.jobs.report import Report, report
 from starforge.operators.cleaning import nans_to_null, require_values
 from starforge.operators.ranking import dedup_by_key
 from starforge.plans.arrivals import dim_arrival_date, dim_visa_type, fact_arrivals
-from starforge.session import run_together
-from starforge.sinks.files import gather, read_parquet, replace_partitions
+from starforge.session import local_frame, run_together
+from starforge.sinks.files import empty_partition, gather, read_parquet, replace_partitions
 from starforge.sinks.loads import AppendedTable
 from starforge.sources.files import scan_parquet
 from starforge.sources.tables import LOAD_ORDER
-from starforge.storage import materialize
+from starforge.storage import materialize, release
 
 DELIVERED_RECORD = ("i94yr", "i94mon", "cicid")
+_MONTH = schemas.schema_of(i94yr=schemas.DOUBLE, i94mon=schemas.DOUBLE)
 
 Month = tuple[float, float]
 """A delivery's year and month."""
@@ -58,23 +59,27 @@ def refresh_arrival_months(raw: DataFrame, star: MonthlyArrivals, months: Sequen
     """Load the given deliveries, by default all in ``raw``. Each replaces only its own month of the fact.
 
     The dimensions are extended first and only ever gain rows, so ids in other months stay valid and a
-    stopped refresh can be repeated.
+    stopped refresh can be repeated. A delivery without a loadable record leaves its month empty.
     """
     accepted, rejected = require_values(raw, DELIVERED_RECORD)
     if months is not None:
         accepted = accepted.where(delivered_in(months))
         rejected = rejected.where(delivered_in(months) | (F.col("reason") != "missing_cicid"))
-    clean = nans_to_null(dedup_by_key(accepted, DELIVERED_RECORD, [LOAD_ORDER]))
-    keys = materialize(clean.select("arrdate", "visatype"))
+    clean = materialize(nans_to_null(dedup_by_key(accepted, DELIVERED_RECORD, [LOAD_ORDER])))
     figures, *_ = run_together(
         star.spark,
-        lambda: report("arrival months", loaded=keys, rejected=rejected),
-        lambda: star.dates.append(dim_arrival_date(keys, star.dates.read())),
-        lambda: star.visa_types.append(dim_visa_type(keys, star.visa_types.read())),
+        lambda: report("arrival months", loaded=clean, rejected=rejected),
+        lambda: star.dates.append(dim_arrival_date(clean, star.dates.read())),
+        lambda: star.visa_types.append(dim_visa_type(clean, star.visa_types.read())),
     )
     fact = fact_arrivals(clean, star.visa_types.read()).select(schemas.ARRIVAL_FACT.names)
     single_month = months is not None and len(months) == 1
     replace_partitions(fact if single_month else gather(fact, BY_DELIVERY), star.fact_path, BY_DELIVERY)
+
+    delivered = rejected.select(_MONTH.names).dropna() if months is None else local_frame(star.spark, months, _MONTH)
+    for month in delivered.subtract(clean.select(_MONTH.names)).select(F.array("*").cast("array<string>")).collect():
+        empty_partition(star.spark, star.fact_path, schemas.ARRIVAL_FACT, dict(zip(BY_DELIVERY, month[0])))
+    release(clean)
     return figures
 
 

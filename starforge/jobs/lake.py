@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
-from starforge.jobs.staging import parse_delivery
 from starforge.operators.keys import unique_key
 from starforge.plans import music
 from starforge.schemas import INT, SONGPLAYS, schema_of
 from starforge.session import run_together
-from starforge.sinks.files import in_ranges, spread, write_parquet, write_partitioned
+from starforge.sinks.files import by_hour, spread, write_parquet, write_partitioned
 from starforge.sources.files import scan_lines, scan_texts
-from starforge.sources.music import LOG_PATTERN, SONG_PATTERN
+from starforge.sources.json_records import split_records
+from starforge.sources.music import LOG_PATTERN, SONG_PATTERN, parse_log_lines, parse_song_files
+from starforge.storage import materialize, release
 
 LAKE_SONGPLAYS = schema_of(SONGPLAYS, year=INT, month=INT)
 BY_MONTH = ("year", "month")
 BY_YEAR_AND_ARTIST = ("year", "artist_id")
 
+_NAME_BYTES = 255
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as %XX in a folder's name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
 
 def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder: str) -> Report:
-    """Replace ``songs``, ``artists``, ``users``, ``time`` and ``songplays`` in the output folder."""
-    spark = log_lines.sparkSession
-    events, songs = parse_delivery(log_lines, song_files)
-    catalog, plays = songs.accepted, music.filter_plays(events.accepted)
+    """Replace ``songs``, ``artists``, ``users``, ``time`` and ``songplays`` in the output folder.
+
+    No folder can be named after an artist id that is empty, holds a NUL or is too long for a file name. Only if
+    there are such ``unfiled_songs`` does ``songs`` get a column ``unfiled_artist_id``, which holds their ids.
+    """
+    spark, accepted = log_lines.sparkSession, F.col("rejection").isNull()
+
+    def parse(parsed: DataFrame, special: Column) -> tuple[DataFrame, int, int, int]:
+        stored = materialize(parsed)
+        return stored, *stored.agg(F.count_if(accepted), F.count_if(~accepted), F.count_if(accepted & special)).first()
+
+    (events, n_events, bad_events, n_plays), (songs, n_songs, bad_songs, unfiled) = run_together(
+        spark,
+        lambda: parse(parse_log_lines(log_lines), music.is_play()),
+        lambda: parse(parse_song_files(song_files), _cannot_be_filed()),
+    )
+    catalog, plays = split_records(songs).accepted, music.filter_plays(split_records(events).accepted)
 
     def write_songs() -> None:
-        rows = spread(_with_folder_names(music.distinct_songs(catalog, require_id=False)), BY_YEAR_AND_ARTIST)
-        write_parquet(rows, f"{output_folder}/songs", BY_YEAR_AND_ARTIST)
+        rows = music.distinct_songs(catalog, require_id=False)
+        if unfiled:
+            rows = rows.withColumn("unfiled_artist_id", F.when(_cannot_be_filed(), F.col("artist_id")))
+            rows = rows.withColumn("artist_id", F.nullif("artist_id", "unfiled_artist_id"))
+        write_parquet(spread(rows, BY_YEAR_AND_ARTIST), f"{output_folder}/songs", BY_YEAR_AND_ARTIST)
 
     def write_songplays() -> None:
         fact = music.fact_plays_by_title(plays, catalog)
         dated = fact.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
-        keyed = unique_key(in_ranges(dated.select(LAKE_SONGPLAYS.names[1:]), ["start_time"]), "songplay_id")
+        keyed = unique_key(by_hour(dated.select(LAKE_SONGPLAYS.names[1:]), "start_time"), "songplay_id")
         write_parquet(keyed.select(LAKE_SONGPLAYS.names), f"{output_folder}/songplays", BY_MONTH)
 
     run_together(
@@ -45,15 +67,15 @@ def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder:
         lambda: write_parquet(music.distinct_users(plays, require_id=False), f"{output_folder}/users"),
         lambda: write_partitioned(music.distinct_times(plays, Weekdays.SUNDAY_1), f"{output_folder}/time", BY_MONTH),
     )
-    rejected = events.rejected.unionByName(songs.rejected)
-    return report("music lake", songs=catalog, events=events.accepted, plays=plays, rejected_lines=rejected)
+    release(events, songs)
+    figures = {"songs": n_songs, "events": n_events, "plays": n_plays, "rejected_lines": bad_events + bad_songs}
+    return report("music lake", **figures, unfiled_songs=unfiled)
 
 
-def _with_folder_names(songs: DataFrame) -> DataFrame:
-    """An artist id that cannot name a folder goes to the null folder and is kept in ``unfiled_artist_id``."""
+def _cannot_be_filed() -> Column:
     artist_id = F.col("artist_id")
-    fits = artist_id.rlike(r"\A[\w.-]{1,200}\z")
-    return songs.withColumns({"artist_id": F.when(fits, artist_id), "unfiled_artist_id": F.when(~fits, artist_id)})
+    name_bytes = len("artist_id=") + F.octet_length(artist_id) + 2 * F.regexp_count(artist_id, F.lit(_ESCAPED))
+    return artist_id.isin("", _NULL_FOLDER) | artist_id.contains("\0") | (name_bytes > _NAME_BYTES)
 
 
 def build_music_lake_from_files(spark: SparkSession, input_folder: str, output_folder: str) -> Report:

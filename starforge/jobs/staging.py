@@ -19,7 +19,7 @@ from starforge.sources.files import scan_binaries, split_lines
 from starforge.sources.json_records import parse_records, split_records
 from starforge.sources.music import EVENT_PATHS, both_datasets, parse_log_lines, parse_song_files
 from starforge.sources.sas import decode_sas7bdat_files, decode_transport_files
-from starforge.storage import cached, materialize
+from starforge.storage import cached, materialize, release
 
 STAGING_EVENTS = TableSpec("staging_events", EVENT)
 STAGING_SONGS = TableSpec("staging_songs", SONG_RECORD)
@@ -44,10 +44,14 @@ def stage_json(lines: DataFrame, database: Database, table: TableSpec, paths: Se
     """
     record = StructType([field for field in table.schema if field.name not in lines.columns])
     database.create(table, rejects_of(table))
-    with cached(parse_records(lines, record, paths)) as parsed:
-        accepted, rejected = split_records(parsed)
-        database.replace(table, accepted.select(table.schema.names))
-        database.replace(rejects_of(table), rejected)
+    parsed = materialize(parse_records(lines, record, paths))
+    accepted, rejected = split_records(parsed)
+    run_together(
+        database.spark,
+        lambda: database.replace(table, accepted.select(table.schema.names)),
+        lambda: database.replace(rejects_of(table), rejected),
+    )
+    release(parsed)
 
 
 def stage_music(log_lines: DataFrame, song_files: DataFrame, database: Database) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from starforge import schemas
 from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
 from starforge.jobs.staging import STAGING_EVENTS, STAGING_SONGS, rejects_of, stage_music
-from starforge.operators.keys import next_key, sequence_key
+from starforge.operators.keys import sequence_key
 from starforge.plans import music
 from starforge.session import run_together
 from starforge.sinks.catalog import Database, TableSpec
@@ -42,7 +42,8 @@ def load_music_warehouse(log_lines: DataFrame, song_files: DataFrame, database:
 
     def load_fact_and_time() -> DataFrame:
         rows = music.fact_plays_matched(plays.accepted, catalog).select(SONGPLAYS.schema.names[1:])
-        fact = sequence_key(rows, "songplay_id", start=next_key(database.read(SONGPLAYS), "songplay_id", start=0))
+        # Keys have no gaps, so the next is the row count, which the files' footers give.
+        fact = sequence_key(rows, "songplay_id", start=database.read(SONGPLAYS).count())
         run_together(
             database.spark,
             lambda: database.append(SONGPLAYS, fact.select(SONGPLAYS.schema.names)),

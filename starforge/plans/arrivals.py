@@ -43,7 +43,7 @@ FACT_NAMES = {
 
 
 class ArrivalsStar(NamedTuple):
-    """The fact, a stored copy of its key columns that is cheap to check, and its three dimensions."""
+    """The fact, its ``fact_rows`` counted by key, which are cheap to check, and its three dimensions."""
 
     fact: DataFrame
     fact_keys: DataFrame
@@ -99,9 +99,10 @@ def dim_port(entries: DataFrame) -> DataFrame:
 def model_arrivals(arrivals: DataFrame, ports: DataFrame) -> ArrivalsStar:
     """The star of clean arrivals and port entries. Ids are fixed here, so the fact and its dimensions agree.
 
-    Only three columns are cleaned now. The wide rows cost nothing until the fact is written.
+    Dimensions and checks come from one small count. Materialize ``arrivals`` if the fact is to be written too.
     """
-    keys = materialize(arrivals.select("cicid", "arrdate", "visatype"))
+    some_id = F.when(F.count("cicid") == F.count("*"), F.min("cicid")).alias("cicid")
+    keys = materialize(arrivals.groupBy("arrdate", "visatype").agg(some_id, F.count("*").alias("fact_rows")))
     dates, visa_types = run_together(arrivals.sparkSession, lambda: dim_arrival_date(keys), lambda: dim_visa_type(keys))
     fact, fact_keys = fact_arrivals(arrivals, visa_types), fact_arrivals(keys, visa_types)
     return ArrivalsStar(fact, fact_keys, dates, visa_types, dim_port(ports))

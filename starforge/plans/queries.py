@@ -127,5 +127,5 @@ def visa_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals fact with every raw column, sparse or not, and visa ids in alphabetical order."""
-    clean = arrivals.clean_arrivals(read_table(spark, data_dir, "arrivals"))
+    clean = materialize(arrivals.clean_arrivals(read_table(spark, data_dir, "arrivals")))
     return arrivals.fact_arrivals(clean, arrivals.dim_visa_type(clean))

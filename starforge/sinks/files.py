@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,12 @@ def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     return in_ranges(frame, by, shuffle_partitions(frame.sparkSession))
 
 
+def by_hour(frame: DataFrame, time: str) -> DataFrame:
+    """Deal rows out by their hour, which needs no sample. A busy hour is shared by the tasks that read it."""
+    moment = column(time)
+    return frame.repartition(F.to_date(moment), F.hour(moment), F.spark_partition_id())
+
+
 def write_parquet(frame: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``, with a folder per value of ``by``. Rows stay in their tasks."""
     frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(by))
@@ -61,9 +67,9 @@ def replace_partitions(frame: DataFrame, path: str, by: Sequence[str]) -> None:
     frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(by))
 
 
-def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, int]) -> None:
+def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, object]) -> None:
     """Leave one partition without rows, which :func:`replace_partitions` cannot do."""
-    folder = "/".join(f"{name}={value:d}" for name, value in partition.items())
+    folder = "/".join(f"{name}={value}" for name, value in partition.items())
     write_parquet(local_frame(spark, [], schema).drop(*partition), f"{path}/{folder}")
 
 

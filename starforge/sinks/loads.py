@@ -7,7 +7,7 @@ so a retry or a replayed stream batch is harmless. A table has one writer at a t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,12 +20,15 @@ from starforge.sinks.files import write_parquet
 _MARKER = "_FINISHED"
 
 
-class _LoadedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+class LoadedTable:
+    """The loads in one folder, each with subfolders by the values of ``folders_by``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, *folders_by: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
+        self.folders_by = folders_by
+        self.partition_by = folders_by[0] if folders_by else None
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the finished loads, ascending; only those below ``before`` if it is given."""
@@ -46,18 +49,21 @@ class _LoadedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, load: int | None, partitions: Iterable[object] = ()) -> int:
+    def _write(
+        self, rows: DataFrame, load: int | None, partitions: Iterable[object] = (), marks: Iterable[str] = ()
+    ) -> int:
         load = self.next_load() if load is None else load
         folder = self._folder(load)
         typed = conform(rows.select(self.schema.names), self.schema)
-        write_parquet(typed, folder, [self.partition_by] if self.partition_by else [])
+        write_parquet(typed, folder, self.folders_by)
         for value in partitions:
             storage.make_folder(self.spark, f"{folder}/{self.partition_by}={value}")
-        storage.touch(self.spark, f"{folder}/{_MARKER}")
+        for mark in (*marks, _MARKER):
+            storage.touch(self.spark, f"{folder}/{mark}")
         return load
 
 
-class AppendedTable(_LoadedTable):
+class AppendedTable(LoadedTable):
     """A table to which each load adds rows: all of them or none."""
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -69,7 +75,7 @@ class AppendedTable(_LoadedTable):
         return self._read([self._folder(self._write(rows, load))])
 
 
-class SnapshotTable(_LoadedTable):
+class SnapshotTable(LoadedTable):
     """A table of which each load is a whole new version; meant for dimensions and summaries.
 
     Of the versions that this object wrote it keeps the last two, one for readers in progress and for
@@ -93,7 +99,7 @@ class SnapshotTable(_LoadedTable):
             self._own_loads.remove(superseded)
 
 
-class PatchedTable(_LoadedTable):
+class PatchedTable(LoadedTable):
     """A large table of which each load replaces a few partitions, all at once.
 
     Partition values are non-null dates or whole numbers. Each is read from the last load that has it.
@@ -109,9 +115,10 @@ class PatchedTable(_LoadedTable):
         by_age = sorted((finished[name], folder) for folder in folders if (name := folder.split("/")[-2]) in finished)
         return {folder.rpartition("=")[2]: folder for _, folder in by_age}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it stood before the given load."""
-        return self._read(list(self.partitions(before).values()))
+    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The table now, or as it stood before the given load; ``only`` some partitions, by their values as text."""
+        folders = self.partitions(before)
+        return self._read([folder for value, folder in folders.items() if only is None or value in only])
 
     def patch(self, rows: DataFrame, replacing: Iterable[object] = (), load: int | None = None) -> None:
         """Replace the partitions in which ``rows`` lie, and empty any other that is named in ``replacing``."""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.functions.times import Weekdays
+from starforge.operators.joins import has_hot_keys
 from starforge.plans import music
-from starforge.schemas import LONG, schema_of
+from starforge.schemas import DATE, LONG, schema_of
 from starforge.session import run_together
-from starforge.sinks.loads import AppendedTable, SnapshotTable
+from starforge.sinks.files import gather
+from starforge.sinks.loads import AppendedTable, PatchedTable, SnapshotTable
 from starforge.sources.files import scan_texts, stream_lines
 from starforge.sources.json_records import split_records
 from starforge.sources.music import parse_log_lines, parse_song_files
@@ -29,19 +31,18 @@ class StreamedStar:
         self.spark = spark
         self.folder = folder
         self.songplays = AppendedTable(spark, f"{folder}/songplays", STREAMED_SONGPLAYS)
-        self.time = AppendedTable(spark, f"{folder}/time", schemas.TIME)
+        self.time = PatchedTable(spark, f"{folder}/time", schema_of(schemas.TIME, start_month=DATE), "start_month")
         self.users = SnapshotTable(spark, f"{folder}/users", CURRENT_USERS)
         self.rejected_plays = AppendedTable(spark, f"{folder}/rejected_plays", schemas.REJECTED_EVENT)
         self.rejected_lines = AppendedTable(spark, f"{folder}/rejected_lines", schemas.REJECTED_LINE)
 
-    def load(self, events: DataFrame, catalog: DataFrame, batch: int) -> None:
-        """Store one batch of events. Loading the same batch number again replaces it."""
+    def load(self, events: DataFrame, catalog: DataFrame, hot_catalog: bool, batch: int) -> None:
+        """Store one batch of events, which should be cached. Loading the same batch number again replaces it."""
         plays, rejected = music.hashable_plays(events)
 
         def load_fact_and_time() -> None:
-            seconds = self.songplays.append(music.fact_plays_hashed(plays, catalog), batch).select("start_time")
-            times = music.time_rows(seconds.distinct(), Weekdays.SUNDAY_0)
-            self.time.append(music.new_times(times, self.time.read(before=batch)), batch)
+            fact = self.songplays.append(music.fact_plays_hashed(plays, catalog, hot_catalog), batch)
+            self._add_times(fact.select("start_time"), batch)
 
         run_together(
             self.spark,
@@ -50,21 +51,36 @@ class StreamedStar:
             lambda: self.rejected_plays.append(rejected, batch),
         )
 
+    def _add_times(self, seconds: DataFrame, batch: int) -> None:
+        """Rewrite the months that a batch touches. Each has at most a row per second, however long the stream ran."""
+        month = F.trunc(F.to_date("start_time"), "month")
+        months = {name for (name,) in seconds.select(month.cast("string")).distinct().collect()}
+        every = seconds.union(self.time.read(batch, months).select("start_time")).distinct()
+        times = music.time_rows(every, Weekdays.SUNDAY_0).withColumn("start_month", month)
+        self.time.patch(gather(times, ["start_month"]), load=batch)
+
 
 def ingest_events(events: DataFrame, catalog: DataFrame, star: StreamedStar) -> None:
     """Load all waiting events of a typed stream, matching their plays to a static catalog."""
-    drain(music.filter_plays(events), star.folder, lambda rows, batch: star.load(rows, catalog, batch))
+    hot_catalog = has_hot_keys(catalog, music.Match.ROUNDED.keys())
+
+    def load(plays: DataFrame, batch: int) -> None:
+        with cached(plays):
+            star.load(plays, catalog, hot_catalog, batch)
+
+    drain(music.filter_plays(events), star.folder, load)
 
 
 def ingest_events_from_files(spark: SparkSession, song_folder: str, log_folder: str, star_folder: str) -> None:
     """Load the JSON log files that no earlier run has loaded, then stop."""
     star = StreamedStar(spark, star_folder)
     catalog = materialize(split_records(parse_song_files(scan_texts(spark, song_folder, name="*.json"))).accepted)
+    hot_catalog = has_hot_keys(catalog, music.Match.ROUNDED.keys())
 
     def load(parsed: DataFrame, batch: int) -> None:
         with cached(parsed):
             events, rejected = split_records(parsed)
             star.rejected_lines.append(rejected, batch)
-            star.load(events.withColumn(LOAD_ORDER, F.lit(None).cast(LONG)), catalog, batch)
+            star.load(events.withColumn(LOAD_ORDER, F.lit(None).cast(LONG)), catalog, hot_catalog, batch)
 
     drain(parse_log_lines(stream_lines(spark, log_folder, "*.json")), star_folder, load)
