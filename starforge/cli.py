@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import (
     arrival_months,
@@ -20,28 +20,28 @@ from starforge.jobs import (
     hourly,
     lake,
     listening,
+    play_archive,
+    quarantine,
     staging,
     star_merge,
     steps,
     warehouse,
 )
 from starforge.operators.checks import CheckFailed
+from starforge.plans.listening import LOOKUP_TABLES
 from starforge.quality.arrivals import MIN_ARRIVALS
 from starforge.registry import QUERIES
 from starforge.session import build_session
+from starforge.sinks.compaction import TARGET_BYTES
 from starforge.sinks.files import write_parquet
 from starforge.streaming import ingest
 
 log = logging.getLogger(__name__)
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a query over a folder of landed tables, and show its first rows or write all of them as Parquet."""
-    result = QUERIES[name](spark, data_dir)
-    if output:
-        write_parquet(result, output)
-    else:
-        result.show()
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a query over a folder of landed tables."""
+    return QUERIES[name](spark, data_dir)
 
 
 def _month(text: str) -> tuple[int, int]:
@@ -72,6 +72,11 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    def report(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
+        added = command(name, job, *paths)
+        added.add_argument("--output", help="write all rows there as Parquet, instead of showing the first")
+        return added
+
     command("music-lake", lake.build_music_lake_from_files, "input_folder", "output_folder")
     command("music-reset", warehouse.reset_music_database, "database").add_argument("--location")
     command("music-warehouse", warehouse.load_music_warehouse_from_files, "input_folder", "database")
@@ -93,7 +98,26 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("music-export", export.export_dimensions_from_files, "song_folder")
     job.add_argument("connection", type=_json_file, help="a JSON file with url, user, password and other JDBC options")
 
-    command("listening", listening.build_listening_tables_from_files, "input_folder", "extract_path", "database")
+    report("music-report", star_merge.report_on_music_star, "star_folder").add_argument("--top", type=int)
+
+    job = command("music-compact", play_archive.compact_archive, "archive_path")
+    job.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+
+    for job in (
+        command("logs-stage", quarantine.stage_logs_from_files, "log_folder", "staging_folder"),
+        command("logs-replay", quarantine.replay_quarantine, "staging_folder"),
+    ):
+        job.add_argument("--zero-fractions", action="store_true", help="accept integers written like 12.0")
+
+    job = command("listening", listening.build_listening_tables_from_files, "input_folder", "extract_path", "database")
+    job.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    report("listening-read", listening.read_multiline_exports, "input_folder")
+
+    job = report("listening-find", listening.look_up, "database")
+    job.add_argument("table", choices=[table.name for table in LOOKUP_TABLES])
+    request = job.add_mutually_exclusive_group(required=True)
+    request.add_argument("--key", nargs="+", default=(), metavar="VALUE")
+    request.add_argument("--keys-path")
 
     job = command("arrivals-convert", staging.convert_arrivals_from_files, "input_folder", "output_folder")
     job.add_argument("--file-format", choices=["xpt", "sas7bdat"], default="xpt")
@@ -108,6 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("demographics", arrivals.build_demographics_dimension_from_files, "demographics_path", "star_folder")
     job.add_argument("--lenient", dest="strict", action="store_false", help="write even if a check fails")
 
+    job = report("arrivals-report", arrivals.report_on_arrivals_star, "star_folder")
+    job.add_argument("--totals", action="store_true", help="one row per state")
+
     job = command("arrivals-months", arrival_months.refresh_arrival_months_from_files, "arrivals_path", "star_folder")
     job.add_argument("--months", type=_month, nargs="+", metavar="YYYY-MM", help="by default all that were delivered")
 
@@ -121,10 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("checks", type=_json_file, help='a JSON file such as {"name": ["SELECT ...", 0]}')
     job.add_argument("--lenient", dest="strict", action="store_false", help="run all checks and only warn")
 
-    job = command("query", run_query)
+    job = report("query", run_query)
     job.add_argument("name", choices=QUERIES, metavar="name")
     job.add_argument("data_dir")
-    job.add_argument("--output")
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "queries:\n" + "\n".join(f"  {name:<30} {_summary(query)}" for name, query in QUERIES.items())
     return parser
@@ -133,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a check failed the run."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    job, output = arguments.pop("job"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starforge").setLevel(logging.INFO)
     # Catalog tables must outlive the process, which those of Spark's default catalog do not.
@@ -144,4 +170,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         log.error("%s", failure)
         return 1
+    if output:
+        write_parquet(outcome, output)
+    elif isinstance(outcome, DataFrame):
+        outcome.show()
     return int(isinstance(outcome, hourly.HourlyRun) and outcome.status == "failed")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge import schemas
 from starforge.jobs.report import Report, report
 from starforge.operators.checks import expect_coverage, expect_not_null, run_checks
 from starforge.operators.cleaning import blank_columns, conform
-from starforge.operators.profile import measure_sparsity
+from starforge.operators.profile import SPARSE_SHARE, measure_sparsity
 from starforge.plans.arrivals import FACT_NAMES, clean_arrivals, model_arrivals, trim_ports
 from starforge.plans.demographics import EXTRACT_HEADERS, clean_demographics, dim_demographics
 from starforge.quality.arrivals import MIN_ARRIVALS, size_check, star_checks
+from starforge.reports import arrivals_star
 from starforge.schemas import ARRIVAL_FACT, CHECK_RESULT, CITY_DEMOGRAPHICS, schema_of
 from starforge.session import local_frame, run_together
-from starforge.sinks.files import read_parquet, spread, write_parquet, write_partitioned
+from starforge.sinks.files import read_parquet, spread, write_parquet
 from starforge.sources.delimited import scan_csv_text
 from starforge.sources.files import scan_parquet
 from starforge.sources.tables import LOAD_ORDER
+from starforge.storage import materialize, release
 
 FACT = "fact_immigration"
 DATES = "dim_arr_date"
@@ -35,48 +41,61 @@ def write_arrival_dates(dates: DataFrame, path: str) -> None:
 
 
 def build_arrivals_star(
-    raw: DataFrame, ports: DataFrame, output_folder: str, min_rows: int = MIN_ARRIVALS, strict: bool = True
+    raw: DataFrame,
+    ports: DataFrame,
+    output_folder: str,
+    min_rows: int = MIN_ARRIVALS,
+    strict: bool = True,
+    sparse_share: Fraction = SPARSE_SHARE,
 ) -> Report:
     """Replace the fact and its date, visa type and port dimensions.
 
     In strict mode a failed check raises and nothing is written; otherwise it is only recorded, in
-    table ``checks``. A sparse column is left out of the fact, or emptied if it is a declared one.
+    table ``checks``. A column that is missing in more than ``sparse_share`` of the rows is left out of the
+    fact, or emptied if it is a declared one.
     """
     spark = raw.sparkSession
-    results = run_checks([size_check(raw, min_rows)], strict)
-    rows_before, sparse = measure_sparsity(raw.drop(LOAD_ORDER))
-    clean = clean_arrivals(raw)
+    rows_before, sparse = measure_sparsity(raw.drop(LOAD_ORDER), sparse_share)
+    results = run_checks([size_check(raw, min_rows, rows_before)], strict)
     undeclared = [name for name in sparse if name not in FACT_NAMES and name not in ARRIVAL_FACT.names]
-    star = model_arrivals(blank_columns(clean, sparse).drop(*undeclared), ports)
+    clean = materialize(blank_columns(clean_arrivals(raw), sparse).drop(*undeclared))
+    star = model_arrivals(clean, ports)
     results += run_checks(star_checks(star, ports), strict)
 
-    run_together(
+    rows_after, *_ = run_together(
         spark,
-        lambda: write_partitioned(star.fact, f"{output_folder}/{FACT}", BY_DELIVERY),
+        lambda: star.fact_keys.agg(F.sum("fact_rows")).first()[0] or 0,
+        lambda: write_parquet(star.fact, f"{output_folder}/{FACT}", BY_DELIVERY),
         lambda: write_arrival_dates(star.dates, f"{output_folder}/{DATES}"),
         lambda: write_parquet(star.visa_types, f"{output_folder}/{VISA_TYPES}"),
         lambda: write_parquet(star.ports, f"{output_folder}/{PORTS}"),
         lambda: write_parquet(local_frame(spark, results, CHECK_RESULT), f"{output_folder}/{CHECKS}"),
     )
+    release(clean)
+    columns = len(raw.drop(LOAD_ORDER).columns)
     return report(
         "arrivals star",
         rows_before=rows_before,
-        rows_after=star.fact_keys,
-        columns_before=len(clean.columns),
-        columns_after=len(clean.columns) - len(sparse),
+        rows_after=rows_after,
+        columns_before=columns,
+        columns_after=columns - len(sparse),
         failed_checks=sum(not result.passed for result in results),
     )
 
 
 def build_demographics_dimension(
-    raw: DataFrame, arrival_states: DataFrame, output_folder: str, strict: bool = True
+    raw: DataFrame,
+    arrival_states: DataFrame,
+    output_folder: str,
+    strict: bool = True,
+    sparse_share: Fraction = SPARSE_SHARE,
 ) -> Report:
     """Replace the demographics dimension. In strict mode a null state code raises and nothing is written.
 
     States in column ``state`` of ``arrival_states`` that the dimension lacks only cause a warning,
     since travellers are known to give invalid ones.
     """
-    rows_before, sparse = measure_sparsity(raw.drop(LOAD_ORDER))
+    rows_before, sparse = measure_sparsity(raw.drop(LOAD_ORDER), sparse_share)
     dimension = dim_demographics(clean_demographics(raw, sparse))
     run_checks([expect_not_null("state_code_null", dimension, "state_code")], strict)
     (coverage,), _ = run_together(
@@ -127,3 +146,17 @@ def build_demographics_dimension_from_files(
     """Add the demographics dimension, from semicolon CSV, to a written arrivals star."""
     states = read_parquet(spark, f"{star_folder}/{FACT}", ARRIVAL_FACT).select("state")
     return build_demographics_dimension(scan_demographics(spark, demographics_path), states, star_folder, strict)
+
+
+def report_on_arrivals_star(spark: SparkSession, star_folder: str, totals: bool = False) -> DataFrame:
+    """Report arrivals by state, month and visa type, or each state's ``totals``, from a star stored earlier."""
+    layouts = {
+        FACT: ARRIVAL_FACT,
+        DATES: schemas.ARRIVAL_DATES,
+        VISA_TYPES: schemas.VISA_TYPES,
+        PORTS: schemas.PORTS,
+        DEMOGRAPHICS: schema_of(schemas.DEMOGRAPHICS, is_city_row=schemas.BOOLEAN),
+    }
+    tables = [read_parquet(spark, f"{star_folder}/{name}", schema) for name, schema in layouts.items()]
+    star = arrivals_star.StoredArrivals(*tables)
+    return arrivals_star.state_totals(star) if totals else arrivals_star.monthly_states(star)

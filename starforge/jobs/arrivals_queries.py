@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,25 @@ def arrivals_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_lookup(fact, visa_types, ["visa_type_id"], ["visa_type"])
 
 
+def _stored_star(spark: SparkSession, data_dir: str) -> str:
+    raw, port_lines, census = read_tables(spark, data_dir, "arrivals", "port_lines", "city_demographics")
+    folder, keep_all = scratch_folder(spark, "arrivals"), {"strict": False, "sparse_share": Fraction(1)}
+    arrivals.build_arrivals_star(raw, port_entries(port_lines), folder, **keep_all)
+    fact = read_parquet(spark, f"{folder}/{arrivals.FACT}", schemas.ARRIVAL_FACT)
+    arrivals.build_demographics_dimension(census, fact, folder, **keep_all)
+    return folder
+
+
+def arrivals_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star and its demographics, and report from them alone arrivals by state, month and visa type."""
+    return arrivals.report_on_arrivals_star(spark, _stored_star(spark, data_dir))
+
+
+def arrivals_star_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star and its demographics, and report from them alone each state's arrivals and measures."""
+    return arrivals.report_on_arrivals_star(spark, _stored_star(spark, data_dir), totals=True)
+
+
 def arrival_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the days on which someone arrived, with their calendar parts."""
     path = scratch_folder(spark, "dates")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.jobs.report import Report, report
 from starforge.plans.listening import EXTRACT, LOOKUP_TABLES, LookupTable, listening_extract, parse_exports
 from starforge.session import run_together
 from starforge.sinks.catalog import Database
 from starforge.sinks.files import write_csv_quoted
+from starforge.sources.csv_records import scan_csv_records
 from starforge.sources.delimited import scan_csv_shards
+from starforge.sources.tables import LOAD_ORDER
 from starforge.storage import materialize
 
 
@@ -36,8 +40,36 @@ def build_listening_tables(records: DataFrame, extract_path: str, database: Data
     return figures
 
 
+def _multiline_records(spark: SparkSession, folder: str, name: str = "*.csv") -> DataFrame:
+    return scan_csv_records(spark, folder, name).withColumn(LOAD_ORDER, F.struct("source_file", "record_no"))
+
+
+def read_multiline_exports(spark: SparkSession, input_folder: str, name: str = "*.csv") -> DataFrame:
+    """Read CSV exports whose quoted fields may hold line breaks, numbering each file's records.
+
+    Broken records keep their numbers but are only counted, not returned.
+    """
+    parsed = materialize(parse_exports(_multiline_records(spark, input_folder, name)))
+    report("exports", read=parsed, rejected=parsed.where(F.col("defect").isNotNull()))
+    return parsed.where(F.col("defect").isNull()).select(f"{LOAD_ORDER}.*", *EXTRACT.names)
+
+
 def build_listening_tables_from_files(
-    spark: SparkSession, input_folder: str, extract_path: str, database: str
+    spark: SparkSession, input_folder: str, extract_path: str, database: str, multiline: bool = False
 ) -> Report:
     """Build the listening extract and the lookup tables from a folder of UTF-8 CSV files with headers."""
-    return build_listening_tables(scan_csv_shards(spark, input_folder), extract_path, Database(spark, database))
+    records = _multiline_records(spark, input_folder) if multiline else scan_csv_shards(spark, input_folder)
+    return build_listening_tables(records, extract_path, Database(spark, database))
+
+
+def look_up(
+    spark: SparkSession, database: str, table: str, key: Sequence[object] = (), keys_path: str | None = None
+) -> DataFrame:
+    """Answer one ``key``, or a Parquet table of keys, from a lookup table stored earlier.
+
+    A key is the first values of the table's primary key. Only the bucket that can hold it is read.
+    """
+    asked, stored = {known.name: known for known in LOOKUP_TABLES}[table], Database(spark, database)
+    if keys_path:
+        return asked.find_all(stored.scan(asked.spec), spark.read.parquet(keys_path))
+    return asked.find(stored.read(asked.spec), *key)

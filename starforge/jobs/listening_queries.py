@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +79,23 @@ def listening_lookups(
     }
     answers = run_together(spark, *questions.values())
     return union_all(answer.select(F.lit(name).alias("lookup"), "*") for name, answer in zip(questions, answers))
+
+
+def listening_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three lookup tables, and ask each of them about every error event."""
+    parsed = materialize(listening.parse_exports(_records(spark, data_dir), page=listening.PAGE_POSITION))
+    extract, database = listening.listening_extract(parsed).accepted, Database.scratch(spark, "listening")
+    database.create()
+    run_together(spark, *[partial(load_lookup_table, extract, database, table) for table in listening.LOOKUP_TABLES])
+
+    errors = parsed.where(F.col("defect").isNull() & (F.col("page") == "Error"))
+    questions = {
+        "session_item": (SESSION_ITEMS, SESSION_ITEMS.key),
+        "user_session": (USER_SESSIONS, USER_SESSIONS.group_key),
+        "song_listeners": (SONG_LISTENERS, SONG_LISTENERS.group_key),
+    }
+    answers = union_all(
+        table.find_all(database.scan(table.spec), errors.select(*key)).withColumn("lookup", F.lit(name))
+        for name, (table, key) in questions.items()
+    )
+    return answers.select("lookup", *USER_SESSIONS.key, "song", "artist", "length", "first_name", "last_name")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.functions.times import millis_to_timestamp
-from starforge.jobs import backfill, export, hourly, lake, repair, staging, star_merge, warehouse
+from starforge.jobs import backfill, export, hourly, lake, play_archive, repair, staging, star_merge, warehouse
 from starforge.operators.joins import salted_lookup
 from starforge.operators.merge import insert_ignore, union_all
 from starforge.operators.profile import count_rows
@@ -119,6 +119,35 @@ def music_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_lookup(star.songplays.read(), star.users.read(), ["user_id"], [current_level])
 
 
+def _stored_star(spark: SparkSession, data_dir: str) -> str:
+    events, catalog = read_tables(spark, data_dir, "activity_log", "song_catalog")
+    folder = scratch_folder(spark, "star")
+    plays, records = music.attributable_plays(events).accepted, music.identified_records(catalog).accepted
+    star = star_merge.MusicStar(spark, folder)
+    star_merge.merge_records(plays, records, star, play_order=music.EVENT_ORDER, record_order=music.CATALOG_ORDER)
+    return folder
+
+
+def music_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the keyed star, and report from it alone what was played each month and by how many."""
+    return star_merge.report_on_music_star(spark, _stored_star(spark, data_dir))
+
+
+def music_star_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the keyed star, and report from it alone the ten most played songs."""
+    return star_merge.report_on_music_star(spark, _stored_star(spark, data_dir), top=10)
+
+
+def songplays_compaction(spark: SparkSession, data_dir: str, first_year: int = 2018) -> DataFrame:
+    """Archive the plays filed under one year and merge their files, do the same with the rest, and return all."""
+    events, path = read_table(spark, data_dir, "activity_log"), scratch_folder(spark, "archive")
+    filed_first = F.col("source_file").startswith(f"{LOG_FOLDER}/{first_year}/")
+    for belongs in filed_first, ~filed_first:
+        play_archive.archive_plays(events.where(belongs), path)
+        play_archive.compact_archive(spark, path)
+    return play_archive.open_archive(spark, path).read()
+
+
 def music_month_backfill(spark: SparkSession, data_dir: str, run_date: date = date(2019, 1, 12)) -> DataFrame:
     """Load the files dated before the run date, backfill the run date's month, and return the whole fact."""
     events, catalog = read_tables(spark, data_dir, "activity_log", "song_catalog")
@@ -187,7 +216,7 @@ def songplays_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     table = replace(warehouse.SONGPLAYS, schema=schema_of(schema_of(load_seq=LONG), schemas.SONGPLAYS[1:]))
     fact = music.fact_plays_matched(music.artist_events(events).accepted, catalog)
     database.create(table)
-    database.append(table, fact.select(table.schema.names))
+    database.append(table, materialize(fact.select(table.schema.names)))
     return database.read(table)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import schemas
@@ -9,6 +11,7 @@ from starforge.functions.times import Weekdays
 from starforge.jobs.report import Report, report
 from starforge.jobs.staging import parse_delivery
 from starforge.plans import music
+from starforge.reports import music_star
 from starforge.session import run_together
 from starforge.sinks.loads import AppendedTable, SnapshotTable
 from starforge.sinks.merges import append_with_keys, insert_new_keys, upsert_into
@@ -28,6 +31,10 @@ class MusicStar:
         self.artists = AppendedTable(spark, f"{folder}/artists", schemas.ARTISTS)
         self.time = AppendedTable(spark, f"{folder}/time", schemas.TIME)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of all five tables, by name."""
+        return {name: table.read() for name, table in vars(self).items()}
+
 
 def merge_music_batch(log_lines: DataFrame, song_files: DataFrame, star: MusicStar, load: int | None = None) -> Report:
     """Fold one delivery into the star.
@@ -38,19 +45,10 @@ def merge_music_batch(log_lines: DataFrame, song_files: DataFrame, star: MusicSt
     """
     if load in star.songplays.loads():
         return {}
-    spark = log_lines.sparkSession
     events, songs = parse_delivery(log_lines, song_files)
     records = music.identified_records(songs.accepted)
     plays = music.attributable_plays(events.accepted)
-    times = music.distinct_times(plays.accepted, Weekdays.MONDAY_0)
-    run_together(
-        spark,
-        lambda: _merge_catalog(records.accepted, star),
-        lambda: star.time.append(music.new_times(times, star.time.read())),
-        lambda: upsert_into(star.users, plays.accepted, ["user_id"], ["level"], PLAY_ORDER),
-    )
-    fact = music.fact_plays_lookup(plays.accepted, music.named_songs(star.songs.read(), star.artists.read()))
-    appended = append_with_keys(star.songplays, fact.select(schemas.SONGPLAYS.names[1:]), "songplay_id", load=load)
+    appended = merge_records(plays.accepted, records.accepted, star, load)
     return report(
         "music merge",
         song_files=song_files.select("source_file"),
@@ -62,10 +60,29 @@ def merge_music_batch(log_lines: DataFrame, song_files: DataFrame, star: MusicSt
     )
 
 
-def _merge_catalog(records: DataFrame, star: MusicStar) -> None:
-    """Artists go first, so that no stored song ever lacks its artist."""
-    insert_new_keys(star.artists, music.artist_records(records), ["artist_id"], RECORD_ORDER)
-    insert_new_keys(star.songs, records, ["song_id"], RECORD_ORDER)
+def merge_records(
+    plays: DataFrame,
+    records: DataFrame,
+    star: MusicStar,
+    load: int | None = None,
+    play_order: Sequence[str] = PLAY_ORDER,
+    record_order: Sequence[str] = RECORD_ORDER,
+) -> DataFrame:
+    """Fold attributable plays and identified catalog records into the star, and return the new fact rows."""
+
+    def merge_catalog() -> None:
+        # Artists go first, so that no stored song ever lacks its artist.
+        insert_new_keys(star.artists, music.artist_records(records), ["artist_id"], record_order)
+        insert_new_keys(star.songs, records, ["song_id"], record_order)
+
+    run_together(
+        plays.sparkSession,
+        merge_catalog,
+        lambda: star.time.append(music.new_times(music.distinct_times(plays, Weekdays.MONDAY_0), star.time.read())),
+        lambda: upsert_into(star.users, plays, ["user_id"], ["level"], play_order),
+    )
+    fact = music.fact_plays_lookup(plays, music.named_songs(star.songs.read(), star.artists.read()))
+    return append_with_keys(star.songplays, fact.select(schemas.SONGPLAYS.names[1:]), "songplay_id", load=load)
 
 
 def merge_music_batch_from_files(
@@ -74,3 +91,9 @@ def merge_music_batch_from_files(
     """Fold the JSON files of two folder trees into an existing or empty keyed star."""
     log_lines, song_files = scan_lines(spark, log_folder, name="*.json"), scan_texts(spark, song_folder, name="*.json")
     return merge_music_batch(log_lines, song_files, MusicStar(spark, star_folder), load)
+
+
+def report_on_music_star(spark: SparkSession, star_folder: str, top: int | None = None) -> DataFrame:
+    """Report each month's songs, or the ``top`` songs of all time, from a keyed star stored earlier."""
+    tables = MusicStar(spark, star_folder).tables()
+    return music_star.top_songs(tables, top) if top else music_star.monthly_songs(tables)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.cleaning import blank_columns
@@ -43,15 +43,22 @@ def clean_demographics(raw: DataFrame, sparse_columns: Sequence[str] = ()) -> Da
     return first_per_city_and_race(raw, sparse_columns).dropna(subset=required)
 
 
+def _with_city_rows(clean: DataFrame) -> DataFrame:
+    first = F.row_number().over(Window.partitionBy("city", "state_code").orderBy(LOAD_ORDER)) == 1
+    return clean.withColumn("is_city_row", first)
+
+
 def dim_demographics(clean: DataFrame) -> DataFrame:
-    """The clean rows with an ``id``."""
-    return sequence_key(clean.select(CITY_DEMOGRAPHICS.names), "id", CITY_RACE).select(DEMOGRAPHICS.names)
+    """The clean rows with an ``id``, and ``is_city_row`` on the first received of each city, which stands for it."""
+    rows = _with_city_rows(clean).select(*CITY_DEMOGRAPHICS.names, "is_city_row")
+    return sequence_key(rows, "id", CITY_RACE).select(*DEMOGRAPHICS.names, "is_city_row")
 
 
-def state_measures(clean: DataFrame) -> DataFrame:
-    """Each state's cities, population, foreign-born and mean household size, counting every city once."""
+def state_measures(rows: DataFrame) -> DataFrame:
+    """Each state's cities, population, foreign-born and mean household size, from clean rows or the dimension."""
     return (
-        dedup_by_key(clean, ["city", "state_code"], [LOAD_ORDER])
+        (rows if "is_city_row" in rows.columns else _with_city_rows(rows))
+        .where("is_city_row")
         .groupBy("state_code")
         .agg(
             F.count("*").alias("cities"),

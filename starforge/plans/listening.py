@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from starforge.functions.numbers import parse_number
 from starforge.operators.balance import use_all_cores
 from starforge.operators.cleaning import Split, require_values
+from starforge.operators.joins import salted_lookup
 from starforge.operators.keys import sequence_key
 from starforge.operators.ranking import dedup_by_key
 from starforge.schemas import FLOAT, INT, LONG, TEXT, schema_of
@@ -22,6 +23,7 @@ from starforge.sources.delimited import field_value, record_defect, split_fields
 from starforge.sources.tables import LOAD_ORDER
 
 EXPORT_FIELDS = 17
+PAGE_POSITION = 10
 
 # The extract's columns, and the position of each in an exported record.
 EXTRACT_POSITIONS = {
@@ -40,10 +42,14 @@ EXTRACT_POSITIONS = {
 EXTRACT = schema_of(**dict.fromkeys(EXTRACT_POSITIONS, TEXT))
 
 
-def parse_exports(records: DataFrame) -> DataFrame:
-    """Each exported record as ``load_seq``, the extract's eleven text columns and its ``defect``, null if whole."""
+def parse_exports(records: DataFrame, **further: int) -> DataFrame:
+    """Each exported record as ``load_seq``, the extract's eleven text columns and its ``defect``, null if whole.
+
+    ``further`` names more fields to keep, by their positions.
+    """
     fields = F.col("fields")
-    columns = [field_value(F.get(fields, position)).alias(name) for name, position in EXTRACT_POSITIONS.items()]
+    positions = EXTRACT_POSITIONS | further
+    columns = [field_value(F.get(fields, position)).alias(name) for name, position in positions.items()]
     defect = record_defect(fields, EXPORT_FIELDS).alias("defect")
     return split_fields(use_all_cores(records)).select(LOAD_ORDER, *columns, defect)
 
@@ -98,6 +104,12 @@ class LookupTable:
             rows = rows.where(F.col(name) == value)
         return sequence_key(rows, "position", [self.row_key])
 
+    def find_all(self, rows: DataFrame, requests: DataFrame) -> DataFrame:
+        """The rows that any request asks for, once each. ``requests`` has some key columns, as text or typed."""
+        texts = requests.select([F.col(name).cast(TEXT) for name in requests.columns])
+        keys = texts.select([self._typed(name).alias(name) for name in texts.columns]).distinct()
+        return salted_lookup(rows, keys, keys.columns, [], "inner")
+
 
 SESSION_ITEMS = LookupTable(
     "session_items",

@@ -24,10 +24,10 @@ def _arrivals() -> Column:
     return F.count("*").alias("arrivals")
 
 
-def arrivals_by_state(arrivals: DataFrame, demographics: DataFrame) -> DataFrame:
+def arrivals_by_state(arrivals: DataFrame, demographics: DataFrame, state: str = "i94addr") -> DataFrame:
     """Each covered state's arrivals beside its census measures. Both sides are reduced to states before they meet."""
-    counts = arrivals.groupBy("i94addr").agg(_arrivals())
-    states = lookup(state_measures(demographics), counts, [("state_code", "i94addr")], ["arrivals"])
+    counts = arrivals.groupBy(state).agg(_arrivals())
+    states = lookup(state_measures(demographics), counts, [("state_code", state)], ["arrivals"])
     states = states.fillna(0, ["arrivals"])
     return states.withColumn("arrivals_per_1000", F.try_divide(F.col("arrivals") * 1000.0, "total_population"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.arrivals import clean_arrivals, port_entries
 from starforge.plans.demographics import clean_demographics
-from starforge.reports import arrivals, audience, catalog, charts, sessions
+from starforge.reports import arrivals, audience, catalog, charts, presence, sessions
 from starforge.sinks.files import read_parquet, write_partitioned
 from starforge.sources.labels import parse_code_labels
 from starforge.sources.tables import read_table, read_tables
@@ -141,3 +141,8 @@ def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of the stay for each port."""
     return arrivals.stay_quantiles(_arrivals(spark, data_dir))
+
+
+def daily_visitors_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many travellers are staying in each state on each day."""
+    return presence.daily_visitors_present(clean_arrivals(read_table(spark, data_dir, "arrivals")))

@@ -58,7 +58,10 @@ def test_star_and_demographics_from_raw_files(spark, star_command, tmp_path, cap
     assert_same_rows(fact.select("id", "state", "visa_type"), [(1.0, "AA", "B1"), (2.0, "ZZ", "B2"), (3.0, "AA", "B1")])
     assert "occup" not in fact.columns
     assert_same_rows(table("star/dim_port_code"), [("047", "Zero", "AA"), ("XY", '"Short', None)])
-    assert_same_rows(table("star/dim_demographic"), [("Ash", "A land", 30.5, 1, 2, 3, None, 5, 2.5, "AA", "R1", 6, 1)])
+    ash = ("Ash", "A land", 30.5, 1, 2, 3, None, 5, 2.5, "AA", "R1", 6, 1, True)
+    assert_same_rows(table("star/dim_demographic"), [ash])
+    assert main(["arrivals-report", str(tmp_path / "star"), "--totals", "--output", str(tmp_path / "totals")]) == 0
+    assert_same_rows(table("totals").select("state_code", "cities", "total_population"), [("AA", 1, 3)])
     assert (tmp_path / "star/fact_immigration/year=2016.0/month=5.0").is_dir()
     assert (tmp_path / "star/dim_arr_date/arr_year=2016/arr_month=4/arr_week=13").is_dir()
     assert "rows_before=5, rows_after=3, columns_before=29, columns_after=7, failed_checks=0" in caplog.text
@@ -100,3 +103,8 @@ def test_a_redelivery_replaces_its_month_and_keeps_all_ids(spark, tmp_path):
     assert_same_rows(star.visa_types.read(), [("M", 1), ("Z", 2), ("A", 3)])
     assert_same_rows(star.dates.read().select("arrdate", "id"), [(20460.0, 1), (20490.0, 2), (20455.0, 3)])
     assert january and january.items() < data_files(folder).items()
+
+    assert refresh_arrival_months_from_files(spark, deliver("broken", (2.0, None)), str(folder))["loaded"] == 0
+    assert_same_rows(star.read_fact().select("month"), [(1.0,)])
+    assert main(["arrivals-months", deliver("nothing"), str(folder), "--months", "2016-01"]) == 0
+    assert star.read_fact().count() == 0

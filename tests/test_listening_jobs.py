@@ -1,10 +1,13 @@
 """The listening extract and its lookup tables, built from real CSV files of made-up listeners."""
 
+import pyarrow.parquet as pq
+
 from starforge.cli import main
-from starforge.jobs.listening import build_listening_tables_from_files
+from starforge.jobs.listening import build_listening_tables_from_files, look_up
 from starforge.plans import listening
+from starforge.session import local_frame
 from tests.comparing import assert_same_rows
-from tests.raw_files import write_files
+from tests.raw_files import data_files, write_files
 
 
 def record(artist="Ana", item=0, length="1.5", song="Tide", user=10, last_name="Vu"):
@@ -33,3 +36,21 @@ def test_the_last_write_wins_also_after_a_rerun(spark, database, tmp_path):
     playlist = [(1, 'Bo, "Jr."', "Tide", "Al", "Wu"), (2, "Ana", "Tide", "Al", "Vu")]
     assert_same_rows(listening.session_playlist(sessions, 10, 182), playlist)
     assert_same_rows(listening.listeners_of(listeners, "Tide"), [(1, "Al", "Wu"), (2, "Al", "Wu")])
+
+
+def test_stored_tables_answer_many_keys_and_one_key_from_its_bucket_alone(spark, database, tmp_path):
+    records = [record(song=f'"Song,\n{number}"', user=number, item=number) for number in range(40)]
+    folder, output = write_files(tmp_path / "shards", {"1.csv": ["header", *records]}), str(tmp_path / "answer")
+    assert main(["listening", folder, str(tmp_path / "extract"), database.name, "--multiline"]) == 0
+    local_frame(spark, [(3,), (3,), (5,), (99,), (None,)], "user_id long").write.parquet(str(tmp_path / "keys"))
+    found = look_up(spark, database.name, "user_sessions", keys_path=str(tmp_path / "keys"))
+    assert_same_rows(found.select("song"), [("Song,\n3",), ("Song,\n5",)])
+
+    # The other buckets are deliberately corrupted, so the lookup fails if it opens any of them.
+    buckets = data_files(tmp_path / "a database" / "user_sessions")
+    others = [path for path in buckets if 7 not in pq.read_table(path)["user_id"].to_pylist()]
+    for path in others:
+        path.write_bytes(bytes(path.stat().st_size))
+    command = ["listening-find", database.name, "user_sessions", "--key", "7", "182", "--output", output]
+    assert others and main(command) == 0
+    assert_same_rows(spark.read.parquet(output).select("song", "position"), [("Song,\n7", 1)])

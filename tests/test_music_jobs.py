@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 
 from starforge.cli import main
+from starforge.functions.times import Weekdays
 from starforge.jobs import backfill, hourly, repair, star_merge, warehouse
+from starforge.jobs.lake import build_music_lake_from_files
 from starforge.jobs.staging import STAGING_EVENTS, rejects_of
 from starforge.operators.checks import expect_foreign_key, expect_unique, run_checks
+from starforge.plans import music
 from starforge.session import local_frame
 from starforge.sinks.files import read_parquet
 from tests.comparing import assert_same_rows
@@ -57,12 +60,32 @@ def test_lake_is_replaced_by_a_second_run(spark, delivery, tmp_path, caplog):
         assert (lake / partition).is_dir()
 
 
-def test_lake_keeps_artist_ids_that_cannot_name_a_folder(spark, tmp_path):
-    ids = ["A1", "", "x" * 300, "a/é", None]
-    files = {"song_data/A/A/A/1.json": [song(artist_id=name) for name in ids], "log_data/2018/11/1.json": play()}
-    assert main(["music-lake", write_files(tmp_path / "raw", files), str(tmp_path / "lake")]) == 0
+@pytest.mark.parametrize("unfiled", [[], ["", "x" * 246, "/" * 82, "\0"]])
+def test_lake_files_every_artist_id_that_can_name_a_folder(spark, tmp_path, unfiled):
+    ids = ["A1", "A 2", "AR&3", "a/b", "a/é=%20", "x" * 245, None]
+    files = {"song_data/A/A/A/1.json": [song(artist_id=name) for name in ids + unfiled], "log_data/1/1/1.json": play()}
+    figures = build_music_lake_from_files(spark, write_files(tmp_path / "raw", files), str(tmp_path / "lake"))
     songs = spark.read.parquet(str(tmp_path / "lake/songs"))
-    assert_same_rows(songs.selectExpr("coalesce(artist_id, unfiled_artist_id)"), [(name,) for name in ids])
+    assert_same_rows(songs.select("artist_id"), [(name,) for name in ids + [None] * len(unfiled)])
+    assert (figures["unfiled_songs"], len(songs.columns)) == (len(unfiled), 5 + bool(unfiled))
+    if unfiled:
+        assert_same_rows(songs.select("unfiled_artist_id").dropna(), [(name,) for name in unfiled])
+
+
+def test_microsecond_times_keep_their_keys_and_impossible_ones_are_set_aside(spark):
+    rows = [("NextSong", ts, 1, 1) for ts in (FRIDAY * 1000, FRIDAY * 1000 + 1000, FRIDAY * 10**6, -(2**63), None)]
+    events = local_frame(spark, rows, "page string, ts long, user_id long, session_id long")
+    plays, rejected = music.hashable_plays(events)
+    assert music.with_hashed_key(plays).select("songplay_id").dropna().distinct().count() == plays.count() == 2
+    assert_same_rows(rejected.select("reason"), [("ts_out_of_range",), ("ts_out_of_range",), ("missing_ts",)])
+    assert_same_rows(music.distinct_times(events, Weekdays.MONDAY_0).select("year"), [(50882,), (50882,)])
+
+
+def test_a_stored_star_is_reported_on_without_its_input(spark, delivery, tmp_path):
+    star, output = str(tmp_path / "star"), str(tmp_path / "report")
+    assert main(["music-merge", f"{delivery}/song_data", f"{delivery}/log_data", star]) == 0
+    assert main(["music-report", star, "--top", "3", "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), [(1, "S1", "Tide", "Ana", 1, 1)])
 
 
 def test_warehouse_appends_until_it_is_reset(database, delivery):

@@ -14,6 +14,7 @@ ROUND_TRIPS = {
     "songplays_clustered_write": "fact_plays_matched",
     "music_stream_ingest": "fact_plays_hashed",
     "songs_database_export": "keyed_songs",
+    "arrivals_star_states": "arrivals_by_state",
 }
 
 # Loads that are free to choose their keys: the statement for the other columns, and the first key if gapless.
@@ -31,6 +32,7 @@ FIXED_ROWS = {
     "staging_length_overflows": 16,
     "cleaning_report": 2,
     "music_null_checks": 5,
+    "sql_value_checks": 8,
     "music_constraint_checks": 7,
     "arrivals_star_checks": 7,
     "match_rule_comparison": 4,
