@@ -1,10 +1,12 @@
 """Properties of the plans that matter only on large, skewed data."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import storage
@@ -37,19 +39,39 @@ def skewed(spark, configure):
     return spark.range(ROWS, numPartitions=16).withColumn("key", key)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, extreme_dir, monkeypatch, name):
-    """The plans are taken from a full run on extreme values, none of which may stop the query."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def plans_by_query(request, spark, extreme_dir):
+    """The plans of each selected query's result and of all that it writes, by any writer or SQL statement."""
+    written, sql = defaultdict(list), SparkSession.sql
+
+    def record(frame):
+        written[spark.sparkContext.getLocalProperty("query")].append(plan_of(frame))
+
+    def recording(write):
+        return lambda writer, *arguments, **options: record(writer._df) or write(writer, *arguments, **options)
+
+    def recording_sql(session, statement, **values):
+        for frame in (value for value in values.values() if isinstance(value, DataFrame)):
+            record(frame)
+        return sql(session, statement, **values)
 
-    def record_and_write(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
+    def run(name):
+        spark.sparkContext.setLocalProperty("query", name)
+        QUERIES[name](spark, extreme_dir).write.format("noop").mode("overwrite").save()
+        return written[name]
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    result = QUERIES[name](spark, extreme_dir)
-    result.write.format("noop").mode("overwrite").save()
-    for plan in [*plans, plan_of(result)]:
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for method in ("parquet", "csv", "text", "json", "jdbc", "save", "insertInto", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        patch.setattr(SparkSession, "sql", recording_sql)
+        return {case.callspec.params["name"]: pool.submit(run, case.callspec.params["name"]) for case in cases}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(plans_by_query, name):
+    """The plans are taken from a full run on extreme values, none of which may stop the query."""
+    for plan in plans_by_query[name].result():
         assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
         assert "MapInArrow" not in plan or name == "arrival_files_decode"
