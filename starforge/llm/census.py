@@ -84,10 +84,10 @@ class Corpus:
 
         # Collecting sets drops copies before the shuffle.
         contents = rows.groupBy(F.pmod(F.xxhash64("text"), F.lit(n_blocks)).alias("block"))
+        contents = contents.agg(F.collect_set("text").cast("array<binary>").alias("texts"))
         members = self.texts.groupBy(F.pmod("text_hash", F.lit(n_blocks)).alias("block"))
-        self._blocks = contents.agg(F.collect_set("text").cast("array<binary>").alias("texts")).join(
-            members.agg(F.sort_array(F.collect_list(F.struct("text_id", "node", "doc_id"))).alias("ids")), "block", "left"
-        )
+        members = members.agg(F.sort_array(F.collect_list(F.struct("text_id", "node", "doc_id"))).alias("ids"))
+        self._blocks = contents.join(members, "block", "left")
 
     def map_blocks(self, work: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block, which it yields as lists of columns."""
@@ -114,7 +114,8 @@ class Corpus:
         answered = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, flags array<tinyint>")
         name = f"answer{len(self._answers)}"
         in_key_order = F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "flags")))["flags"])
-        self._blocks = self._blocks.join(settle(answered.groupBy("block").agg(in_key_order.alias(name))), "block", "left")
+        by_block = settle(answered.groupBy("block").agg(in_key_order.alias(name)))
+        self._blocks = self._blocks.join(by_block, "block", "left")
         self._answers.append(name)
 
 

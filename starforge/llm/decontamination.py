@@ -79,7 +79,8 @@ def _benchmark_join(passages: DataFrame, broadcast_shingles: int) -> _Join:
 def _fingerprinted(spans: DataFrame, weights: DataFrame, join: _Join) -> DataFrame:
     """Turn ``shingles`` into a ``fingerprint`` and ``features``: distinct shingles with weights as their low bits."""
     keys = [name for name in spans.columns if name != "shingles"]
-    weighted = join(spans.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle")), weights, ["shingle"], "left")
+    shingles = spans.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle"))
+    weighted = join(shingles, weights, ["shingle"], "left")
     votes = [f"if(sum(weight * (getbit(shingle, {bit}) * 2 - 1)) > 0, shiftleft(1L, {bit}), 0L)" for bit in range(64)]
     feature = F.col("shingle").bitwiseAND(~_FULL_WEIGHT) + F.col("weight")
     fingerprint = F.aggregate(F.expr(f"array({', '.join(votes)})"), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
@@ -101,7 +102,8 @@ def _windows(texts: DataFrame, needs: DataFrame, width: int, join: _Join) -> Dat
         return F.when(last.isNotNull() & (earliest <= hit), F.sequence(earliest, hit)).otherwise(F.array())
 
     plans = by_size.select("key", "size", F.flatten(F.transform("hits", starts_before)).alias("starts"))
-    plans = plans.where(F.size("starts") > 0).groupBy("key").agg(F.collect_list(F.struct("size", "starts")).alias("plans"))
+    plans = plans.where(F.size("starts") > 0)
+    plans = plans.groupBy("key").agg(F.collect_list(F.struct("size", "starts")).alias("plans"))
 
     def cut(every: Column) -> Column:
         def windows(plan: Column) -> Column:
@@ -120,7 +122,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int, join: _Joi
     slack = radius // _BLOCKS
     flips = [flip for flip in range(1 << _BLOCK_BITS) if flip.bit_count() <= slack]
     index = items.select("passage", "size", F.col("fingerprint").alias("listed"), _blocks())
-    index = index.withColumn("value", F.explode(F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))))
+    neighbours = F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))
+    index = index.withColumn("value", F.explode(neighbours))
     met = join(windows.select("*", _blocks()), index, ["size", "block", "value"], "inner")
     differing = F.col("fingerprint").bitwiseXOR(F.col("listed"))
     met_before = [(F.col("block") > n) & (F.bit_count(_block(differing, n)) <= slack) for n in range(_BLOCKS - 1)]

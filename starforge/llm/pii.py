@@ -181,4 +181,8 @@ def find_personal_data(
     confirmed = F.concat(*[recognizer.spans(whole_text()) for recognizer in recognizers])
     likely = F.filter(confirmed, lambda span: span["score"] >= min_score)
     ordered = in_text_order(likely, [recognizer.kind for recognizer in recognizers])
-    return with_derived(docs, ordered, lambda spans: {"pii_spans": spans, "redacted_text": redact(F.col("text"), spans)})
+
+    def columns(spans: Column) -> dict[str, Column]:
+        return {"pii_spans": spans, "redacted_text": redact(F.col("text"), spans)}
+
+    return with_derived(docs, ordered, columns)

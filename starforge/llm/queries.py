@@ -36,7 +36,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, and how many those were."""
     deduplicated = lines.dedup_lines(_documents(spark, data_dir))
-    return deduplicated.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "kept_text")
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return deduplicated.select("doc_id", "n_lines", n_removed, "kept_text")
 
 
 def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the four commonest kinds, all spans, their scores."""
     found = pii.find_personal_data(_documents(spark, data_dir))
     report = _span_report(F.col("pii_spans"), ["email", "ip", "card", "phone"])
-    return found.select("doc_id", *report, F.array_join(F.col("pii_spans.score").cast("array<string>"), ",").alias("scores"))
+    scores = F.array_join(F.col("pii_spans.score").cast("array<string>"), ",")
+    return found.select("doc_id", *report, scores.alias("scores"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

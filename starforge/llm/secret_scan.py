@@ -42,8 +42,9 @@ class Rule:
     def findings(self, text: Column) -> Column:
         """The rule's spans in a text, each with ``rule_version``, ``kind``, ``start`` and ``end``."""
         names = F.lit(self.version).alias("rule_version"), F.lit(self.kind).alias("kind")
-        confirmed = F.filter(find_matches(text, self.pattern, self.needs), lambda span: span["value"].rlike(self.confirm))
-        return F.transform(confirmed, lambda span: F.struct(*names, *[span[end].alias(end) for end in ("start", "end")]))
+        proposed = find_matches(text, self.pattern, self.needs)
+        confirmed = F.filter(proposed, lambda span: span["value"].rlike(self.confirm))
+        return F.transform(confirmed, lambda span: F.struct(*names, span.start.alias("start"), span.end.alias("end")))
 
 
 RULES = (

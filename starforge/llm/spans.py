@@ -50,7 +50,8 @@ def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:

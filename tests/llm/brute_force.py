@@ -136,3 +136,16 @@ def span_report(text, kinds):
     found = spans(text, kinds)
     listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
     return *(sum(span[0] == kind for span in found) for kind in kinds), sha256(listing)
+
+
+def conversation_digests(rows):
+    """``(conv_id, turns, their digest, trained characters, their digest)`` from ``(conv_id, turn, role, text)``."""
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    result = []
+    for conv_id, turns in conversations.items():
+        listing = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        result.append((conv_id, len(turns), sha256(listing), len(trained), sha256(trained)))
+    return result

@@ -32,7 +32,8 @@ def frame(spark, rows):
 
 
 def table_rows(data_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def words(chance, count, vocabulary=400):

@@ -24,7 +24,8 @@ def test_sample_documents(spark, data_dir):
 @pytest.mark.parametrize(("width", "depth"), [(50, 512), (12, 30), (7, 7)])
 def test_near_copies_periodic_text_and_odd_rows(spark, width, depth):
     periodic = [(500, "a" * 3000), (501, "b" + "a" * 700), (502, "abc" * 400 + "x"), (503, "y" + "bca" * 900)]
-    edge = [(510, "q" + "z" * (width - 1)), (511, "z" * (width - 1)), (512, "q" + "z" * (width - 1)), (513, "z" * width)]
+    almost = "z" * (width - 1)
+    edge = [(510, "q" + almost), (511, almost), (512, "q" + almost), (513, "z" + almost)]
     rows = near_copies(width) + periodic + edge + ODD_ROWS
     cleaned = remove_repeats(frame(spark, rows), width, depth, block_bytes=4000).collect()
     found = [(row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in cleaned]

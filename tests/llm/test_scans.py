@@ -81,7 +81,7 @@ def test_a_scan_that_was_stopped_is_done_again(spark, tmp_path):
 
 
 def test_personal_data_in_random_fragments(spark):
-    pieces = ["a", "_", "@", "b.c", ".", "1.", "25", "0007.", "256", "4111 1111 ", "1111-1111", "+", "+49 ", "(30)", " ", "😀"]
+    pieces = [*"a_@.+ 😀", "b.c", "1.", "25", "0007.", "256", "4111 1111 ", "1111-1111", "+49 ", "(30)"]
     rows = soup(pieces, 1500) + ODD_ROWS + [(2000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1 ٣.1.1.1")]
     assert_same_spans(find_personal_data(frame(spark, rows)).select("doc_id", "pii_spans"), rows, PERSONAL_DATA)
 
