@@ -7,6 +7,8 @@ No rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starforge.llm.mixing import mix_sources
 from starforge.llm.quality import judge_quality
 from starforge.operators.balance import use_all_cores
 from starforge.operators.ranking import dedup_by_key
+from starforge.session import build_session
 from starforge.storage import release, settle
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -77,8 +80,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = use_all_cores(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        before, docs = docs, settle(stage(spark, docs, sf_dir))
-        release(before)
+    (_, first), *others = STAGES
+    docs, stored = first(spark, use_all_cores(read_table(spark, sf_dir, "documents")), sf_dir), []
+    for _, stage in others:
+        stored.append(settle(docs))
+        release(*stored[:-1])
+        docs = stage(spark, stored[-1], sf_dir)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a data folder to a new Parquet folder, whose files follow the shuffled order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
