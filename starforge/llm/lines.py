@@ -11,6 +11,9 @@ settles nearly all of a large group of near copies, and only what remains meets
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,45 +26,50 @@ from starforge.operators.keys import unique_key
 from starforge.operators.ranking import dedup_by_key
 from starforge.storage import release, settle
 
-WORD_SLOTS = 1 << 20
+WORD_SLOTS = 1 << 18
 
+_OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc_id", "text_hash", "line_no"]
 _ENTRY = ["line", "size", "bitmap", "position"]
 
 
-def _words(text: Column) -> Column:
-    """The words between ASCII white space, with an empty one wherever white space is not between two words."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+def _spaced_lines() -> Column:
+    """The lines of ``text`` with a space for any other white space. Splitting at one character needs no pattern."""
+    text = F.col("text")
+    has_others = reduce(or_, map(text.contains, _OTHER_SPACES))
+    return F.split(F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
-def _rarity_table(docs: DataFrame, slots: int) -> bytes:
+def _rarity_table(docs: DataFrame, slots: int) -> list[int]:
     """For each hash slot, the logarithm of how often its words occur in all of ``docs``.
 
-    It has one byte per slot whatever the corpus. Words that share a slot only get a less useful place in the order.
+    It has one number per slot whatever the corpus. Words that share a slot only get a less useful place in the order.
     """
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
+    words = docs.select(F.explode(_spaced_lines()).alias("text")).select(F.explode(F.split("text", " ")).alias("word"))
     used = words.select(F.xxhash64("word").bitwiseAND(slots - 1).alias("id"))
     counts = used.union(docs.sparkSession.range(slots)).groupBy("id").count()
     by_slot = F.sort_array(F.collect_list(F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))))
-    return counts.agg(F.array_join(F.transform(by_slot, lambda slot: F.char(slot % 128)), "")).first()[0].encode()
+    return counts.agg(F.transform(by_slot, lambda slot: slot % 128)).first()[0]
 
 
-def _with_tokens(lines: DataFrame, rarity: bytes) -> DataFrame:
+def _with_tokens(lines: DataFrame, rarity: list[int]) -> DataFrame:
     """Turn ``text`` into ``tokens``, its distinct words in order: each a hash with its slot's level on top."""
+    # As one text, the table reaches the plan in one call. The optimizer folds it into a constant.
+    levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
 
-    def token(word: Column) -> Column:
-        slot = F.xxhash64(word).bitwiseAND(len(rarity) - 1).cast("int")
-        level = F.ascii(F.substr(F.lit(rarity), slot + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(level, 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
+    def token(word_hash: Column) -> Column:
+        level = levels[word_hash.bitwiseAND(len(rarity) - 1)]
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("text")), ""), token)))
+    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
     return lines.withColumn("tokens", evaluated_once(tokens)).drop("text")
 
 
-def _first_lines(docs: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+def _first_lines(docs: DataFrame, rarity: list[int], percent: int) -> DataFrame:
     """The earliest line of each distinct set of words, and every line without words, under a number ``line``."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    lines = lines.select("doc_id", "text_hash", F.posexplode(F.split("text", r"\n")).alias("line_no", "text"))
+    lines = lines.select("doc_id", "text_hash", F.posexplode(_spaced_lines()).alias("line_no", "text"))
     size = F.size("tokens").cast("long")
 
     def flip(bits: Column, token: Column) -> Column:
@@ -82,11 +90,11 @@ def _as_other(entries: DataFrame) -> DataFrame:
     return entries.withColumnsRenamed({name: f"other_{name}" for name in entries.columns})
 
 
-def _may_match(percent: int) -> Column:
+def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     """The bitmap, length and positional filters, for two lines whose first common word this is."""
-    size, other_size = F.col("size"), F.col("other_size")
-    unshared = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
-    room = F.least(size - F.col("position"), other_size - F.col("other_position"))
+    size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
+    unshared = F.bit_count(F.col(f"{own}bitmap").bitwiseXOR(F.col(f"{other}bitmap")))
+    room = F.least(size - F.col(f"{own}position"), other_size - F.col(f"{other}position"))
     return (
         (unshared * (100 + percent) <= (size + other_size) * (100 - percent))
         & (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
@@ -96,26 +104,26 @@ def _may_match(percent: int) -> Column:
 
 def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
     """The lines that may match any other, numbered anew in corpus order, with the prefix ``entries`` where they may."""
-    entries = firsts.select("line", "size", "bitmap", F.posexplode("prefix").alias("position", "word"))
+    entries = firsts.select("bitmap", "size", "line", F.posexplode("prefix").alias("position", "word"))
     # A hot word would fill one task, so its lines go on unscreened.
     hot = hot_keys(entries, ["word"])
     is_hot = F.col("word").isin([row[0].word for row in hot.collect()] if hot else [])
-    others = _as_other(entries.where(~is_hot)).hint("merge")
-    meet = (F.col("word") == F.col("other_word")) & _may_match(percent) & (F.col("line") != F.col("other_line"))
-    passed = entries.where(~is_hot).join(others, meet, "left_semi").union(entries.where(is_hot))
+    own, other = (entries.where(~is_hot).alias(side) for side in ("own", "other"))
+    meet = F.expr("own.word = other.word") & _may_match(percent, "own.", "other.") & F.expr("own.line != other.line")
+    passed = own.join(other.hint("merge"), meet, "left_semi").union(entries.where(is_hot))
     by_line = passed.groupBy("line").agg(F.collect_list(F.struct("position", "word")).alias("entries"))
     return unique_key(firsts.drop("prefix").join(by_line, "line").orderBy(*_PLACE), "line")
 
 
-def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: bytes) -> DataFrame:
+def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: list[int]) -> DataFrame:
     wanted = suspects.groupBy(F.struct("doc_id", "text_hash").alias("key"))
     wanted = wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["line"].alias("line"), lines[one["line_no"]].alias("text")))
+        return F.transform("wanted", lambda one: one.withField("text", lines[one["line_no"]]).dropFields("line_no"))
 
     found = lookup(docs.select(row_key().alias("key"), "text"), wanted, ["key"], ["wanted"], "inner")
-    return _with_tokens(found.select(F.inline(let(F.split("text", r"\n"), pick))).distinct(), rarity)
+    return _with_tokens(found.select(F.inline(let(_spaced_lines(), pick))).distinct(), rarity)
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -138,7 +146,8 @@ def _later_matches(suspects: DataFrame, tokens: DataFrame, percent: int) -> Data
 
     entries, is_later = entries_of(suspects), F.col("line") > F.col("other_line")
     earliest = entries.groupBy("word").agg(F.min("line").alias("other_line"))
-    easy = _verified(salted_lookup(entries, earliest, ["word"], ["other_line"], "inner").where(is_later), tokens, percent)
+    likeliest = salted_lookup(entries, earliest, ["word"], ["other_line"], "inner").where(is_later)
+    easy = _verified(likeliest, tokens, percent)
     remaining = entries_of(suspects.join(easy, "line", "left_anti"))
     pairs = salted_lookup(_as_other(entries), remaining, [("other_word", "word")], _ENTRY, "inner")
     return easy.union(_verified(pairs.where(is_later & _may_match(percent)), tokens, percent))
@@ -171,7 +180,7 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     release(firsts, suspects, tokens)
 
     def columns(document: Column) -> dict[str, Column]:
-        kept, lines = F.coalesce(document["kept"], F.array()), F.split("text", r"\n")
+        kept, lines = F.coalesce(document["kept"], F.array()), F.split("text", "\n")
         kept_text = let(lines, lambda every: F.array_join(F.transform(kept, lambda number: every[number]), "\n"))
         return {
             "kept_text": F.when(F.col("text").isNotNull(), kept_text),
