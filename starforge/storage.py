@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_settling: list[str] = []
+_settings_lock = Lock()
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -86,12 +89,15 @@ def settle(frame: DataFrame) -> DataFrame:
     A job of several heavy steps then needs local disk for the largest of them, and not for their sum.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, True)
+    # Of several threads, the first in changes the setting and the last out restores it.
+    with _settings_lock:
+        _settling.append(settings.get(_DROP_SHUFFLE_FILES))
+        settings.set(_DROP_SHUFFLE_FILES, True)
     try:
         return materialize(frame)
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        with _settings_lock:
+            settings.set(_DROP_SHUFFLE_FILES, _settling.pop())
 
 
 def release(*frames: DataFrame) -> None:
