@@ -68,7 +68,8 @@ class _Windows:
         self.data = b"".join(block.texts)
         self.codes = np.frombuffer(self.data, np.uint8)
         self.bounds = np.cumsum([0, *map(len, block.texts)])
-        self._sums, self._inverses = (np.full(len(self.data) + 1, pow(_BASE, sign, 1 << 64), np.uint64) for sign in (1, -1))
+        self._sums = np.full(len(self.data) + 1, _BASE, np.uint64)
+        self._inverses = np.full(len(self.data) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
         for powers in self._sums, self._inverses:
             np.cumprod(powers, out=powers)
         self._sums[1:] *= _mix(np.arange(1, 257, dtype=np.uint64))[self.codes]
@@ -221,8 +222,8 @@ def _scan_intervals(suffixes: Iterable[tuple], depth: int, every_group: bool) ->
     return ((suffix_id, interval.repeats) for suffix_id, interval in leaves if interval.repeats)
 
 
-def _occurrences(corpus: Corpus, width: int, depth: int, every_group: bool) -> tuple[DataFrame, DataFrame]:
-    """A row for each occurrence of each repeat in the distinct texts, and the scratch frame that it reads."""
+def _occurrences(corpus: Corpus, width: int, depth: int, every_group: bool) -> tuple[DataFrame, ...]:
+    """A row for each occurrence of each repeat in the distinct texts, and the scratch frames that it reads."""
     if not 2 <= width <= depth:
         raise ValueError("min_bytes must lie between 2 and max_bytes")
     corpus.take_census(lambda block: _Windows(block, width).runs[2])
@@ -231,10 +232,11 @@ def _occurrences(corpus: Corpus, width: int, depth: int, every_group: bool) -> t
         lambda block: _Windows(block, width).suffixes(depth),
         "node long, doc_id long, start long, left long, lead long, suffix binary",
     )
-    suffixes = settle(suffixes.withColumn("suffix_id", content_id(F.col("suffix"))))
+    suffixes = settle(suffixes)
+    suffix_id = content_id(F.col("suffix")).alias("suffix_id")
 
     # Equal suffixes become one entry, so a passage that is everywhere does not swamp the task that scans it.
-    entries = suffixes.groupBy("suffix_id", "suffix").agg(
+    entries = suffixes.groupBy("suffix").agg(
         F.count("*").alias("count"),
         F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("first_doc_id"),
         *[F.when(F.min(name) == F.max(name), F.min(name)).otherwise(_SEVERAL).alias(name) for name in ("node", "left")],
@@ -242,10 +244,11 @@ def _occurrences(corpus: Corpus, width: int, depth: int, every_group: bool) -> t
     )
     schema = StructType.fromDDL(f"suffix_id binary, repeats array<{_REPEAT}>")
     suffix_array = entries.repartition(F.substring("suffix", 1, width)).sortWithinPartitions("suffix")
-    groups = suffix_array.mapInArrow(partial(_scan_partition, width, depth, every_group, to_arrow_schema(schema)), schema)
-    places = suffixes.select("node", "doc_id", "start", "suffix_id")
+    scan = partial(_scan_partition, width, depth, every_group, to_arrow_schema(schema))
+    groups = settle(suffix_array.select(suffix_id, "*").mapInArrow(scan, schema))
+    places = suffixes.select("node", "doc_id", "start", suffix_id)
     found = salted_lookup(places, groups, ["suffix_id"], ["repeats"], "inner")
-    return found.select("node", F.inline("repeats"), "doc_id", "start"), suffixes
+    return found.select("node", F.inline("repeats"), "doc_id", "start"), suffixes, groups
 
 
 def _scan_partition(
@@ -301,12 +304,12 @@ def remove_repeats(
     a null id neither loses nor takes anything. No rows give no rows.
     """
     corpus = Corpus(docs, block_bytes)
-    found, suffixes = _occurrences(corpus, min_bytes, max_bytes, every_group=False)
+    found, *scratch = _occurrences(corpus, min_bytes, max_bytes, every_group=False)
     span = F.array("start", F.col("start") + F.col("length"))
     later = found.where(F.col("doc_id") > F.col("first_doc_id"))
     spans = later.groupBy("node").agg(F.flatten(F.sort_array(F.collect_list(span))).alias("spans"))
     facts = settle(corpus.texts.join(spans, "node", "left").select("text_id", "doc_id", "n_bytes", "spans"))
-    release(corpus.texts, suffixes)
+    release(corpus.texts, *scratch)
 
     def spans_of(text):
         is_later_copy = (F.col("doc_id") > text["doc_id"]) & (text["n_bytes"] >= min_bytes)
