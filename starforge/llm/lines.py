@@ -2,24 +2,25 @@
 
 A line is the set of its words, ordered from rare to common. Two lines that are similar enough share a word
 among the first few of each, their *prefix*. Lines meet only there, and only if their lengths and the word's
-positions leave room for the overlap. A 64-bit parity bitmap of each set rules out most of the rest.
+positions leave room for the overlap. A parity bitmap of each set rules out most of the rest.
 
-Pairs are never listed wholesale. Lines with equal sets are folded first. A semi-join then picks the few that
+Pairs are never listed wholesale. Copies of a line are folded first. A semi-join then picks the few that
 have any possible partner. Each of those is verified against the earliest line of its prefix words, which
 settles nearly all of a large group of near copies, and only what remains meets every earlier candidate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.arrays import let
-from starforge.functions.columns import evaluated_once
-from starforge.llm.documents import row_key, with_facts
+from starforge.llm.documents import row_key, with_derived, with_facts
 from starforge.operators.balance import hot_keys
 from starforge.operators.joins import lookup, salted_lookup
 from starforge.operators.keys import unique_key
@@ -30,7 +31,9 @@ WORD_SLOTS = 1 << 18
 
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc_id", "text_hash", "line_no"]
-_ENTRY = ["line", "size", "bitmap", "position"]
+_LONG_LINE = 64
+_SUMMARY = ["bitmap", "upper", "size", "line"]
+_ENTRY = [*_SUMMARY, "position"]
 
 
 def _spaced_lines() -> Column:
@@ -40,6 +43,18 @@ def _spaced_lines() -> Column:
     return F.split(F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
+def _word_set() -> Column:
+    """The hashes of the distinct words of one of :func:`_spaced_lines`, in column ``text``."""
+    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    return F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("tokens")
+
+
+def _line_sets(docs: DataFrame) -> DataFrame:
+    lines = docs.withColumn("text_hash", F.xxhash64("text"))
+    lines = lines.select("doc_id", "text_hash", F.posexplode(_spaced_lines()).alias("line_no", "text"))
+    return lines.select(*_PLACE, _word_set())
+
+
 def _rarity_table(docs: DataFrame, slots: int) -> list[int]:
     """For each hash slot, the logarithm of how often its words occur in all of ``docs``.
 
@@ -52,38 +67,44 @@ def _rarity_table(docs: DataFrame, slots: int) -> list[int]:
     return counts.agg(F.transform(by_slot, lambda slot: slot % 128)).first()[0]
 
 
-def _with_tokens(lines: DataFrame, rarity: list[int]) -> DataFrame:
-    """Turn ``text`` into ``tokens``, its distinct words in order: each a hash with its slot's level on top."""
+def _rarest_first(tokens: str, rarity: list[int]) -> Column:
+    """Word hashes in order, each with its slot's level in place of its top byte."""
     # As one text, the table reaches the plan in one call. The optimizer folds it into a constant.
     levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
 
-    def token(word_hash: Column) -> Column:
-        level = levels[word_hash.bitwiseAND(len(rarity) - 1)]
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    def ranked(token: Column) -> Column:
+        return F.shiftleft(levels[token.bitwiseAND(len(rarity) - 1)], 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    return lines.withColumn("tokens", evaluated_once(tokens)).drop("text")
+    # An array that is known to hold no null is sorted without boxing.
+    return F.sort_array(F.transform(tokens, lambda token: F.coalesce(ranked(token), F.lit(0))))
 
 
-def _first_lines(docs: DataFrame, rarity: list[int], percent: int) -> DataFrame:
-    """The earliest line of each distinct set of words, and every line without words, under a number ``line``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    lines = lines.select("doc_id", "text_hash", F.posexplode(_spaced_lines()).alias("line_no", "text"))
-    size = F.size("tokens").cast("long")
+def _parities(bit_of: Callable[[Column], Column], start: Column) -> Column:
+    """``start`` with one of its 64 bits flipped for each of ``tokens`` whose ``bit_of`` is 1."""
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), token.bitwiseAND(63).cast("int")))
+
+    return F.aggregate("tokens", start, flip)
 
-    prefix = F.slice("tokens", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    sets = _with_tokens(lines, rarity).select(
+
+def _first_lines(sets: DataFrame, rarity: list[int], percent: int) -> DataFrame:
+    """The earliest line of each distinct sequence of words, and every line without words, under a number ``line``.
+
+    64 bits say little about a long line. So ``upper`` repeats its ``bitmap`` for half of all words, which makes 128.
+    """
+    size, zero, one = F.size("tokens").cast("long"), F.lit(0).cast("long"), F.lit(1).cast("long")
+    prefix = F.slice(_rarest_first("tokens", rarity), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    summaries = sets.select(
         *_PLACE,
         F.when(size > 0, F.xxhash64("tokens")).otherwise(F.col("text_hash")).alias("set_hash"),
-        F.aggregate("tokens", F.when(size > 0, 0).otherwise(F.xxhash64(*_PLACE)), flip).alias("bitmap"),
+        _parities(lambda _: one, F.when(size > 0, zero).otherwise(F.xxhash64(*_PLACE))).alias("bitmap"),
+        F.when(size >= _LONG_LINE, _parities(lambda token: F.shiftrightunsigned(token, 63), zero)).alias("upper"),
         size.alias("size"),
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        prefix.alias("prefix"),
     )
-    return unique_key(dedup_by_key(sets, ["set_hash", "bitmap"], _PLACE).drop("set_hash"), "line")
+    firsts = dedup_by_key(summaries, ["set_hash", "bitmap"], _PLACE).drop("set_hash")
+    return unique_key(firsts.withColumn("prefix", F.transform("prefix", lambda token: F.hash(token))), "line")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
@@ -93,10 +114,12 @@ def _as_other(entries: DataFrame) -> DataFrame:
 def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     """The bitmap, length and positional filters, for two lines whose first common word this is."""
     size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
-    unshared = F.bit_count(F.col(f"{own}bitmap").bitwiseXOR(F.col(f"{other}bitmap")))
+    whole, upper = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in ("bitmap", "upper"))
+    unshared = F.coalesce(F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(whole)), F.lit(0))
     room = F.least(size - F.col(f"{own}position"), other_size - F.col(f"{other}position"))
     return (
-        (unshared * (100 + percent) <= (size + other_size) * (100 - percent))
+        (F.bit_count(whole) * (100 + percent) <= (size + other_size) * (100 - percent))
+        & (unshared * (100 + percent) <= (size + other_size) * (100 - percent))
         & (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
         & (room * (100 + percent) >= (size + other_size) * percent)
     )
@@ -104,7 +127,7 @@ def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
 
 def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
     """The lines that may match any other, numbered anew in corpus order, with the prefix ``entries`` where they may."""
-    entries = firsts.select("bitmap", "size", "line", F.posexplode("prefix").alias("position", "word"))
+    entries = firsts.select(*_SUMMARY, F.posexplode("prefix").alias("position", "word"))
     # A hot word would fill one task, so its lines go on unscreened.
     hot = hot_keys(entries, ["word"])
     is_hot = F.col("word").isin([row[0].word for row in hot.collect()] if hot else [])
@@ -115,7 +138,7 @@ def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
     return unique_key(firsts.drop("prefix").join(by_line, "line").orderBy(*_PLACE), "line")
 
 
-def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: list[int]) -> DataFrame:
+def _tokens_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = suspects.groupBy(F.struct("doc_id", "text_hash").alias("key"))
     wanted = wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
 
@@ -123,7 +146,7 @@ def _tokens_of(suspects: DataFrame, docs: DataFrame, rarity: list[int]) -> DataF
         return F.transform("wanted", lambda one: one.withField("text", lines[one["line_no"]]).dropFields("line_no"))
 
     found = lookup(docs.select(row_key().alias("key"), "text"), wanted, ["key"], ["wanted"], "inner")
-    return _with_tokens(found.select(F.inline(let(_spaced_lines(), pick))).distinct(), rarity)
+    return found.select(F.inline(let(_spaced_lines(), pick))).distinct().select("line", _word_set())
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -142,21 +165,21 @@ def _later_matches(suspects: DataFrame, tokens: DataFrame, percent: int) -> Data
     """The suspects that match an earlier one."""
 
     def entries_of(lines: DataFrame) -> DataFrame:
-        return lines.select("line", "size", "bitmap", F.inline("entries"))
+        return lines.select(*_SUMMARY, F.inline("entries"))
 
-    entries, is_later = entries_of(suspects), F.col("line") > F.col("other_line")
-    earliest = entries.groupBy("word").agg(F.min("line").alias("other_line"))
-    likeliest = salted_lookup(entries, earliest, ["word"], ["other_line"], "inner").where(is_later)
+    entries, is_candidate = entries_of(suspects), (F.col("line") > F.col("other_line")) & _may_match(percent)
+    earliest = entries.groupBy("word").agg(*[F.min_by(name, "line").alias(f"other_{name}") for name in _ENTRY])
+    likeliest = salted_lookup(entries, earliest, ["word"], earliest.columns[1:], "inner").where(is_candidate)
     easy = _verified(likeliest, tokens, percent)
     remaining = entries_of(suspects.join(easy, "line", "left_anti"))
     pairs = salted_lookup(_as_other(entries), remaining, [("other_word", "word")], _ENTRY, "inner")
-    return easy.union(_verified(pairs.where(is_later & _may_match(percent)), tokens, percent))
+    return easy.union(_verified(pairs.where(is_candidate), tokens, percent))
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WORD_SLOTS) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_lines`` and ``removed_lines``, the numbers from 0 of the lines that went.
 
-    Lines end at line feeds. Words lie between ASCII white space and are compared exactly, by 56-bit hashes. A line
+    Lines end at line feeds. Words lie between ASCII white space and are compared exactly, by 64-bit hashes. A line
     goes if the Jaccard similarity of its words with those of any earlier line, kept or not, is at least
     ``min_percent``. Earlier means a smaller ``doc_id``, or a smaller line number in the same document.
 
@@ -167,10 +190,9 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     texts = docs.select("doc_id", "text")
-    rarity = _rarity_table(texts, word_slots)
-    firsts = settle(_first_lines(texts, rarity, min_percent))
+    firsts = settle(_first_lines(_line_sets(texts), _rarity_table(texts, word_slots), min_percent))
     suspects = settle(_suspects(firsts, min_percent))
-    tokens = settle(_tokens_of(suspects, texts, rarity))
+    tokens = settle(_tokens_of(suspects, texts))
     matched = suspects.join(_later_matches(suspects, tokens, min_percent), "line", "left_semi")
 
     verdicts = firsts.select(*_PLACE, F.lit(True).alias("stays")).union(matched.select(*_PLACE, F.lit(False)))
@@ -178,14 +200,15 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     by_document = verdicts.groupBy("doc_id", "text_hash").agg(F.sort_array(F.array_except(stay, go)).alias("kept"))
     by_document = settle(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "kept"))
     release(firsts, suspects, tokens)
+    kept = f"kept_{uuid4().hex}"
 
-    def columns(document: Column) -> dict[str, Column]:
-        kept, lines = F.coalesce(document["kept"], F.array()), F.split("text", "\n")
-        kept_text = let(lines, lambda every: F.array_join(F.transform(kept, lambda number: every[number]), "\n"))
+    def columns(lines: Column) -> dict[str, Column]:
+        count = F.array_size(lines)
         return {
-            "kept_text": F.when(F.col("text").isNotNull(), kept_text),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-            "removed_lines": F.coalesce(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), kept), F.array()),
+            "kept_text": F.when(count > 0, F.array_join(F.transform(kept, lambda number: lines[number]), "\n")),
+            "n_lines": F.coalesce(count, F.lit(0)).cast("long"),
+            "removed_lines": F.coalesce(F.array_except(F.sequence(F.lit(0), count - 1), kept), F.array()),
         }
 
-    return with_facts(docs, row_key(), by_document, columns, lookup)
+    marked = with_facts(docs, row_key(), by_document, lambda own: {kept: F.coalesce(own["kept"], F.array())}, lookup)
+    return with_derived(marked, F.split("text", "\n"), columns).drop(kept)
