@@ -23,7 +23,8 @@ from starforge.llm.documents import row_key, whole_text, with_facts
 from starforge.operators.joins import lookup, salted_lookup
 from starforge.storage import materialize, release, settle
 
-BROADCAST_SHINGLES = 1_000_000
+BROADCAST_ENTRIES = 1_000_000
+"""The most shingles, windows or leaks that a table may hold to be broadcast. Larger ones are joined by shuffle."""
 
 _BLOCKS = 8
 _BLOCK_BITS = 64 // _BLOCKS
@@ -64,9 +65,13 @@ def _passages(benchmark: DataFrame, width: int, line_words: int) -> DataFrame:
     return passages.withColumns({"size": F.size("shingles"), "passage": F.xxhash64("item_id", "shingles")})
 
 
-def _benchmark_join(passages: DataFrame, broadcast_shingles: int) -> _Join:
-    """How to join with tables made from the benchmark: by broadcast if it measures small, else by a salted shuffle."""
-    small = (passages.agg(F.sum("size")).first()[0] or 0) <= broadcast_shingles
+def _is_small(table: DataFrame, entries: Column, limit: int) -> bool:
+    return (table.agg(F.sum(entries)).first()[0] or 0) <= limit
+
+
+def _join_by_size(table: DataFrame, entries: Column, limit: int) -> _Join:
+    """How to join with a table, or those made from it: by broadcast if it measures small, else by a salted shuffle."""
+    small = _is_small(table, entries, limit)
 
     def join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         if small:
@@ -88,7 +93,7 @@ def _fingerprinted(spans: DataFrame, weights: DataFrame, join: _Join) -> DataFra
     return grouped.agg(fingerprint.alias("fingerprint"), F.collect_set(feature).alias("features"))
 
 
-def _windows(texts: DataFrame, needs: DataFrame, width: int, join: _Join) -> DataFrame:
+def _windows(texts: DataFrame, needs: DataFrame, width: int, join: _Join, limit: int) -> DataFrame:
     """The ``start``, ``size`` and ``shingles`` of each window that has the ``needed`` hits on passages of its size."""
     shingles = _shingles(F.col("text"), width)
     hits = join(texts.select("key", F.posexplode(shingles).alias("position", "shingle")), needs, ["shingle"], "inner")
@@ -103,7 +108,7 @@ def _windows(texts: DataFrame, needs: DataFrame, width: int, join: _Join) -> Dat
 
     plans = by_size.select("key", "size", F.flatten(F.transform("hits", starts_before)).alias("starts"))
     plans = plans.where(F.size("starts") > 0)
-    plans = plans.groupBy("key").agg(F.collect_list(F.struct("size", "starts")).alias("plans"))
+    plans = settle(plans.groupBy("key").agg(F.collect_list(F.struct("size", "starts")).alias("plans")))
 
     def cut(every: Column) -> Column:
         def windows(plan: Column) -> Column:
@@ -113,7 +118,7 @@ def _windows(texts: DataFrame, needs: DataFrame, width: int, join: _Join) -> Dat
 
         return F.flatten(F.transform("plans", windows))
 
-    planned = lookup(texts, materialize(plans), ["key"], ["plans"], "inner")
+    planned = _join_by_size(plans, F.size(F.flatten("plans.starts")), limit)(texts, plans, ["key"], "inner")
     return planned.select("key", F.inline(let(shingles, cut)).alias("start", "size", "shingles"))
 
 
@@ -139,7 +144,7 @@ def find_leaks(
     radius: int = 15,
     line_words: int = 10,
     *,
-    broadcast_shingles: int = BROADCAST_SHINGLES,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """``docs`` with ``contaminated`` and ``leaks``, for a ``benchmark`` of ``item_id`` and ``text``.
 
@@ -156,7 +161,7 @@ def find_leaks(
     if shingle_words < 1 or not 0 < min_percent <= 100 or radius < 0:
         raise ValueError("shingle_words must be positive, min_percent between 1 and 100, and radius not negative")
     passages = materialize(_passages(benchmark, shingle_words, line_words))
-    join = _benchmark_join(passages, broadcast_shingles)
+    join = _join_by_size(passages, F.col("size"), broadcast_entries)
     postings = passages.select("passage", "item_id", F.explode("shingles").alias("shingle"))
     weight = F.ceil(_FULL_WEIGHT / (1 + F.log2(F.count_distinct(F.struct("item_id")))))
     weights = materialize(postings.groupBy("shingle").agg(weight.alias("weight")))
@@ -167,7 +172,7 @@ def find_leaks(
     needs = needs.groupBy("shingle", "size").agg(F.min("needed").alias("needed"))
     needs = needs.groupBy("shingle").agg(F.collect_list(F.struct("size", "needed")).alias("needs"))
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    windows = settle(_windows(texts, needs, shingle_words, join))
+    windows = settle(_windows(texts, needs, shingle_words, join, broadcast_entries))
     prints = settle(_fingerprinted(windows, weights, join))
 
     wanted = items.select("passage", "item_id", F.col("features").alias("wanted"))
@@ -185,6 +190,8 @@ def find_leaks(
     best = verified.groupBy("key", "item_id").agg(F.max_by("leak", merit).alias("leak"))
     found = settle(best.groupBy("key").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
     release(passages, weights, items, windows, prints)
+    if _is_small(found, F.size("leaks"), broadcast_entries):
+        found = F.broadcast(found)
 
     def columns(document: Column) -> dict[str, Column]:
         return {"contaminated": document.isNotNull(), "leaks": F.coalesce(document["leaks"], F.array())}

@@ -61,7 +61,7 @@ def test_edited_items_with_a_common_template(spark, width, percent, radius, broa
     rows = [(n, " ".join(words(chance, n % 4 * 5) + leak + words(chance, n % 3 * 5))) for n, leak in enumerate(planted)]
     benchmark = list(enumerate(map(" ".join, questions)))
     tables = frame(spark, rows), items(spark, benchmark)
-    found = find_leaks(*tables, width, percent, radius, broadcast_shingles=broadcast)
+    found = find_leaks(*tables, width, percent, radius, broadcast_entries=broadcast)
     expected = best_windows(spark, rows, benchmark, width, percent, radius)
     assert any(similarity < 1 for *_, similarity in expected) and len(expected) < len(rows)
     assert_same_rows(found.select("doc_id", F.inline("leaks")).select("doc_id", "item_id", "similarity"), expected)
