@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -16,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CONCURRENT_ACTIONS = 8
-_shipping = Lock()
+_shipping, _configuring = Lock(), Lock()
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +37,19 @@ def build_session(name: str = "starforge", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a tuning setting for a while. Of several threads, the last to leave restores what the first found."""
+    with _configuring:
+        _earlier_values[spark, key].append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _configuring:
+            spark.conf.set(key, _earlier_values[spark, key].pop())
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the application's Python workers, once, so that they need not have it installed."""
     package = Path(__file__).parent

@@ -5,17 +5,17 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.session import setting
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
-_settling: list[str] = []
-_settings_lock = Lock()
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -88,16 +88,8 @@ def settle(frame: DataFrame) -> DataFrame:
 
     A job of several heavy steps then needs local disk for the largest of them, and not for their sum.
     """
-    settings = frame.sparkSession.conf
-    # Of several threads, the first in changes the setting and the last out restores it.
-    with _settings_lock:
-        _settling.append(settings.get(_DROP_SHUFFLE_FILES))
-        settings.set(_DROP_SHUFFLE_FILES, True)
-    try:
+    with setting(frame.sparkSession, _DROP_SHUFFLE_FILES, True):
         return materialize(frame)
-    finally:
-        with _settings_lock:
-            settings.set(_DROP_SHUFFLE_FILES, _settling.pop())
 
 
 def release(*frames: DataFrame) -> None:
@@ -109,9 +101,9 @@ def release(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a deterministic frame on the executors while several actions use it; lost parts are recomputed."""
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:
