@@ -15,6 +15,9 @@ from starforge.operators.balance import hot_keys
 from starforge.session import shuffle_partitions
 from starforge.storage import materialize
 
+# Ranges are dealt to tasks by hash, which is even only if each task gets several.
+_RANGES_PER_TASK = 4
+
 
 def walk_groups(
     frame: DataFrame,
@@ -54,11 +57,11 @@ def _walk(frame: DataFrame, keys: Sequence[str], order: Sequence[str], carried:
 
 def _walk_in_ranges(frame: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column) -> DataFrame:
     # Range bounds are sampled, so they are fixed by writing before two plans depend on them.
-    ranges = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *keys, *order)
+    ranges = frame.repartitionByRange(_RANGES_PER_TASK * shuffle_partitions(frame.sparkSession), *keys, *order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
 
-    # One row per range and hot group in it: fewer than twice the shuffle partitions.
+    # One row per range and hot group in it: a small multiple of the shuffle partitions.
     along_group = Window.partitionBy(*keys).orderBy("_range")
     handover = (
         ranges.groupBy(*piece)
