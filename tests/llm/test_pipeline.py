@@ -1,5 +1,7 @@
 """The corpus pipeline, with each stage judged on its own input."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ ROWS = [
 KEPT = {
     "quality_rules": ROWS[:5],
     "line_dedup": [ROWS[0], *ROWS[2:4], (2, "and its own last line has several more words", "en", "a", 44), *ROWS[5:]],
-    "jaccard_join": ROWS[1:],
+    "jaccard_join": [ROWS[1], *ROWS[3:]],
     "decontamination": ROWS,
 }
 
@@ -53,7 +55,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, monkeypatch
     assert distinct == {group: trimmed[group] for _, _, group, _ in brute_force.linked_groups(list(trimmed.items()))}
     items = [text for (text,) in table_rows(folder, "benchmark", "text")]
     assert clean == {n: text for n, text in distinct.items() if not any(item in text for item in items)} != distinct
-    assert {row[:2] for row in mixed} <= clean.items() and len(mixed) == pytest.approx(len(clean), rel=0.3)
+    assert {row[:2] for row in mixed} <= clean.items()
+    sources, sizes = dict(table_rows(folder, "documents", "doc_id", "source")), Counter()
+    for doc_id, text in clean.items():
+        sizes[sources[doc_id]] += len(text)
+    scale = sizes.total() / sum(size**0.5 for size in sizes.values())
+    mean = sum(scale / sizes[sources[doc_id]] ** 0.5 for doc_id in clean)
+    assert len(mixed) == pytest.approx(mean, abs=4 * mean**0.5)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
