@@ -39,14 +39,10 @@ class StreamedStar:
     def load(self, events: DataFrame, catalog: DataFrame, hot_catalog: bool, batch: int) -> None:
         """Store one batch of events, which should be cached. Loading the same batch number again replaces it."""
         plays, rejected = music.hashable_plays(events)
-
-        def load_fact_and_time() -> None:
-            fact = self.songplays.append(music.fact_plays_hashed(plays, catalog, hot_catalog), batch)
-            self._add_times(fact.select("start_time"), batch)
-
         run_together(
             self.spark,
-            load_fact_and_time,
+            lambda: self.songplays.append(music.fact_plays_hashed(plays, catalog, hot_catalog), batch),
+            lambda: self._add_times(music.with_hashed_key(plays).select("start_time"), batch),
             lambda: fold_users(self.users, plays, batch),
             lambda: self.rejected_plays.append(rejected, batch),
         )
