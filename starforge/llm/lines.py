@@ -16,6 +16,7 @@ from functools import reduce
 from operator import or_
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,12 @@ from starforge.operators.balance import hot_keys
 from starforge.operators.joins import lookup, salted_lookup
 from starforge.operators.keys import unique_key
 from starforge.operators.ranking import dedup_by_key
-from starforge.storage import release, settle
+from starforge.session import setting, shuffle_partitions
+from starforge.storage import cached, release, settle
 
 WORD_SLOTS = 1 << 18
+BROADCAST_LINES = 1_000_000
+"""The most line numbers to broadcast. To fetch more lines than that, the documents are shuffled."""
 
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc_id", "text_hash", "line_no"]
@@ -55,25 +59,30 @@ def _line_sets(docs: DataFrame) -> DataFrame:
     return lines.select(*_PLACE, _word_set())
 
 
-def _rarity_table(docs: DataFrame, slots: int) -> list[int]:
-    """For each hash slot, the logarithm of how often its words occur in all of ``docs``.
+def _rarity_table(sets: DataFrame, slots: int) -> list[int]:
+    """For each hash slot, the logarithm of the number of lines in the whole corpus that hold its words.
 
     It has one number per slot whatever the corpus. Words that share a slot only get a less useful place in the order.
     """
-    words = docs.select(F.explode(_spaced_lines()).alias("text")).select(F.explode(F.split("text", " ")).alias("word"))
-    used = words.select(F.xxhash64("word").bitwiseAND(slots - 1).alias("id"))
-    counts = used.union(docs.sparkSession.range(slots)).groupBy("id").count()
+    spark = sets.sparkSession
+    # Every task sends a count for nearly every slot, so fewer and longer tasks send less.
+    tasks = max(shuffle_partitions(spark) // 4, spark.sparkContext.defaultParallelism)
+    words = sets.coalesce(tasks).select(F.explode_outer("tokens").alias("token"))
+    used = words.select(F.coalesce(F.col("token").bitwiseAND(slots - 1), F.lit(0)).alias("id"))
+    counts = used.union(spark.range(slots)).groupBy("id").count()
     by_slot = F.sort_array(F.collect_list(F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))))
-    return counts.agg(F.transform(by_slot, lambda slot: slot % 128)).first()[0]
+    with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length()):
+        return counts.agg(F.transform(by_slot, lambda slot: slot % 128)).first()[0]
 
 
 def _rarest_first(tokens: str, rarity: list[int]) -> Column:
-    """Word hashes in order, each with its slot's level in place of its top byte."""
+    """A key for each word, in order: its slot's level, then part of its hash. Equal keys only add candidates."""
     # As one text, the table reaches the plan in one call. The optimizer folds it into a constant.
-    levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
+    levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
 
     def ranked(token: Column) -> Column:
-        return F.shiftleft(levels[token.bitwiseAND(len(rarity) - 1)], 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+        level = levels[token.bitwiseAND(len(rarity) - 1)]
+        return F.shiftleft(level, 24).bitwiseOR(F.shiftrightunsigned(token, 40).cast("int"))
 
     # An array that is known to hold no null is sorted without boxing.
     return F.sort_array(F.transform(tokens, lambda token: F.coalesce(ranked(token), F.lit(0))))
@@ -103,8 +112,7 @@ def _first_lines(sets: DataFrame, rarity: list[int], percent: int) -> DataFrame:
         size.alias("size"),
         prefix.alias("prefix"),
     )
-    firsts = dedup_by_key(summaries, ["set_hash", "bitmap"], _PLACE).drop("set_hash")
-    return unique_key(firsts.withColumn("prefix", F.transform("prefix", lambda token: F.hash(token))), "line")
+    return unique_key(dedup_by_key(summaries, ["set_hash", "bitmap"], _PLACE).drop("set_hash"), "line")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
@@ -115,10 +123,10 @@ def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     """The bitmap, length and positional filters, for two lines whose first common word this is."""
     size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
     whole, upper = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in ("bitmap", "upper"))
-    unshared = F.coalesce(F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(whole)), F.lit(0))
+    unshared = F.coalesce(F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(whole)), F.bit_count(whole))
     room = F.least(size - F.col(f"{own}position"), other_size - F.col(f"{other}position"))
     return (
-        (F.bit_count(whole) * (100 + percent) <= (size + other_size) * (100 - percent))
+        (F.bit_count(whole) * percent <= size * (100 - percent))
         & (unshared * (100 + percent) <= (size + other_size) * (100 - percent))
         & (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
         & (room * (100 + percent) >= (size + other_size) * percent)
@@ -141,6 +149,8 @@ def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
 def _tokens_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = suspects.groupBy(F.struct("doc_id", "text_hash").alias("key"))
     wanted = wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
+    if suspects.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", lines[one["line_no"]]).dropFields("line_no"))
@@ -176,6 +186,17 @@ def _later_matches(suspects: DataFrame, tokens: DataFrame, percent: int) -> Data
     return easy.union(_verified(pairs.where(is_candidate), tokens, percent))
 
 
+def _kept_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Each document's ``kept`` line numbers. They travel as bit masks, in which a matched line cancels itself out."""
+    number = F.col("line_no")
+    flips = firsts.select(_PLACE).union(matched.select(_PLACE))
+    masks = flips.groupBy("doc_id", "text_hash", (number - number % 64).alias("start"))
+    masks = masks.agg(F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)).alias("mask"))
+    bits = F.filter(F.sequence(F.lit(0), F.length(F.bin("mask")) - 1), lambda bit: F.getbit("mask", bit) == 1)
+    numbers = F.transform(bits, lambda bit: F.col("start") + bit)
+    return masks.groupBy("doc_id", "text_hash").agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("kept"))
+
+
 def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WORD_SLOTS) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_lines`` and ``removed_lines``, the numbers from 0 of the lines that went.
 
@@ -190,14 +211,13 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     texts = docs.select("doc_id", "text")
-    firsts = settle(_first_lines(_line_sets(texts), _rarity_table(texts, word_slots), min_percent))
+    with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
+        firsts = settle(_first_lines(sets, _rarity_table(sets, word_slots), min_percent))
     suspects = settle(_suspects(firsts, min_percent))
     tokens = settle(_tokens_of(suspects, texts))
     matched = suspects.join(_later_matches(suspects, tokens, min_percent), "line", "left_semi")
 
-    verdicts = firsts.select(*_PLACE, F.lit(True).alias("stays")).union(matched.select(*_PLACE, F.lit(False)))
-    stay, go = (F.collect_list(F.when(F.col("stays") == stays, F.col("line_no"))) for stays in (True, False))
-    by_document = verdicts.groupBy("doc_id", "text_hash").agg(F.sort_array(F.array_except(stay, go)).alias("kept"))
+    by_document = _kept_lines(firsts, matched)
     by_document = settle(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "kept"))
     release(firsts, suspects, tokens)
     kept = f"kept_{uuid4().hex}"
