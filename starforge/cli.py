@@ -97,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = command("music-export", export.export_dimensions_from_files, "song_folder")
     job.add_argument("connection", type=_json_file, help="a JSON file with url, user, password and other JDBC options")
+    job.add_argument("--helper-columns", action="store_true", help="for a database that refuses NaN and infinity")
 
     report("music-report", star_merge.report_on_music_star, "star_folder").add_argument("--top", type=int)
 

@@ -235,6 +235,6 @@ def songplays_late_catalog_repair(spark: SparkSession, data_dir: str) -> DataFra
 
 def songs_database_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Export songs and artists to a database, by default one inside this process, and return them joined."""
-    with nullcontext(JdbcDatabase(url)) if url else embedded_database(spark) as database:
+    with nullcontext(JdbcDatabase(url, helper_columns=True)) if url else embedded_database(spark) as database:
         export.export_dimensions(read_table(spark, data_dir, "song_catalog"), database)
         return materialize(export.exported_songs(spark, database))
