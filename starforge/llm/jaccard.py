@@ -41,6 +41,7 @@ SHARD_POSTINGS = 50_000
 _PAGE = 64
 _PROBE_COST = 0.0085
 _ROWS_PER_BATCH = 10_000
+_REPLICA_STRIDE = 7919
 
 
 def _shingles(text: bytes, width: int) -> np.ndarray:
@@ -62,7 +63,8 @@ def _shared_shingles(width: int, percent: int, block: Block) -> Iterator[list]:
     """Each text's set size, and its shared shingles if there are enough of them for a link."""
     found = _fingerprints(width, block)
     shared = found.flags(block.answers[0]) & SHARED > 0
-    sizes, n_shared = (np.bincount(owners, minlength=len(block.texts)) for owners in (found.owners, found.owners[shared]))
+    sizes = np.bincount(found.owners, minlength=len(block.texts))
+    n_shared = np.bincount(found.owners[shared], minlength=len(block.texts))
     hopeful = 100 * n_shared >= percent * sizes
     kept = found.keys[shared & hopeful[found.owners]].view(np.int64)
     yield [block.nodes, sizes, pa.ListArray.from_arrays(np.append(0, np.cumsum(n_shared * hopeful)), kept)]
@@ -111,15 +113,15 @@ def _deal_into_shards(records: DataFrame, shard_postings: int) -> DataFrame:
 
 
 def _visits(indexed: DataFrame) -> DataFrame:
-    """Each text once for every shard in which it may have a partner."""
+    """``(node, load, shard)``: each text and its number of lists, for every shard in which it may have a partner."""
 
     def rarest(count: str) -> Column:
         return F.explode(F.slice("list_ids", 1, F.col(count))).alias("list_id")
 
     routes = indexed.select("shard", rarest("n_indexed")).groupBy("list_id").agg(F.collect_set("shard").alias("shards"))
-    routed = salted_lookup(indexed.select("node", rarest("n_probed")), routes, ["list_id"], ["shards"], "inner")
-    plans = routed.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("shards"))).alias("shards"))
-    return indexed.join(plans, "node").withColumn("shard", F.explode("shards"))
+    probes = indexed.select("node", F.size("list_ids").alias("load"), rarest("n_probed"))
+    routed = salted_lookup(probes, routes, ["list_id"], ["shards"], "inner").groupBy("node", "load")
+    return routed.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("shard"))
 
 
 class _Cursor(NamedTuple):
@@ -223,7 +225,7 @@ def _links_in_shard(shard: _Shard, queries: Iterable, percent: int) -> Iterator[
 def _search(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hold one shard at a time, and stream its queries past it."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for (_, is_query), group in groupby(rows, lambda row: (row.shard, row.is_query)):
+    for (*_, is_query), group in groupby(rows, lambda row: (row.shard, row.replica, row.is_query)):
         if not is_query:
             shard = _Shard(list(group))
             continue
@@ -233,13 +235,21 @@ def _search(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _find_links(records: DataFrame, percent: int, shard_postings: int) -> DataFrame:
+    """Search all shards. One with many queries is copied, so that no task gets more than a shard's load of them."""
     indexed = settle(_deal_into_shards(records, shard_postings))
-    carried = ["shard", "node", "n_shingles", "n_copies", "list_ids", "weights"]
-    work = indexed.select(*carried, F.lit(False).alias("is_query")).union(_visits(indexed).select(*carried, F.lit(True)))
-    dealt = work.repartition(shuffle_partitions(records.sparkSession), "shard")
-    ordered = dealt.sortWithinPartitions("shard", "is_query", "n_shingles", "node")
+    visits = settle(_visits(indexed))
+    demand = visits.groupBy("shard").agg(F.ceil(F.sum("load") / shard_postings).alias("replicas"))
+    carried = ["n_shingles", "n_copies", "list_ids", "weights"]
+    queries = salted_lookup(visits, demand, ["shard"], ["replicas"], "inner").join(indexed.drop("shard"), "node")
+    queries = queries.select("shard", F.pmod(F.hash("node"), "replicas").alias("replica"), "node", *carried)
+    copies = indexed.join(demand, "shard").withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
+    work = queries.withColumn("is_query", F.lit(True)).union(copies.select(*queries.columns, F.lit(False)))
+    tasks = shuffle_partitions(records.sparkSession)
+    task = (F.col("shard") + _REPLICA_STRIDE * F.col("replica")) % tasks
+    dealt = work.repartitionById(tasks, task.cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", "replica", "is_query", "n_shingles", "node")
     links = settle(ordered.mapInPandas(partial(_search, percent), "node long, other long, n_links long"))
-    release(indexed)
+    release(indexed, visits)
     return links
 
 
@@ -297,4 +307,5 @@ def link_near_duplicates(
             "group_key": F.when(has_words, text["root"]),
         }
 
-    return with_facts(docs, content_id(whole_text()), salted_lookup(members, least, ["root"], ["component_id"]), columns)
+    facts = salted_lookup(members, least, ["root"], ["component_id"])
+    return with_facts(docs, content_id(whole_text()), facts, columns)
