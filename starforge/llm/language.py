@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.documents import whole_text, with_derived
-from starforge.operators.ranking import top_per_group
 from starforge.session import ship_library
 from starforge.storage import materialize, release
 
@@ -118,13 +117,16 @@ def fit_language_model(labelled: DataFrame, max_per_language: int = 1000, learne
     label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
     rows = rows.select(label.cast("int").alias("label"), F.xxhash64("text").alias("draw"), "text")
     rate = F.lit([1.2 * max_per_language / texts for texts in distinct_texts])[F.col("label")]
-    drawn = rows.where(F.shiftrightunsigned("draw", 11) / float(1 << 53) < rate).distinct()
-    sample = materialize(top_per_group(drawn, ["label"], ["draw"], max_per_language))
+    drawn = materialize(rows.where(F.shiftrightunsigned("draw", 11) / float(1 << 53) < rate).distinct())
+    # At most max_per_language hashes for each of at most MAX_LANGUAGES labels are broadcast.
+    least = drawn.groupBy("label").agg(F.slice(F.sort_array(F.collect_set("draw")), 1, max_per_language).alias("draws"))
+    chosen = least.select("label", F.posexplode("draws").alias("position", "draw"))
+    sample = drawn.join(F.broadcast(chosen), ["label", "draw"])
 
-    kept_back = F.col("position") % _CALIBRATE_EVERY == 0
+    kept_back = F.col("position") % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
     model = LanguageModel(languages, idf, _train(sample.where(~kept_back), idf, len(languages), learner))
     model = replace(model, temperature=_best_temperature(sample.where(kept_back), model))
-    release(sample)
+    release(drawn)
     return model
 
 
