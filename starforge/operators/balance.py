@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.session import shuffle_partitions
 
 HOT_ROWS = 50_000
-"""The rows above which a key is worth splitting, unless ``spark.starforge.hotRows`` says otherwise."""
 
 _SLOTS_PER_TASK = 8
 _SPLIT_BYTES = 128 << 20
@@ -26,6 +25,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hot_threshold(spark: SparkSession) -> int:
+    """The rows above which a key is worth splitting in this session."""
+    return int(spark.conf.get("spark.starforge.hotRows", str(HOT_ROWS)))
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame | None:
     """The values of ``keys`` that are worth splitting, as the struct ``_hot_key``; None if there are none.
 
@@ -36,8 +40,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], hot_rows: int | None = None)
     spark, tasks = frame.sparkSession, shuffle_partitions(frame.sparkSession)
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
     slot_rows = dict(frame.groupBy(slot).count().collect())
-    hot_rows = hot_rows or int(spark.conf.get("spark.starforge.hotRows", str(HOT_ROWS)))
-    limit = max(hot_rows, sum(slot_rows.values()) // tasks)
+    limit = max(hot_rows or hot_threshold(spark), sum(slot_rows.values()) // tasks)
     overfull = [number for number, rows in slot_rows.items() if rows > limit]
     if not overfull:
         return None

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.balance import hot_threshold
 from starforge.operators.joins import lookup, salted_lookup
 from starforge.operators.keys import unique_key
 from starforge.session import shuffle_partitions
 from starforge.storage import cached, materialize, release
 
 _STEPS_PER_CUT = 4
-_EDGES_PER_PART = 10_000
 _MOVES_PER_TASK = 25_000
 
 
@@ -95,8 +95,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             jump = (total - followed) / size
 
 
-def _parts() -> Column:
-    return F.greatest(F.ceil(F.col("degree") / _EDGES_PER_PART), F.lit(1))
+def _parts(spark: SparkSession) -> Column:
+    """How many parts a node's edges are cut into. A task gets several, so each is well below a hot key's size."""
+    return F.greatest(F.ceil(5 * F.col("degree") / hot_threshold(spark)), F.lit(1))
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -110,7 +111,7 @@ def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     numbered = salted_lookup(numbered, ids, [("target", "node")], ["id"], "inner")
     passing = numbered.select(
         "from_id",
-        F.pmod(F.xxhash64("id"), _parts()).alias("part"),
+        F.pmod(F.xxhash64("id"), _parts(ids.sparkSession)).alias("part"),
         "id",
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
@@ -120,7 +121,7 @@ def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 def _walk_one_step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
     """Only the scores travel: the moves stay partitioned as they are cached."""
-    part = F.explode(F.sequence(F.lit(0), _parts() - 1))
+    part = F.explode(F.sequence(F.lit(0), _parts(scores.sparkSession) - 1))
     sent = scores.select(F.col("id").alias("from_id"), part.alias("part"), "score")
     return (
         moves.join(sent.hint("shuffle_hash"), ["from_id", "part"])
