@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where every partition of a dimension measures below this, it is hashed and the fact needs no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load generates more classes than the default of 100, so each further load or batch would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
