@@ -157,7 +157,7 @@ def test_components_of_long_chains_stars_and_loops(spark):
     ids=["no edges", "trap and dead end", "chain", "hub"],
 )
 def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, edges):
-    monkeypatch.setattr("starforge.operators.graph._EDGES_PER_PART", 3)
+    monkeypatch.setattr("starforge.operators.graph.hot_threshold", lambda _: 15)
     nodes = spark.range(30).toDF("node")
     scores = dict(page_rank(nodes, local_frame(spark, edges, "source long, target long, weight long")).collect())
     assert scores == pytest.approx(stationary_shares(range(30), edges), rel=1e-3)
