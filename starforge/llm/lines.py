@@ -47,72 +47,76 @@ def _spaced_lines() -> Column:
     return F.split(F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
-def _word_set() -> Column:
-    """The hashes of the distinct words of one of :func:`_spaced_lines`, in column ``text``."""
-    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    return F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("tokens")
+def _word_set(hash_of: Callable[[Column], Column]) -> Column:
+    """A hash for each distinct word of one of :func:`_spaced_lines`, in column ``text``, also where hashes collide."""
+    words = F.array_remove(F.array_distinct(F.split("text", " ")), "")
+    return F.transform(words, lambda word: hash_of(word)).alias("tokens")
 
 
 def _line_sets(docs: DataFrame) -> DataFrame:
+    """Each line's words as 32-bit ``tokens``. They serve only the filters, where a collision just adds candidates."""
     lines = docs.withColumn("text_hash", F.xxhash64("text"))
     lines = lines.select("doc_id", "text_hash", F.posexplode(_spaced_lines()).alias("line_no", "text"))
-    return lines.select(*_PLACE, _word_set())
+    return lines.select(*_PLACE, F.xxhash64("text").alias("line_hash"), _word_set(F.hash))
 
 
 def _rarity_table(sets: DataFrame, slots: int) -> list[int]:
-    """For each hash slot, the logarithm of the number of lines in the whole corpus that hold its words.
+    """For each hash slot, the bits to flip in its tokens so that they sort from rare to common.
 
-    It has one number per slot whatever the corpus. Words that share a slot only get a less useful place in the order.
+    A token's leading bits are its slot, and the flip turns them into the slot's rank by its lines in the whole corpus.
+    The table has one number per slot whatever the corpus. Words that share a slot only get a less useful rank.
     """
-    spark = sets.sparkSession
+    spark, spare_bits = sets.sparkSession, _spare_bits(slots)
     # Every task sends a count for nearly every slot, so fewer and longer tasks send less.
     tasks = max(shuffle_partitions(spark) // 4, spark.sparkContext.defaultParallelism)
-    words = sets.coalesce(tasks).select(F.explode_outer("tokens").alias("token"))
-    used = words.select(F.coalesce(F.col("token").bitwiseAND(slots - 1), F.lit(0)).alias("id"))
-    counts = used.union(spark.range(slots)).groupBy("id").count()
-    by_slot = F.sort_array(F.collect_list(F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))))
+    words = sets.coalesce(tasks).select(F.explode("tokens").alias("token"))
+    counts = words.groupBy(F.shiftrightunsigned("token", spare_bits).alias("slot")).count()
     with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length()):
-        return counts.agg(F.transform(by_slot, lambda slot: slot % 128)).first()[0]
+        by_count = counts.agg(F.sort_array(F.collect_list(F.col("count") * slots + F.col("slot")))).first()[0]
+    flips = [0] * slots
+    for rank, slot in enumerate(counted % slots for counted in by_count):
+        # Tokens sort as signed numbers, so rank 0 goes to the most negative ones.
+        flips[slot] = ((rank ^ slot) << spare_bits) - (1 << 31)
+    return flips
+
+
+def _spare_bits(slots: int) -> int:
+    return 33 - slots.bit_length()
 
 
 def _rarest_first(tokens: str, rarity: list[int]) -> Column:
-    """A key for each word, in order: its slot's level, then part of its hash. Equal keys only add candidates."""
     # As one text, the table reaches the plan in one call. The optimizer folds it into a constant.
-    levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
+    flips = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
 
     def ranked(token: Column) -> Column:
-        level = levels[token.bitwiseAND(len(rarity) - 1)]
-        return F.shiftleft(level, 24).bitwiseOR(F.shiftrightunsigned(token, 40).cast("int"))
+        return token.bitwiseXOR(flips[F.shiftrightunsigned(token, _spare_bits(len(rarity)))])
 
     # An array that is known to hold no null is sorted without boxing.
     return F.sort_array(F.transform(tokens, lambda token: F.coalesce(ranked(token), F.lit(0))))
 
 
-def _parities(bit_of: Callable[[Column], Column], start: Column) -> Column:
-    """``start`` with one of its 64 bits flipped for each of ``tokens`` whose ``bit_of`` is 1."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), token.bitwiseAND(63).cast("int")))
-
-    return F.aggregate("tokens", start, flip)
+def _flip(bits: Column, token: Column) -> Column:
+    """``bits`` with that one of the 64 flipped which the token's last six bits name."""
+    return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
 
 
 def _first_lines(sets: DataFrame, rarity: list[int], percent: int) -> DataFrame:
-    """The earliest line of each distinct sequence of words, and every line without words, under a number ``line``.
+    """The earliest copy of each line, and every line without words, under a number ``line``.
 
     64 bits say little about a long line. So ``upper`` repeats its ``bitmap`` for half of all words, which makes 128.
     """
-    size, zero, one = F.size("tokens").cast("long"), F.lit(0).cast("long"), F.lit(1).cast("long")
+    size, zero = F.size("tokens").cast("long"), F.lit(0).cast("long")
     prefix = F.slice(_rarest_first("tokens", rarity), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    upper = F.aggregate("tokens", zero, lambda bits, token: F.call_function("if", token < 0, _flip(bits, token), bits))
     summaries = sets.select(
         *_PLACE,
-        F.when(size > 0, F.xxhash64("tokens")).otherwise(F.col("text_hash")).alias("set_hash"),
-        _parities(lambda _: one, F.when(size > 0, zero).otherwise(F.xxhash64(*_PLACE))).alias("bitmap"),
-        F.when(size >= _LONG_LINE, _parities(lambda token: F.shiftrightunsigned(token, 63), zero)).alias("upper"),
+        F.when(size > 0, F.col("line_hash")).otherwise(F.col("text_hash")).alias("line_hash"),
+        F.aggregate("tokens", F.when(size > 0, zero).otherwise(F.xxhash64(*_PLACE)), _flip).alias("bitmap"),
+        F.when(size >= _LONG_LINE, upper).alias("upper"),
         size.alias("size"),
         prefix.alias("prefix"),
     )
-    return unique_key(dedup_by_key(summaries, ["set_hash", "bitmap"], _PLACE).drop("set_hash"), "line")
+    return unique_key(dedup_by_key(summaries, ["line_hash", "bitmap"], _PLACE).drop("line_hash"), "line")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def _tokens_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("text", lines[one["line_no"]]).dropFields("line_no"))
 
     found = lookup(docs.select(row_key().alias("key"), "text"), wanted, ["key"], ["wanted"], "inner")
-    return found.select(F.inline(let(_spaced_lines(), pick))).distinct().select("line", _word_set())
+    return found.select(F.inline(let(_spaced_lines(), pick))).distinct().select("line", _word_set(F.xxhash64))
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
