@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.arrays import let
 from starforge.llm.documents import row_key, with_derived, with_facts
-from starforge.operators.balance import hot_keys
+from starforge.operators.balance import hot_threshold
 from starforge.operators.joins import lookup, salted_lookup
 from starforge.operators.keys import unique_key
 from starforge.operators.ranking import dedup_by_key
@@ -60,39 +60,47 @@ def _line_sets(docs: DataFrame) -> DataFrame:
     return lines.select(*_PLACE, F.xxhash64("text").alias("line_hash"), _word_set(F.hash))
 
 
-def _rarity_table(sets: DataFrame, slots: int) -> list[int]:
-    """For each hash slot, the bits to flip in its tokens so that they sort from rare to common.
+def _rarity_table(sets: DataFrame, slots: int, percent: int) -> DataFrame:
+    """One row with ``flips``: for each hash slot, the bits to flip in its tokens so that they sort from rare to common.
 
     A token's leading bits are its slot, and the flip turns them into the slot's rank by its lines in the whole corpus.
     The table has one number per slot whatever the corpus. Words that share a slot only get a less useful rank.
+    Flipped tokens from ``hot_from`` on are common enough to have more than a task's share of all prefixes.
     """
     spark, spare_bits = sets.sparkSession, _spare_bits(slots)
     # Every task sends a count for nearly every slot, so fewer and longer tasks send less.
     tasks = max(shuffle_partitions(spark) // 4, spark.sparkContext.defaultParallelism)
     words = sets.coalesce(tasks).select(F.explode("tokens").alias("token"))
-    counts = words.groupBy(F.shiftrightunsigned("token", spare_bits).alias("slot")).count()
-    with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length()):
-        by_count = counts.agg(F.sort_array(F.collect_list(F.col("count") * slots + F.col("slot")))).first()[0]
-    flips = [0] * slots
-    for rank, slot in enumerate(counted % slots for counted in by_count):
+    used = words.select(F.coalesce(F.shiftrightunsigned("token", spare_bits), F.lit(0)).cast("long").alias("id"))
+    counts = used.union(spark.range(slots)).groupBy("id").count()
+    ranking = counts.agg(
+        F.sort_array(F.collect_list(F.struct("count", "id"))).alias("slots"),
+        (F.sum("count") * (100 - percent) / 100 / shuffle_partitions(spark)).alias("share"),
+    )
+
+    def least_token(rank: Column) -> Column:
         # Tokens sort as signed numbers, so rank 0 goes to the most negative ones.
-        flips[slot] = ((rank ^ slot) << spare_bits) - (1 << 31)
-    return flips
+        return F.shiftleft(rank.cast("long"), spare_bits) - (1 << 31)
+
+    ranks = F.sort_array(F.transform("slots", lambda slot, rank: slot["id"] * slots + rank))
+    flips = F.transform(ranks, lambda ranked, slot: least_token((ranked % slots).bitwiseXOR(slot)).cast("int"))
+    calm = F.filter("slots", lambda slot: slot["count"] <= F.greatest("share", F.lit(hot_threshold(spark))))
+    with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length()):
+        return settle(ranking.select(flips.alias("flips"), least_token(F.size(calm)).alias("hot_from")))
 
 
 def _spare_bits(slots: int) -> int:
     return 33 - slots.bit_length()
 
 
-def _rarest_first(tokens: str, rarity: list[int]) -> Column:
-    # As one text, the table reaches the plan in one call. The optimizer folds it into a constant.
-    flips = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
+def _rarest_first(slots: int) -> Column:
+    """A line's ``tokens`` in the order that column ``flips`` gives them."""
 
     def ranked(token: Column) -> Column:
-        return token.bitwiseXOR(flips[F.shiftrightunsigned(token, _spare_bits(len(rarity)))])
+        return token.bitwiseXOR(F.col("flips")[F.shiftrightunsigned(token, _spare_bits(slots))])
 
     # An array that is known to hold no null is sorted without boxing.
-    return F.sort_array(F.transform(tokens, lambda token: F.coalesce(ranked(token), F.lit(0))))
+    return F.sort_array(F.transform("tokens", lambda token: F.coalesce(ranked(token), F.lit(0))))
 
 
 def _flip(bits: Column, token: Column) -> Column:
@@ -100,15 +108,16 @@ def _flip(bits: Column, token: Column) -> Column:
     return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
 
 
-def _first_lines(sets: DataFrame, rarity: list[int], percent: int) -> DataFrame:
+def _first_lines(sets: DataFrame, rarity: DataFrame, slots: int, percent: int) -> DataFrame:
     """The earliest copy of each line, and every line without words, under a number ``line``.
 
     64 bits say little about a long line. So ``upper`` repeats its ``bitmap`` for half of all words, which makes 128.
     """
     size, zero = F.size("tokens").cast("long"), F.lit(0).cast("long")
-    prefix = F.slice(_rarest_first("tokens", rarity), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    prefix = F.slice(_rarest_first(slots), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     upper = F.aggregate("tokens", zero, lambda bits, token: F.call_function("if", token < 0, _flip(bits, token), bits))
-    summaries = sets.select(
+    # A subquery's value reaches each task as one packed array. A literal would be boxed, and printed in every plan.
+    summaries = sets.withColumn("flips", rarity.select("flips").scalar()).select(
         *_PLACE,
         F.when(size > 0, F.col("line_hash")).otherwise(F.col("text_hash")).alias("line_hash"),
         F.aggregate("tokens", F.when(size > 0, zero).otherwise(F.xxhash64(*_PLACE)), _flip).alias("bitmap"),
@@ -137,12 +146,11 @@ def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     )
 
 
-def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
+def _suspects(firsts: DataFrame, hot_from: int, percent: int) -> DataFrame:
     """The lines that may match any other, numbered anew in corpus order, with the prefix ``entries`` where they may."""
     entries = firsts.select(*_SUMMARY, F.posexplode("prefix").alias("position", "word"))
     # A hot word would fill one task, so its lines go on unscreened.
-    hot = hot_keys(entries, ["word"])
-    is_hot = F.col("word").isin([row[0].word for row in hot.collect()] if hot else [])
+    is_hot = F.col("word") >= hot_from
     own, other = (entries.where(~is_hot).alias(side) for side in ("own", "other"))
     meet = F.expr("own.word = other.word") & _may_match(percent, "own.", "other.") & F.expr("own.line != other.line")
     passed = own.join(other.hint("merge"), meet, "left_semi").union(entries.where(is_hot))
@@ -216,14 +224,15 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
         raise ValueError("min_percent must lie between 1 and 100")
     texts = docs.select("doc_id", "text")
     with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
-        firsts = settle(_first_lines(sets, _rarity_table(sets, word_slots), min_percent))
-    suspects = settle(_suspects(firsts, min_percent))
+        rarity = _rarity_table(sets, word_slots, min_percent)
+        firsts = settle(_first_lines(sets, rarity, word_slots, min_percent))
+    suspects = settle(_suspects(firsts, rarity.select("hot_from").first()[0], min_percent))
     tokens = settle(_tokens_of(suspects, texts))
     matched = suspects.join(_later_matches(suspects, tokens, min_percent), "line", "left_semi")
 
     by_document = _kept_lines(firsts, matched)
     by_document = settle(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "kept"))
-    release(firsts, suspects, tokens)
+    release(rarity, firsts, suspects, tokens)
     kept = f"kept_{uuid4().hex}"
 
     def columns(lines: Column) -> dict[str, Column]:

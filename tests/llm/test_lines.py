@@ -4,7 +4,6 @@ import pytest
 
 from starforge.llm import lines
 from starforge.llm.queries import deduplicated_lines
-from starforge.operators.balance import hot_keys
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, near_copies, table_rows
@@ -22,7 +21,7 @@ def test_sample_documents(spark, data_root):
 
 @pytest.mark.parametrize(("percent", "slots"), [(80, 1024), (55, 4)])
 def test_chains_of_near_copies_and_a_hot_word(spark, monkeypatch, percent, slots):
-    monkeypatch.setattr(lines, "hot_keys", lambda entries, keys: hot_keys(entries, keys, hot_rows=50))
+    monkeypatch.setattr(lines, "hot_threshold", lambda spark: 50)
     texts = [text for _, text in near_copies(percent, families=20)]
     texts += [f"hot rare{number} a b c d e f g h"[: 20 + number % 9] for number in range(1500)]
     rows = [(doc_id, "\n".join(texts[doc_id::200])) for doc_id in range(200)]
