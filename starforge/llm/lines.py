@@ -36,6 +36,7 @@ BROADCAST_LINES = 1_000_000
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc_id", "text_hash", "line_no"]
 _LONG_LINE = 64
+_BAND_BITS = 5
 _SUMMARY = ["bitmap", "upper", "size", "line"]
 _ENTRY = [*_SUMMARY, "position"]
 
@@ -85,7 +86,10 @@ def _rarity_table(sets: DataFrame, slots: int, percent: int) -> DataFrame:
     ranks = F.sort_array(F.transform("slots", lambda slot, rank: slot["id"] * slots + rank))
     flips = F.transform(ranks, lambda ranked, slot: least_token((ranked % slots).bitwiseXOR(slot)).cast("int"))
     calm = F.filter("slots", lambda slot: slot["count"] <= F.greatest("share", F.lit(hot_threshold(spark))))
-    with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length()):
+    with (
+        setting(spark, "spark.sql.codegen.aggregate.map.vectorized.enable", True),
+        setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", WORD_SLOTS.bit_length() - 1),
+    ):
         return settle(ranking.select(flips.alias("flips"), least_token(F.size(calm)).alias("hot_from")))
 
 
@@ -146,15 +150,32 @@ def _may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     )
 
 
+def _banded_entries(firsts: DataFrame, percent: int) -> DataFrame:
+    """Each line's prefix under a ``key`` of word and length band. Two lines meet in the band of the shorter one.
+
+    A band reaches from one power of two to the next. The longer its lines, the fewer prefix words they can need.
+    """
+    size = F.col("size")
+    shortest = F.ceil(size * percent / 100)
+    bands = F.sequence(F.length(F.bin(shortest)) - 1, F.length(F.bin(size)) - 1)
+    partner = F.greatest(shortest, F.call_function("shiftleft", F.lit(1), F.col("band")))
+    needed = F.slice("prefix", 1, (size - F.ceil((size + partner) * percent / (100 + percent)) + 1).cast("int"))
+    # Columns that are known to hold no null spare the join a test for each pair.
+    known = [F.coalesce(name, F.lit(0)).alias(name) for name in ("bitmap", "size", "line")]
+    banded = firsts.where(size > 0).select(*known, "upper", "prefix", F.explode(bands).alias("band"))
+    entries = banded.select(*_SUMMARY, "band", F.posexplode(needed).alias("position", "word"))
+    return entries.select(*_ENTRY, (F.shiftleft(F.col("word").cast("long"), _BAND_BITS) + F.col("band")).alias("key"))
+
+
 def _suspects(firsts: DataFrame, hot_from: int, percent: int) -> DataFrame:
     """The lines that may match any other, numbered anew in corpus order, with the prefix ``entries`` where they may."""
-    entries = firsts.select(*_SUMMARY, F.posexplode("prefix").alias("position", "word"))
+    entries, word = _banded_entries(firsts, percent), F.shiftright("key", _BAND_BITS)
     # A hot word would fill one task, so its lines go on unscreened.
-    is_hot = F.col("word") >= hot_from
+    is_hot = word >= hot_from
     own, other = (entries.where(~is_hot).alias(side) for side in ("own", "other"))
-    meet = F.expr("own.word = other.word") & _may_match(percent, "own.", "other.") & F.expr("own.line != other.line")
+    meet = F.expr("own.key = other.key") & _may_match(percent, "own.", "other.") & F.expr("own.line != other.line")
     passed = own.join(other.hint("merge"), meet, "left_semi").union(entries.where(is_hot))
-    by_line = passed.groupBy("line").agg(F.collect_list(F.struct("position", "word")).alias("entries"))
+    by_line = passed.groupBy("line").agg(F.collect_set(F.struct("position", word.alias("word"))).alias("entries"))
     return unique_key(firsts.drop("prefix").join(by_line, "line").orderBy(*_PLACE), "line")
 
 
@@ -236,12 +257,14 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, *, word_slots: int = WOR
     kept = f"kept_{uuid4().hex}"
 
     def columns(lines: Column) -> dict[str, Column]:
-        count = F.array_size(lines)
+        count, rejoined = F.array_size(lines), F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
         return {
-            "kept_text": F.when(count > 0, F.array_join(F.transform(kept, lambda number: lines[number]), "\n")),
-            "n_lines": F.coalesce(count, F.lit(0)).cast("long"),
+            "kept_text": F.when(count > 0, rejoined).otherwise(F.col("text")),
+            "n_lines": F.coalesce(count, F.size(kept)).cast("long"),
             "removed_lines": F.coalesce(F.array_except(F.sequence(F.lit(0), count - 1), kept), F.array()),
         }
 
     marked = with_facts(docs, row_key(), by_document, lambda own: {kept: F.coalesce(own["kept"], F.array())}, lookup)
-    return with_derived(marked, F.split("text", "\n"), columns).drop(kept)
+    # Only a text that loses a line is taken apart.
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return with_derived(marked, F.when(F.size(kept) <= line_feeds, F.split("text", "\n")), columns).drop(kept)

@@ -29,6 +29,20 @@ def test_chains_of_near_copies_and_a_hot_word(spark, monkeypatch, percent, slots
     assert dict(found.collect()) == brute_force.removed_lines(rows, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 30])
+def test_lines_at_the_threshold_meet_across_length_bands(spark, percent):
+    texts = []
+    for size in range(1, 140):
+        for missing in (0, 1):
+            # The words that the shorter line lacks are the rarest, so the first common word comes as late as it can.
+            words = [f"w{size}.{missing}.{number}" for number in range(size)]
+            pair = [" ".join(words), " ".join(words[: -(-size * percent // 100) - missing])]
+            texts.append("\n".join(pair if size % 2 else reversed(pair)))
+    rows = list(enumerate(texts))
+    found = lines.dedup_lines(frame(spark, rows), percent).select("doc_id", "removed_lines")
+    assert dict(found.collect()) == {doc_id: [] if doc_id % 2 else [1] for doc_id, _ in rows}
+
+
 def test_boundaries_and_odd_rows(spark):
     cases = [
         (None, "x y\n\nx y", "x y\n", 3, [2]),
