@@ -1,11 +1,14 @@
 """Telling which fingerprints occur in more than one text, where there are too many to give each a row.
 
-The distinct texts are grouped into blocks. Each block sends its distinct fingerprints, as one array for each
+The distinct texts are grouped into blocks. Each block sends its distinct fingerprints, as one row for each
 hash bucket, and the buckets answer with a flag apiece. So a fingerprint that is in a third of all texts
 still reaches its bucket only once per block.
 
 Keys are shortened on the way. That can flag a fingerprint needlessly but never misses one, so a census is a
 lossless screen before exact work.
+
+Keys and flags travel as byte strings. As array columns, each flag would cost a Parquet reader over ten bytes
+of heap, for thousands of blocks at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from starforge.llm.documents import content_id, whole_text
 from starforge.operators.keys import unique_key
-from starforge.session import ship_library
+from starforge.session import setting, ship_library
 from starforge.storage import settle
 
 BLOCK_BYTES = 1 << 20
@@ -36,6 +40,8 @@ UNLIKE_ANY = -1
 """A context that differs from every other, and from itself."""
 
 _BLOCKS_PER_BUCKET = 4
+_BLOCKS_PER_FILE = 16
+_BATCH_BYTES = 2 << 20
 _BYTES_PER_TEXT = 64
 
 
@@ -80,6 +86,7 @@ class Corpus:
         size = self.texts.agg(F.sum(F.col("n_bytes") + _BYTES_PER_TEXT)).first()[0] or 0
         n_blocks = size // block_bytes + 1
         self._n_buckets = n_blocks // _BLOCKS_PER_BUCKET + 1
+        self._n_files = n_blocks // _BLOCKS_PER_FILE + 1
         self._answers: list[str] = []
 
         # Collecting sets drops copies before the shuffle.
@@ -90,7 +97,10 @@ class Corpus:
         self._blocks = contents.join(members, "block", "left")
 
     def map_blocks(self, work: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each block, which it yields as lists of columns."""
+        """The rows that ``work`` makes of each block, which it yields as lists of columns, in scratch space."""
+        return _settle_in_small_batches(self._map_lazily(work, schema))
+
+    def _map_lazily(self, work: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         answers, layout = list(self._answers), to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +108,7 @@ class Corpus:
                 for row in batch.to_struct_array():
                     texts = sorted(row["texts"].as_py(), key=lambda text: hashlib.sha256(text).digest())
                     _, nodes, doc_ids = row["ids"].values.flatten()
-                    known = [np.asarray(row[name].values or (), np.int8) for name in answers]
+                    known = [np.frombuffer(row[name].as_py() or b"", np.int8) for name in answers]
                     for columns in work(Block(row["block"].as_py(), texts, nodes, doc_ids, known)):
                         yield pa.record_batch(list(columns), schema=layout)
 
@@ -107,18 +117,38 @@ class Corpus:
     def take_census(self, fingerprints_of: Callable[[Block], Fingerprints]) -> None:
         """Flag the fingerprints of all blocks. From now on each block has the answer as the next of its ``answers``."""
         n_buckets = self._n_buckets
-        asked = self.map_blocks(
+        asked = self._map_lazily(
             lambda block: [_ask(block.number, fingerprints_of(block), n_buckets)],
-            "block long, bucket long, keys array<int>, flags array<tinyint>, contexts array<long>",
+            "block long, bucket long, keys binary, flags binary, contexts binary",
         )
-        answered = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, flags array<tinyint>")
+        answered = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, flags binary")
         name = f"answer{len(self._answers)}"
-        in_key_order = F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "flags")))["flags"])
-        by_block = settle(answered.groupBy("block").agg(in_key_order.alias(name)))
+        pieces = F.sort_array(F.collect_list(F.struct("bucket", "flags")))["flags"]
+        in_key_order = F.array_join(pieces.cast("array<string>"), "").cast("binary")
+        # Flags compress so well that adaptive execution, which goes by shuffled bytes, would pile them up in few tasks.
+        dealt = answered.repartition(self._n_files, "block")
+        by_block = _settle_in_small_batches(dealt.groupBy("block").agg(in_key_order.alias(name)))
         self._blocks = self._blocks.join(by_block, "block", "left")
         self._answers.append(name)
 
 
+def _settle_in_small_batches(frame: DataFrame) -> DataFrame:
+    """Python gets a few blocks at a time. A batch is copied several times, outside the memory that Spark manages."""
+    with setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return settle(frame)
+
+
+def _pack(cuts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of the values from each cut to the next."""
+    offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _unpack(pieces: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values in all the byte strings, end to end."""
+    return np.frombuffer(b"".join(pieces.to_numpy()), kind)
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     begins = np.ones(len(ordered), bool)
@@ -150,16 +180,15 @@ def _ask(block: int, found: Fingerprints, n_buckets: int) -> list:
     cuts = np.append(run_starts(buckets), len(keys))
     contexts = (0 * cuts, np.empty(0, np.int64)) if found.contexts is None else (cuts, found.contexts[firsts])
     arrays = [(cuts, keys.astype(np.int32)), (cuts, flags), contexts]
-    return [np.full(len(cuts) - 1, block), buckets[cuts[:-1]], *(pa.ListArray.from_arrays(*parts) for parts in arrays)]
+    return [np.full(len(cuts) - 1, block), buckets[cuts[:-1]], *(_pack(*parts) for parts in arrays)]
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    keys, flags, contexts = (asked[name].combine_chunks() for name in ("keys", "flags", "contexts"))
-    lengths = keys.value_lengths().to_numpy()
-    keys, flags, contexts = (arrays.flatten().to_numpy() for arrays in (keys, flags, contexts))
+    keys, flags = _unpack(asked["keys"], np.int32), _unpack(asked["flags"], np.int8)
+    contexts, lengths = _unpack(asked["contexts"], np.int64), pc.binary_length(asked["flags"]).to_numpy()
     askers = np.repeat(np.arange(len(asked), dtype=np.int32), lengths)
     order, starts, merged = _tally(Fingerprints(keys, askers, contexts if len(contexts) else None), flags)
     answers = np.empty_like(flags)
     answers[order] = np.repeat(merged, np.diff(starts, append=len(order)))
-    by_block = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), answers)
+    by_block = _pack(np.append(0, lengths.cumsum()), answers)
     return asked.select(["block", "bucket"]).append_column("flags", by_block)

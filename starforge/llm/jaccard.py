@@ -278,7 +278,7 @@ def link_near_duplicates(
     corpus = Corpus(docs, block_bytes)
     corpus.take_census(partial(_fingerprints, shingle_words))
     shared = partial(_shared_shingles, shingle_words, min_percent)
-    sets = settle(corpus.map_blocks(shared, "node long, n_shingles long, shingles array<long>"))
+    sets = corpus.map_blocks(shared, "node long, n_shingles long, shingles array<long>")
     texts = corpus.texts.join(sets.drop("shingles"), "node")
     records = settle(_weighted_lists(sets, texts, min_percent))
     links = _find_links(records, min_percent, shard_postings)
