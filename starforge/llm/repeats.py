@@ -232,7 +232,6 @@ def _occurrences(corpus: Corpus, width: int, depth: int, every_group: bool) -> t
         lambda block: _Windows(block, width).suffixes(depth),
         "node long, doc_id long, start long, left long, lead long, suffix binary",
     )
-    suffixes = settle(suffixes)
     suffix_id = content_id(F.col("suffix")).alias("suffix_id")
 
     # Equal suffixes become one entry, so a passage that is everywhere does not swamp the task that scans it.

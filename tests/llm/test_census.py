@@ -7,6 +7,7 @@ import pytest
 
 from starforge.llm import census
 from starforge.llm.jaccard import link_near_duplicates
+from starforge.llm.repeats import remove_repeats
 from tests.llm.corpora import frame, near_copies
 
 
@@ -35,3 +36,10 @@ def test_shingle_flags_are_stored_a_few_blocks_to_a_file(spark, answer_files):
     link_near_duplicates(frame(spark, near_copies(1)), block_bytes=200)
     (files,) = answer_files
     assert_few_values_in_each(files)
+
+
+def test_window_flags_are_stored_a_few_blocks_to_a_file(spark, answer_files):
+    remove_repeats(frame(spark, near_copies(1)), 12, block_bytes=200)
+    runs, windows = answer_files
+    assert_few_values_in_each(runs)
+    assert_few_values_in_each(windows)
