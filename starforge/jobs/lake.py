@@ -11,7 +11,7 @@ from starforge.operators.keys import unique_key
 from starforge.plans import music
 from starforge.schemas import INT, SONGPLAYS, schema_of
 from starforge.session import run_together
-from starforge.sinks.files import by_hour, spread, write_parquet, write_partitioned
+from starforge.sinks.files import by_hour, write_parquet, write_partitioned, write_small_folders
 from starforge.sources.files import scan_lines, scan_texts
 from starforge.sources.json_records import split_records
 from starforge.sources.music import LOG_PATTERN, SONG_PATTERN, parse_log_lines, parse_song_files
@@ -51,7 +51,7 @@ def build_music_lake(log_lines: DataFrame, song_files: DataFrame, output_folder:
         if unfiled:
             rows = rows.withColumn("unfiled_artist_id", F.when(_cannot_be_filed(), F.col("artist_id")))
             rows = rows.withColumn("artist_id", F.nullif("artist_id", "unfiled_artist_id"))
-        write_parquet(spread(rows, BY_YEAR_AND_ARTIST), f"{output_folder}/songs", BY_YEAR_AND_ARTIST)
+        write_small_folders(rows, f"{output_folder}/songs", BY_YEAR_AND_ARTIST)
 
     def write_songplays() -> None:
         fact = music.fact_plays_by_title(plays, catalog)

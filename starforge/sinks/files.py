@@ -21,6 +21,10 @@ _QUOTED_CSV = {
     "lineSep": "\n",
 }
 
+# Hadoop's local file system puts a checksum file beside each file, and without its native library it starts a
+# process to set the permissions of each. Other file systems ignore these settings.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def gather(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets a few full files.
@@ -52,9 +56,9 @@ def by_hour(frame: DataFrame, time: str) -> DataFrame:
     return frame.repartition(F.to_date(moment), F.hour(moment), F.spark_partition_id())
 
 
-def write_parquet(frame: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_parquet(frame: DataFrame, path: str, by: Sequence[str] = (), **options: str) -> None:
     """Replace the whole table at ``path``, with a folder per value of ``by``. Rows stay in their tasks."""
-    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(by))
+    frame.write.options(partitionOverwriteMode="static", **options).parquet(path, "overwrite", list(by))
 
 
 def write_partitioned(frame: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -62,6 +66,11 @@ def write_partitioned(frame: DataFrame, path: str, by: Sequence[str]) -> None:
     write_parquet(gather(frame, by), path, by)
 
 
+def write_small_folders(frame: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace a table of very many small folders. They get no checksum files; Parquet's pages hold checksums too."""
+    write_parquet(spread(frame, by), path, by, **_NO_CHECKSUM_FILES)
+
+
 def replace_partitions(frame: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the partitions in which ``frame`` has rows, once all are written. Other files are left alone."""
     frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(by))

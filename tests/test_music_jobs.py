@@ -9,12 +9,13 @@ import pytest
 from starforge.cli import main
 from starforge.functions.times import Weekdays
 from starforge.jobs import backfill, hourly, repair, star_merge, warehouse
-from starforge.jobs.lake import build_music_lake_from_files
+from starforge.jobs.lake import build_music_lake, build_music_lake_from_files
 from starforge.jobs.staging import STAGING_EVENTS, rejects_of
 from starforge.operators.checks import expect_foreign_key, expect_unique, run_checks
 from starforge.plans import music
 from starforge.session import local_frame
 from starforge.sinks.files import read_parquet
+from starforge.sources.tables import read_tables
 from tests.comparing import assert_same_rows
 from tests.raw_files import FRIDAY, data_files, play, song, write_files
 
@@ -214,3 +215,9 @@ def test_repair_leaves_resolved_plays_and_their_files_alone(spark, tmp_path):
         repair.resolve_plays(fact, songs(("S1", "Old"), ("S2", "New")))
         assert_same_rows(fact.read().select("load_seq", "song_id", "resolved_in"), [(0, "S5", 0), (1, "S2", 1)])
     assert first_files and first_files.items() < data_files(tmp_path).items()
+
+
+def test_the_lakes_song_folders_hold_nothing_but_data_files(spark, data_root, tmp_path):
+    build_music_lake(*read_tables(spark, str(data_root / "sf0.001"), "log_lines", "song_files"), str(tmp_path))
+    assert {file.suffix for file in tmp_path.glob("songs/year=*/artist_id=*/*")} == {".parquet"}
+    assert list(tmp_path.glob("artists/.*.crc"))
