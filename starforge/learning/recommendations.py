@@ -7,6 +7,9 @@ popularity. A song's score is its probability under the user's own mixture.
 Every shelf is ranked once. A user's candidates come from the top of their shelves, each read in proportion to
 its weight and to the number of songs they already know, so the work grows with the plays. The catalog's shelf is
 always read far enough to fill the list.
+
+Candidates far outnumber plays, so they are scored where they are found, and travel as three numbers. The heads of
+the shared shelves go to every task, and a user who reads no further sends on only their best songs from there.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup, salted_lookup, without_match
-from starforge.operators.keys import sequence_key
+from starforge.operators.joins import lookup, salted_lookup
+from starforge.operators.keys import sequence_key, unique_key
 from starforge.operators.ordering import number_within
 from starforge.operators.ranking import top_per_group
 from starforge.plans.music import Match, filter_plays
@@ -32,7 +35,9 @@ CATALOG_WEIGHT = 0.1
 _NAME = ["title", "artist_name"]
 _CATALOG = 0
 _OVERSAMPLING = 3
-_PAGE = 1000
+_HEAD = 1000
+_PAGE = 32
+_ENTRY = ["song_key", "artist_name", "shares", "artist_share"]
 
 
 def recommend_songs(
@@ -47,23 +52,29 @@ def recommend_songs(
     # On a logarithmic scale, one tireless account cannot outvote an audience.
     interest = F.log1p(F.sum("count")).alias("interest")
     liked = materialize(counts.groupBy("artist", "user_id").agg(interest, F.count("*").alias("known")))
-    played = salted_lookup(counts, names, Match.TITLE_ARTIST.keys(), ["song_id"], "inner")
-    heard = materialize(played.groupBy("song_id", "user_id").agg(interest))
-
-    users = materialize(_tastes(liked, heard, genres, iterations))
-    songs = materialize(_song_shares(names, heard, users, genres))
-    own = salted_lookup(liked.dropna(), users, ["user_id"], ["total"], "inner")
-    own = materialize(own.withColumn("weight", OWN_ARTISTS_WEIGHT * F.col("interest") / F.col("total")))
-
-    places = _places_to_read(users, own, k)
-    offered = salted_lookup(places, _rankings(songs), ["shelf", "position"], ["song_id"], "inner")
-    unplayed = without_match(offered.select("song_id", "user_id").distinct(), heard, ["user_id", "song_id"])
-    pairs = salted_lookup(materialize(unplayed), users, ["user_id"], ["mixture"], "inner")
-    pairs = salted_lookup(pairs, songs, ["song_id"], [*_NAME, "shares", "artist_share"], "inner")
-    pairs = lookup(pairs, own, ["user_id", ("artist_name", "artist")], ["weight"]).fillna(0, ["weight"])
-    score = _total(F.zip_with("mixture", "shares", lambda a, b: a * b)) + F.col("weight") * F.col("artist_share")
-    best = top_per_group(pairs.withColumn("score", score), ["user_id"], [F.desc("score"), "song_id"], k)
-    return best.select("user_id", "position", "song_id", *_NAME, "score")
+    shown = _shown_songs(names)
+    names = materialize(lookup(names, shown, ["song_id"], ["song_key"], "inner").select("song_key", *_NAME))
+    played = salted_lookup(counts, names, Match.TITLE_ARTIST.keys(), ["song_key"], "inner")
+    heard = materialize(played.groupBy("song_key", "user_id").agg(interest))
+
+    is_light = F.greatest(F.col("known") + k, "artists") <= _HEAD
+    users = materialize(_tastes(liked, heard, genres, iterations).withColumn("is_light", is_light))
+    songs = materialize(_song_shares(shown, heard, users, genres))
+    own = salted_lookup(liked.dropna(), users, ["user_id"], ["total", "mixture", "is_light"], "inner")
+    weight = OWN_ARTISTS_WEIGHT * F.col("interest") / F.col("total")
+    own = materialize(own.select("user_id", "is_light", "mixture", "artist", "known", weight.alias("weight")))
+
+    shelves = _shared_shelves(songs, users, k)
+    offers = (
+        _offers_from_heads(users, own, heard, shelves, genres, k)
+        .union(_offers_from_depths(users, own, shelves, genres, k))
+        .union(_offers_from_own_artists(own, songs, genres, k))
+    )
+    pairs = offers.union(heard.select("user_id", "song_key", F.lit(None))).groupBy("user_id", "song_key")
+    pairs = pairs.agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_played"))
+    best = top_per_group(pairs.where(~F.col("is_played")), ["user_id"], [F.desc("score"), "song_key"], k)
+    named = salted_lookup(materialize(best.drop("is_played")), shown, ["song_key"], ["song_id", *_NAME], "inner")
+    return named.select("user_id", "position", "song_id", *_NAME, "score")
 
 
 def _total(numbers: Column | str) -> Column:
@@ -86,12 +97,19 @@ def song_names(catalog: DataFrame) -> DataFrame:
     return materialize(lookup(chosen, least, ["song_id", *_NAME], [F.lit(True).alias("is_shown")]))
 
 
+def _shown_songs(names: DataFrame) -> DataFrame:
+    """Each song once, under the name to show, with a number ``song_key`` that sorts like its id."""
+    shown = names.where("is_shown").groupBy("song_id").agg(F.min(F.struct(_NAME)).alias("name"))
+    return materialize(unique_key(shown.select("song_id", "name.*").orderBy("song_id"), "song_key"))
+
+
 def _tastes(liked: DataFrame, heard: DataFrame, genres: int, iterations: int) -> DataFrame:
-    """Each user's ``total`` interest, ``known`` songs and ``mixture``: the weights of the catalog and each genre."""
+    """Each user's ``total`` interest, ``artists``, ``known`` songs, and ``mixture`` of the catalog and the genres."""
     spark = liked.sparkSession
+    totals = liked.groupBy("user_id").agg(F.sum("interest").alias("total"), F.count("artist").alias("artists"))
     users, artists = run_together(
         spark,
-        lambda: sequence_key(liked.groupBy("user_id").agg(F.sum("interest").alias("total")), "user", ["user_id"]),
+        lambda: sequence_key(totals, "user", ["user_id"]),
         lambda: sequence_key(liked.select("artist").dropna().distinct(), "item", ["artist"]),
     )
     ratings = salted_lookup(salted_lookup(liked, artists, ["artist"], ["item"], "inner"), users, ["user_id"], ["user"])
@@ -108,57 +126,108 @@ def _tastes(liked: DataFrame, heard: DataFrame, genres: int, iterations: int) ->
     likings = F.transform(F.coalesce("features", F.array_repeat(F.lit(0.0), genres)), lambda factor: factor * factor)
     weights = F.transform(likings, lambda liking: GENRES_WEIGHT * _share(liking, _total(likings)))
     known = lookup(users, heard.groupBy("user_id").agg(F.count("*").alias("known")), ["user_id"], ["known"]).fillna(0)
-    return known.select("user_id", "total", "known", F.array_prepend(weights, CATALOG_WEIGHT).alias("mixture"))
+    mixture = F.array_prepend(weights, CATALOG_WEIGHT)
+    return known.select("user_id", "total", "artists", "known", mixture.alias("mixture"))
 
 
-def _song_shares(names: DataFrame, heard: DataFrame, users: DataFrame, genres: int) -> DataFrame:
-    """Each song's name, its ``shares`` of the catalog's and each genre's listening, and its ``artist_share``."""
+def _song_shares(shown: DataFrame, heard: DataFrame, users: DataFrame, genres: int) -> DataFrame:
+    """Each song's artist, its ``shares`` of the catalog's and each genre's listening, and its ``artist_share``."""
 
     def sums(weights: Column, scale: Column) -> Column:
         return F.array(*[F.coalesce(F.sum(weights[shelf] * scale), F.lit(0.0)) for shelf in range(1 + genres)])
 
-    listening = salted_lookup(heard, users, ["user_id"], ["mixture"]).groupBy("song_id")
+    listening = salted_lookup(heard, users, ["user_id"], ["mixture"]).groupBy("song_key")
     listening = listening.agg(sums(F.col("mixture"), F.col("interest")).alias("amounts"))
-    shown = names.where("is_shown").groupBy("song_id").agg(F.min(F.struct(_NAME)).alias("name"))
-    songs = shown.select("song_id", "name.*")
+    songs = shown.select("song_key", "artist_name")
     amounts = F.coalesce("amounts", F.array_repeat(F.lit(0.0), 1 + genres))
-    songs = materialize(lookup(songs, listening, ["song_id"], ["amounts"]).withColumn("amounts", amounts))
+    songs = materialize(lookup(songs, listening, ["song_key"], ["amounts"]).withColumn("amounts", amounts))
 
     overall = F.col("amounts")[_CATALOG]
     of_shelves = F.lit(songs.agg(sums(F.col("amounts"), F.lit(1))).first()[0])
     of_artists = songs.groupBy("artist_name").agg(F.sum(overall).alias("of_artist"))
     return salted_lookup(songs, of_artists, ["artist_name"], ["of_artist"]).select(
-        "song_id",
-        *_NAME,
+        "song_key",
+        "artist_name",
         F.zip_with("amounts", of_shelves, _share).alias("shares"),
         _share(overall, F.col("of_artist")).alias("artist_share"),
     )
 
 
-def _shelf(number: Column | None = None, artist: Column | None = None) -> Column:
-    fields = F.lit(number).cast("int").alias("number"), F.lit(artist).cast("string").alias("artist")
-    return F.struct(*fields).alias("shelf")
+def _with_depths(users: DataFrame, k: int) -> DataFrame:
+    """A row for each user and shared ``shelf`` that they read, with the ``depth`` to which they read it."""
+    shelves = users.select("*", F.posexplode("mixture").alias("shelf", "part"))
+    part = F.when(F.col("shelf") == _CATALOG, 1).otherwise(F.least(_OVERSAMPLING * F.col("part"), F.lit(1)))
+    return shelves.withColumn("depth", F.ceil((F.col("known") + k) * part)).where(F.col("depth") > 0)
 
 
-def _rankings(songs: DataFrame) -> DataFrame:
-    """``(shelf, position, song_id)``: every song on the catalog's shelf and its artist's, and in its genres."""
-    shared = songs.select("song_id", F.posexplode("shares").alias("number", "share"))
-    shared = shared.where((F.col("share") > 0) | (F.col("number") == _CATALOG))
-    entries = shared.select(_shelf(F.col("number")), (-F.col("share")).alias("behind"), "song_id").union(
-        songs.select(_shelf(artist=F.col("artist_name")), -F.col("artist_share"), "song_id")
-    )
-    return materialize(number_within(materialize(entries), ["shelf"], ["behind", "song_id"]).drop("behind"))
+def _shared_shelves(songs: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """The songs on the catalog's ``shelf`` and each genre's, by ``position``, as far down as any user reads."""
+    entries = songs.select("song_key", F.posexplode("shares").alias("shelf", "share"))
+    entries = entries.where((F.col("share") > 0) | (F.col("shelf") == _CATALOG))
+    deepest = _with_depths(users, k).groupBy("shelf").agg(F.max("depth").alias("depth"))
 
+    # Shares are graded by their power of two, of which there are about a thousand. Unread grades need no ranking.
+    graded = entries.withColumn("grade", F.floor(F.log2(F.greatest("share", F.lit(math.ulp(0))))))
+    above = F.sum("count").over(Window.partitionBy("shelf").orderBy(F.desc("grade"))) - F.col("count")
+    grades = graded.groupBy("shelf", "grade").count().withColumn("above", above).join(deepest, "shelf")
+    read = graded.join(F.broadcast(grades.where(F.col("above") < F.col("depth"))), ["shelf", "grade"])
+    read = materialize(read.select("shelf", "depth", (-F.col("share")).alias("behind"), "song_key"))
+    ranked = number_within(read, ["shelf"], ["behind", "song_key"]).where(F.col("position") <= F.col("depth"))
+    return materialize(ranked.select("shelf", "position", "song_key").join(songs, "song_key"))
 
-def _places_to_read(users: DataFrame, own: DataFrame, k: int) -> DataFrame:
-    """``(user_id, shelf, position)``. They are spread over tasks by pages, as one account may know most songs."""
-    reach = F.col("known") + k
-    shared = users.select("user_id", "known", F.posexplode("mixture").alias("number", "weight"))
-    part = F.when(F.col("number") == _CATALOG, 1).otherwise(F.least(_OVERSAMPLING * F.col("weight"), F.lit(1)))
-    depths = shared.select("user_id", _shelf(F.col("number")), F.ceil(reach * part).alias("depth")).union(
-        own.select("user_id", _shelf(artist=F.col("artist")), own.known + F.ceil(_OVERSAMPLING * k * own.weight))
+
+def _read_shelves(readers: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each reader with the songs of its ``shelf`` down to its ``depth``. Tasks share a deep read by pages."""
+    pages = readers.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
+    paged = shelves.withColumn("start", F.col("position") - (F.col("position") - 1) % _PAGE)
+    found = salted_lookup(pages, paged, ["shelf", "start"], ["position", *_ENTRY], "inner")
+    return found.where(F.col("position") <= F.col("depth"))
+
+
+def _shared_score(genres: int) -> Column:
+    return sum((F.col("mixture")[shelf] * F.col("shares")[shelf] for shelf in range(1 + genres)), F.lit(0.0))
+
+
+def _scored(pairs: DataFrame, shared_score: Column, artist_weight: Column) -> DataFrame:
+    score = shared_score + F.coalesce(artist_weight, F.lit(0.0)) * F.col("artist_share")
+    return pairs.select("user_id", "song_key", score.alias("score"))
+
+
+def _offers_from_heads(
+    users: DataFrame, own: DataFrame, heard: DataFrame, shelves: DataFrame, genres: int, k: int
+) -> DataFrame:
+    """The ``k`` best unplayed songs of the shared shelves, for the light users: those whose history fits in a row."""
+    light = users.where("is_light")
+    played = salted_lookup(heard, light, ["user_id"], [], "inner")
+    played = played.groupBy("user_id").agg(F.collect_list("song_key").alias("played"))
+    weights = F.map_from_entries(F.collect_list(F.struct("artist", "weight"))).alias("weights")
+    histories = (
+        light.repartition(shuffle_partitions(users.sparkSession), "user_id")
+        .join(played, "user_id", "left")
+        .join(own.where("is_light").groupBy("user_id").agg(weights), "user_id", "left")
     )
-    pages = depths.where(F.col("depth") > 0).withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
-    pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "shelf", "start")
-    positions = F.sequence("start", F.least(F.col("start") + _PAGE - 1, "depth"))
-    return materialize(pages.select("user_id", "shelf", F.explode(positions).alias("position")))
+    places = _with_depths(histories, k).withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    found = places.join(F.broadcast(shelves.where(F.col("position") <= _HEAD)), ["shelf", "position"])
+    unplayed = found.where(F.isnull("played") | ~F.array_contains("played", F.col("song_key")))
+    offers = _scored(unplayed, _shared_score(genres), F.try_element_at("weights", "artist_name"))
+    # A song that stands on several shelves takes one place.
+    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song_key"))
+    return offers.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
+def _offers_from_depths(users: DataFrame, own: DataFrame, shelves: DataFrame, genres: int, k: int) -> DataFrame:
+    """All that the other users read on the shared shelves. One such account may know most songs."""
+    is_heavy = ~F.col("is_light")
+    readers = _with_depths(users.where(is_heavy), k).select("user_id", "mixture", "shelf", "depth")
+    found = _read_shelves(readers, shelves).withColumn("shared_score", _shared_score(genres))
+    weighted = lookup(found, own.where(is_heavy), ["user_id", ("artist_name", "artist")], ["weight"])
+    return _scored(weighted, F.col("shared_score"), F.col("weight"))
+
+
+def _offers_from_own_artists(own: DataFrame, songs: DataFrame, genres: int, k: int) -> DataFrame:
+    """All that each user reads on the shelves of the artists they play."""
+    ranked = number_within(songs.withColumn("behind", -F.col("artist_share")), ["artist_name"], ["behind", "song_key"])
+    depth = F.col("known") + F.ceil(_OVERSAMPLING * k * F.col("weight"))
+    readers = own.select("user_id", "mixture", "weight", F.col("artist").alias("shelf"), depth.alias("depth"))
+    found = _read_shelves(readers, ranked.withColumn("shelf", F.col("artist_name")))
+    return _scored(found, _shared_score(genres), F.col("weight"))

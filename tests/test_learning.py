@@ -158,3 +158,21 @@ def test_a_title_that_only_a_later_release_bears_can_be_offered(spark):
     )
     expected = [(1, "1", "Tide"), (1, "2", "Tide II"), (2, "4", "Fog")]
     assert_same_rows(offers.select("user_id", "song_id", "title"), expected)
+
+
+def test_only_the_best_of_the_shared_shelves_travel_and_the_lists_are_the_same(spark, monkeypatch):
+    rng, sent, top = random.Random(5), [], recommendations.top_per_group
+    plays = [(user, title) for user in range(60) for title in rng.sample(range(400), 40)]
+    events = [(user, "NextSong", str(title), str(title)) for user, title in plays for _ in range(rng.randint(1, 30))]
+    catalog = [(str(title), str(title), str(title)) for title in range(400)]
+    events = local_frame(spark, events, "user_id long, page string, song string, artist string")
+    catalog = local_frame(spark, catalog, "song_id string, title string, artist_name string")
+    monkeypatch.setattr(recommendations, "top_per_group", lambda rows, *by: sent.append(rows.count()) or top(rows, *by))
+
+    def lists():
+        return {row[:3]: row.score for row in recommendations.recommend_songs(events, catalog, iterations=2).collect()}
+
+    pruned = lists()
+    assert sent == [60 * 10]
+    monkeypatch.setattr(recommendations, "_HEAD", 0)
+    assert lists() == pytest.approx(pruned) and sent[1] > 3 * sent[0]
