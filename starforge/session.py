@@ -52,6 +52,14 @@ def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[
             spark.conf.set(key, _earlier_values[spark, key].pop())
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further settings, for those that must not change under other threads' queries."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the application's Python workers, once, so that they need not have it installed."""
     package = Path(__file__).parent

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from copy import copy
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from starforge import storage
 from starforge.schemas import LONG, schema_of
-from starforge.session import local_frame
+from starforge.session import local_frame, session_with
 from starforge.sinks.files import gather
 from starforge.sinks.loads import LoadedTable
 
@@ -63,16 +64,23 @@ class MonthlyTable(LoadedTable):
         needed = {month: math.ceil(size.bytes / target_bytes) for month, size in before.items()}
         due = {month: files for month, files in needed.items() if before[month].files > files}
         if due:
-            first_tasks = accumulate(due.values(), initial=0)
-            plan = [(*month, files, first) for (month, files), first in zip(due.items(), first_tasks)]
-            plan = local_frame(self.spark, plan, "year int, month int, _files int, _first_task int")
-            share = F.pmod(F.hash(*self.read().columns, F.spark_partition_id()), "_files")
-            rows = self.read().join(F.broadcast(plan), list(_MONTH))
-            rows = rows.withColumn("file_set", F.col("_first_task") + share)
-            self._write(rows.repartitionById(sum(due.values()), "file_set"), None, marks=[_MERGED])
+            # A task fills one file. With a writer to spare it streams its rows, and does not first sort them by folder.
+            streaming = copy(self)
+            streaming.spark = session_with(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"})
+            streaming._merge(due)
         after = self.sizes() if due else before
         return {month: (size, after[month]) for month, size in before.items()}
 
+    def _merge(self, due: dict[tuple[int, int], int]) -> None:
+        """Rewrite each of the months in its number of files."""
+        first_tasks = accumulate(due.values(), initial=0)
+        plan = [(*month, files, first) for (month, files), first in zip(due.items(), first_tasks)]
+        plan = local_frame(self.spark, plan, "year int, month int, _files int, _first_task int")
+        share = F.pmod(F.hash(*self.read().columns, F.spark_partition_id()), "_files")
+        rows = self.read().join(F.broadcast(plan), list(_MONTH))
+        rows = rows.withColumn("file_set", F.col("_first_task") + share)
+        self._write(rows.repartitionById(sum(due.values()), "file_set"), None, marks=[_MERGED])
+
     def superseded(self) -> list[str]:
         """The folders whose rows have been merged into others, and which are safe to remove."""
         return [folder for versions in self._versions() for folders in versions[:-1] for folder in folders]

@@ -15,6 +15,7 @@ from starforge.jobs.listening import read_multiline_exports
 from starforge.jobs.quarantine import StagedLogs
 from starforge.operators.difference import compare_tables, count_changes
 from starforge.session import local_frame
+from starforge.sinks import loads
 from starforge.sources.csv_records import scan_csv_records
 from starforge.sources.tables import read_table
 from tests.comparing import assert_same_rows
@@ -68,6 +69,25 @@ def test_compaction_changes_no_row_and_survives_a_stop(spark, data_root, tmp_pat
     assert {file.parent.parent.name for file in data_files(tmp_path / f"load={archive.loads()[-1]}")} == {"month=11"}
 
 
+def test_compaction_does_not_sort_a_file_in_memory(spark, data_root, tmp_path, monkeypatch):
+    path, plans, write = str(tmp_path / "archive"), [], loads.write_parquet
+    play_archive.archive_plays(read_table(spark, str(data_root / "sf0.001"), "activity_log"), path)
+
+    def explaining(rows, folder, by):
+        columns = [*(name for name in rows.columns if name not in by), *by]
+        rows.limit(0).write.saveAsTable("merged_plays", partitionBy=by, path=str(tmp_path / "twin"))
+        explained = rows.sparkSession.sql("EXPLAIN INSERT INTO merged_plays TABLE {rows}", rows=rows.select(columns))
+        plans.append(explained.first()[0])
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        spark.sql("DROP TABLE merged_plays")
+        write(rows, folder, by)
+
+    monkeypatch.setattr(loads, "write_parquet", explaining)
+    play_archive.compact_archive(spark, path)
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [" not in plan
+
+
 def test_tables_are_compared_key_by_key(spark):
     schema = "a int, b string, `x.y` double, old string"
     old = local_frame(spark, [(1, None, nan, None), (2, "k", 1.0, "é"), (3, "k", None, "a"), (None,) * 4], schema)
