@@ -78,7 +78,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     scores, jump = ids.select("id", "degree", F.lit(1.0).alias("score")), 1 - followed / size
     score = F.col("score")
     tasks = min(math.ceil((size + (links or 0)) / _MOVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
-    with cached(_moves(ids, edges, damping).repartition(tasks, "from_id", "part")) as moves:
+    aimed = salted_lookup(edges, ids, [("target", "node")], ["id"], "inner")
+    aimed = materialize(aimed.select("source", "weight", "id"))
+    with cached(_moves(ids, aimed, damping).repartition(tasks, "from_id", "part")) as moves:
         while True:
             earlier = scores
             for _ in range(_STEPS_PER_CUT):
@@ -91,6 +93,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 F.max(F.abs(score - F.col("before"))),
             ).first()
             if change <= jump * tolerance / (2 + tolerance):
+                release(aimed)
                 return ids.join(scores, "id").select("node", (score / total).alias("score"))
             jump = (total - followed) / size
 
@@ -101,14 +104,13 @@ def _parts(spark: SparkSession) -> Column:
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share of its score that each id passes to another.
+    """The share of its score that each id passes to another, given edges that have their target's ``id``.
 
     A node's edges are cut into parts, so that a hub is shared by tasks. Every id also gets a row that
     passes nothing and holds its ``degree``. That keeps the id in each step's result.
     """
     source = [F.col("id").alias("from_id"), "total", "degree"]
     numbered = salted_lookup(edges, ids, [("source", "node")], source, "inner")
-    numbered = salted_lookup(numbered, ids, [("target", "node")], ["id"], "inner")
     passing = numbered.select(
         "from_id",
         F.pmod(F.xxhash64("id"), _parts(ids.sparkSession)).alias("part"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,18 @@ def unique_key(frame: DataFrame, name: str) -> DataFrame:
     return frame.withColumn(name, F.monotonically_increasing_id())
 
 
+def collision_free_hash(values: DataFrame) -> Column:
+    """A 64-bit hash of the columns of ``values`` that differs for all its rows, which are distinct and without nulls.
+
+    Any frame with those columns can so trade them for a number without a join. ``values`` is read once for
+    each seed that is tried.
+    """
+    for seed in count():
+        key = F.xxhash64(F.lit(seed), *values.columns)
+        if values.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+            return key
+
+
 def next_key(stored: DataFrame, name: str, start: int = 1) -> int:
     """The key after the greatest stored one, or ``start`` for an empty table."""
     greatest = stored.agg(F.max(name)).first()[0]

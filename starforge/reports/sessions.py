@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.missing import sum_known
 from starforge.functions.times import millis_to_timestamp
 from starforge.operators.graph import page_rank
+from starforge.operators.keys import collision_free_hash
 from starforge.operators.ordering import walk_groups
 from starforge.operators.overlap import repeated_partners
 from starforge.plans.music import EVENT_ORDER, UNKNOWN, filter_plays, is_play
@@ -45,8 +46,12 @@ def _song() -> Column:
 
 def song_transitions(events: DataFrame) -> DataFrame:
     """How often (``weight``) song ``target`` directly follows another song, ``source``, within a session."""
-    walked = walk_groups(_ordered_plays(events), SESSION, EVENT_ORDER, ["artist", "song"])
-    steps = walked.select(F.col("previous").alias("source"), _song().alias("target"))
+    return _transitions(_ordered_plays(events), _song())
+
+
+def _transitions(plays: DataFrame, song: Column) -> DataFrame:
+    walked = walk_groups(plays.select(*SESSION, *EVENT_ORDER, song.alias("target")), SESSION, EVENT_ORDER, ["target"])
+    steps = walked.select(F.col("previous.target").alias("source"), "target")
     return steps.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
@@ -63,8 +68,13 @@ def likeliest_next_songs(transitions: DataFrame) -> DataFrame:
 
 def song_flow_rank(events: DataFrame) -> DataFrame:
     """Each song's share of the time of a listener who mostly follows observed transitions and sometimes jumps."""
-    songs = _ordered_plays(events).select("artist", "song").distinct().select(_song().alias("node"))
-    return page_rank(songs, materialize(song_transitions(events))).select("node.*", "score")
+    plays = _ordered_plays(events)
+    songs = materialize(plays.select("artist", "song").distinct())
+    # Names are most of a play's bytes, so songs go by numbers until they are ranked.
+    node = collision_free_hash(songs)
+    named = songs.withColumn("node", node)
+    ranks = page_rank(named.select("node"), materialize(_transitions(plays, node)))
+    return named.join(ranks, "node").select("artist", "song", "score")
 
 
 def artist_session_pairs(events: DataFrame) -> DataFrame:
