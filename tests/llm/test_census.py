@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from starforge.llm import census
 from starforge.llm.jaccard import link_near_duplicates
 from starforge.llm.repeats import remove_repeats
@@ -43,3 +44,9 @@ def test_window_flags_are_stored_a_few_blocks_to_a_file(spark, answer_files):
     runs, windows = answer_files
     assert_few_values_in_each(runs)
     assert_few_values_in_each(windows)
+
+
+def test_the_pipeline_stores_one_value_for_a_block_of_shingles(spark, answer_files):
+    docs = frame(spark, near_copies(1)).selectExpr("*", "'en' AS lang", "'web' AS source", "length(text) AS n_chars")
+    corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert answer_files == [[(1, 1)]]
