@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.decontamination import find_leaks
-from starforge.llm.documents import read_table
+from starforge.llm.documents import read_table, row_key, small_batches
 from starforge.llm.jaccard import link_near_duplicates
 from starforge.llm.lines import dedup_lines
 from starforge.llm.mixing import mix_sources
 from starforge.llm.quality import judge_quality
 from starforge.operators.balance import use_all_cores
+from starforge.operators.joins import salted_lookup
 from starforge.operators.ranking import dedup_by_key
 from starforge.session import build_session
 from starforge.storage import release, settle
@@ -49,10 +50,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Further ties follow the other columns. Texts without words are linked with nothing, so they all stay.
     """
-    linked = link_near_duplicates(docs.select(COLUMNS).where(F.col("text").rlike(_WORD)))
-    least = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    wordless = docs.select(COLUMNS).where(F.col("text").isNull() | ~F.col("text").rlike(_WORD))
-    return dedup_by_key(least, ["group_key"], COLUMNS).select(COLUMNS).union(wordless)
+    keyed, group = docs.select(*COLUMNS, row_key().alias("key")), ["component_id", "group_key"]
+    linked = link_near_duplicates(keyed.where(F.col("text").rlike(_WORD))).where(F.col("n_links") > 0)
+    # Only keys go through the join with all groups, so a text without links is never ranked.
+    with small_batches(spark):
+        members = settle(linked.select("key", *group).distinct())
+        marked = salted_lookup(keyed, members, ["key"], group)
+    alone = F.col("group_key").isNull()
+    least = marked.where(~alone & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return dedup_by_key(least, ["group_key"], COLUMNS).union(marked.where(alone)).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

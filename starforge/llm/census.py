@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starforge.llm.documents import content_id, whole_text
+from starforge.llm.documents import content_id, small_batches, whole_text
 from starforge.operators.keys import unique_key
-from starforge.session import setting, ship_library
+from starforge.session import ship_library
 from starforge.storage import settle
 
 BLOCK_BYTES = 1 << 20
@@ -41,7 +41,6 @@ UNLIKE_ANY = -1
 
 _BLOCKS_PER_BUCKET = 4
 _BLOCKS_PER_FILE = 16
-_BATCH_BYTES = 2 << 20
 _BYTES_PER_TEXT = 64
 
 
@@ -82,7 +81,7 @@ class Corpus:
             F.max(F.octet_length("text")).alias("n_bytes"),
             F.max(F.xxhash64("text")).alias("text_hash"),
         )
-        self.texts = settle(unique_key(summaries, "node"))
+        self.texts = _settle_in_small_batches(unique_key(summaries, "node"))
         size = self.texts.agg(F.sum(F.col("n_bytes") + _BYTES_PER_TEXT)).first()[0] or 0
         n_blocks = size // block_bytes + 1
         self._n_buckets = n_blocks // _BLOCKS_PER_BUCKET + 1
@@ -133,8 +132,7 @@ class Corpus:
 
 
 def _settle_in_small_batches(frame: DataFrame) -> DataFrame:
-    """Python gets a few blocks at a time. A batch is copied several times, outside the memory that Spark manages."""
-    with setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+    with small_batches(frame.sparkSession):
         return settle(frame)
 
 

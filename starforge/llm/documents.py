@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.columns import evaluated_once
 from starforge.operators.joins import salted_lookup
+from starforge.session import setting
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,6 +19,9 @@ TABLES = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+_BATCH_ROWS = 64
+_BATCH_BYTES = 2 << 20
+
 Derive = Callable[[Column], Mapping[str, Column]]
 
 
@@ -25,6 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run meanwhile read texts, and hand them to Python, a few at a time.
+
+    Spark manages neither kind of batch. A Parquet reader gathers thousands of texts in one array, which it regrows
+    in every task, and a batch for Python is copied several times outside the heap.
+    """
+    with (
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", _BATCH_ROWS),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
+    ):
+        yield
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 
 from starforge.functions.arrays import array_sum, let, running_totals
 from starforge.llm.census import BLOCK_BYTES, SHARED, Block, Corpus, Fingerprints, run_starts
-from starforge.llm.documents import content_id, whole_text, with_facts
+from starforge.llm.documents import content_id, small_batches, whole_text, with_facts
 from starforge.operators.graph import connected_components
 from starforge.operators.joins import salted_lookup
 from starforge.session import shuffle_partitions
@@ -253,28 +253,10 @@ def _find_links(records: DataFrame, percent: int, shard_postings: int) -> DataFr
     return links
 
 
-def link_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    min_percent: int = 80,
-    *,
-    block_bytes: int = BLOCK_BYTES,
-    shard_postings: int = SHARD_POSTINGS,
+def _linked_texts(
+    docs: DataFrame, shingle_words: int, min_percent: int, block_bytes: int, shard_postings: int
 ) -> DataFrame:
-    """``docs`` with ``n_shingles``, ``component_id``, ``n_links`` and ``group_key``.
-
-    Words lie between ASCII white space, with A to Z in lower case. A document's set is the distinct runs of
-    ``shingle_words`` words in its whole text, or all its words as one if it has fewer; they are compared by
-    64-bit hashes. Two rows link if their Jaccard similarity is at least ``min_percent``. ``n_links`` counts a
-    row's partners, and ``component_id`` is the least ``doc_id`` that links lead to, its own included.
-    ``group_key`` is an arbitrary number that tells components apart even where their ids are null or equal.
-
-    A null or wordless text has the empty set, no links and no key. Every row is a document, so a repeated
-    row links with its repeats, and rows that share an id are judged by their own texts. A null ``doc_id`` is never
-    the least unless there is no other. No rows give no rows. The last two arguments only size the tasks.
-    """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be positive and min_percent between 1 and 100")
+    """Each distinct text's ``text_id``, with its set size, its number of links and its component."""
     corpus = Corpus(docs, block_bytes)
     corpus.take_census(partial(_fingerprints, shingle_words))
     shared = partial(_shared_shingles, shingle_words, min_percent)
@@ -297,6 +279,31 @@ def link_near_duplicates(
     )
     release(corpus.texts, sets, records, links, roots)
     least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return salted_lookup(members, least, ["root"], ["component_id"])
+
+
+def link_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    shard_postings: int = SHARD_POSTINGS,
+) -> DataFrame:
+    """``docs`` with ``n_shingles``, ``component_id``, ``n_links`` and ``group_key``.
+
+    Words lie between ASCII white space, with A to Z in lower case. A document's set is the distinct runs of
+    ``shingle_words`` words in its whole text, or all its words as one if it has fewer; they are compared by
+    64-bit hashes. Two rows link if their Jaccard similarity is at least ``min_percent``. ``n_links`` counts a
+    row's partners, and ``component_id`` is the least ``doc_id`` that links lead to, its own included.
+    ``group_key`` is an arbitrary number that tells components apart even where their ids are null or equal.
+
+    A null or wordless text has the empty set, no links and no key. Every row is a document, so a repeated
+    row links with its repeats, and rows that share an id are judged by their own texts. A null ``doc_id`` is never
+    the least unless there is no other. No rows give no rows. The last two arguments only size the tasks.
+    """
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingle_words must be positive and min_percent between 1 and 100")
 
     def columns(text: Column) -> dict[str, Column]:
         has_words = text["n_shingles"] > 0
@@ -307,5 +314,6 @@ def link_near_duplicates(
             "group_key": F.when(has_words, text["root"]),
         }
 
-    facts = salted_lookup(members, least, ["root"], ["component_id"])
-    return with_facts(docs, content_id(whole_text()), facts, columns)
+    with small_batches(docs.sparkSession):
+        facts = _linked_texts(docs, shingle_words, min_percent, block_bytes, shard_postings)
+        return with_facts(docs, content_id(whole_text()), facts, columns)
